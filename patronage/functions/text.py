@@ -15,7 +15,7 @@ PARTNER_PREFIX = "DINE Points Earned "
 
 # A pattern that opens with `.+` and fails at one position fails at every later one of that line.
 # Not trying those gives the same matches, in time linear instead of quadratic in the text's length.
-_WHERE_SEARCH_OR_LINE_STARTS = r"(?:\G|(?<!.))"
+_WHERE_SEARCH_OR_LINE_STARTS = r"(?:\G|(?<=\v))"
 
 
 @dataclass(frozen=True)

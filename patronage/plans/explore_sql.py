@@ -3,7 +3,7 @@
 from patronage.plans import brands_sql, files_sql, merchants_sql, neighbors_sql, studies_sql
 from patronage.plans.compose_sql import using
 from patronage.plans.matrices_sql import CELLS, CENTER_RATINGS, SPLIT_GIVEN, SPLIT_USERS
-from patronage.plans.members_sql import ACTIVE_COHORT, FIRST_LISTINGS
+from patronage.plans.members_sql import ACTIVE_COHORT, FIRST_LISTINGS, REACHABLE_MEMBERS
 
 POINTS_LEDGER = "SELECT member_id, point_ts, points FROM point_postings"
 
@@ -85,6 +85,10 @@ LABELLED_BRAND_RATINGS = f"""
     FROM ({brands_sql.BRAND_RATINGS})
 """
 
+AUDIENCE_RATINGS = f"""
+    SELECT * FROM ({brands_sql.BRAND_RATINGS}) WHERE member_id IN ({REACHABLE_MEMBERS})
+"""
+
 TOP_RAW_DESCRIPTIONS = """
     SELECT (row_number() OVER (ORDER BY count(*) DESC, description NULLS LAST))::INT
                AS description_rank,

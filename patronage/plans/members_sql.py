@@ -18,6 +18,10 @@ MEMBER_PROFILE = using(
     latest=LATEST_SNAPSHOT,
 )
 
+REACHABLE_MEMBERS = f"""
+    SELECT member_id FROM ({MEMBER_PROFILE}) WHERE opens_email AND is_marketable AND is_reachable
+"""
+
 _ON_FILE = """
     member_id IN (SELECT member_id FROM account_balance)
     AND member_id IN (SELECT member_id FROM enrollment)

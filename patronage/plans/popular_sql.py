@@ -3,7 +3,7 @@
 from patronage.plans.brands_sql import BRAND_RATINGS
 from patronage.plans.compose_sql import using
 from patronage.plans.matrices_sql import CENTER_RATINGS, CENTRED
-from patronage.plans.members_sql import MEMBER_PROFILE
+from patronage.plans.members_sql import REACHABLE_MEMBERS
 
 FIRST_NINE_ITEMS = ", ".join(
     f"max(prediction) FILTER (item_id = {item}) AS m{item}" for item in range(1, 10)
@@ -51,7 +51,6 @@ PREDICTION_MATRIX = using(
 
 NEXT_BRAND_OFFERS = f"""
     SELECT member_id, brand_code, prediction FROM ({POPULAR_PREDICT})
-    WHERE member_id IN (
-        SELECT member_id FROM ({MEMBER_PROFILE}) WHERE opens_email AND is_marketable AND is_reachable)
+    WHERE member_id IN ({REACHABLE_MEMBERS})
     QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY round(prediction, 9) DESC, item_id) = 1
 """

@@ -6,6 +6,7 @@ share. What is left is the name's stem, so names are grouped by equal keys and n
 """
 
 from collections.abc import Sequence
+from unicodedata import normalize
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,24 @@ from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
 from patronage.workspace import pin
 
-# A word is a place or a prefix if it acts as one for this many merchants and this share of its uses.
-MIN_MERCHANTS = 4
+# A word opens or closes names if at least this share of its uses are first or last in one.
+EDGE_SHARE = 0.3
+# A word is a place or a prefix if it acts as one this often, and in this share of its uses.
+MIN_USES = 4
 MIN_SHARE = 0.1
 
 _SEPARATOR = r"[^\pL\pM\pN]"
-_NUMBER = r"(?:\pN+|\S*\pN{3}\S*)"
+# So many digits are a number of their own even where they are glued to a word.
+_GLUED_NUMBER = r"\pN{3,}"
+_ACCENTED = "".join(char for char in map(chr, range(0xC0, 0x180)) if normalize("NFD", char) != char)
+_UNACCENTED = "".join(normalize("NFD", char)[0] for char in _ACCENTED)
 
 
 def group_names(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add to each `merchant_name` its `stem` and the `merchant` that it most likely stands for.
 
-    A name that escaped the rules only by its letter case joins the merchant they would have given
-    it. A group is called after its most used name without a number, place or prefix.
+    Accents are ignored, and a name that escaped the rules only by its letter case joins the
+    merchant that they would have given it. A group is called after its most used bare name.
     """
     name = F.col("merchant_name")
     as_ruled = F.when(F.upper(name) == name, name).otherwise(rewrite(F.upper(name), rules))
@@ -41,9 +47,10 @@ def group_names(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     # One rule serves one stem, so all names with that stem have to go to the same merchant.
     most_used = F.struct("n_postings", "merchant_name")
-    families = stemmed.groupBy("stem").agg(F.max_by("family", most_used).alias("family"))
+    family = F.translate(F.max_by("family", most_used), _ACCENTED, _UNACCENTED)
+    families = stemmed.groupBy("stem").agg(family.alias("family"))
     placed = Lookup(families, "stem").join(stemmed.drop("family"))
-    is_bare = F.col("words") == F.col("family")
+    is_bare = F.translate("words", _ACCENTED, _UNACCENTED) == F.col("family")
     title = F.coalesce(F.trim(F.max(F.when(is_bare, most_used))["merchant_name"]), "family")
     titles = placed.groupBy("family").agg(title.alias("merchant"))
     titled = Lookup(titles, "family").join(placed)
@@ -71,7 +78,8 @@ def propose_rules(groups: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ranked = number_rows(checked, [F.desc("n_postings"), "stem"], "rule_order", next_order)
 
     any_spacing = F.replace("stem", F.lit(" "), F.lit(f"{_SEPARATOR}+"))
-    pattern = F.format_string(f"(?isu)^(.*{_SEPARATOR})?%s({_SEPARATOR}.*)?$", any_spacing)
+    edge = f"({_SEPARATOR}|{_GLUED_NUMBER})"
+    pattern = F.format_string(f"(?isu)^(.*{edge})?%s({edge}.*)?$", any_spacing)
     return ranked.select(
         "rule_order",
         F.lit(ALIAS_KIND).alias("rule_kind"),
@@ -85,49 +93,58 @@ def propose_rules(groups: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.upper(text), f"{_SEPARATOR}+", " "))
+    unglued = F.regexp_replace(F.upper(text), _GLUED_NUMBER, " $0 ")
+    return F.trim(F.regexp_replace(unglued, f"{_SEPARATOR}+", " "))
 
 
 def _stems(texts: DataFrame) -> DataFrame:
-    """Each of the distinct `words` with its `stem`."""
-    unnumbered = F.regexp_replace("words", f"^(?:{_NUMBER} )++", "")
-    halves = F.split(unnumbered, f" {_NUMBER}(?: |$)", 2)
+    """Each of the distinct `words` with its `stem`.
+
+    The `head` of a text is what comes before its store number. Its stem is what is left of that
+    once places are cut off both ends and prefixes off the front.
+    """
+    halves = F.split(F.regexp_replace("words", r"^(?:\pN+ )++", ""), r" \pN+(?: |$)", 2)
     parts = pin(texts.select("words", halves[0].alias("head"), F.get(halves, 1).alias("tail")))
-    cores = pin(_without_places(parts))
-    stems = Lookup(_without_prefixes(cores.select("core").distinct()), "core").join(cores)
-    return Lookup(stems, "head").join(parts).select("words", "stem")
-
-
-def _without_places(parts: DataFrame) -> DataFrame:
-    """Each `head` with its `core`: the words that commonly follow store numbers cut off its end."""
-    head_words = parts.select("head").distinct()
-    head_words = head_words.selectExpr("head", "posexplode(split(head, ' ')) AS (position, word)")
-    tail_words = parts.selectExpr("head", "explode(split(tail, ' ')) AS word").distinct()
-    uses = head_words.unionByName(tail_words, allowMissingColumns=True)
-    places = _habitual(uses, F.isnull("position"))
-    return (
-        places.join(head_words, "left")
-        .where("is_habitual IS NULL OR position = 0")
-        .groupBy("head")
-        .agg(F.expr("substring_index(head, ' ', max(position) + 1) AS core"))
+    heads = parts.select("head").distinct()
+    head_words = pin(
+        heads.selectExpr("md5(head) AS head_id", "split(head, ' ') AS words").selectExpr(
+            "head_id", "size(words) AS n_words", "posexplode(words) AS (position, word)"
+        )
     )
-
-
-def _without_prefixes(cores: DataFrame) -> DataFrame:
-    """Each `core` with its `stem`: a first word is cut off if it commonly precedes whole cores."""
-    opened = cores.selectExpr(
-        "core", "substring_index(core, ' ', 1) AS word", "get(split(core, ' ', 2), 1) AS rest"
+    tail_words = parts.selectExpr("md5(head) AS head_id", "explode(split(tail, ' ')) AS word")
+    spans = (
+        Lookup(_word_roles(head_words, tail_words.distinct()), "word")
+        .join(head_words)
+        .where("NOT is_place")
+        .groupBy("head_id")
+        .agg(
+            F.expr("min(position) FILTER (WHERE NOT is_prefix) AS first"),
+            F.expr("max(position) AS last"),
+        )
     )
-    whole = Lookup(cores.selectExpr("core AS rest", "true AS stands_alone"), "rest")
-    prefixes = _habitual(whole.join(opened, "left"), F.col("stands_alone"))
-    stem = "if(is_habitual, coalesce(rest, core), core) AS stem"
-    return prefixes.join(opened, "left").selectExpr("core", stem)
+    stem = "coalesce(array_join(slice(split(head, ' '), first + 1, last - first + 1), ' '), head)"
+    spanned = Lookup(spans, "head_id").join(parts.withColumn("head_id", F.md5("head")), "left")
+    return spanned.selectExpr("words", f"{stem} AS stem")
 
 
-def _habitual(uses: DataFrame, in_role: Column) -> Lookup:
-    words = uses.groupBy("word").agg(F.count_if(in_role).alias("n"), F.count("*").alias("n_uses"))
-    habitual = words.where(f"n >= {MIN_MERCHANTS} AND n >= {MIN_SHARE} * n_uses")
-    return Lookup(habitual.selectExpr("word", "true AS is_habitual"), "word")
+def _word_roles(head_words: DataFrame, tail_words: DataFrame) -> DataFrame:
+    """Places follow a store number or the close of a name, and prefixes precede its opening."""
+    edges = head_words.groupBy("word").agg(
+        F.expr(f"avg(int(position = 0)) >= {EDGE_SHARE} AS opens"),
+        F.expr(f"avg(int(position = n_words - 1)) >= {EDGE_SHARE} AS closes"),
+    )
+    in_head = "PARTITION BY head_id ORDER BY position"
+    uses = Lookup(edges, "word").join(head_words).selectExpr(
+        "word",
+        f"count_if(closes) OVER ({in_head}) > int(closes) AS is_place",
+        f"position = 0 AND lead(opens) OVER ({in_head}) AS is_prefix",
+    )
+    numbered = tail_words.selectExpr("word", "true AS is_place", "false AS is_prefix")
+    roles = [
+        F.expr(f"count_if({role}) >= greatest({MIN_USES}, {MIN_SHARE} * count(*)) AS {role}")
+        for role in ("is_place", "is_prefix")
+    ]
+    return uses.unionByName(numbered).groupBy("word").agg(*roles)
 
 
 def _conflicts(groups: DataFrame) -> DataFrame:

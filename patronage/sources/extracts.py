@@ -11,8 +11,6 @@ from patronage.sources.folders import exists
 from patronage.sources.schemas import EXTRACTS, ddl
 from patronage.sources.tables import read_csv
 
-# Extracts with free text that spans lines. The other CSV files can be read in parallel splits.
-MULTI_LINE_EXTRACTS = ("customer_detail",)
 # The rules become part of the query plan, so their number is checked before they are collected.
 MAX_RULES = 2_000
 
@@ -57,7 +55,7 @@ class Extracts:
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Columns are matched by their headers, and `row_order` is the order of the lines."""
         columns = EXTRACTS[name]
-        texts = read_csv(self.spark, path, multiLine=name in MULTI_LINE_EXTRACTS)
+        texts = read_csv(self.spark, path)
         if "row_order" in columns and "row_order" not in texts.columns:
             placed = number_within_files(with_file_position(texts), "line_no")
             texts = number_rows(placed, ["file_path", "line_no"], "row_order")

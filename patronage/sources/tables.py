@@ -1,22 +1,31 @@
 """Storing results as Parquet or headed CSV. A rerun replaces what the last run wrote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronage.sources.folders import is_complete
+from patronage.sources.schemas import Columns, ddl
 
 # RFC 4180 doubles a quote where Spark's default is a backslash, and keeps outer spaces.
 _RFC_4180 = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:
+    """A few rows of parameters or metrics. Passed as Arrow, they need no Python worker to read."""
+    table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows])
+    return spark.createDataFrame(table, ddl(columns))
+
+
 def store_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Write `frame` and return the stored rows."""
     frame.write.mode("overwrite").parquet(folder)
@@ -43,23 +52,20 @@ def store_csv(frame: DataFrame, folder: str) -> DataFrame:
 
     Null is written as nothing and the empty string as `""`, so no value changes on the way.
     """
-    times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    frame.write.mode("overwrite").options(**_RFC_4180, **times, lineSep="\n").csv(folder)
-    has_text = any(type_name == "string" for _, type_name in frame.dtypes)
-    return read_csv(
-        frame.sparkSession, folder, frame.schema, multiLine=has_text, lineSep="\n", **times
-    )
+    options = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    frame.write.mode("overwrite").options(**_RFC_4180, **options).csv(folder)
+    return read_csv(frame.sparkSession, folder, frame.schema, **options)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
+    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
 ) -> DataFrame:
     """Read headed CSV, as text if there is no schema. A malformed record fails the job.
 
-    `multiLine=True` allows line breaks inside quotes, at the price of one task per file.
+    Files are read in parallel splits, unless a quoted field spans lines and rules that out.
     """
+    has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    spans_lines = not spark.read.text(path).where(has_open_quote).isEmpty()
     # Spark tells `""` from a missing value only if null has a spelling that no field contains.
-    reader = spark.read.options(
-        **_RFC_4180, **options, nullValue=uuid4().hex, enforceSchema=False, mode="FAILFAST"
-    )
-    return reader.csv(path, schema=schema)
+    reader = spark.read.options(**_RFC_4180, **options, nullValue=uuid4().hex)
+    return reader.csv(path, schema, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")

@@ -1,7 +1,8 @@
 """Helpers for building extracts and comparing results."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -91,3 +92,15 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def physical_plan(frame):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def cells_frame(spark, ratings):
+    """Cells from `{user: {item: rating}}`."""
+    rows = [(user, item, float(r)) for user, rated in ratings.items() for item, r in rated.items()]
+    return spark.createDataFrame(extract_table("rating_triplets", rows))
