@@ -36,3 +36,11 @@ def best_per_row(rows: np.ndarray, scores: np.ndarray, limit: int) -> tuple[np.n
     counts = np.bincount(rows)
     ranks = spans(np.zeros_like(counts), counts)
     return order[ranks < limit], ranks[ranks < limit]
+
+
+def match_lists(targets: pa.Table, rows: np.ndarray, **fields: np.ndarray) -> pa.Table:
+    """One list of `matches` for each target among the ascending `rows`, with the given fields."""
+    listed, starts = np.unique(rows, return_index=True)
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    matches = pa.ListArray.from_arrays(np.append(starts, len(rows)), entries)
+    return targets.select(["target", "block"]).take(listed).append_column("matches", matches)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronage.kernels.arrays import best_per_row, flatten, lengths, owners, spans
+from patronage.kernels.arrays import best_per_row, flatten, lengths, match_lists, owners, spans
 
 # A side whose length or standard deviation is below this has no direction to compare.
 MIN_SPREAD = 1e-9
@@ -23,17 +23,11 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def nearest_in_tile(targets: pa.Table, candidates: pa.Table, limit: int) -> Iterator[pa.Table]:
     """Each target's `limit` best candidates among those that score above its `floor`."""
     for measure in pc.unique(targets["measure"]).to_pylist():
-        own = targets.filter(pc.field("measure") == measure)
-        others = candidates.filter(pc.field("measure") == measure).sort_by("candidate")
+        own = targets.filter(pc.equal(targets["measure"], measure))
+        others = candidates.filter(pc.equal(candidates["measure"], measure)).sort_by("candidate")
         rows, columns, scores, n_common = _nearest(measure, own, others, limit)
-        yield pa.table(
-            {
-                "target": own["target"].take(rows),
-                "candidate": others["candidate"].take(columns),
-                "score": scores,
-                "n_common": n_common,
-            }
-        )
+        ids = others["candidate"].to_numpy()[columns]
+        yield match_lists(own, rows, candidate=ids, score=scores, n_common=n_common)
 
 
 def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int) -> Hits:
@@ -58,40 +52,47 @@ def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int)
 def _above_floor(
     measure: str, targets: pa.Table, candidates: pa.Table, floor: np.ndarray
 ) -> Iterator[Hits]:
-    """Score the pairs that share an item, found through an index of the candidates by item."""
-    width, own_sizes, other_sizes = len(candidates), *map(_sizes, (targets, candidates))
-    other_items = flatten(candidates["items"])
-    by_item = np.argsort(other_items, kind="stable")
+    """Score the pairs that share enough items, found through an index of the candidates by item."""
+    width = len(candidates)
+    own_sizes, other_sizes = lengths(targets["items"]), lengths(candidates["items"])
+    own_rows = owners(targets["items"])
+    by_item, first, n_raters = _index(flatten(candidates["items"]), flatten(targets["items"]))
     raters = owners(candidates["items"])[by_item]
-    own_items, own_rows = flatten(targets["items"]), owners(targets["items"])
-    first = np.searchsorted(other_items[by_item], own_items, "left")
-    n_raters = np.searchsorted(other_items[by_item], own_items, "right") - first
-    if measure != "jaccard":
-        own_values, other_values = flatten(targets["centred"]), flatten(candidates["centred"])
-        other_values = other_values[by_item]
+    if measure == "jaccard":
+        enough = (floor * own_sizes).astype(int) + 1
+    else:
+        enough = np.full(len(targets), 2 if measure == "pearson" else 1)
+        own_values = flatten(targets["centred"])
+        other_values = flatten(candidates["centred"])[by_item]
 
     chunk = np.cumsum(np.bincount(own_rows, n_raters) + width) // CHUNK_VALUES
     for cells in np.split(np.arange(len(own_rows)), np.flatnonzero(np.diff(chunk[own_rows])) + 1):
-        top = own_rows[cells[0]]
+        top, end = own_rows[cells[0]], own_rows[cells[-1]] + 1
         matches = spans(first[cells], n_raters[cells])
         keys = np.repeat((own_rows[cells] - top) * width, n_raters[cells]) + raters[matches]
-        counts = np.bincount(keys)
-        pairs = np.flatnonzero(counts > 0)
-        rows, n_common = pairs // width + top, counts[pairs]
-        columns = pairs - (rows - top) * width
+        counts = np.bincount(keys, minlength=(end - top) * width)
+        hopeful = (counts.reshape(-1, width) >= enough[top:end, None]).ravel()
+        pairs = np.flatnonzero(hopeful)
+        rows, columns, n_common = pairs // width + top, pairs % width, counts[pairs]
         if measure == "jaccard":
             scores = n_common / (own_sizes[rows] + other_sizes[columns] - n_common)
         else:
-            counts[pairs] = np.arange(len(pairs))
-            x, y = np.repeat(own_values[cells], n_raters[cells]), other_values[matches]
-            scores = _CORRELATIONS[measure](counts[keys], x, y, n_common)
+            kept = np.flatnonzero(hopeful[keys])
+            x, y = np.repeat(own_values[cells], n_raters[cells])[kept], other_values[matches[kept]]
+            pair_numbers = np.empty_like(counts)
+            pair_numbers[pairs] = np.arange(len(pairs))
+            scores = _CORRELATIONS[measure](pair_numbers[keys[kept]], x, y, n_common)
         scores = np.floor(scores * ROUNDING + 0.5) / ROUNDING
         better = np.flatnonzero(scores > floor[rows])
         yield rows[better], columns[better], scores[better], n_common[better]
 
 
-def _sizes(profiles: pa.Table) -> np.ndarray:
-    return lengths(profiles["items"])
+def _index(items: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts `items`, and where each wanted item starts in it and how long it runs."""
+    by_item = np.argsort(items, kind="stable")
+    distinct, first, counts = np.unique(items[by_item], return_index=True, return_counts=True)
+    found = pc.index_in(wanted, pa.array(distinct)).fill_null(-1).to_numpy()
+    return by_item, first[found], np.where(found < 0, 0, counts[found])
 
 
 def _cosine(pair: np.ndarray, x: np.ndarray, y: np.ndarray, n_common: np.ndarray) -> np.ndarray:

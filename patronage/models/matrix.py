@@ -25,10 +25,11 @@ def from_triplets(triplets: DataFrame) -> DataFrame:
 
 
 def summary(cells: DataFrame) -> DataFrame:
-    """One row with the size, density and mean of the matrix."""
+    """One row with the size, density and mean of the matrix. A null item counts as one."""
+    has_null_item = F.count_if(F.isnull("item_id")) > 0
     sizes = cells.select(
         F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
+        (F.count_distinct("item_id") + has_null_item.cast("int")).alias("n_items"),
         F.count("*").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
     )

@@ -14,7 +14,7 @@ lower user id. Three facts keep the search far below all pairs without changing
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import total
@@ -67,16 +67,14 @@ def nearest_neighbors(
     search = _NeighborSearch(limit + 1, block_cells, min_recall)
     distinct = seekers.groupBy("target", "measure", "items", "centred").count()
     first_copies = top_per_group(pool, ["target"], ["user_id"], search.limit, "copy")
-    matches = search.run(
+    lists = search.run(
         distinct.withColumn("weight", F.size("items") + search.limit),
         first_copies.selectExpr(
             "measure", "user_id AS candidate", "items", "centred", "size(items) AS weight"
         ),
     )
 
-    entry = F.struct("match_rank", "candidate", "score", "n_common")
-    lists = matches.groupBy("target").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    others = f"slice(filter(entries, entry -> entry.candidate <> user_id), 1, {limit})"
+    others = f"slice(filter(matches, entry -> entry.candidate <> user_id), 1, {limit})"
     return (
         Lookup(lists, "target")
         .join(seekers.select("measure", "user_id", "target"))
@@ -124,7 +122,7 @@ def _comparable(profiles: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 class _NeighborSearch(MatchSearch):
-    match_schema = "target binary, candidate bigint, score double, n_common bigint"
+    match_fields = "candidate bigint, score double, n_common bigint"
 
     def __init__(self, limit: int, block_weight: int, min_recall: float):
         super().__init__(limit, block_weight)
@@ -136,8 +134,8 @@ class _NeighborSearch(MatchSearch):
     def candidate_order(self) -> Order:
         return ["candidate", "measure"]
 
-    def unsettled(self, targets: DataFrame, remaining: DataFrame) -> DataFrame:
-        return targets.where("coalesce(floor, 0) < 1")
+    def can_improve(self, remaining: DataFrame) -> Column:
+        return F.col("floor") < 1
 
     def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
         """Pearson needs two common items, and Jaccard is at most their share of the target's."""
@@ -155,15 +153,10 @@ class _NeighborSearch(MatchSearch):
         )
         return targets.join(routes.select("target", "block"), "target")
 
-    def is_good_enough(self, targets: DataFrame, matches: DataFrame) -> bool:
+    def is_good_enough(self, targets: DataFrame) -> bool:
         """Nothing beats a similarity of 1, so counting those gives a lower bound on the recall."""
         if self.min_recall >= 1:
             return False
-        perfect = matches.where("score = 1").groupBy("target").agg(F.count("*").alias("n_perfect"))
-        proven = F.least(F.coalesce("n_perfect", F.lit(1)), F.lit(self.limit)) - 1
-        n_proven, n_users = (
-            targets.join(perfect, "target", "left")
-            .select(total(F.col("count") * proven), total("count"))
-            .first()
-        )
+        proven = F.expr("greatest(array_size(filter(matches, m -> m.score = 1)) - 1, 0)")
+        n_proven, n_users = targets.select(total(F.col("count") * proven), total("count")).first()
         return n_proven >= self.min_recall * n_users * (self.limit - 1)

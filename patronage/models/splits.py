@@ -1,4 +1,7 @@
-"""Seeded holdouts of exact size. Roles depend only on ids, never on ratings or row order."""
+"""Seeded holdouts of exact size. Roles depend only on ids, never on ratings or row order.
+
+A holdout reads its cells several times, so they should be pinned or stored.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -65,7 +68,6 @@ def hold_out_users(
     A positive `given` is how many of a test user's cells stay known; a negative one, how many are
     hidden.
     """
-    cells = pin(cells)
     users = pin(cells.select("user_id").distinct())
     trains = drawn_first(users, ticket(seed, "user_id"), _share_of(train_share))
     marked, test_role = mark_given(cells, ~trains, given, seed)
@@ -85,7 +87,7 @@ def mark_given(
 
 def hold_out_cells(cells: DataFrame, seed: int = ROW_SEED) -> Split:
     """Mark as many cells test as there are users, to the nearest five, and the rest train."""
-    cells = pin(cells.select(*RATED_CELL))
+    cells = cells.select(*RATED_CELL)
     n_users = cells.select("user_id").distinct().count()
     is_test = drawn_first(cells, ticket(seed, *CELL), lambda n_cells: 5 * round(n_users / 5))
     return Split(cells.withColumn("split_role", F.when(is_test, "test").otherwise("train")))

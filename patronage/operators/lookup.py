@@ -3,10 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from patronage.parallel import shuffle_partitions, together
 from patronage.workspace import pin, pin_measured
 
 # Share of the facts that is counted to find the hot keys. It affects the layout, never the result.
@@ -30,7 +31,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str, null_safe: bool = False):
-        row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+        row_bytes = F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)]))
         self.table, size = pin_measured(table, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.n_rows: int = size["rows"]
         self.is_small: bool = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
@@ -48,15 +49,14 @@ class Lookup:
         if self.is_small:
             return self.join_even(facts, how)
         if facts.isStreaming:
-            sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, self.table)]
+            salts = F.lit(STREAM_SALTS)
+            facts, table = (side.withColumn("_salts", salts) for side in (facts, self.table))
         else:
             hot = _hot_keys(facts if skewed_like is None else skewed_like, self.keys)
-            sides = [_with_salts(side, self.keys, hot) for side in (facts, self.table)]
+            facts, table = (_with_salts(side, self.keys, hot) for side in (facts, self.table))
         # The source partition also separates exact copies, and a retried task gives it again.
-        salts = "spark_partition_id() % _salts", "explode(sequence(0, _salts - 1))"
-        facts, table = (
-            side.withColumn("_salt", F.expr(salt)).drop("_salts") for side, salt in zip(sides, salts)
-        )
+        facts = facts.selectExpr("*", "spark_partition_id() % _salts AS _salt").drop("_salts")
+        table = table.selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt").drop("_salts")
         return self._match(facts, table, (*self.keys, "_salt"), how).drop("_salt")
 
     def join_even(self, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -68,7 +68,9 @@ class Lookup:
         """The facts whose key is in the table, each as often as it came."""
         return self.join(facts, "semi")
 
-    def _match(self, facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    def _match(
+        self, facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str
+    ) -> DataFrame:
         renamed = {key: f"_table_{key}" for key in keys}
         equals = "<=>" if self.null_safe else "="
         condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
@@ -76,6 +78,21 @@ class Lookup:
         return joined.drop(*renamed.values())
 
 
+def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Each row once per match in `many`, or once with nulls; one key may fill much of `many`.
+
+    An outer join can neither broadcast its kept side nor split a hot key of the other one. So the
+    matches come from an inner join, and the rows without any are added separately.
+    """
+    kept, present = together(
+        rows.sparkSession,
+        lambda: Lookup(rows, key),
+        lambda: Lookup(many.select(key).distinct(), key),
+    )
+    unmatched = present.join(kept.table, "anti")
+    return unmatched.unionByName(kept.join(many), allowMissingColumns=True)
+
+
 def suffix_clashes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both frames, with the column names that they share ending in `_x` and `_y`."""
     shared = [name for name in left.columns if name in right.columns]
@@ -92,7 +109,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _field_bytes(field: StructField) -> Column:
+def _field_bytes(field: StructField) -> str:
     match field.dataType:
         case StringType() | BinaryType():
             payload = f"octet_length(`{field.name}`)"
@@ -100,8 +117,8 @@ def _field_bytes(field: StructField) -> Column:
             words = len(element) + 2 if isinstance(element, StructType) else 1
             payload = f"array_size(`{field.name}`) * {words * _WORD_BYTES}L"
         case _:
-            return F.lit(_WORD_BYTES)
-    return F.expr(f"{_WORD_BYTES}L + coalesce({payload}, 0)")
+            return str(_WORD_BYTES)
+    return f"{_WORD_BYTES} + coalesce({payload}, 0)"
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,7 +126,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Shares add up to one, so there are fewer such keys than partitions.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     hashes = facts.select(F.xxhash64(*keys).alias("_key_hash"))
     counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
@@ -119,4 +136,5 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_salts(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash").fillna({"_salts": 1})
+    marked = hashed.join(F.broadcast(hot), "_key_hash", "left")
+    return marked.drop("_key_hash").fillna({"_salts": 1})

@@ -10,16 +10,25 @@ from pyspark.sql.types import StructType
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
+def deal_out(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """Partition by a key of consecutive integers, which go to the tasks in turn.
+
+    Hashing would give some tasks several keys and others none, and adaptive execution would merge
+    tasks that hold few bytes but much work.
+    """
+    return rows.repartitionById(n_tasks, key)
+
+
 def apply_to_tiles(
-    left: DataFrame, right: DataFrame, key: str, n_tasks: int, kernel: Kernel, schema: str
+    left: DataFrame, right: DataFrame, key: str, kernel: Kernel, schema: str
 ) -> DataFrame:
     """Call `kernel` with both sides' rows for each `key` that both have.
 
-    Keys are consecutive integers and are dealt out to the tasks in turn. Hashing would give some
-    tasks several and others none, and adaptive execution would merge tasks that hold few bytes but
-    much work. Columns of `schema` that one of the kernel's tables lacks are null there.
+    Sides that were dealt out alike are not shuffled again. Columns of `schema` that one of the
+    kernel's tables lacks are null there.
     """
-    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    columns = StructType.fromDDL(schema)
+    empty = to_arrow_schema(columns).empty_table()
 
     def apply(lefts: pa.Table, rights: pa.Table) -> pa.Table:
         results = kernel(lefts, rights) if len(lefts) and len(rights) else ()
@@ -27,8 +36,5 @@ def apply_to_tiles(
         return combined.select(empty.column_names).combine_chunks()
 
     # `toDF` gives each side columns of its own, in case both come from the same table.
-    left_tiles, right_tiles = (
-        side.toDF(*side.columns).repartitionById(n_tasks, key).groupBy(key)
-        for side in (left, right)
-    )
-    return left_tiles.cogroup(right_tiles).applyInArrow(apply, schema)
+    left_tiles, right_tiles = (side.toDF(*side.columns).groupBy(key) for side in (left, right))
+    return left_tiles.cogroup(right_tiles).applyInArrow(apply, columns)

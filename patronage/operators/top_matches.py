@@ -4,24 +4,27 @@ Candidates are sorted so that the most promising come first, and cut into blocks
 The blocks are searched in waves that grow geometrically. After each wave a target knows the `floor`
 that a newcomer has to reach: it goes on only while a later candidate could reach it, and only to
 the blocks where one could be. One task sees one tile, a block with a bounded share of the targets
-sent to it, and returns no more than the best few for each of them.
+sent to it, and returns one short list for each of them.
 """
 
 from abc import ABC, abstractmethod
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.ordering import Order, running_totals
-from patronage.operators.selection import top_per_group, union_all
-from patronage.operators.tiles import Kernel, apply_to_tiles
+from patronage.operators.selection import union_all
+from patronage.operators.tiles import Kernel, apply_to_tiles, deal_out
+from patronage.parallel import together
 from patronage.workspace import pin, pin_measured
 
 WAVE_GROWTH = 8
 TASKS_PER_CORE = 8
 # How much of the targets' `weight` one tile takes.
 TILE_TARGET_WEIGHT = 2_000_000
+# The most lists of one target that are merged in one step.
+MERGE_WIDTH = 512
 
 
 class MatchSearch(ABC):
@@ -31,7 +34,7 @@ class MatchSearch(ABC):
     of values that a task holds for the row. Higher scores win, and ties go to the lower id.
     """
 
-    match_schema: str
+    match_fields = "candidate bigint, score double"
 
     def __init__(self, limit: int, block_weight: int):
         self.limit = limit
@@ -39,44 +42,47 @@ class MatchSearch(ABC):
 
     @abstractmethod
     def kernel(self) -> Kernel:
-        """What finds the best `target`, `candidate` and `score` rows within one tile."""
+        """What finds, within one tile, each `target`'s list of `matches` in the tile's `block`."""
 
     @abstractmethod
     def candidate_order(self) -> Order:
         """The order in which candidates are offered to the targets."""
 
     @abstractmethod
-    def unsettled(self, targets: DataFrame, remaining: DataFrame) -> DataFrame:
-        """The targets whose `floor`, null until their list is full, `remaining` might reach."""
+    def can_improve(self, remaining: DataFrame) -> Column:
+        """Whether one of the `remaining` candidates might get past a full list's `floor`."""
 
     @abstractmethod
     def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
         """The targets, once for each `block` of the wave that might hold a match for them."""
 
-    def is_good_enough(self, targets: DataFrame, matches: DataFrame) -> bool:
-        """Whether to stop before every target is settled. An exact search never does."""
+    def is_good_enough(self, targets: DataFrame) -> bool:
+        """Whether the targets' `matches` so far will do. For an exact search they never will."""
         return False
 
     def run(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The best matches of every target, with their `match_rank` from 1."""
-        candidates, n_blocks = self._cut_into_blocks(candidates)
-        targets, weight = _weighed(targets.withColumn("floor", F.lit(None).cast("double")))
-        wave, open_targets = range(1), targets
-        routed, found = targets.withColumn("block", F.lit(0)), []
-        while True:
-            matches = self._search(routed, weight, candidates, wave)
-            if wave.stop == n_blocks:
-                return self._best(union_all(*found, matches))
-            found.append(pin(matches))
-
-            so_far = union_all(*found)
-            remaining = candidates.where(F.col("block") >= wave.stop)
-            floored = self._with_floor(open_targets, so_far)
-            open_targets, weight = _weighed(self.unsettled(floored, remaining))
-            if weight == 0 or self.is_good_enough(targets, so_far):
-                return self._best(so_far)
+        """Each `target` that has any, with its `matches` from best to worst."""
+        (candidates, n_blocks), (targets, weight) = together(
+            targets.sparkSession,
+            lambda: self._cut_into_blocks(candidates),
+            lambda: _weighed(targets),
+        )
+        wave, settled, described = range(1), [], targets.columns
+        routed = targets.selectExpr("*", "double(NULL) AS floor", "0 AS block")
+        lists = self._search(routed, weight, candidates, wave)
+        while wave.stop < n_blocks:
+            standings = targets.select(*described).join(lists, "target", "left")
+            standings, weight = self._assess(standings, candidates.where(f"block >= {wave.stop}"))
+            if weight == 0 or self.is_good_enough(union_all(*settled, standings)):
+                return _lists_of(*settled, standings)
+            settled.append(standings.where("NOT is_open"))
+            targets = standings.where("is_open")
+
             wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, n_blocks))
-            routed = self.route(open_targets, _in_wave(candidates, wave), wave)
+            routed = self.route(targets.select(*described, "floor"), _within(candidates, wave), wave)
+            found = self._search(routed, weight, candidates, wave)
+            lists = self._merge(found.union(targets.select(*found.columns).dropna()), wave.stop)
+        return _lists_of(*settled, lists)
 
     def _cut_into_blocks(self, candidates: DataFrame) -> tuple[DataFrame, int]:
         candidates, weight = _weighed(candidates)
@@ -94,32 +100,42 @@ class MatchSearch(ABC):
         cores = routed.sparkSession.sparkContext.defaultParallelism
         salts = max(ceil(weight / TILE_TARGET_WEIGHT), ceil(cores / len(wave)))
         first_tile = (F.col("block") - wave.start) * salts
-        salt = F.pmod(F.hash("target"), F.lit(salts))
-        tiles = F.explode(F.sequence(first_tile, first_tile + salts - 1))
+        own_tile = first_tile + F.pmod(F.hash("target"), F.lit(salts))
+        all_tiles = F.explode(F.sequence(first_tile, first_tile + salts - 1))
+        n_tasks = min(len(wave) * salts, cores * TASKS_PER_CORE)
+        target_type = routed.schema["target"].dataType.simpleString()
         return apply_to_tiles(
-            routed.withColumn("tile", first_tile + salt),
-            _in_wave(candidates, wave).withColumn("tile", tiles),
+            deal_out(routed.withColumn("tile", own_tile), "tile", n_tasks),
+            deal_out(_within(candidates, wave).withColumn("tile", all_tiles), "tile", n_tasks),
             "tile",
-            min(len(wave) * salts, cores * TASKS_PER_CORE),
             self.kernel(),
-            self.match_schema,
+            f"target {target_type}, block int, matches array<struct<{self.match_fields}>>",
         )
 
-    def _with_floor(self, targets: DataFrame, matches: DataFrame) -> DataFrame:
-        best = self._best(matches.join(targets, "target", "semi"))
-        last = best.where(F.col("match_rank") == self.limit)
-        floors = last.select("target", F.col("score").alias("floor"))
-        return targets.drop("floor").join(floors, "target", "left")
+    def _assess(self, standings: DataFrame, remaining: DataFrame) -> tuple[DataFrame, int]:
+        """Add each `floor`, null until the list is full, and weigh the targets still open."""
+        floored = standings.withColumn("floor", F.get("matches", self.limit - 1)["score"])
+        is_open = F.coalesce(self.can_improve(remaining), F.lit(True))
+        return _weighed(floored.withColumn("is_open", is_open), "if(is_open, weight, 0)")
 
-    def _best(self, matches: DataFrame) -> DataFrame:
-        order = [F.desc("score"), "candidate"]
-        return top_per_group(matches, ["target"], order, self.limit, "match_rank")
+    def _merge(self, lists: DataFrame, n_blocks: int) -> DataFrame:
+        """Reduce each target's lists, at most one per block, to a single one in block 0."""
+        pooled = "transform(flatten(collect_list(matches)), m -> struct(-m.score, m.candidate, m))"
+        best = F.expr(f"slice(sort_array({pooled}), 1, {self.limit}).m AS matches")
+        while n_blocks > 1:
+            lists = lists.groupBy("target", F.expr(f"int(block DIV {MERGE_WIDTH}) block")).agg(best)
+            n_blocks = ceil(n_blocks / MERGE_WIDTH)
+        return lists
 
 
-def _weighed(rows: DataFrame) -> tuple[DataFrame, int]:
-    pinned, measured = pin_measured(rows, weight=F.sum("weight"))
+def _weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
+    pinned, measured = pin_measured(rows, weight=F.sum(F.expr(weight)))
     return pinned, measured["weight"] or 0
 
 
-def _in_wave(candidates: DataFrame, wave: range) -> DataFrame:
+def _within(candidates: DataFrame, wave: range) -> DataFrame:
     return candidates.where(F.col("block").between(wave.start, wave.stop - 1))
+
+
+def _lists_of(*targets: DataFrame) -> DataFrame:
+    return union_all(*(some.select("target", "matches") for some in targets)).dropna()

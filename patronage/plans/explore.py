@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions import text
 from patronage.models import evaluation, matrix, neighbors, splits
-from patronage.operators.lookup import Lookup, suffix_clashes
+from patronage.operators.lookup import Lookup, left_join_many, suffix_clashes
 from patronage.operators.ordering import number_rows
 from patronage.operators.selection import keep_first, top_rows
 from patronage.plans.stages import Stages
 from patronage.programme import merchants, ratings, visits
 from patronage.sources.catalog import Catalog
 from patronage.sources.extracts import Extracts
-from patronage.workspace import pin
 
 
 def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def member_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrollment_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment row with the member's details, or with nulls if there are none."""
     extracts = Extracts(spark, data_dir)
-    return Lookup(extracts["customer_detail"], "member_id").join(extracts["enrollment"], "left")
+    return left_join_many(extracts["enrollment"], extracts["customer_detail"], "member_id")
 
 
 def delivered_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +213,13 @@ def merchant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of users, items and ratings in the wide catalogue."""
-    return matrix.summary(Stages(spark, data_dir).cells).select("n_users", "n_items", "n_ratings")
+    summary = matrix.summary(Stages(spark, data_dir).rating_matrix)
+    return summary.select("n_users", "n_items", "n_ratings")
 
 
 def mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the wide catalogue's cells: the prediction that every model has to beat."""
-    return Stages(spark, data_dir).cells.select(F.avg("rating").alias("mean_rating"))
+    return Stages(spark, data_dir).rating_matrix.select(F.avg("rating").alias("mean_rating"))
 
 
 def catalogue_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def catalogue_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbors_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's nearest users under all three measures, from one search."""
-    profiles = matrix.user_profiles(Stages(spark, data_dir).cells)
+    profiles = matrix.user_profiles(Stages(spark, data_dir).rating_matrix)
     return neighbors.nearest_neighbors(profiles, profiles)
 
 
@@ -265,7 +265,7 @@ def _after_rules(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _chance_similarity(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
     """Users are shuffled, and each but the last is paired with the next."""
-    cells = pin(Stages(spark, data_dir).cells)
+    cells = Stages(spark, data_dir).cells
     users = splits.in_draw_order(cells.select("user_id").distinct(), ["user_id"], splits.USER_SEED)
     successors = users.selectExpr("user_id AS neighbor_id", "draw_rank - 1 AS draw_rank")
     return neighbors.similarity_of(users.join(successors, "draw_rank"), cells, measure)

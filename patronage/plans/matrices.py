@@ -7,6 +7,7 @@ from patronage.models import matrix, splits
 from patronage.models.splits import ROW_SEED, TRAIN_SHARE, USER_SEED
 from patronage.operators.selection import union_all
 from patronage.plans.stages import Stages
+from patronage.programme import ratings
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,10 +18,12 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, density and mean of the brand, merchant and triplet matrices."""
     stages = Stages(spark, data_dir)
+    # Numbering members and places would change none of these figures.
+    brands = ratings.rate_brands(stages.brand_counts).select("member_id", "brand_code", "rating")
     rating_sets = {
-        "brand": stages.brand_ratings,
-        "merchant": stages.merchant_ratings,
-        "triplets": stages.cells,
+        "brand": brands.toDF(*matrix.RATED_CELL),
+        "merchant": ratings.rate_merchants(stages.band_visits).toDF(*matrix.RATED_CELL),
+        "triplets": stages.rating_matrix,
     }
     summaries = [
         matrix.summary(cells).select(F.lit(name).alias("rating_set"), "*")

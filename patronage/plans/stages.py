@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.text import Rule
 from patronage.models import matrix
 from patronage.operators.lookup import Lookup
+from patronage.parallel import together
 from patronage.programme import merchants, ratings, visits
 from patronage.programme.members import Members
 from patronage.sources.extracts import Extracts
@@ -23,6 +24,7 @@ class Stages:
         top_merchants: int = merchants.TOP_MERCHANTS,
         activity_band: tuple[int, int] = merchants.ACTIVITY_BAND,
     ):
+        self.spark = spark
         self.extracts = Extracts(spark, data_dir)
         self.top_merchants = top_merchants
         self.activity_band = activity_band
@@ -48,16 +50,22 @@ class Stages:
     def rules(self) -> list[Rule]:
         return self.extracts.merchant_rules()
 
+    def cohort_and_outlets(self) -> list[Lookup]:
+        """Both lookups that a job on partner visits starts with, built side by side."""
+        return together(self.spark, lambda: self.cohort, lambda: self.outlets)
+
     @cached_property
     def partner_visits(self) -> DataFrame:
-        everyones = visits.distinct_visits(self.postings, self.outlets)
-        return self.cohort.join(everyones, "semi", skewed_like=visits.visit_postings(self.postings))
+        cohort, outlets = self.cohort_and_outlets()
+        everyones = visits.distinct_visits(self.postings, outlets)
+        return cohort.join(everyones, "semi", skewed_like=visits.visit_postings(self.postings))
 
     @cached_property
     def brand_counts(self) -> DataFrame:
         """Counting comes first, so that a cohort too large to broadcast never meets raw visits."""
-        counts = visits.brand_visit_counts(visits.distinct_visits(self.postings, self.outlets))
-        return self.cohort.join_even(counts, "semi")
+        cohort, outlets = self.cohort_and_outlets()
+        counts = visits.brand_visit_counts(visits.distinct_visits(self.postings, outlets))
+        return cohort.join_even(counts, "semi")
 
     @cached_property
     def brand_ratings(self) -> DataFrame:
@@ -69,9 +77,12 @@ class Stages:
 
     @cached_property
     def merchant_transactions(self) -> DataFrame:
-        descriptions = merchants.top_descriptions(self.earning, self.rules, self.top_merchants)
+        earning, rules, outlets = together(
+            self.spark, lambda: self.earning, lambda: self.rules, lambda: self.outlets
+        )
+        descriptions = merchants.top_descriptions(earning, rules, self.top_merchants)
         unjoined = visits.earning_postings(self.postings)
-        return merchants.label_transactions(self.earning, descriptions, self.outlets, unjoined)
+        return merchants.label_transactions(earning, descriptions, outlets, unjoined)
 
     @cached_property
     def band_visits(self) -> DataFrame:
@@ -85,6 +96,7 @@ class Stages:
     def rating_matrix(self) -> DataFrame:
         return matrix.from_triplets(self.extracts["rating_triplets"])
 
-    @property
+    @cached_property
     def cells(self) -> DataFrame:
-        return self.rating_matrix.drop("n_rows")
+        """The rating matrix, pinned for the jobs that read it more than once."""
+        return pin(self.rating_matrix.drop("n_rows"))

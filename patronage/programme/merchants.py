@@ -10,6 +10,7 @@ from patronage.kernels.overlap import count_shared
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import running_totals
 from patronage.operators.selection import top_rows
+from patronage.parallel import spread
 from patronage.workspace import pin
 
 TOP_MERCHANTS = 150
@@ -28,7 +29,8 @@ def name_descriptions(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Descriptions repeat heavily, so counting first spares most of the regular-expression work.
     """
     name = rewrite(F.col("description"), rules).alias("merchant_name")
-    return description_counts(postings).select("description", name, "n_postings")
+    counts = spread(description_counts(postings), "description")
+    return counts.select("description", name, "n_postings")
 
 
 def name_counts(named: DataFrame) -> DataFrame:

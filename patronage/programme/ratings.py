@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numeric import share_rating
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import dense_ids
+from patronage.parallel import together
 from patronage.workspace import pin
 
 # Shares say little about a member with fewer visits or brands than this.
@@ -54,8 +55,11 @@ def rate_merchants(band_visits: DataFrame, min_visits: int = MIN_MERCHANT_VISITS
 def with_matrix_ids(ratings: DataFrame, item: str) -> DataFrame:
     """Number the rated members as `user_id` and the values of `item` as `item_id`, from 1."""
     ratings = pin(ratings.select("member_id", item, "rating"))
-    users = dense_ids(ratings, "member_id", "user_id")
-    items = Lookup(dense_ids(ratings, item, "item_id"), item, null_safe=True)
+    users, items = together(
+        ratings.sparkSession,
+        lambda: dense_ids(ratings, "member_id", "user_id"),
+        lambda: Lookup(dense_ids(ratings, item, "item_id"), item, null_safe=True),
+    )
     numbered = items.join(ratings).join(users, "member_id")
     return numbered.select("member_id", item, "rating", "user_id", "item_id")
 

@@ -1,13 +1,13 @@
 """Reports for whoever maintains the merchant rules."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.text import ALIAS_KIND, Rule, of_kind, scrub
+from patronage.functions.text import ALIAS_KIND, Rule, of_kind, rewrite_with_trace, scrub
 from patronage.operators.ordering import number_rows
+from patronage.parallel import spread
 from patronage.programme.merchants import description_counts
 from patronage.workspace import pin
 
@@ -17,22 +17,10 @@ def trace_rules(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     `changed_by` lists the `rule_order` of every rule whose output differed from its input.
     """
-    steps = ["description", *(f"_step_{index}" for index in range(len(rules)))]
-    edits = list(zip(rules, pairwise(steps)))
-    texts = [rule.apply(F.col(before)).alias(after) for rule, (before, after) in edits]
-    changes = [f"if({before} <> {after}, {rule.rule_order}, NULL)" for rule, (before, after) in edits]
-    traced = (
-        description_counts(postings.where("description IS NOT NULL"))
-        .select("*", *texts)
-        .selectExpr(
-            "description",
-            "n_postings",
-            f"{steps[-1]} AS merchant_name",
-            f"array_compact(CAST(array({', '.join(changes)}) AS array<bigint>)) AS changed_by",
-        )
-    )
-    # Otherwise a filter on the result would be pushed down and repeat the chain for every rule.
-    return pin(traced)
+    counts = _known_descriptions(postings)
+    traced = counts.withColumn("trace", rewrite_with_trace(F.col("description"), rules))
+    # Otherwise a filter on the result would be pushed down, and run the rules a second time.
+    return pin(traced).selectExpr(*counts.columns, "trace.text AS merchant_name", "trace.changed_by")
 
 
 def changes_per_rule(traced: DataFrame, rule_table: DataFrame) -> DataFrame:
@@ -44,7 +32,7 @@ def changes_per_rule(traced: DataFrame, rule_table: DataFrame) -> DataFrame:
 
 def scrubbed_groups(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The descriptions and postings that merge under the generic rules alone."""
-    counts = description_counts(postings.where("description IS NOT NULL"))
+    counts = _known_descriptions(postings)
     scrubbed = counts.withColumn("scrubbed", scrub(F.col("description"), rules))
     return _count_descriptions(scrubbed, "scrubbed")
 
@@ -58,14 +46,20 @@ def without_alias(traced: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def split_stems(traced: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Scrubbed names that no alias covers and that still end up as several merchants, ranked."""
     stem = F.trim(scrub(F.col("description"), rules)).alias("stem")
-    stems = without_alias(traced, rules).groupBy(stem).agg(
-        F.count_distinct("merchant_name").alias("n_names"), F.sum("n_postings").alias("n_postings")
+    names = without_alias(traced, rules).groupBy(stem, "merchant_name").sum("n_postings")
+    stems = names.groupBy("stem").agg(
+        F.count_if(F.col("stem") != "").alias("n_names"),
+        F.sum("sum(n_postings)").alias("n_postings"),
     )
-    split = stems.where("stem <> '' AND n_names > 1")
+    split = stems.where("n_names > 1")
     ranked = number_rows(split, [F.desc("n_postings"), "stem"], "stem_rank")
     return ranked.select("stem_rank", *split.columns)
 
 
+def _known_descriptions(postings: DataFrame) -> DataFrame:
+    return spread(description_counts(postings.where("description IS NOT NULL")), "description")
+
+
 def _count_descriptions(descriptions: DataFrame, key: str) -> DataFrame:
     return descriptions.groupBy(key).agg(
         F.count("*").alias("n_descriptions"), F.sum("n_postings").alias("n_postings")

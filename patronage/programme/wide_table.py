@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.lookup import Lookup, suffix_clashes
+from patronage.operators.lookup import Lookup, left_join_many, suffix_clashes
+from patronage.parallel import together
 from patronage.programme.members import holds_card
 
 
@@ -25,19 +26,15 @@ class WideTable:
         `city_x` is the member's city and `city_y` the outlet's.
         """
         details, locations = suffix_clashes(self.details, self.locations)
-        cards = Lookup(self.enrollment.where(holds_card()), "member_id")
+        cards, outlets = together(
+            self.postings.sparkSession,
+            lambda: Lookup(self.enrollment.where(holds_card()), "member_id"),
+            lambda: Lookup(locations.withColumnRenamed("location_code", "source_id"), "source_id"),
+        )
         holders = cards.join(self.attributes.where("opens_email"))
-        audience = Lookup(details, "member_id").join(holders, "left")
-        members = Lookup(audience, "member_id")
-        outlets = Lookup(locations.withColumnRenamed("location_code", "source_id"), "source_id")
-
-        # An outer join can neither broadcast its kept side nor split the other one, and one member
-        # may own much of the postings. So the members who have none are added separately.
-        posted = outlets.join(members.join(self.postings), "left", skewed_like=self.postings)
-        posters = Lookup(self.postings.select("member_id").distinct(), "member_id")
-        silent = posters.join(members.table, "anti")
-        columns = dict.fromkeys(audience.columns + self.postings.columns + outlets.table.columns)
-        return posted.unionByName(silent, allowMissingColumns=True).select(*columns)
+        audience = left_join_many(holders, details, "member_id")
+        posted = left_join_many(audience, self.postings, "member_id")
+        return outlets.join(posted, "left")
 
     def inflation(self) -> DataFrame:
         """Each member's rows and points in the table, with unique outlets, and as posted.

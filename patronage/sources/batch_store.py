@@ -11,6 +11,7 @@ batch. Nothing is overwritten or deleted. A store has one writer at a time.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.lookup import Lookup
 from patronage.operators.selection import top_per_group
+from patronage.parallel import together
 from patronage.sources.folders import make_folder, subfolders
 from patronage.sources.schemas import Columns, ddl
 
@@ -35,6 +37,8 @@ class Table:
 
 
 class BatchStore:
+    """The tables under one folder, and the batches that have been committed to them."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -77,15 +81,23 @@ class BatchStore:
         if batch <= self.last_batch():
             return
         commit = f"{batch:012d}-{uuid4().hex}"
-        for table, rows in (changes or {}).items():
-            rows, kind = _stamped(table, rows, batch), "changes"
-            if table.keys and len(self._live_folders(table)) >= MAX_CHANGE_SETS:
+
+        def write(table: Table, rows: DataFrame, kind: str) -> None:
+            rows = _stamped(table, rows, batch)
+            if kind == "changes" and self._needs_compaction(table):
                 rows, kind = _current(table, self.versions(table).unionByName(rows)), "whole"
             rows.write.parquet(f"{self.folder}/{table.name}/{commit}.{kind}")
-        for table, rows in (replacements or {}).items():
-            _stamped(table, rows, batch).write.parquet(f"{self.folder}/{table.name}/{commit}.whole")
+
+        together(
+            self.spark,
+            *(partial(write, *entry, "changes") for entry in (changes or {}).items()),
+            *(partial(write, *entry, "whole") for entry in (replacements or {}).items()),
+        )
         make_folder(self.spark, f"{self.folder}/commits/{commit}")
 
+    def _needs_compaction(self, table: Table) -> bool:
+        return bool(table.keys) and len(self._live_folders(table)) >= MAX_CHANGE_SETS
+
     def _live_folders(self, table: Table) -> list[str]:
         commits = set(subfolders(self.spark, f"{self.folder}/commits"))
         live: list[str] = []

@@ -38,11 +38,16 @@ class Extracts:
         return self["extract_lines"].where(F.col("extract_name") == extract_name)
 
     def merchant_rules(self) -> list[Rule]:
-        """The hand-kept rewrite rules, in the order in which they apply."""
-        rows = self["merchant_rules"].orderBy("rule_order").take(MAX_RULES + 1)
+        """The hand-kept rewrite rules, in the order in which they apply.
+
+        Each pattern is tried once here, so an invalid one fails the job whatever the postings say.
+        """
+        trial = "regexp_replace('', find_regex, '')"
+        tried = self["merchant_rules"].selectExpr("struct(*) AS rule", trial)
+        rows = tried.orderBy("rule.rule_order").take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
             raise ValueError(f"merchant_rules has more than the {MAX_RULES} rules supported")
-        return [Rule(**row.asDict()) for row in rows]
+        return [Rule(**row.rule.asDict()) for row in rows]
 
     def _read(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"

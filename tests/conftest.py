@@ -4,7 +4,7 @@ import pytest
 
 from patronage import build_session
 from tests.awkward import awkward_rows
-from tests.support import session_settings, write_extracts
+from tests.support import AS_IF_LARGE, session_settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -13,10 +13,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
         # Tests are short, so quick compilation and a small young generation beat peak speed.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
         ),
     }
     session = build_session("local[*]", settings)
@@ -33,12 +33,7 @@ def data_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths of large ones: no broadcasts, and many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame
 
 from patronage.sources.schemas import EXTRACTS
 
+# Makes small tables take the paths of large ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

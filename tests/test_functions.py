@@ -1,5 +1,6 @@
 import random
 import re
+from contextlib import suppress
 from datetime import datetime
 from fractions import Fraction
 
@@ -10,6 +11,7 @@ from patronage.functions.fields import csv_fields, typed
 from patronage.functions.numeric import share_rating
 from patronage.functions.text import Rule, merchant_label, rewrite
 from patronage.sources.extracts import Extracts
+from tests.support import write_extracts
 
 
 def apply_to_texts(spark, function, texts):
@@ -17,6 +19,11 @@ def apply_to_texts(spark, function, texts):
     return [row[0] for row in frame.select(function(F.col("text"))).collect()]
 
 
+def apply_rule(spark, pattern, replacement, texts):
+    rules = [Rule(1, "alias", pattern, replacement)]
+    return apply_to_texts(spark, lambda text: rewrite(text, rules), texts)
+
+
 def test_share_rating_rounds_the_exact_fraction_half_to_even(spark):
     shares = spark.range(1, 401).selectExpr("explode(sequence(0, id)) AS part", "id AS whole")
     rated = shares.withColumn("rating", share_rating(F.col("part"), F.col("whole")))
@@ -47,22 +54,42 @@ def test_sample_rules_keep_their_order_and_quirks(spark, data_dir):
 def test_leading_wildcards_match_as_they_would_unguarded(spark, pattern):
     rng = random.Random(0)
     texts = ["".join(rng.choices("ab \né", k=rng.randrange(14))) for _ in range(1500)]
-    rewritten = apply_to_texts(spark, Rule(1, "alias", pattern, "X").apply, texts)
+    rewritten = apply_rule(spark, pattern, "X", texts)
     assert rewritten == [re.sub(pattern, "X", text) for text in texts]
 
 
 def test_leading_wildcards_cope_with_very_long_texts(spark):
-    text = "🙂x" * 500_000
-    assert apply_to_texts(spark, Rule(1, "alias", ".+ KIOSK", "K").apply, [text]) == [text]
+    text = " KIOSK" + "🙂x" * 500_000
+    assert apply_rule(spark, ".+ KIOSK", "K", [text]) == [text]
 
 
 def test_replacements_are_literal(spark):
-    assert apply_to_texts(spark, Rule(1, "alias", "(a)", r"$1\n").apply, ["bab"]) == [r"b$1\nb"]
+    assert apply_rule(spark, "(a)", r"$1\n", ["bab"]) == [r"b$1\nb"]
 
 
-def test_an_invalid_pattern_fails(spark):
+def test_an_invalid_pattern_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="INVALID_PARAMETER_VALUE"):
+        apply_rule(spark, "(a", "", ["text"])
+    unused = write_extracts(tmp_path, merchant_rules=[(1, "alias", "+NEVER SEEN", "")])
     with pytest.raises(Exception, match="INVALID_PARAMETER_VALUE"):
-        apply_to_texts(spark, Rule(1, "alias", "(a", "").apply, ["text"])
+        Extracts(spark, unused).merchant_rules()
+
+
+def test_clues_never_rule_out_a_match():
+    rng = random.Random(0)
+    pieces = [*"aabb .+|()?*^$", r"\s", r"\d", r"\.", r"\*", r"\|", r"\b", "[ab]", "{0}", "(?i)"]
+    texts = ["".join(rng.choices("abA .*|1", k=rng.randrange(6))) for _ in range(200)]
+    for _ in range(20_000):
+        pattern = "".join(rng.choices(pieces, k=rng.randrange(6)))
+        clues = Rule(1, "alias", pattern, "").clues()
+        with suppress(re.error):
+            for text in filter(re.compile(pattern).search, texts):
+                assert any(clue in text for clue in clues), (pattern, text)
+
+
+def test_clues_are_the_longest_literals():
+    assert Rule(1, "token", "( AB | MB)", "").clues() == [" AB ", " MB"]
+    assert Rule(1, "alias", r"ZPL\*\sTUNES.+|.+ KIOSK \d+", "").clues() == ["TUNES", " KIOSK "]
 
 
 def test_partner_postings_are_labelled_by_brand(spark):

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,7 +16,9 @@ from patronage.plans import (
     postings_sql,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
+
+JOBS_AT_A_TIME = 6
 
 # A job's statement has the job's name, in the module beside it, unless it is listed here.
 SHARED_STATEMENTS = {
@@ -41,20 +44,40 @@ def statement_for(job):
     return getattr(importlib.import_module(beside), job.__name__.upper(), None)
 
 
-exact_jobs = pytest.mark.parametrize("job", list(filter(statement_for, all_jobs().values())))
+EXACT_JOBS = list(filter(statement_for, all_jobs().values()))
+
+
+def check(spark, job, folder):
+    assert_matches_sql(job(spark, folder), statement_for(job), folder)
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """Small jobs spend their time planning, so those of one class run several at a time."""
+    folder = request.getfixturevalue(request.cls.extracts)
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    jobs = [test.callspec.params["job"] for test in selected]
+    with session_settings(spark, request.cls.settings), ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+        yield {job: pool.submit(check, spark, job, folder) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+class Comparison:
+    settings = {}
+
+    def test_job_matches_its_statement(self, checks, job):
+        checks[job].result()
 
 
-@exact_jobs
-def test_on_the_sample(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), statement_for(job), data_dir)
+class TestOnTheSample(Comparison):
+    extracts = "data_dir"
 
 
-@exact_jobs
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), statement_for(job), awkward_dir)
+class TestOnAwkwardRowsWithoutBroadcasts(Comparison):
+    extracts = "awkward_dir"
+    settings = AS_IF_LARGE
 
 
-@exact_jobs
-def test_on_empty_extracts(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), statement_for(job), empty_dir)
+class TestOnEmptyExtracts(Comparison):
+    extracts = "empty_dir"
