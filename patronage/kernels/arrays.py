@@ -30,9 +30,8 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def best_per_row(rows: np.ndarray, scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and 0-based ranks of each row's highest scores; ties keep the given order."""
-    order = np.lexsort((-scores, rows))
+def first_per_row(rows: np.ndarray, order: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and 0-based ranks of each row's first entries, given an `order` row by row."""
     counts = np.bincount(rows)
     ranks = spans(np.zeros_like(counts), counts)
     return order[ranks < limit], ranks[ranks < limit]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronage.kernels.arrays import best_per_row, flatten, lengths, match_lists, owners, spans
+from patronage.kernels.arrays import first_per_row, flatten, lengths, match_lists, owners, spans
 
 # A side whose length or standard deviation is below this has no direction to compare.
 MIN_SPREAD = 1e-9
@@ -16,10 +16,50 @@ ROUNDING = 1e9
 FIRST_PAGE = 256
 LARGEST_PAGE = 4_096
 CHUNK_VALUES = 200_000
+# Most overlaps are on this many of a page's items, and a matrix product counts those fastest.
+POPULAR_ITEMS = 48
 
+# Target rows, candidate rows, scores and numbers of common items.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+class _ItemIndex:
+    """For each cell of the targets, the run of candidates' cells that have the same item."""
+
+    def __init__(self, targets: pa.Table, candidates: pa.Table):
+        self.width, self.rows = len(candidates), owners(targets["items"])
+        items = flatten(candidates["items"])
+        self.by_item = np.argsort(items, kind="stable")
+        self.raters = owners(candidates["items"])[self.by_item]
+        runs = np.unique(items[self.by_item], return_index=True, return_counts=True)
+        distinct, self.run_starts, self.run_sizes = runs
+        wanted = pc.list_flatten(targets["items"])
+        self.run = pc.index_in(wanted, pa.array(distinct)).fill_null(-1).to_numpy()
+
+    def take_out_popular_items(self) -> tuple[np.ndarray, np.ndarray]:
+        """Who rated them, as 0/1 matrices of targets by items and of items by candidates."""
+        popular = np.sort(np.argsort(self.run_sizes)[-POPULAR_ITEMS:])
+        is_popular, sizes = np.isin(self.run, popular), self.run_sizes[popular]
+        own = np.zeros((self.rows[-1] + 1, len(popular)), np.float32)
+        own[self.rows[is_popular], np.searchsorted(popular, self.run[is_popular])] = 1
+        others = np.zeros((len(popular), self.width), np.float32)
+        raters = self.raters[spans(self.run_starts[popular], sizes)]
+        others[np.repeat(np.arange(len(popular)), sizes), raters] = 1
+        self.run = np.where(is_popular, -1, self.run)
+        return own, others
+
+    def overlaps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per chunk of targets: their rows, and each common item's pair number and two cells."""
+        n_raters = np.where(self.run < 0, 0, self.run_sizes[self.run])
+        chunk = np.cumsum(np.bincount(self.rows, n_raters) + self.width) // CHUNK_VALUES
+        breaks = np.flatnonzero(np.diff(chunk[self.rows])) + 1
+        for cells in np.split(np.arange(len(self.rows)), breaks):
+            rows = slice(self.rows[cells[0]], self.rows[cells[-1]] + 1)
+            own = np.repeat(cells, n_raters[cells])
+            other = spans(self.run_starts[self.run[cells]], n_raters[cells])
+            yield rows, (self.rows[own] - rows.start) * self.width + self.raters[other], own, other
+
+
 def nearest_in_tile(targets: pa.Table, candidates: pa.Table, limit: int) -> Iterator[pa.Table]:
     """Each target's `limit` best candidates among those that score above its `floor`."""
     for measure in pc.unique(targets["measure"]).to_pylist():
@@ -36,12 +76,19 @@ def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int)
     best = np.empty(0, int), np.empty(0, int), np.empty(0, float), np.empty(0, int)
     start, page = 0, FIRST_PAGE
     while start < len(candidates) and (unsettled := np.flatnonzero(floor < 1)).size:
-        found = _above_floor(
-            measure, targets.take(unsettled), candidates.slice(start, page), floor[unsettled]
-        )
-        placed = [(unsettled[rows], columns + start, *rest) for rows, columns, *rest in found]
-        rows, columns, scores, n_common = map(np.concatenate, zip(best, *placed))
-        kept, ranks = best_per_row(rows, scores, limit)
+        sides, hits = (targets.take(unsettled), candidates.slice(start, page)), [best]
+        if measure == "jaccard":
+            scored = _jaccard(*sides, floor[unsettled])
+        else:
+            scored = _correlation(*sides, recentre=measure == "pearson")
+        for rows, columns, scores, n_common in scored:
+            rows, scores = unsettled[rows], np.floor(scores * ROUNDING + 0.5) / ROUNDING
+            better = np.flatnonzero(scores > floor[rows])
+            hits.append((rows[better], columns[better] + start, scores[better], n_common[better]))
+
+        rows, columns, scores, n_common = map(np.concatenate, zip(*hits))
+        order = np.argsort((rows << 32) - np.rint(scores * ROUNDING).astype(int), kind="stable")
+        kept, ranks = first_per_row(rows, order, limit)
         best = rows[kept], columns[kept], scores[kept], n_common[kept]
         last = kept[ranks == limit - 1]
         floor[rows[last]] = scores[last]
@@ -49,68 +96,45 @@ def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int)
     return best
 
 
-def _above_floor(
-    measure: str, targets: pa.Table, candidates: pa.Table, floor: np.ndarray
-) -> Iterator[Hits]:
-    """Score the pairs that share enough items, found through an index of the candidates by item."""
-    width = len(candidates)
+def _jaccard(targets: pa.Table, candidates: pa.Table, floor: np.ndarray) -> Iterator[Hits]:
+    """Sets of sizes a and b beat f only if they share over f / (1 + f) of a + b items."""
+    index = _ItemIndex(targets, candidates)
+    own_popular, other_popular = index.take_out_popular_items()
     own_sizes, other_sizes = lengths(targets["items"]), lengths(candidates["items"])
-    own_rows = owners(targets["items"])
-    by_item, first, n_raters = _index(flatten(candidates["items"]), flatten(targets["items"]))
-    raters = owners(candidates["items"])[by_item]
-    if measure == "jaccard":
-        enough = (floor * own_sizes).astype(int) + 1
-    else:
-        enough = np.full(len(targets), 2 if measure == "pearson" else 1)
-        own_values = flatten(targets["centred"])
-        other_values = flatten(candidates["centred"])[by_item]
-
-    chunk = np.cumsum(np.bincount(own_rows, n_raters) + width) // CHUNK_VALUES
-    for cells in np.split(np.arange(len(own_rows)), np.flatnonzero(np.diff(chunk[own_rows])) + 1):
-        top, end = own_rows[cells[0]], own_rows[cells[-1]] + 1
-        matches = spans(first[cells], n_raters[cells])
-        keys = np.repeat((own_rows[cells] - top) * width, n_raters[cells]) + raters[matches]
-        counts = np.bincount(keys, minlength=(end - top) * width)
-        hopeful = (counts.reshape(-1, width) >= enough[top:end, None]).ravel()
-        pairs = np.flatnonzero(hopeful)
-        rows, columns, n_common = pairs // width + top, pairs % width, counts[pairs]
-        if measure == "jaccard":
-            scores = n_common / (own_sizes[rows] + other_sizes[columns] - n_common)
-        else:
-            kept = np.flatnonzero(hopeful[keys])
-            x, y = np.repeat(own_values[cells], n_raters[cells])[kept], other_values[matches[kept]]
-            pair_numbers = np.empty_like(counts)
-            pair_numbers[pairs] = np.arange(len(pairs))
-            scores = _CORRELATIONS[measure](pair_numbers[keys[kept]], x, y, n_common)
-        scores = np.floor(scores * ROUNDING + 0.5) / ROUNDING
-        better = np.flatnonzero(scores > floor[rows])
-        yield rows[better], columns[better], scores[better], n_common[better]
-
-
-def _index(items: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts `items`, and where each wanted item starts in it and how long it runs."""
-    by_item = np.argsort(items, kind="stable")
-    distinct, first, counts = np.unique(items[by_item], return_index=True, return_counts=True)
-    found = pc.index_in(wanted, pa.array(distinct)).fill_null(-1).to_numpy()
-    return by_item, first[found], np.where(found < 0, 0, counts[found])
-
-
-def _cosine(pair: np.ndarray, x: np.ndarray, y: np.ndarray, n_common: np.ndarray) -> np.ndarray:
-    return _normalized_product(pair, x, y, MIN_SPREAD**2)
-
-
-def _pearson(pair: np.ndarray, x: np.ndarray, y: np.ndarray, n_common: np.ndarray) -> np.ndarray:
-    """The means are subtracted before squaring, so that a constant side has no spread at all."""
-    x, y = (values - (np.bincount(pair, values) / n_common)[pair] for values in (x, y))
-    return _normalized_product(pair, x, y, n_common * MIN_SPREAD**2)
-
-
-def _normalized_product(
-    pair: np.ndarray, x: np.ndarray, y: np.ndarray, min_squares: np.ndarray | float
-) -> np.ndarray:
-    xy, xx, yy = (np.bincount(pair, product) for product in (x * y, x * x, y * y))
-    defined = np.minimum(xx, yy) >= min_squares
-    return np.divide(xy, np.sqrt(xx * yy), out=np.zeros(len(xy)), where=defined)
-
-
-_CORRELATIONS = {"cosine": _cosine, "pearson": _pearson}
+    # Slightly less is asked for, so that single precision can rule no pair out wrongly.
+    share = (0.999 * floor / (1 + floor)).astype(np.float32)[:, None]
+    own_need = share * own_sizes.astype(np.float32)[:, None]
+    for chunk, pair, _, _ in index.overlaps():
+        common = own_popular[chunk] @ other_popular
+        np.add.at(common.ravel(), pair, np.float32(1))
+        needed = share[chunk] * other_sizes.astype(np.float32) + own_need[chunk]
+        rows, columns = np.divmod(np.flatnonzero(common > needed), index.width)
+        rows, n_common = rows + chunk.start, common[rows, columns].astype(int)
+        union = own_sizes[rows] + other_sizes[columns] - n_common
+        yield rows, columns, n_common / union, n_common
+
+
+def _correlation(targets: pa.Table, candidates: pa.Table, recentre: bool) -> Iterator[Hits]:
+    """The cosine over common items, which `recentre` turns into Pearson's correlation.
+
+    Means are subtracted before squaring, so that a constant side has no spread at all.
+    """
+    index = _ItemIndex(targets, candidates)
+    own_values = flatten(targets["centred"])
+    other_values = flatten(candidates["centred"])[index.by_item]
+    for chunk, pair, own, other in index.overlaps():
+        counts = np.bincount(pair)
+        scored = np.flatnonzero(counts > int(recentre))
+        n_common, numbers = counts[scored], np.full(len(counts), -1)
+        numbers[scored] = np.arange(len(scored))
+        pair = numbers[pair]
+        kept = np.flatnonzero(pair >= 0) if recentre else slice(None)
+        pair, x, y = pair[kept], own_values[own[kept]], other_values[other[kept]]
+        if recentre:
+            x, y = (values - (np.bincount(pair, values) / n_common)[pair] for values in (x, y))
+
+        xy, xx, yy = (np.bincount(pair, product) for product in (x * y, x * x, y * y))
+        defined = np.minimum(xx, yy) >= MIN_SPREAD**2 * (n_common if recentre else 1)
+        scores = np.divide(xy, np.sqrt(xx * yy), out=np.zeros(len(xy)), where=defined)
+        rows = scored // index.width
+        yield rows + chunk.start, scored - rows * index.width, scores, n_common

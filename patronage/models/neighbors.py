@@ -2,29 +2,22 @@
 
 Cosine and Pearson compare centred ratings on the items that both users rated; Jaccard compares the
 sets of rated items. Similarities are rounded to nine decimals, must be above 0, and tie towards the
-lower user id. Three facts keep the search far below all pairs without changing its result:
+lower user id.
 
-* Users with identical profiles share one search, and only the first few of them can be anyone's
-  neighbour. Nine brands allow 511 Jaccard profiles, whatever the size of the population.
-* Candidates are offered in id order, so a user whose list is full of 1s is settled for good. Small
-  overlaps often score exactly 1, which settles most cosine and Pearson searches in the first block.
-* The others are sent only to blocks that hold enough of their items to beat the list they have.
+Users with identical profiles share one search, and only the first few of them can be anyone's
+neighbour. Nine brands allow 511 Jaccard profiles, whatever the size of the population.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numeric import total
-from patronage.kernels.similarity import MIN_SPREAD, nearest_in_tile
+from patronage.kernels.similarity import MIN_SPREAD
 from patronage.models import matrix
+from patronage.models.neighbor_search import ApproximateSearch, ExactSearch
 from patronage.operators.lookup import Lookup
-from patronage.operators.ordering import Order
 from patronage.operators.selection import top_per_group
-from patronage.operators.tiles import Kernel
-from patronage.operators.top_matches import MatchSearch
 from patronage.workspace import pin
 
 MEASURES = ("cosine", "jaccard", "pearson")
@@ -55,8 +48,8 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Up to `limit` ranked neighbours per measure and target; nobody is their own neighbour.
 
-    Both inputs are `matrix.user_profiles`. With `min_recall` below 1 the search stops as soon as
-    that share of all list entries is proven to be as good as the exact ones.
+    Both inputs are `matrix.user_profiles`. With `min_recall` below 1, only that share of all list
+    entries has to be as good as the exact ones.
     """
     if unknown := set(measures) - set(MEASURES):
         raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
@@ -64,7 +57,10 @@ def nearest_neighbors(
     pool = seekers if candidates is targets else _comparable(candidates, measures)
 
     # One spare entry, because a shared list may contain the user who asks for it.
-    search = _NeighborSearch(limit + 1, block_cells, min_recall)
+    if min_recall < 1:
+        search = ApproximateSearch(limit + 1, block_cells, min_recall)
+    else:
+        search = ExactSearch(limit + 1, block_cells)
     distinct = seekers.groupBy("target", "measure", "items", "centred").count()
     first_copies = top_per_group(pool, ["target"], ["user_id"], search.limit, "copy")
     lists = search.run(
@@ -119,44 +115,3 @@ def _comparable(profiles: DataFrame, measures: Sequence[str]) -> DataFrame:
         .selectExpr("measure", "user_id", "items", "if(measure = 'jaccard', NULL, centred) centred")
         .withColumn("target", F.unhex(F.md5(F.to_json(F.struct("measure", "items", "centred")))))
     )
-
-
-class _NeighborSearch(MatchSearch):
-    match_fields = "candidate bigint, score double, n_common bigint"
-
-    def __init__(self, limit: int, block_weight: int, min_recall: float):
-        super().__init__(limit, block_weight)
-        self.min_recall = min_recall
-
-    def kernel(self) -> Kernel:
-        return partial(nearest_in_tile, limit=self.limit)
-
-    def candidate_order(self) -> Order:
-        return ["candidate", "measure"]
-
-    def can_improve(self, remaining: DataFrame) -> Column:
-        return F.col("floor") < 1
-
-    def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
-        """Pearson needs two common items, and Jaccard is at most their share of the target's."""
-        stock = candidates.selectExpr("measure", "block", "explode(items) AS item").distinct()
-        wanted = targets.selectExpr(
-            "target", "measure", "floor", "size(items) AS n_items", "explode(items) AS item"
-        )
-        routes = (
-            Lookup(stock, "measure", "item")
-            .join(wanted)
-            .groupBy("target", "measure", "floor", "n_items", "block")
-            .count()
-            .where("measure <> 'pearson' OR count > 1")
-            .where("measure <> 'jaccard' OR count >= coalesce(floor, 0) * n_items")
-        )
-        return targets.join(routes.select("target", "block"), "target")
-
-    def is_good_enough(self, targets: DataFrame) -> bool:
-        """Nothing beats a similarity of 1, so counting those gives a lower bound on the recall."""
-        if self.min_recall >= 1:
-            return False
-        proven = F.expr("greatest(array_size(filter(matches, m -> m.score = 1)) - 1, 0)")
-        n_proven, n_users = targets.select(total(F.col("count") * proven), total("count")).first()
-        return n_proven >= self.min_recall * n_users * (self.limit - 1)

@@ -1,4 +1,4 @@
-"""The popularity model: a user's mean rating plus how far an item stands above its raters' means."""
+"""The popularity model: a user's mean plus how far an item stands above its raters' means."""
 
 from dataclasses import dataclass
 
@@ -9,6 +9,7 @@ from patronage.functions.numeric import highest_first, snap_to_zero
 from patronage.models import matrix, splits
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
+from patronage.parallel import together
 from patronage.workspace import pin
 
 
@@ -20,14 +21,18 @@ class PopularityModel:
 
     @classmethod
     def fit(cls, cells: DataFrame) -> "PopularityModel":
+        """An item's offset is the plain mean of its centred ratings."""
         items = matrix.centre(cells).groupBy("item_id")
         offset = snap_to_zero(F.avg("centred")).alias("item_offset")
         return cls(items.agg(F.count("*").alias("n_ratings"), offset))
 
     def predict(self, pairs: DataFrame, known: DataFrame) -> DataFrame:
         """Predictions for those `pairs` whose item was trained and whose user has `known` cells."""
-        means = Lookup(matrix.user_means(known), "user_id")
-        offsets = Lookup(self.offsets, "item_id")
+        means, offsets = together(
+            pairs.sparkSession,
+            lambda: Lookup(matrix.user_means(known), "user_id"),
+            lambda: Lookup(self.offsets, "item_id"),
+        )
         scored = means.join(offsets.join(pairs.select(*matrix.CELL)), skewed_like=pairs)
         return scored.select(*matrix.CELL, _prediction())
 
@@ -64,15 +69,16 @@ def cross_validate(
     cells = cells.select(*matrix.RATED_CELL)
     users = splits.with_folds(cells.select("user_id").distinct(), ["user_id"], seed, n_folds)
     folded = pin(Lookup(users, "user_id").join(matrix.centre(cells), skewed_like=cells))
-    sums = folded.groupBy("item_id", "fold").agg(F.sum("centred").alias("sum"), F.count("*").alias("n"))
+    sums = folded.groupBy("item_id", "fold").agg(
+        F.sum("centred").alias("sum"), F.count("*").alias("n")
+    )
     offsets = (
         sums.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), fold))"))
         .groupBy("item_id", "fold")
         .agg((F.sum("sum") / F.sum("n")).alias("item_offset"))
     )
 
-    marked, role = splits.mark_given(folded, F.lit(True), splits.ALL_BUT_ONE, seed)
-    split = splits.Split(marked.select("fold", *matrix.RATED_CELL, role.alias("split_role")))
+    split = splits.hide_cells(folded.select("fold", *matrix.RATED_CELL), seed=seed)
     hidden = Lookup(offsets, "item_id", "fold").join(split.role("unknown"), "left", folded)
     scored = hidden.join(matrix.user_means(split.role("known")), "user_id", "left")
     return scored.select("fold", *matrix.RATED_CELL, _prediction())

@@ -70,19 +70,17 @@ def hold_out_users(
     """
     users = pin(cells.select("user_id").distinct())
     trains = drawn_first(users, ticket(seed, "user_id"), _share_of(train_share))
-    marked, test_role = mark_given(cells, ~trains, given, seed)
-    role = F.when(trains, "train").otherwise(test_role)
-    return Split(pin(marked.select(*cells.columns, role.alias("split_role"))))
+    training = cells.where(trains).withColumn("split_role", F.lit("train"))
+    return Split(pin(training.unionByName(hide_cells(cells.where(~trains), given, seed).cells)))
 
 
-def mark_given(
-    cells: DataFrame, is_tested: Column, given: int, seed: int
-) -> tuple[DataFrame, Column]:
-    """The cells, and an expression over them that calls each tested one known or unknown."""
-    tested = cells.where(is_tested).select(*CELL)
-    first = top_per_group(tested, ["user_id"], [ticket(seed, *CELL), "item_id"], abs(given), "_turn")
+def hide_cells(cells: DataFrame, given: int = ALL_BUT_ONE, seed: int = USER_SEED) -> Split:
+    """Treat every user as a test user, and mark each of their cells known or unknown."""
+    order = [ticket(seed, *CELL), "item_id"]
+    first = top_per_group(cells.select(*CELL), ["user_id"], order, abs(given), "_turn")
     is_known = F.isnotnull("_turn") if given >= 0 else F.isnull("_turn")
-    return Lookup(first, *CELL).join(cells, "left"), F.when(is_known, "known").otherwise("unknown")
+    role = F.when(is_known, "known").otherwise("unknown").alias("split_role")
+    return Split(cells.join(first, CELL, "left").select(*cells.columns, role))
 
 
 def hold_out_cells(cells: DataFrame, seed: int = ROW_SEED) -> Split:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,16 @@ class Lookup:
         return joined.drop(*renamed.values())
 
 
+def join_all(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The inner join of several tables, any of which may hold a hot key."""
+    lookups = together(first.sparkSession, *(partial(Lookup, table, key) for table in others))
+    joined, keys_so_far = first, first.select(key)
+    for lookup in lookups:
+        joined = lookup.join(joined, skewed_like=keys_so_far)
+        keys_so_far = keys_so_far.union(lookup.table.select(key))
+    return joined
+
+
 def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """Each row once per match in `many`, or once with nulls; one key may fill much of `many`.
 

@@ -8,7 +8,8 @@ sent to it, and returns one short list for each of them.
 """
 
 from abc import ABC, abstractmethod
-from math import ceil
+from functools import partial
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,33 +57,55 @@ class MatchSearch(ABC):
     def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
         """The targets, once for each `block` of the wave that might hold a match for them."""
 
-    def is_good_enough(self, targets: DataFrame) -> bool:
-        """Whether the targets' `matches` so far will do. For an exact search they never will."""
-        return False
+    def shortcut(self, targets: DataFrame, candidates: DataFrame, searched: int) -> DataFrame | None:
+        """Lists to settle for after `searched` blocks, if any. An exact search never has them."""
+        return None
 
     def run(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
         """Each `target` that has any, with its `matches` from best to worst."""
         (candidates, n_blocks), (targets, weight) = together(
             targets.sparkSession,
-            lambda: self._cut_into_blocks(candidates),
-            lambda: _weighed(targets),
+            partial(self._cut_into_blocks, candidates),
+            partial(_weighed, targets),
         )
         wave, settled, described = range(1), [], targets.columns
         routed = targets.selectExpr("*", "double(NULL) AS floor", "0 AS block")
-        lists = self._search(routed, weight, candidates, wave)
+        lists = lists_of(self._search(routed, weight, candidates, wave))
         while wave.stop < n_blocks:
             standings = targets.select(*described).join(lists, "target", "left")
             standings, weight = self._assess(standings, candidates.where(f"block >= {wave.stop}"))
-            if weight == 0 or self.is_good_enough(union_all(*settled, standings)):
-                return _lists_of(*settled, standings)
+            if weight == 0:
+                return lists_of(*settled, standings)
+            good_enough = self.shortcut(union_all(*settled, standings), candidates, wave.stop)
+            if good_enough is not None:
+                return good_enough
             settled.append(standings.where("NOT is_open"))
             targets = standings.where("is_open")
 
             wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, n_blocks))
-            routed = self.route(targets.select(*described, "floor"), _within(candidates, wave), wave)
-            found = self._search(routed, weight, candidates, wave)
-            lists = self._merge(found.union(targets.select(*found.columns).dropna()), wave.stop)
-        return _lists_of(*settled, lists)
+            routed = self.route(targets.drop("matches"), _within(candidates, wave), wave)
+            lists = self.merge(targets, self._search(routed, weight, candidates, wave), wave.stop)
+        return lists_of(*settled, lists)
+
+    def score_tiles(self, targets: DataFrame, candidates: DataFrame, n_tasks: int) -> DataFrame:
+        """Each target's best matches among the candidates that have the same `tile`."""
+        target_type = targets.schema["target"].dataType.simpleString()
+        schema = f"target {target_type}, block int, matches array<struct<{self.match_fields}>>"
+        sides = (deal_out(side, "tile", n_tasks) for side in (targets, candidates))
+        return apply_to_tiles(*sides, "tile", self.kernel(), schema)
+
+    def merge(self, targets: DataFrame, found: DataFrame, n_blocks: int) -> DataFrame:
+        """One list per target, from the one that it has and those `found` in up to `n_blocks`."""
+        lists = found.unionByName(lists_of(targets).withColumn("block", F.lit(0)))
+        ranked = "transform(flatten(collect_list(matches)), m -> struct(-m.score, m.candidate, m))"
+        distinct = "filter(pool, (m, i) -> i = 0 OR m.candidate <> get(pool, i - 1).candidate)"
+        for _ in range(ceil(log(n_blocks + 1, MERGE_WIDTH))):
+            lists = (
+                lists.groupBy("target", F.expr(f"block DIV {MERGE_WIDTH} AS block"))
+                .agg(F.expr(f"sort_array({ranked}).m AS pool"))
+                .withColumn("matches", F.expr(f"slice({distinct}, 1, {self.limit})"))
+            )
+        return lists.select("target", "matches")
 
     def _cut_into_blocks(self, candidates: DataFrame) -> tuple[DataFrame, int]:
         candidates, weight = _weighed(candidates)
@@ -102,14 +125,10 @@ class MatchSearch(ABC):
         first_tile = (F.col("block") - wave.start) * salts
         own_tile = first_tile + F.pmod(F.hash("target"), F.lit(salts))
         all_tiles = F.explode(F.sequence(first_tile, first_tile + salts - 1))
-        n_tasks = min(len(wave) * salts, cores * TASKS_PER_CORE)
-        target_type = routed.schema["target"].dataType.simpleString()
-        return apply_to_tiles(
-            deal_out(routed.withColumn("tile", own_tile), "tile", n_tasks),
-            deal_out(_within(candidates, wave).withColumn("tile", all_tiles), "tile", n_tasks),
-            "tile",
-            self.kernel(),
-            f"target {target_type}, block int, matches array<struct<{self.match_fields}>>",
+        return self.score_tiles(
+            routed.withColumn("tile", own_tile),
+            _within(candidates, wave).withColumn("tile", all_tiles),
+            min(len(wave) * salts, cores * TASKS_PER_CORE),
         )
 
     def _assess(self, standings: DataFrame, remaining: DataFrame) -> tuple[DataFrame, int]:
@@ -118,14 +137,10 @@ class MatchSearch(ABC):
         is_open = F.coalesce(self.can_improve(remaining), F.lit(True))
         return _weighed(floored.withColumn("is_open", is_open), "if(is_open, weight, 0)")
 
-    def _merge(self, lists: DataFrame, n_blocks: int) -> DataFrame:
-        """Reduce each target's lists, at most one per block, to a single one in block 0."""
-        pooled = "transform(flatten(collect_list(matches)), m -> struct(-m.score, m.candidate, m))"
-        best = F.expr(f"slice(sort_array({pooled}), 1, {self.limit}).m AS matches")
-        while n_blocks > 1:
-            lists = lists.groupBy("target", F.expr(f"int(block DIV {MERGE_WIDTH}) block")).agg(best)
-            n_blocks = ceil(n_blocks / MERGE_WIDTH)
-        return lists
+
+def lists_of(*targets: DataFrame) -> DataFrame:
+    """Just the `target` and the `matches` of the rows that have any."""
+    return union_all(*(some.select("target", "matches") for some in targets)).dropna()
 
 
 def _weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
@@ -135,7 +150,3 @@ def _weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
 
 def _within(candidates: DataFrame, wave: range) -> DataFrame:
     return candidates.where(F.col("block").between(wave.start, wave.stop - 1))
-
-
-def _lists_of(*targets: DataFrame) -> DataFrame:
-    return union_all(*(some.select("target", "matches") for some in targets)).dropna()

@@ -65,5 +65,5 @@ def brand_ratings_refresh(
     """
     stages = Stages(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "brand_ratings_refresh"))
-    refresh.refresh_ratings(store, stages.postings, stages.cohort, stages.outlets, through)
+    refresh.refresh_ratings(store, stages.postings, *stages.cohort_and_outlets(), through)
     return store.read(refresh.RATINGS)

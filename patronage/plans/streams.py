@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.lookup import Lookup
+from patronage.parallel import together
 from patronage.plans.stages import Stages
 from patronage.programme.visits import VISIT_COLUMNS
 from patronage.sources import lines
@@ -31,7 +32,8 @@ def stream_extract_ingest(
     landing = landing_dir or f"{store.folder}/backfill"
     if landing_dir is None and not is_complete(spark, landing):
         lines.restore_files(Extracts(spark, data_dir).archived_lines("points"), landing)
-    catch_up(ingest.ingest_postings(lines.scan_text(landing_reader(spark, landing), landing), store))
+    arriving = lines.scan_text(landing_reader(spark, landing), landing)
+    catch_up(ingest.ingest_postings(arriving, store))
     return ingest.load_report(store)
 
 
@@ -44,8 +46,7 @@ def stream_partner_visits(
     """Keep the table of distinct partner visits current while postings come late and twice."""
     stages = Stages(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "stream_partner_visits"))
-    postings = _arriving_postings(stages, store, landing_dir)
-    catch_up(visits.maintain_visits(postings, stages.cohort, stages.outlets, store))
+    catch_up(visits.maintain_visits(*_visit_inputs(stages, store, landing_dir), store))
     return store.read(visits.VISITS).select(*VISIT_COLUMNS)
 
 
@@ -58,8 +59,7 @@ def stream_brand_ratings(
     """Keep members' brand ratings current, revising a member's whole row set on each new visit."""
     stages = Stages(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "stream_brand_ratings"))
-    postings = _arriving_postings(stages, store, landing_dir)
-    catch_up(visits.maintain_ratings(postings, stages.cohort, stages.outlets, store))
+    catch_up(visits.maintain_ratings(*_visit_inputs(stages, store, landing_dir), store))
     return store.read(visits.RATINGS)
 
 
@@ -72,8 +72,7 @@ def stream_daily_brand_visits(
     """Keep daily visits, members and points per brand current, revising days however late."""
     stages = Stages(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "stream_daily_brand_visits"))
-    postings = _arriving_postings(stages, store, landing_dir)
-    catch_up(visits.maintain_daily_totals(postings, stages.cohort, stages.outlets, store))
+    catch_up(visits.maintain_daily_totals(*_visit_inputs(stages, store, landing_dir), store))
     return store.read(visits.DAILY_TOTALS)
 
 
@@ -86,8 +85,13 @@ def stream_top_merchants(
     """Clean descriptions as they arrive, and keep the published list of top merchants current."""
     stages = Stages(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "stream_top_merchants"))
-    postings = _arriving_postings(stages, store, landing_dir)
-    catch_up(merchants.maintain_top_list(postings, stages.cohort, stages.rules, store))
+    inputs = together(
+        spark,
+        lambda: _arriving_postings(stages, store, landing_dir),
+        lambda: stages.cohort,
+        lambda: stages.rules,
+    )
+    catch_up(merchants.maintain_top_list(*inputs, store))
     return store.read(merchants.TOP_LIST)
 
 
@@ -106,6 +110,15 @@ def stream_active_cohort(
     return store.read(cohort.COHORT)
 
 
+def _visit_inputs(stages: Stages, store: BatchStore, landing_dir: str | None) -> list:
+    return together(
+        stages.spark,
+        lambda: _arriving_postings(stages, store, landing_dir),
+        lambda: stages.cohort,
+        lambda: stages.outlets,
+    )
+
+
 def _arriving_postings(stages: Stages, store: BatchStore, landing_dir: str | None) -> DataFrame:
     return _arriving(stages, "point_postings", F.trunc("load_date", "quarter"), store, landing_dir)
 

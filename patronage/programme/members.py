@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.lookup import Lookup
+from patronage.operators.lookup import Lookup, join_all
 from patronage.operators.ordering import dense_ids
 from patronage.operators.selection import at_greatest, keys_in_all
 
@@ -31,13 +31,12 @@ class Members:
 
     def accounts(self) -> DataFrame:
         """Every combination of a member's balance, enrollment and attribute rows."""
-        enrolled = Lookup(self.enrollment, "member_id").join(self.balances)
-        return Lookup(self.attributes, "member_id").join(enrolled)
+        return join_all("member_id", self.balances, self.enrollment, self.attributes)
 
     def profiles(self) -> DataFrame:
         """The accounts, combined with each of the member's status rows of the latest month."""
         status = latest_status(self.status).drop("activity_period")
-        return Lookup(status, "member_id").join(self.accounts())
+        return join_all("member_id", self.balances, self.enrollment, self.attributes, status)
 
     def on_file(self) -> DataFrame:
         """The members who have a balance, an enrollment and attributes."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numeric import year_month
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
+from patronage.parallel import together
 from patronage.programme.ratings import rate_brands
 from patronage.programme.visits import VISIT_KEY, visit_postings, with_brand
 from patronage.sources.batch_store import BatchStore, Table
@@ -46,19 +47,29 @@ def refresh_ratings(
     A batch is applied once only, so while a month is still being delivered, stop `through` the one
     before it.
     """
-    batched_postings = postings.withColumn("batch", year_month("load_date"))
-    is_due = F.col("load_date") >= _first_day_after(store.last_batch())
+    due = postings.where(F.col("load_date") >= _first_day_after(store.last_batch()))
     if through is not None:
-        is_due &= F.col("batch") <= through
-    due = batched_postings.where(is_due).select("batch").distinct()
-    for months in batched(sorted(row.batch for row in due.collect()), months_per_scan):
+        due = due.where(F.col("load_date") < _first_day_after(through))
+    backlog = sorted(month for (month,) in due.select(year_month("load_date")).distinct().collect())
+    for months in batched(backlog, months_per_scan):
         since, until = _first_day_after(store.last_batch()), _first_day_after(months[-1])
-        delivered = batched_postings.where((F.col("load_date") >= since) & (F.col("load_date") < until))
-        visits = with_brand(visit_postings(delivered), outlets)
-        first_seen = visits.groupBy(*VISIT_KEY, "brand_code").agg(F.min("batch").alias("batch"))
-        unseen = first_seen.join(store.read(SEEN_VISITS), VISIT_KEY, "anti")
-        new_visits = pin(cohort.join(unseen, "semi", skewed_like=visit_postings(delivered)))
-        store.commit(months[-1], _changes(store, new_visits))
+        delivered = postings.where((F.col("load_date") >= since) & (F.col("load_date") < until))
+        store.commit(months[-1], _changes(store, _new_visits(store, delivered, cohort, outlets)))
+
+
+def _new_visits(
+    store: BatchStore, delivered: DataFrame, cohort: Lookup, outlets: Lookup
+) -> DataFrame:
+    """The visits that no earlier batch had, each with the `batch` that first delivered it."""
+    postings = visit_postings(delivered)
+    visits = with_brand(postings, outlets).groupBy(*VISIT_KEY, "brand_code")
+    unseen = visits.agg(F.min(year_month("load_date")).alias("batch"))
+    if store.last_batch() >= 0:
+        # A repeat falls on the day of its original, so the rest of the history is never shuffled.
+        day = F.to_date("point_ts").alias("day")
+        days = Lookup(postings.select(day).distinct(), "day")
+        unseen = unseen.join(days.keep(store.read(SEEN_VISITS).select("*", day)), VISIT_KEY, "anti")
+    return pin(cohort.join(unseen, "semi", skewed_like=postings))
 
 
 def _first_day_after(batch: int) -> Column:
@@ -80,7 +91,11 @@ def _changes(store: BatchStore, new_visits: DataFrame) -> dict[Table, DataFrame]
         .withColumn("first_batch", first_batch)
     )
 
-    new_users, new_items = (_new_ids(store, table, ratings) for table in (USER_IDS, ITEM_IDS))
+    new_users, new_items = together(
+        store.spark,
+        lambda: _new_ids(store, USER_IDS, ratings),
+        lambda: _new_ids(store, ITEM_IDS, ratings),
+    )
     users = store.read(USER_IDS).unionByName(new_users.drop("batch"))
     items = store.read(ITEM_IDS).unionByName(new_items.drop("batch"))
     return {

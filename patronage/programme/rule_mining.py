@@ -15,6 +15,7 @@ from patronage.functions.numeric import total
 from patronage.functions.text import ALIAS_KIND, Rule, rewrite
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
+from patronage.parallel import spread
 from patronage.workspace import pin
 
 # A word opens or closes names if at least this share of its uses are first or last in one.
@@ -38,8 +39,8 @@ def group_names(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     name = F.col("merchant_name")
     as_ruled = F.when(F.upper(name) == name, name).otherwise(rewrite(F.upper(name), rules))
-    names = pin(counts.withColumns({"words": _words(name), "ruled_words": _words(as_ruled)}))
-    names = names.where("words <> ''")
+    worded = {"words": _words(name), "ruled_words": _words(as_ruled)}
+    names = pin(spread(counts, "merchant_name").withColumns(worded)).where("words <> ''")
     texts = names.select(F.explode(F.array("words", "ruled_words")).alias("words")).distinct()
     stems = pin(_stems(texts))
     stemmed = Lookup(stems, "words").join(names)

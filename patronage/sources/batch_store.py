@@ -22,6 +22,7 @@ from patronage.operators.selection import top_per_group
 from patronage.parallel import together
 from patronage.sources.folders import make_folder, subfolders
 from patronage.sources.schemas import Columns, ddl
+from patronage.sources.tables import small_table
 
 # A keyed table is written whole again once readers would have to merge this many folders.
 MAX_CHANGE_SETS = 16
@@ -55,11 +56,11 @@ class BatchStore:
 
     def versions(self, table: Table) -> DataFrame:
         """Every version of a row since the table was last written whole, with its `batch`."""
-        schema = ddl({**table.columns, "batch": "bigint"})
+        columns = {**table.columns, "batch": "bigint"}
         folders = self._live_folders(table)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+            return small_table(self.spark, [], columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
     def added_up(self, table: Table, increments: DataFrame) -> DataFrame:
         """The totals that result for the keys in `increments` when the stored ones are added."""

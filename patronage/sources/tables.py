@@ -22,7 +22,7 @@ _RFC_4180 = {
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:
     """A few rows of parameters or metrics. Passed as Arrow, they need no Python worker to read."""
-    table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows])
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(columns)})
     return spark.createDataFrame(table, ddl(columns))
 
 

@@ -4,7 +4,7 @@ from statistics import correlation, fmean, pstdev
 
 import pytest
 
-from patronage.models import matrix
+from patronage.models import matrix, neighbor_search
 from patronage.models.neighbors import MEASURES, nearest_neighbors
 from patronage.models.popularity import PopularityModel
 from patronage.models.user_based import NeighborModel
@@ -86,7 +86,8 @@ def test_worked_example(spark):
 
 @pytest.mark.parametrize("block_cells", [30, 100_000])
 @pytest.mark.parametrize(("n_items", "sizes"), [(6, [1, 2, 3, 6]), (120, [0, 1, 3, 8, 40])])
-def test_search_is_exact_however_it_is_blocked(spark, n_items, sizes, block_cells):
+def test_search_is_exact_however_it_is_blocked(spark, monkeypatch, n_items, sizes, block_cells):
+    monkeypatch.setattr(top_matches, "MERGE_WIDTH", 16)
     ratings = population(450 if block_cells > 30 else 150, n_items, sizes)
     profiles = matrix.user_profiles(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, limit=4, block_cells=block_cells)
@@ -129,6 +130,39 @@ def test_an_approximate_search_stops_early_and_keeps_its_promise(spark, waves):
     assert len(waves) == 1
 
 
+@pytest.fixture
+def shortcuts(monkeypatch):
+    """For each wave of an approximate search, whether its lists were accepted."""
+    accepted, shortcut = [], neighbor_search.ApproximateSearch.shortcut
+
+    def recording(*arguments):
+        lists = shortcut(*arguments)
+        accepted.append(lists is not None)
+        return lists
+
+    monkeypatch.setattr(neighbor_search.ApproximateSearch, "shortcut", recording)
+    return accepted
+
+
+@pytest.mark.parametrize(("bucket_profiles", "accepted"), [(150, True), (2, False)])
+def test_an_audit_decides_whether_buckets_will_do(
+    spark, monkeypatch, shortcuts, bucket_profiles, accepted
+):
+    """Everyone overlaps on several items, so only the copies of one profile score exactly 1."""
+    monkeypatch.setattr(neighbor_search, "BUCKET_PROFILES", bucket_profiles)
+    monkeypatch.setattr(neighbor_search, "AUDITED_USERS", 200)
+    rng = random.Random(0)
+    ratings = {
+        user: {item: rng.random() for item in rng.sample(range(6), rng.choice([4, 5]))}
+        for user in range(500)
+    }
+    ratings |= {user: ratings[0] for user in range(500, 504)} | {600: {9: 1, 10: 2}, 601: {1: 5}}
+    profiles = matrix.user_profiles(cells_frame(spark, ratings))
+    found = nearest_neighbors(profiles, profiles, ["cosine"], 5, min_recall=0.9, block_cells=300)
+    assert_recall(found.drop("measure", "n_common"), ratings, 5, 0.9 if accepted else 1)
+    assert shortcuts == [accepted]
+
+
 def test_approximate_brand_neighbors(spark, data_dir):
     ratings = {}
     for _, _, rating, user, item in rows_of(run_sql(brands_sql.BRAND_RATINGS, data_dir)):
