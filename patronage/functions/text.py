@@ -51,8 +51,8 @@ def rewrite(text: Column, rules: Iterable[Rule]) -> Column:
     """Apply each rule once, to the output of the one before.
 
     Rules feed each other and a second pass can change the result, so they are never merged,
-    reordered or repeated. Few of them concern any one text, so a pattern runs only where a substring
-    test finds one of its clues. That takes a third of the time of nested `regexp_replace` calls.
+    reordered or repeated. Few of them concern any one text, so a pattern runs only where the text
+    contains one of its clues. That takes a third of the time of nested `regexp_replace` calls.
     """
 
     def apply(before: Column, rule: Column) -> Column:

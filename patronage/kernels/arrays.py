@@ -11,6 +11,7 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The number of values in each list."""
     return pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 

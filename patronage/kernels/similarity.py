@@ -1,6 +1,7 @@
 """The most similar users within one tile of targets and candidates."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ ROUNDING = 1e9
 # Candidates are taken in growing pages, and targets in chunks whose arrays stay in the CPU cache.
 FIRST_PAGE = 256
 LARGEST_PAGE = 4_096
-CHUNK_VALUES = 200_000
+CHUNK_VALUES = 120_000
 # Most overlaps are on this many of a page's items, and a matrix product counts those fastest.
 POPULAR_ITEMS = 48
+# Candidates with no more items than this between them are compared as dense matrices.
+DENSE_ITEMS = {"cosine": 100, "pearson": 16}
 
 # Target rows, candidate rows, scores and numbers of common items.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -74,13 +77,10 @@ def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int)
     """Ties go to the lower id, so a later page matters only where it beats a full list's last."""
     floor = targets["floor"].fill_null(0.0).to_numpy().copy()
     best = np.empty(0, int), np.empty(0, int), np.empty(0, float), np.empty(0, int)
-    start, page = 0, FIRST_PAGE
+    score, start, page = _scorer(measure, candidates), 0, FIRST_PAGE
     while start < len(candidates) and (unsettled := np.flatnonzero(floor < 1)).size:
-        sides, hits = (targets.take(unsettled), candidates.slice(start, page)), [best]
-        if measure == "jaccard":
-            scored = _jaccard(*sides, floor[unsettled])
-        else:
-            scored = _correlation(*sides, recentre=measure == "pearson")
+        scored = score(targets.take(unsettled), candidates.slice(start, page), floor[unsettled])
+        hits = [best]
         for rows, columns, scores, n_common in scored:
             rows, scores = unsettled[rows], np.floor(scores * ROUNDING + 0.5) / ROUNDING
             better = np.flatnonzero(scores > floor[rows])
@@ -96,6 +96,16 @@ def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int)
     return best
 
 
+def _scorer(measure: str, candidates: pa.Table) -> Callable[..., Iterator[Hits]]:
+    """What scores targets against a page, possibly leaving out the pairs below their floor."""
+    if measure == "jaccard":
+        return _jaccard
+    catalogue = pc.unique(pc.list_flatten(candidates["items"])).sort()
+    if len(catalogue) <= DENSE_ITEMS[measure]:
+        return partial(_dense_cosine, catalogue=catalogue, recentre=measure == "pearson")
+    return lambda targets, page, floor: _sparse_cosine(targets, page, measure == "pearson")
+
+
 def _jaccard(targets: pa.Table, candidates: pa.Table, floor: np.ndarray) -> Iterator[Hits]:
     """Sets of sizes a and b beat f only if they share over f / (1 + f) of a + b items."""
     index = _ItemIndex(targets, candidates)
@@ -114,7 +124,35 @@ def _jaccard(targets: pa.Table, candidates: pa.Table, floor: np.ndarray) -> Iter
         yield rows, columns, n_common / union, n_common
 
 
-def _correlation(targets: pa.Table, candidates: pa.Table, recentre: bool) -> Iterator[Hits]:
+def _dense_cosine(
+    targets: pa.Table, candidates: pa.Table, floor: np.ndarray, catalogue: pa.Array, recentre: bool
+) -> Iterator[Hits]:
+    """The cosine over common items as matrix products, for a catalogue where everyone overlaps.
+
+    Pearson's correlation is that same cosine, taken of the differences between each two ratings.
+    """
+
+    def as_matrices(profiles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        column = pc.index_in(pc.list_flatten(profiles["items"]), catalogue).fill_null(-1)
+        ratings = np.full((len(profiles), len(catalogue) + 1), np.nan)
+        ratings[owners(profiles["items"]), column.to_numpy()] = flatten(profiles["centred"])
+        ratings, (first, second) = ratings[:, :-1], np.triu_indices(len(catalogue), 1)
+        values = ratings[:, first] - ratings[:, second] if recentre else ratings
+        return np.nan_to_num(values), 1.0 - np.isnan(values), ~np.isnan(ratings)
+
+    (x, has_x, own_rated), (y, has_y, other_rated) = as_matrices(targets), as_matrices(candidates)
+    step, y_squared = max(CHUNK_VALUES // len(y), 1), y * y
+    for top in range(0, len(x), step):
+        chunk = slice(top, top + step)
+        xy, xx, yy = x[chunk] @ y.T, x[chunk] ** 2 @ has_y.T, has_x[chunk] @ y_squared.T
+        pairs = np.flatnonzero(xy * np.abs(xy) > xx * yy * floor[chunk, None] ** 2)
+        rows, columns = pairs // len(y) + top, pairs % len(y)
+        n_common = np.count_nonzero(own_rated[rows] & other_rated[columns], axis=1)
+        sums = (products.ravel()[pairs] for products in (xy, xx, yy))
+        yield rows, columns, _normalized(*sums, n_common**2 if recentre else 1), n_common
+
+
+def _sparse_cosine(targets: pa.Table, candidates: pa.Table, recentre: bool) -> Iterator[Hits]:
     """The cosine over common items, which `recentre` turns into Pearson's correlation.
 
     Means are subtracted before squaring, so that a constant side has no spread at all.
@@ -133,8 +171,14 @@ def _correlation(targets: pa.Table, candidates: pa.Table, recentre: bool) -> Ite
         if recentre:
             x, y = (values - (np.bincount(pair, values) / n_common)[pair] for values in (x, y))
 
-        xy, xx, yy = (np.bincount(pair, product) for product in (x * y, x * x, y * y))
-        defined = np.minimum(xx, yy) >= MIN_SPREAD**2 * (n_common if recentre else 1)
-        scores = np.divide(xy, np.sqrt(xx * yy), out=np.zeros(len(xy)), where=defined)
-        rows = scored // index.width
+        sums = (np.bincount(pair, product) for product in (x * y, x * x, y * y))
+        rows, scores = scored // index.width, _normalized(*sums, n_common if recentre else 1)
         yield rows + chunk.start, scored - rows * index.width, scores, n_common
+
+
+def _normalized(
+    xy: np.ndarray, xx: np.ndarray, yy: np.ndarray, scale: np.ndarray | int
+) -> np.ndarray:
+    """The cosine, or 0 where a side has no spread. A sum of squares is `scale` squared spreads."""
+    defined = np.minimum(xx, yy) >= scale * MIN_SPREAD**2
+    return np.divide(xy, np.sqrt(xx * yy), out=np.zeros(len(xy)), where=defined)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.numeric import snap_to_zero
+from patronage.functions.numeric import highest_first, snap_to_zero
 from patronage.models.alternation import Setting
 from patronage.models.factorization import FactorModel
 from patronage.models.matrix import CELL
@@ -14,11 +14,13 @@ from patronage.models.popularity import PopularityModel
 from patronage.models.splits import Split
 from patronage.models.tuning import best_setting
 from patronage.models.user_based import NeighborModel
+from patronage.parallel import together
 
 POPULAR = "popular"
 USER_BASED = tuple(f"ubcf_{measure}" for measure in MEASURES)
 FACTORIZATION = "factorization"
 ALL_MODELS = (POPULAR, *USER_BASED, FACTORIZATION)
+_USER_BASED_NAME = "'ubcf_' || measure AS model"
 
 METRICS = {
     "rmse": "sqrt(avg(pow(prediction - rating, 2)))",
@@ -40,7 +42,7 @@ def predict_user_based(split: Split) -> DataFrame:
     """The same for the three neighbourhood models. Test users are nobody's neighbours."""
     model = NeighborModel.fit(split.role("train"))
     predictions = model.predict(split.role("unknown"), split.role("known"))
-    return predictions.selectExpr("'ubcf_' || measure AS model", *CELL, "prediction")
+    return predictions.selectExpr(_USER_BASED_NAME, *CELL, "prediction")
 
 
 def predict_factorized(split: Split, setting: Setting | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def predict_factorized(split: Split, setting: Setting | None = None) -> DataFram
 def accuracy(
     scored: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = USUAL_METRICS
 ) -> DataFrame:
-    """Errors of `prediction` against `rating`, over the `n_scored` of `n_truth` rows that have one."""
+    """Errors of `prediction` against `rating`, over the `n_scored` rows that have a prediction."""
     return scored.groupBy(*by).agg(
         F.count("rating").alias("n_truth"),
         F.count("prediction").alias("n_scored"),
@@ -86,3 +88,26 @@ def accuracy_table(scored: DataFrame, **labels: Sequence) -> DataFrame:
 def compare(split: Split, predictions: DataFrame, **labels: Sequence) -> DataFrame:
     """The accuracy of each label's predictions over the same unknown cells."""
     return accuracy_table(match_truth(split.role("unknown"), predictions, **labels), **labels)
+
+
+def rank_unrated(cells: DataFrame) -> DataFrame:
+    """Each user's unrated items by `offer_rank`, under the popularity and neighbourhood models."""
+    popular, user_based = together(
+        cells.sparkSession,
+        lambda: PopularityModel.fit(cells).recommend(cells),
+        lambda: NeighborModel.fit(cells).predict_unrated(),
+    )
+    predictions = popular.select(F.lit(POPULAR).alias("model"), *CELL, "prediction").unionByName(
+        user_based.selectExpr(_USER_BASED_NAME, *CELL, "prediction")
+    )
+    liking = Window.partitionBy("model", "user_id").orderBy(highest_first("prediction"), "item_id")
+    return predictions.withColumn("offer_rank", F.row_number().over(liking))
+
+
+def take_up(offers: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per model and `offer_rank`, how many of the offers are among the distinct `taken` keys."""
+    outcomes = offers.join(taken.withColumn("is_taken", F.lit(True)), taken.columns, "left")
+    counts = outcomes.groupBy("model", "offer_rank").agg(
+        F.count("*").alias("n_offers"), F.count("is_taken").alias("n_taken")
+    )
+    return counts.withColumn("take_rate", F.col("n_taken") / F.col("n_offers"))

@@ -79,7 +79,9 @@ class ApproximateSearch(ExactSearch):
         super().__init__(limit, block_weight)
         self.min_recall = min_recall
 
-    def shortcut(self, targets: DataFrame, candidates: DataFrame, searched: int) -> DataFrame | None:
+    def shortcut(
+        self, targets: DataFrame, candidates: DataFrame, searched: int
+    ) -> DataFrame | None:
         n_users, n_open, n_perfect = targets.select(
             total("count"),
             total(F.expr("if(is_open, count, 0)")),

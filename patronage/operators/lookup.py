@@ -32,7 +32,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str, null_safe: bool = False):
-        row_bytes = F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)]))
+        field_bytes = " + ".join(map(_field_bytes, table.schema))
+        row_bytes = F.expr(f"{_ROW_OVERHEAD_BYTES}L + {field_bytes}")
         self.table, size = pin_measured(table, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.n_rows: int = size["rows"]
         self.is_small: bool = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)

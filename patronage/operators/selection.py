@@ -54,7 +54,7 @@ def keys_in_all(key: str, *frames: DataFrame) -> DataFrame:
     partition has already reduced its repeats of a key to one row.
     """
     sightings = union_all(
-        *(frame.select(key, F.lit(1 << index).alias("_frame")) for index, frame in enumerate(frames))
+        *(frame.select(key, F.lit(1 << bit).alias("_frame")) for bit, frame in enumerate(frames))
     )
     seen = sightings.dropna(subset=[key]).groupBy(key).agg(F.bit_or("_frame").alias("_frames"))
     return seen.where(F.bit_count("_frames") == len(frames)).select(key)

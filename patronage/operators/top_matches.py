@@ -57,7 +57,9 @@ class MatchSearch(ABC):
     def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
         """The targets, once for each `block` of the wave that might hold a match for them."""
 
-    def shortcut(self, targets: DataFrame, candidates: DataFrame, searched: int) -> DataFrame | None:
+    def shortcut(
+        self, targets: DataFrame, candidates: DataFrame, searched: int
+    ) -> DataFrame | None:
         """Lists to settle for after `searched` blocks, if any. An exact search never has them."""
         return None
 

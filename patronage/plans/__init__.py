@@ -2,7 +2,8 @@
 
 A job that stores something also takes `output_dir`, and works in a subfolder named after itself.
 Without `output_dir` it gets a fresh folder under `spark.checkpoint.dir`, so give one to keep the
-output or to resume a stopped job.
+output or to resume a stopped job. A job that models brand ratings derives them from the extracts,
+unless `ratings_dir` names the folder where the `brand_ratings` job has stored them.
 
 Next to each module, one ending in `_sql` states the same results in plain DuckDB SQL, which the
 tests hold the jobs to.

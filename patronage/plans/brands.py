@@ -56,6 +56,12 @@ def brand_ratings(
     return store_parquet(numbered, output_folder(spark, output_dir, "brand_ratings"))
 
 
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each brand's ratings spread over the scale, which tells regulars from passers-by."""
+    rated = ratings.rate_brands(Stages(spark, data_dir).brand_counts)
+    return ratings.distribution(rated, "brand_code")
+
+
 def brand_ratings_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: int | None = None
 ) -> DataFrame:

@@ -66,6 +66,12 @@ BRAND_RATINGS = f"""
     FROM ({RATED_VISITS})
 """
 
+RATING_DISTRIBUTION = f"""
+    SELECT brand_code, floor(rating)::INT AS rating_from, count(*) AS n_ratings,
+           count(*) / sum(count(*)) OVER (PARTITION BY brand_code) AS share
+    FROM ({RATED_VISITS}) GROUP BY brand_code, rating_from
+"""
+
 # A member becomes eligible with their third brand, by which time they have three visits too.
 BRAND_RATINGS_REFRESH = using(
     """

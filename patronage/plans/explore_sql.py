@@ -34,7 +34,8 @@ POSTING_CHANNELS = "SELECT *, if(source_id = 0, 'card', 'other') AS channel FROM
 COHORT_POSTINGS = f"SELECT * FROM point_postings WHERE member_id IN ({ACTIVE_COHORT})"
 
 OUTLET_POSTINGS = f"""
-    SELECT p.*, brand_code FROM point_postings p JOIN ({FIRST_LISTINGS}) ON location_code = source_id
+    SELECT p.*, brand_code
+    FROM point_postings p JOIN ({FIRST_LISTINGS}) ON location_code = source_id
 """
 
 BRANDED_POSTINGS = f"""

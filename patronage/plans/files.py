@@ -4,6 +4,8 @@ Deliveries are archived line by line in the `extract_lines` extract. The jobs th
 `files_dir`; without one they first restore the archive as files, and load those.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from patronage.sources.extracts import Extracts
 from patronage.sources.schemas import EXTRACTS
 from patronage.sources.tables import store_csv, store_parquet
 from patronage.sources.triplets import store_triplets
+from patronage.sources.versions import publish
 from patronage.workspace import output_folder
 
 
@@ -27,9 +30,8 @@ def catalog_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Register every headed extract, one per subfolder, as a view, and count what was loaded."""
-    if files_dir is None:
-        files_dir = output_folder(spark, output_dir, "catalog_load/files")
-        lines.restore_files(_headed_lines(spark, data_dir), files_dir)
+    folder = output_folder(spark, output_dir, "catalog_load")
+    files_dir = files_dir or _restored(_headed_lines(spark, data_dir), folder)
     catalog = Catalog(lines.read_extract_lines(spark, files_dir))
     catalog.register()
     return catalog.summary()
@@ -45,8 +47,8 @@ def csv_scan(
 ) -> DataFrame:
     """Read postings files into typed rows, and store their bad lines in a quarantine."""
     folder = output_folder(spark, output_dir, "csv_scan")
-    delivered = lines.read_lines(spark, files_dir or _restored(spark, data_dir, "points", folder))
-    checked = deliveries.check_postings(delivered.where("line_no > 1"))
+    files_dir = files_dir or _restored(Extracts(spark, data_dir).archived_lines("points"), folder)
+    checked = deliveries.check_postings(lines.read_lines(spark, files_dir).where("line_no > 1"))
     store_parquet(checked.rejected, f"{folder}/quarantine")
     return checked.accepted
 
@@ -90,8 +92,8 @@ def triplet_scan(
 ) -> DataFrame:
     """Read headerless `user item rating` files, and store their bad lines in a quarantine."""
     folder = output_folder(spark, output_dir, "triplet_scan")
-    delivered = lines.read_lines(spark, files_dir or _restored(spark, data_dir, "triplets", folder))
-    checked = deliveries.check_triplets(delivered)
+    files_dir = files_dir or _restored(Extracts(spark, data_dir).archived_lines("triplets"), folder)
+    checked = deliveries.check_triplets(lines.read_lines(spark, files_dir))
     store_parquet(checked.rejected, f"{folder}/quarantine")
     return checked.accepted
 
@@ -123,6 +125,5 @@ def _headed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extracts(spark, data_dir)["extract_lines"].where("extract_name <> 'triplets'")
 
 
-def _restored(spark: SparkSession, data_dir: str, extract_name: str, folder: str) -> str:
-    lines.restore_files(Extracts(spark, data_dir).archived_lines(extract_name), f"{folder}/files")
-    return f"{folder}/files"
+def _restored(archive: DataFrame, folder: str) -> str:
+    return publish(archive.sparkSession, f"{folder}/files", partial(lines.restore_files, archive))

@@ -10,6 +10,7 @@ RATING_MATRIX = """
 
 CELLS = f"SELECT user_id, item_id, rating FROM ({RATING_MATRIX})"
 
+_RATING_SETS = {"brand": BRAND_RATINGS, "merchant": MERCHANT_RATINGS, "triplets": CELLS}
 MATRIX_SUMMARY = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS rating_set, count(DISTINCT user_id) AS n_users,
@@ -17,7 +18,7 @@ MATRIX_SUMMARY = " UNION ALL ".join(
            n_ratings / nullif(n_users * n_items, 0) AS density, avg(rating) AS mean_rating
     FROM ({cells})
     """
-    for name, cells in (("brand", BRAND_RATINGS), ("merchant", MERCHANT_RATINGS), ("triplets", CELLS))
+    for name, cells in _RATING_SETS.items()
 )
 
 CENTRED = """
@@ -38,7 +39,8 @@ DRAWN = """
     SELECT *, count(DISTINCT user_id) OVER () AS n_users,
            dense_rank() OVER (ORDER BY md5('5:' || user_id), user_id) AS draw_rank,
            row_number() OVER (
-               PARTITION BY user_id ORDER BY md5('5:' || user_id || ':' || item_id), item_id) AS turn
+               PARTITION BY user_id ORDER BY md5('5:' || user_id || ':' || item_id), item_id
+           ) AS turn
     FROM ({cells})
 """
 

@@ -37,7 +37,8 @@ ACTIVE_COHORT = f"SELECT member_id FROM ({DATED_COHORT})"
 
 COHORT_HISTORY = using(
     """
-    SELECT activity_period, n_active, n_active - n_stayed AS n_entered, n_before - n_stayed AS n_left
+    SELECT activity_period, n_active, n_active - n_stayed AS n_entered,
+           n_before - n_stayed AS n_left
     FROM (
         SELECT activity_period,
                (SELECT count(*) FROM cohorts WHERE month = activity_period) AS n_active,

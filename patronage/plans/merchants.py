@@ -50,9 +50,11 @@ def merchant_ratings(
     limit: int = TOP_MERCHANTS,
     band: tuple[int, int] = ACTIVITY_BAND,
     min_visits: int = ratings.MIN_MERCHANT_VISITS,
+    max_visits: int | None = None,
 ) -> DataFrame:
     """Export members' 0 to 10 preferences for the top merchants as CSV."""
-    rated = ratings.rate_merchants(Stages(spark, data_dir, limit, band).band_visits, min_visits)
+    band_visits = Stages(spark, data_dir, limit, band).band_visits
+    rated = ratings.rate_merchants(band_visits, min_visits, max_visits)
     numbered = ratings.with_matrix_ids(rated, "merchant")
     return store_csv(numbered, output_folder(spark, output_dir, "merchant_ratings"))
 

@@ -36,7 +36,7 @@ VOTES = f"""
            any_value(own_mean) + sum(similarity * c.centred) / sum(similarity) AS prediction
     FROM (SELECT *, unnest({{lengths}}) AS max_neighbors FROM ({RANKED})) n
     JOIN candidates c ON c.user_id = neighbor_id
-    JOIN (SELECT user_id, avg(rating) AS own_mean, list(item_id) AS rated FROM targets GROUP BY ALL) t
+    JOIN (SELECT user_id, avg(rating) own_mean, list(item_id) rated FROM targets GROUP BY ALL) t
         ON t.user_id = n.user_id
     WHERE neighbor_rank <= max_neighbors AND NOT list_contains(rated, c.item_id)
     GROUP BY ALL
@@ -44,14 +44,19 @@ VOTES = f"""
 
 _FIFTY_VOTES = VOTES.format(lengths=[50])
 
-NEAREST_NEIGHBORS = using(
-    f"{RANKED} QUALIFY neighbor_rank <= 50", candidates=CENTER_RATINGS, targets="FROM candidates"
-)
+_FIRST_FIFTY = f"{RANKED} QUALIFY neighbor_rank <= 50"
+_BRAND_CELLS = CENTRED.format(cells=BRAND_RATINGS)
+
+NEIGHBORS_BY_MEASURE = using(_FIRST_FIFTY, candidates=CENTER_RATINGS, targets="FROM candidates")
+_MEMBERS_BY_MEASURE = using(_FIRST_FIFTY, candidates=_BRAND_CELLS, targets="FROM candidates")
 
-_ONE_MEASURE = f"SELECT * EXCLUDE (measure) FROM ({NEAREST_NEIGHBORS}) WHERE measure = "
-NEIGHBORS_COSINE = _ONE_MEASURE + "'cosine'"
-NEIGHBORS_JACCARD = _ONE_MEASURE + "'jaccard'"
-NEIGHBORS_PEARSON = _ONE_MEASURE + "'pearson'"
+_ONE_MEASURE = "SELECT * EXCLUDE (measure) FROM ({}) WHERE measure = '{}'"
+NEIGHBORS_COSINE = _ONE_MEASURE.format(NEIGHBORS_BY_MEASURE, "cosine")
+NEIGHBORS_JACCARD = _ONE_MEASURE.format(NEIGHBORS_BY_MEASURE, "jaccard")
+NEIGHBORS_PEARSON = _ONE_MEASURE.format(NEIGHBORS_BY_MEASURE, "pearson")
+MEMBERS_BY_COSINE = _ONE_MEASURE.format(_MEMBERS_BY_MEASURE, "cosine")
+MEMBERS_BY_JACCARD = _ONE_MEASURE.format(_MEMBERS_BY_MEASURE, "jaccard")
+MEMBERS_BY_PEARSON = _ONE_MEASURE.format(_MEMBERS_BY_MEASURE, "pearson")
 
 # The test users' and the training users' centred cells of a table `split`.
 SPLIT_SIDES = {
@@ -61,7 +66,7 @@ SPLIT_SIDES = {
 
 BRAND_SPLIT = ALL_BUT_ONE.format(cells=BRAND_RATINGS)
 
-BRAND_NEIGHBORS = using(f"{RANKED} QUALIFY neighbor_rank <= 50", split=BRAND_SPLIT, **SPLIT_SIDES)
+BRAND_NEIGHBORS = using(_FIRST_FIFTY, split=BRAND_SPLIT, **SPLIT_SIDES)
 
 UBCF_PREDICT = using(
     """
@@ -70,7 +75,7 @@ UBCF_PREDICT = using(
     JOIN (SELECT DISTINCT item_id, brand_code FROM candidates) USING (item_id)
     WHERE measure = 'pearson'
     """,
-    candidates=CENTRED.format(cells=BRAND_RATINGS),
+    candidates=_BRAND_CELLS,
     targets="FROM candidates",
     votes=_FIFTY_VOTES,
 )
@@ -81,7 +86,7 @@ UBCF_SELECTED_USERS = using(
     FROM (SELECT DISTINCT unnest(['cosine', 'jaccard', 'pearson']) AS measure, user_id FROM targets)
     LEFT JOIN votes USING (measure, user_id) GROUP BY ALL
     """,
-    candidates=CENTRED.format(cells=BRAND_RATINGS),
+    candidates=_BRAND_CELLS,
     targets="FROM candidates WHERE user_id BETWEEN 1 AND 10",
     votes=_FIFTY_VOTES,
 )
@@ -89,7 +94,8 @@ UBCF_SELECTED_USERS = using(
 MERCHANT_RECOMMENDATIONS = using(
     """
     SELECT member_id, (row_number() OVER (
-               PARTITION BY member_id ORDER BY round(prediction, 9) DESC, item_id))::INT AS item_rank,
+               PARTITION BY member_id ORDER BY round(prediction, 9) DESC, item_id
+           ))::INT AS item_rank,
            merchant, prediction
     FROM votes
     JOIN (SELECT DISTINCT user_id, member_id FROM candidates) USING (user_id)

@@ -24,25 +24,32 @@ def popular_top_n(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
     return PopularityModel.fit(cells).recommend(cells, limit)
 
 
-def popular_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_predict(
+    spark: SparkSession, data_dir: str, ratings_dir: str | None = None
+) -> DataFrame:
     """Every rated member's predicted liking for each partner brand that they have not visited."""
-    ratings = Stages(spark, data_dir).brand_ratings
+    ratings = Stages(spark, data_dir, ratings_dir=ratings_dir).brand_ratings
     return with_names(_unvisited_brands(ratings), ratings, "brand_code")
 
 
-def prediction_matrix(spark: SparkSession, data_dir: str, n_items: int = 9) -> DataFrame:
+def prediction_matrix(
+    spark: SparkSession, data_dir: str, ratings_dir: str | None = None, n_items: int = 9
+) -> DataFrame:
     """The brand predictions as one row per user, with a column for each of the first brands."""
-    ratings = Stages(spark, data_dir).brand_ratings
+    ratings = Stages(spark, data_dir, ratings_dir=ratings_dir).brand_ratings
     users = ratings.select("user_id").distinct()
-    spread = matrix.spread_items(users, _unvisited_brands(ratings), range(1, n_items + 1))
-    return spread.select("user_id", id_label("u", "user_id").alias("user_label"), *spread.columns[1:])
+    wide = matrix.spread_items(users, _unvisited_brands(ratings), range(1, n_items + 1))
+    return wide.select("user_id", id_label("u", "user_id").alias("user_label"), *wide.columns[1:])
 
 
 def next_brand_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ratings_dir: str | None = None,
 ) -> DataFrame:
     """Export a mailing list that offers each reachable member their best unvisited brand."""
-    stages = Stages(spark, data_dir)
+    stages = Stages(spark, data_dir, ratings_dir=ratings_dir)
     order = [highest_first("prediction"), "item_id"]
     best = top_per_group(_unvisited_brands(stages.brand_ratings), ["user_id"], order, 1, "choice")
     offers = (

@@ -22,7 +22,8 @@ _UNRATED = f"""
 POPULAR_TOP_N = using(
     """
     SELECT user_id, (row_number() OVER (
-               PARTITION BY user_id ORDER BY round(item_offset, 9) DESC, item_id))::INT AS item_rank,
+               PARTITION BY user_id ORDER BY round(item_offset, 9) DESC, item_id
+           ))::INT AS item_rank,
            item_id, prediction
     FROM unrated QUALIFY item_rank <= 10
     """,
@@ -52,5 +53,6 @@ PREDICTION_MATRIX = using(
 NEXT_BRAND_OFFERS = f"""
     SELECT member_id, brand_code, prediction FROM ({POPULAR_PREDICT})
     WHERE member_id IN ({REACHABLE_MEMBERS})
-    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY round(prediction, 9) DESC, item_id) = 1
+    WINDOW liking AS (PARTITION BY member_id ORDER BY round(prediction, 9) DESC, item_id)
+    QUALIFY row_number() OVER liking = 1
 """

@@ -67,5 +67,5 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of earning postings per active member, as a guide to activity limits."""
+    """Estimated percentiles of earning postings per active member, to guide activity limits."""
     return estimates.activity_percentiles(Stages(spark, data_dir).earning)

@@ -11,11 +11,15 @@ from patronage.parallel import together
 from patronage.programme import merchants, ratings, visits
 from patronage.programme.members import Members
 from patronage.sources.extracts import Extracts
+from patronage.sources.tables import read_stored
 from patronage.workspace import pin
 
 
 class Stages:
-    """Builds each stage when it is first asked for, and once only."""
+    """Builds each stage when it is first asked for, and once only.
+
+    With `ratings_dir`, the brand ratings are those that the `brand_ratings` job stored there.
+    """
 
     def __init__(
         self,
@@ -23,31 +27,38 @@ class Stages:
         data_dir: str,
         top_merchants: int = merchants.TOP_MERCHANTS,
         activity_band: tuple[int, int] = merchants.ACTIVITY_BAND,
+        ratings_dir: str | None = None,
     ):
         self.spark = spark
         self.extracts = Extracts(spark, data_dir)
         self.top_merchants = top_merchants
         self.activity_band = activity_band
+        self.ratings_dir = ratings_dir
 
     @property
     def postings(self) -> DataFrame:
+        """Every posting of points, as delivered."""
         return self.extracts["point_postings"]
 
     @cached_property
     def members(self) -> Members:
+        """The four member tables."""
         names = "account_balance", "enrollment", "member_attributes", "quality_activity"
         return Members(*(self.extracts[name] for name in names))
 
     @cached_property
     def cohort(self) -> Lookup:
+        """The members with activity in the latest month."""
         return Lookup(self.members.active(), "member_id")
 
     @cached_property
     def outlets(self) -> Lookup:
+        """The brand of each partner outlet."""
         return visits.outlet_brands(self.extracts["partner_locations"])
 
     @cached_property
     def rules(self) -> list[Rule]:
+        """The merchant rules in order."""
         return self.extracts.merchant_rules()
 
     def cohort_and_outlets(self) -> list[Lookup]:
@@ -56,6 +67,7 @@ class Stages:
 
     @cached_property
     def partner_visits(self) -> DataFrame:
+        """The cohort's distinct visits to partner outlets."""
         cohort, outlets = self.cohort_and_outlets()
         everyones = visits.distinct_visits(self.postings, outlets)
         return cohort.join(everyones, "semi", skewed_like=visits.visit_postings(self.postings))
@@ -69,14 +81,19 @@ class Stages:
 
     @cached_property
     def brand_ratings(self) -> DataFrame:
+        """The brand ratings under matrix ids: the cells that the brand models learn from."""
+        if self.ratings_dir:
+            return read_stored(self.spark, self.ratings_dir)
         return pin(ratings.with_matrix_ids(ratings.rate_brands(self.brand_counts), "brand_code"))
 
     @cached_property
     def earning(self) -> DataFrame:
+        """The cohort's point-earning card purchases and partner postings."""
         return self.cohort.keep(visits.earning_postings(self.postings))
 
     @cached_property
     def merchant_transactions(self) -> DataFrame:
+        """The earning postings at the top merchants, labelled."""
         earning, rules, outlets = together(
             self.spark, lambda: self.earning, lambda: self.rules, lambda: self.outlets
         )
@@ -86,14 +103,17 @@ class Stages:
 
     @cached_property
     def band_visits(self) -> DataFrame:
+        """The distinct merchant visits of the members in the activity band."""
         return merchants.band_visits(self.merchant_transactions, self.activity_band)
 
     @cached_property
     def merchant_ratings(self) -> DataFrame:
+        """The merchant ratings under matrix ids."""
         return pin(ratings.with_matrix_ids(ratings.rate_merchants(self.band_visits), "merchant"))
 
     @cached_property
     def rating_matrix(self) -> DataFrame:
+        """The cells of the wide catalogue, from the raw triplets."""
         return matrix.from_triplets(self.extracts["rating_triplets"])
 
     @cached_property

@@ -11,13 +11,10 @@ from patronage.operators.lookup import Lookup
 from patronage.parallel import together
 from patronage.plans.stages import Stages
 from patronage.programme.visits import VISIT_COLUMNS
-from patronage.sources import lines
 from patronage.sources.batch_store import BatchStore
 from patronage.sources.extracts import Extracts
-from patronage.sources.folders import is_complete
-from patronage.sources.schemas import EXTRACTS, ddl
-from patronage.streaming import cohort, ingest, merchants, visits
-from patronage.streaming.runner import catch_up, land_history, landing_reader
+from patronage.streaming import arrivals, cohort, ingest, merchants, visits
+from patronage.streaming.runner import catch_up
 from patronage.workspace import output_folder
 
 
@@ -29,10 +26,11 @@ def stream_extract_ingest(
 ) -> DataFrame:
     """Load each postings file exactly once, quarantine its bad lines, and report per file."""
     store = BatchStore(spark, output_folder(spark, output_dir, "stream_extract_ingest"))
-    landing = landing_dir or f"{store.folder}/backfill"
-    if landing_dir is None and not is_complete(spark, landing):
-        lines.restore_files(Extracts(spark, data_dir).archived_lines("points"), landing)
-    arriving = lines.scan_text(landing_reader(spark, landing), landing)
+    if landing_dir:
+        arriving = arrivals.landing_lines(spark, landing_dir)
+    else:
+        extracts = Extracts(spark, data_dir)
+        arriving = arrivals.replayed_lines(extracts, "points", f"{store.folder}/backfill")
     catch_up(ingest.ingest_postings(arriving, store))
     return ingest.load_report(store)
 
@@ -126,7 +124,6 @@ def _arriving_postings(stages: Stages, store: BatchStore, landing_dir: str | Non
 def _arriving(
     stages: Stages, extract: str, delivery: Column, store: BatchStore, landing_dir: str | None
 ) -> DataFrame:
-    landing = landing_dir or f"{store.folder}/backfill"
-    if landing_dir is None:
-        land_history(stages.extracts[extract], delivery, landing)
-    return landing_reader(store.spark, landing).schema(ddl(EXTRACTS[extract])).parquet(landing)
+    if landing_dir:
+        return arrivals.landing_rows(stages.spark, landing_dir, extract)
+    return arrivals.replayed_rows(stages.extracts, extract, delivery, f"{store.folder}/backfill")

@@ -1,8 +1,8 @@
 """The evaluations that have exact results, in plain DuckDB SQL."""
 
-from patronage.plans.brands_sql import BRAND_RATINGS
+from patronage.plans.brands_sql import BRAND_RATINGS, PARTNER_VISITS, SHARE
 from patronage.plans.compose_sql import using
-from patronage.plans.matrices_sql import ALL_BUT_ONE, DRAWN, SPLIT_GIVEN
+from patronage.plans.matrices_sql import ALL_BUT_ONE, CENTRED, DRAWN, SPLIT_GIVEN
 from patronage.plans.merchants_sql import MERCHANT_RATINGS
 from patronage.plans.neighbors_sql import BRAND_SPLIT, SPLIT_SIDES, VOTES
 
@@ -15,7 +15,8 @@ ERRORS = """
 POPULAR_SCORED = """
     SELECT 'popular' AS model, split.*, own_mean + item_offset AS prediction FROM split
     LEFT JOIN (SELECT user_id, avg(rating) AS own_mean FROM targets GROUP BY ALL) USING (user_id)
-    LEFT JOIN (SELECT item_id, avg(centred) item_offset FROM candidates GROUP BY ALL) USING (item_id)
+    LEFT JOIN (SELECT item_id, avg(centred) AS item_offset FROM candidates GROUP BY ALL)
+        USING (item_id)
     WHERE split_role = 'unknown'
 """
 
@@ -65,7 +66,8 @@ NEIGHBOR_COUNT_SWEEP = using(
         SELECT measure, unnest([10, 25, 50, 100]) AS max_neighbors
         FROM (SELECT unnest(['cosine', 'jaccard', 'pearson']) AS measure)
     )
-    LEFT JOIN ({_USER_BASED_SCORED.format(lengths=[10, 25, 50, 100])}) USING (measure, max_neighbors)
+    LEFT JOIN ({_USER_BASED_SCORED.format(lengths=[10, 25, 50, 100])})
+        USING (measure, max_neighbors)
     GROUP BY ALL
     """,
     split=SPLIT_GIVEN,
@@ -86,3 +88,38 @@ POPULAR_CROSS_VALIDATION = " UNION ALL ".join(
     )
     for fold in range(5)
 )
+
+OFFER_BACKTEST = using(
+    """
+    SELECT model, offer_rank, count(*) AS n_offers, count(n_visits) AS n_taken,
+           n_taken / n_offers AS take_rate
+    FROM (
+        SELECT *, (row_number() OVER liking)::INT AS offer_rank FROM offers
+        WINDOW liking AS (PARTITION BY model, user_id ORDER BY round(prediction, 9) DESC, item_id)
+    )
+    LEFT JOIN counts USING (user_id, item_id) GROUP BY model, offer_rank
+    """,
+    cutoff="SELECT date_trunc('month', max(load_date)) - INTERVAL 6 MONTH FROM point_postings",
+    counts=f"""
+        SELECT member_id AS user_id, brand_code AS item_id,
+               count(*) FILTER (point_ts < (FROM cutoff)) AS n_visits
+        FROM ({PARTNER_VISITS}) GROUP BY member_id, brand_code
+    """,
+    cells=f"""
+        SELECT user_id, item_id, sum(n_visits) OVER member AS total_visits,
+               {SHARE.format(part="n_visits", whole="total_visits")} AS rating
+        FROM counts WHERE n_visits > 0
+        WINDOW member AS (PARTITION BY user_id) QUALIFY count(*) OVER member > 2
+    """,
+    candidates=CENTRED.format(cells="FROM cells"),
+    targets="FROM candidates",
+    offers=f"""
+        SELECT 'ubcf_' || measure AS model, user_id, item_id, prediction
+        FROM ({VOTES.format(lengths=[50])})
+        UNION ALL
+        SELECT 'popular', user_id, item_id, user_mean + item_offset
+        FROM (SELECT user_id, avg(rating) user_mean, list(item_id) rated FROM cells GROUP BY ALL)
+        JOIN (SELECT item_id, avg(centred) AS item_offset FROM candidates GROUP BY ALL)
+            ON NOT list_contains(rated, item_id)
+    """,
+)

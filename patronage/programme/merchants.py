@@ -91,7 +91,8 @@ def activity_distribution(
     transactions: DataFrame, band: tuple[int, int] = ACTIVITY_BAND
 ) -> DataFrame:
     """How many members have each posting count, and how many members and postings lie below."""
-    levels = member_activity(transactions).groupBy("n_postings").agg(F.count("*").alias("n_members"))
+    activity = member_activity(transactions)
+    levels = activity.groupBy("n_postings").agg(F.count("*").alias("n_members"))
     cumulative = running_totals(
         levels,
         ["n_postings"],

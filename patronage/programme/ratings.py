@@ -42,12 +42,16 @@ def rate_brands(
     )
 
 
-def rate_merchants(band_visits: DataFrame, min_visits: int = MIN_MERCHANT_VISITS) -> DataFrame:
-    """Rate each merchant that a member of the activity band visited at least `min_visits` times.
+def rate_merchants(
+    band_visits: DataFrame, min_visits: int = MIN_MERCHANT_VISITS, max_visits: int | None = None
+) -> DataFrame:
+    """Rate each merchant that a member of the activity band visited the given number of times.
 
     The share is taken of all the member's postings, so their ratings need not add up to 10.
     """
     visits = band_visits.groupBy("member_id", "n_postings", "merchant").count()
+    if max_visits is not None:
+        visits = visits.where(F.col("count") <= max_visits)
     rating = share_rating(F.col("count"), F.col("n_postings")).alias("rating")
     return visits.where(F.col("count") >= min_visits).select("member_id", "merchant", rating)
 
@@ -72,6 +76,13 @@ def with_names(cells: DataFrame, ratings: DataFrame, item: str) -> DataFrame:
     return named.select("member_id", item, *cells.columns)
 
 
+def distribution(ratings: DataFrame, item: str) -> DataFrame:
+    """Per `item` and whole point of the scale, the number of ratings and their share."""
+    points = ratings.groupBy(item, F.floor("rating").cast("int").alias("rating_from"))
+    share = F.col("n_ratings") / F.sum("n_ratings").over(Window.partitionBy(item))
+    return points.agg(F.count("*").alias("n_ratings")).withColumn("share", share)
+
+
 def threshold_grid(totals: DataFrame, max_visits: int, max_brands: int) -> DataFrame:
     """The members, ratings and visits that each pair of eligibility thresholds would leave.
 

@@ -20,7 +20,8 @@ def trace_rules(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     counts = _known_descriptions(postings)
     traced = counts.withColumn("trace", rewrite_with_trace(F.col("description"), rules))
     # Otherwise a filter on the result would be pushed down, and run the rules a second time.
-    return pin(traced).selectExpr(*counts.columns, "trace.text AS merchant_name", "trace.changed_by")
+    unpacked = pin(traced).select(*counts.columns, "trace.*")
+    return unpacked.withColumnRenamed("text", "merchant_name")
 
 
 def changes_per_rule(traced: DataFrame, rule_table: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ VISIT_COLUMNS = ["member_id", "points", "source_id", "brand_code", "point_ts"]
 
 
 def is_card_purchase() -> Column:
+    """The posting comes from a bank card."""
     return F.col("source_id") == CARD_SOURCE_ID
 
 
 def is_partner_posting() -> Column:
+    """The posting is for activity at the restaurant partner."""
     return F.col("point_type_id") == PARTNER_POINT_TYPE
 
 

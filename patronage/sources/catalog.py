@@ -68,7 +68,7 @@ class Catalog:
         """Every column with the first type that fits all of its values; none are sampled."""
         text = F.col("text")
         kind = F.coalesce(
-            *(F.when(typed(text, spark).isNotNull(), name) for name, spark in INFERRED_TYPES.items())
+            *(F.when(typed(text, sql).isNotNull(), name) for name, sql in INFERRED_TYPES.items())
         )
         kinds = (
             self._records.select("extract_name", F.posexplode("fields").alias("position", "text"))

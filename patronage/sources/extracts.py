@@ -28,6 +28,14 @@ class Extracts:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def path(self, name: str) -> str:
+        """Where the extract is stored."""
+        choices = [f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv")]
+        for path in choices:
+            if exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"found neither {' nor '.join(choices)}")
+
     def register(self, *names: str) -> None:
         """Make the extracts available to `spark.sql` under their names."""
         for name in names:
@@ -50,12 +58,11 @@ class Extracts:
         return [Rule(**row.rule.asDict()) for row in rows]
 
     def _read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        if exists(self.spark, f"{path}.parquet"):
-            return self.spark.read.schema(ddl(EXTRACTS[name])).parquet(f"{path}.parquet")
-        if exists(self.spark, f"{path}.csv"):
-            return self._read_csv(name, f"{path}.csv")
-        raise FileNotFoundError(f"found neither {path}.parquet nor {path}.csv")
+        path = self.path(name)
+        if path.endswith(".csv"):
+            return self._read_csv(name, path)
+        # Spark moves the columns that a folder is partitioned by to the end.
+        return self.spark.read.schema(ddl(EXTRACTS[name])).parquet(path).select(*EXTRACTS[name])
 
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Columns are matched by their headers, and `row_order` is the order of the lines."""

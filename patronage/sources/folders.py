@@ -4,13 +4,15 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing `folder`."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, which must exist, is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
@@ -24,6 +26,7 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` and any missing parents."""
     file_system, location = _resolve(spark, folder)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {folder}")

@@ -27,7 +27,7 @@ _SCANNED = "line_text string, file_path string, split_start bigint, extract_name
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived lines back out as text files, in a subfolder per `extract_name` if given."""
+    """Write archived lines out as text files in a new folder, by `extract_name` if they have it."""
     file_key = _file_key(archive)
     lines = Lookup(first_lines(archive).drop("header"), *file_key).join(archive)
     offset = F.col("line_no") - F.col("header_no")
@@ -37,16 +37,17 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .repartition(*part_key)
         .sortWithinPartitions(*part_key, "line_no")
         .select(*part_key, "line_text")
-        .write.mode("overwrite")
-        .partitionBy(*part_key)
+        .write.partitionBy(*part_key)
         .text(folder)
     )
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of every file under `folder`, as a batch or a stream, for `number_lines`."""
-    scan = reader.option("recursiveFileLookup", True).text(folder)
-    return with_file_position(scan).withColumnRenamed("value", "line_text")
+    # Left to itself, the reader would also end a line at a carriage return inside a field.
+    scan = reader.options(recursiveFileLookup=True, lineSep="\n").text(folder)
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return with_file_position(scan).withColumn("line_text", text).drop("value")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Storing results as Parquet or headed CSV. A rerun replaces what the last run wrote."""
+"""Storing results as Parquet or headed CSV. A rerun replaces the last run's version."""
 
 from collections.abc import Callable, Sequence
 from uuid import uuid4
@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.sources.folders import is_complete
 from patronage.sources.schemas import Columns, ddl
+from patronage.sources.versions import current_version, publish, publish_once
 
 # RFC 4180 doubles a quote where Spark's default is a backslash, and keeps outer spaces.
 _RFC_4180 = {
@@ -28,8 +28,13 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) ->
 
 def store_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Write `frame` and return the stored rows."""
-    frame.write.mode("overwrite").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    path = publish(frame.sparkSession, folder, frame.write.parquet)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def read_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `store_parquet` last stored in `folder`."""
+    return spark.read.parquet(current_version(spark, folder))
 
 
 def store_in_order(frame: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +47,7 @@ def store_in_order(frame: DataFrame, folder: str) -> DataFrame:
 
 def store_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table in `folder`, built first unless an earlier run finished writing it."""
-    if is_complete(spark, folder):
-        return spark.read.parquet(folder)
-    return store_parquet(build(), folder)
+    return spark.read.parquet(publish_once(spark, folder, lambda path: build().write.parquet(path)))
 
 
 def store_csv(frame: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +56,8 @@ def store_csv(frame: DataFrame, folder: str) -> DataFrame:
     Null is written as nothing and the empty string as `""`, so no value changes on the way.
     """
     options = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    frame.write.mode("overwrite").options(**_RFC_4180, **options).csv(folder)
-    return read_csv(frame.sparkSession, folder, frame.schema, **options)
+    path = publish(frame.sparkSession, folder, frame.write.options(**_RFC_4180, **options).csv)
+    return read_csv(frame.sparkSession, path, frame.schema, **options)
 
 
 def read_csv(

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.sources.versions import publish
+
+_FORMAT = {"sep": " ", "nullValue": "NA"}
+
 
 def store_triplets(cells: DataFrame, folder: str, value: str = "rating") -> DataFrame:
     """Write the cells, replacing an earlier run's, and return what reading them back gives."""
-    triplets = cells.select("user_id", "item_id", value)
-    triplets.write.mode("overwrite").csv(folder, sep=" ", nullValue="NA")
-    return read_triplets(cells.sparkSession, folder, value)
+    spark, triplets = cells.sparkSession, cells.select("user_id", "item_id", value)
+    path = publish(spark, folder, triplets.write.options(**_FORMAT).csv)
+    return read_triplets(spark, path, value)
 
 
-def read_triplets(spark: SparkSession, folder: str, value: str = "rating") -> DataFrame:
+def read_triplets(spark: SparkSession, path: str, value: str = "rating") -> DataFrame:
     """Read files that are known to be sound. For deliveries, use `deliveries.check_triplets`."""
     schema = f"user_id bigint, item_id bigint, {value} double"
-    return spark.read.csv(folder, schema=schema, sep=" ", nullValue="NA", mode="FAILFAST")
+    return spark.read.options(**_FORMAT).csv(path, schema, mode="FAILFAST")

@@ -1,17 +1,11 @@
 """Feeding a stream into a store, exactly once."""
 
 from collections.abc import Callable
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.sources.batch_store import BatchStore
-from patronage.sources.folders import is_complete
-
-# Waiting files are worked off in at least this many batches, of at most this many files.
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
 
 
 def into_store(
@@ -20,7 +14,7 @@ def into_store(
     """A writer that hands each micro-batch to `apply_batch`, which must commit it to `store`.
 
     Give it a trigger and start it, or pass it to `catch_up`. After a stop Spark offers its last
-    batch again; if the store has it already, it is only evaluated, to bring Spark's state up to date.
+    batch again; if the store has it already, it is evaluated only to update Spark's own state.
     """
 
     def apply_once(rows: DataFrame, batch: int) -> None:
@@ -36,17 +30,3 @@ def into_store(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, and return."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def landing_reader(spark: SparkSession, folder: str) -> DataStreamReader:
-    """A reader for the files that land under `folder`, which takes them a few at a time."""
-    n_files = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
-    per_batch = min(ceil(n_files / MIN_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
-
-
-def land_history(table: DataFrame, delivery: Column, folder: str) -> None:
-    """Lay a stored table out as past deliveries to backfill a stream from, unless that is done."""
-    if not is_complete(table.sparkSession, folder):
-        deliveries = table.withColumn("delivery", delivery)
-        deliveries.write.mode("overwrite").partitionBy("delivery").parquet(folder)

@@ -130,7 +130,8 @@ def awkward_rows(seed=1):
     postings = dirty([posting(m) for m in owners + [HOUSE_ACCOUNT] * (len(owners) // 2) + [999]], 1)
     postings += [(*row[:-1], row[-1] + timedelta(days=45)) for row in rng.sample(postings, 200)]
 
-    listings = dirty([(code, rng.choice(BRANDS), f"Outlet {code}", "Laketon") for code in range(1, 24)])
+    outlets = [(code, rng.choice(BRANDS), f"Outlet {code}", "Laketon") for code in range(1, 24)]
+    listings = dirty(outlets)
     listings += [(3, None, None, None), (None, "FIR", "", ""), (4, "LATE", "Moved", "Hilltop")]
     notes = [None, "", "NA", " a, \"b\" \\", "line\nfeed", "return\r", "both\r\nends", '"', "#\t🙂"]
     triplets = [

@@ -1,8 +1,7 @@
 """Helpers for building extracts and comparing results."""
 
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from functools import cache
-from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -100,10 +99,9 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
-def physical_plan(frame):
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+def physical_plan(frame, mode="simple"):
+    """The text that `explain` prints, got without capturing the output of other threads."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def cells_frame(spark, ratings):

@@ -111,7 +111,10 @@ def split_by_hand(line):
     fields, state = [""], "start"
     for char in line:
         if state == "quoted":
-            state, fields[-1] = ("closed", fields[-1]) if char == '"' else (state, fields[-1] + char)
+            if char == '"':
+                state = "closed"
+            else:
+                fields[-1] += char
         elif char == ",":
             state = "start"
             fields.append("")

@@ -1,13 +1,15 @@
 """Stored tables end up the same however their input is batched, repeated or interrupted."""
 
+import os
 import random
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from patronage.plans import brands, brands_sql, streams
+from patronage.plans import brands, brands_sql, members, streams
 from patronage.plans.stages import Stages
 from patronage.programme import refresh
 from patronage.sources import batch_store
@@ -54,7 +56,7 @@ def test_refresh_keeps_the_ids_it_gave(spark, tmp_path):
     def visit(member, outlet, day, month):
         return member, 5, outlet, 1282, datetime(2025, 1, day), None, date(2025, month, 28)
 
-    members = (1, 9)
+    enrolled = (1, 9)
     folder = write_extracts(
         tmp_path / "extracts",
         point_postings=[
@@ -64,10 +66,10 @@ def test_refresh_keeps_the_ids_it_gave(spark, tmp_path):
             visit(9, 2, 2, month=3),
             visit(1, 3, 1, month=3),
         ],
-        account_balance=[(member, 0) for member in members],
-        enrollment=[(member, 0, True, True, True) for member in members],
-        member_attributes=[(member, True, True, 0, 0) for member in members],
-        quality_activity=[(member, 202503, True, True, True, True) for member in members],
+        account_balance=[(member, 0) for member in enrolled],
+        enrollment=[(member, 0, True, True, True) for member in enrolled],
+        member_attributes=[(member, True, True, 0, 0) for member in enrolled],
+        quality_activity=[(member, 202503, True, True, True, True) for member in enrolled],
         partner_locations=[(code, code, brand, None, None) for code, brand in enumerate("ABCD", 1)],
     )
     january = brands.brand_ratings_refresh(spark, folder, str(tmp_path), through=202502)
@@ -84,6 +86,16 @@ def test_refresh_keeps_the_ids_it_gave(spark, tmp_path):
         assert_same_rows(brands.brand_ratings_refresh(spark, folder, str(tmp_path)), expected)
 
 
+def test_a_backlog_is_stored_as_if_applied_month_by_month(spark, awkward_dir, tmp_path):
+    stages = Stages(spark, awkward_dir)
+    stores = {months: BatchStore(spark, f"{tmp_path}/{months}") for months in (1, 12)}
+    for months, store in stores.items():
+        inputs = store, stages.postings, stages.cohort, stages.outlets
+        refresh.refresh_ratings(*inputs, through=202501, months_per_scan=months)
+    for table in refresh.RATINGS, refresh.USER_IDS, refresh.ITEM_IDS:
+        assert_same_rows(stores[12].versions(table), stores[1].versions(table))
+
+
 def test_refresh_month_by_month_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     stages, store = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path))
     inputs = store, stages.postings, stages.cohort, stages.outlets
@@ -106,7 +118,9 @@ def test_refresh_month_by_month_survives_a_stop(spark, awkward_dir, tmp_path, mo
         (streams.stream_active_cohort, "quality_activity"),
     ],
 )
-def test_streams_survive_disorder_and_stops(spark, awkward_dir, tmp_path, monkeypatch, job, extract):
+def test_streams_survive_disorder_and_stops(
+    spark, awkward_dir, tmp_path, monkeypatch, job, extract
+):
     rows = awkward_rows()[extract]
     random.Random(0).shuffle(rows)
     landing = tmp_path / "landing"
@@ -114,6 +128,9 @@ def test_streams_survive_disorder_and_stops(spark, awkward_dir, tmp_path, monkey
 
     def deliver_and_run(part):
         pq.write_table(extract_table(extract, rows[part::3]), landing / f"{part}.parquet")
+        # Each file is dated a month before the one that landed ahead of it.
+        dated = datetime(2025, 12 - part, 1).timestamp()
+        os.utime(landing / f"{part}.parquet", (dated, dated))
         return job(spark, awkward_dir, str(tmp_path), str(landing))
 
     for part, committed in enumerate([True, False]):
@@ -123,6 +140,15 @@ def test_streams_survive_disorder_and_stops(spark, awkward_dir, tmp_path, monkey
     assert_matches_sql(deliver_and_run(2), statement_for(job), awkward_dir)
 
 
+def test_a_partitioned_extract_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    folder = tmp_path / "extracts"
+    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("quality_activity.*"))
+    status = spark.read.parquet(f"{awkward_dir}/quality_activity.parquet")
+    status.write.partitionBy("activity_period").parquet(f"{folder}/quality_activity.parquet")
+    for job in streams.stream_active_cohort, members.latest_snapshot:
+        assert_matches_sql(job(spark, str(folder)), statement_for(job), awkward_dir)
+
+
 def test_a_new_month_retires_the_streamed_cohort(spark, tmp_path):
     folder = write_extracts(
         tmp_path / "extracts",

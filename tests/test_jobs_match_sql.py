@@ -23,7 +23,7 @@ JOBS_AT_A_TIME = 6
 # A job's statement has the job's name, in the module beside it, unless it is listed here.
 SHARED_STATEMENTS = {
     "earn_transactions": merchants_sql.EARN_TRANSACTIONS,
-    "neighbors_by_measure": neighbors_sql.NEAREST_NEIGHBORS,
+    "neighbors_by_measure": neighbors_sql.NEIGHBORS_BY_MEASURE,
     "sorted_postings_export": postings_sql.SORTED_POSTINGS,
     "stream_active_cohort": members_sql.DATED_COHORT,
     "stream_brand_ratings": brands_sql.RATED_VISITS,

@@ -82,14 +82,16 @@ def long_tail():
 
 def test_mined_rules_merge_names_by_merchant(spark, long_tail):
     rows = [(name, 9 if name == shop else 1) for name, shop in long_tail.items()]
-    counts = spark.createDataFrame([*rows, (None, 1), (" *", 1)], "merchant_name string, n_postings long")
+    rows += [(None, 1), (" *", 1)]
+    counts = spark.createDataFrame(rows, "merchant_name string, n_postings long")
     existing = [Rule(7, "alias", "BEANS.+", "BEANS")]
     groups = rule_mining.group_names(counts, existing)
     assert dict(groups.select("merchant_name", "merchant").collect()) == long_tail
 
     proposed = sorted(rule_mining.propose_rules(groups, existing).collect())
     assert [row.rule_order for row in proposed] == list(range(8, 16))
-    assert [(row.replacement, row.n_conflicts) for row in proposed if row.n_conflicts] == [("ALDO", 18)]
+    conflicting = [(row.replacement, row.n_conflicts) for row in proposed if row.n_conflicts]
+    assert conflicting == [("ALDO", 18)]
     safe = [Rule(*row[:4]) for row in proposed if not row.n_conflicts]
     cleaned = groups.select("merchant_name", rewrite(F.col("merchant_name"), safe))
     assert dict(cleaned.collect()) == long_tail | {"ALDO 5": "ALDO 5"}
@@ -105,7 +107,8 @@ def test_mining_rediscovers_hand_written_rules_that_are_withheld(spark, data_dir
     stages = Stages(spark, data_dir)
     withheld = ["DORNEYS", "HOAGLY", "MOONPERKS", "PELLOS", "REMEDA MAX", "THE MALT SHED", "YORVS"]
     others = [rule for rule in stages.rules if rule.find_regex.removesuffix(" .+") not in withheld]
-    groups = rule_mining.group_names(name_counts(name_descriptions(stages.postings, others)), others)
+    counts = name_counts(name_descriptions(stages.postings, others))
+    groups = rule_mining.group_names(counts, others)
     by_hand = rewrite(F.col("merchant_name"), stages.rules)
     affected = groups.where(by_hand.isin(withheld) & (by_hand != F.col("merchant_name")))
     postings = dict(affected.groupBy(by_hand == F.col("merchant")).sum("n_postings").collect())

@@ -18,7 +18,8 @@ from patronage.plans import (
 )
 from patronage.sources import extracts, lines
 from patronage.sources.extracts import Extracts
-from patronage.sources.tables import store_csv
+from patronage.sources.tables import read_stored, store_csv, store_parquet
+from patronage.sources.versions import current_version
 from tests.awkward import awkward_rows
 from tests.support import assert_matches_sql, assert_same_rows, extract_table, session_settings
 
@@ -44,7 +45,8 @@ def csv_dir(tmp_path_factory):
         (merchants.merchant_ratings, merchants_sql.MERCHANT_RATINGS),
         (
             members.universal_dataset,
-            f"SELECT * REPLACE (row_order // 3 + 1 AS row_order) FROM ({members_sql.UNIVERSAL_DATASET})",
+            f"FROM ({members_sql.UNIVERSAL_DATASET})"
+            " SELECT * REPLACE (row_order // 3 + 1 AS row_order)",
         ),
     ],
     ids=["brands", "merchants", "wide"],
@@ -92,7 +94,7 @@ def test_csv_export_changes_no_text(spark, tmp_path):
     assert_same_rows(stored, rows)
 
     read_by_others = []
-    for part in (tmp_path / "out").glob("*.csv"):
+    for part in Path(current_version(spark, str(tmp_path / "out"))).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as text:
             header, *records = csv.reader(text)
         assert header == ["a", "b"]
@@ -107,9 +109,21 @@ def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, awkward_dir, em
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rerun_leaves_the_last_result_in_place(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, folder)
+    store_parquet(spark.range(2), folder)
+    with pytest.raises(Exception, match="broken"):
+        store_parquet(spark.range(9).where("id < 8 OR raise_error('broken')"), folder)
+    assert_same_rows(read_stored(spark, folder), [(0,), (1,)])
+    store_parquet(read_stored(spark, folder).where("id > 0"), folder)
+    assert_same_rows(read_stored(spark, folder), [(1,)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_long_files_are_restored_in_parts_and_read_back_in_order(spark, tmp_path):
-    rows = [("long/1 %.csv", no, "a=b", f"line {no}" * (no % 4)) for no in range(1, 251)]
+    rows = [("long/1 %.csv", no, "a=b", f"line\r{no}" * (no % 4)) for no in range(1, 251)]
     archive = spark.createDataFrame(extract_table("extract_lines", [*rows, ("short", 1, "c", "")]))
     lines.restore_files(archive, str(tmp_path / "files"), lines_per_part=100)
     assert len(list(tmp_path.rglob("*.txt"))) == 4
@@ -137,7 +151,7 @@ def test_bad_lines_of_plain_files_are_quarantined(spark, empty_dir, tmp_path):
     accepted = files.triplet_scan(spark, empty_dir, str(tmp_path), str(tmp_path / "in"))
     assert_same_rows(accepted, [("t.txt", 1, 2, 3.5)])
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/triplet_scan/quarantine"),
+        read_stored(spark, f"{tmp_path}/triplet_scan/quarantine"),
         [("t.txt", 2, "", "blank", None), ("t.txt", 3, "1 x 2", "value", "item_id")],
     )
 
@@ -145,6 +159,6 @@ def test_bad_lines_of_plain_files_are_quarantined(spark, empty_dir, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_sorted_files_read_in_name_order(spark, awkward_dir, tmp_path):
     exported = postings.sorted_postings_export(spark, awkward_dir, str(tmp_path))
-    parts = sorted(Path(tmp_path, "sorted_postings").glob("*.parquet"))
+    parts = sorted(Path(current_version(spark, f"{tmp_path}/sorted_postings")).glob("*.parquet"))
     numbers = [number for part in parts for number in pq.read_table(part)["row_no"].to_pylist()]
     assert len(parts) > 1 and numbers == list(range(1, exported.count() + 1))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from patronage.models import evaluation, splits
 from patronage.models.factorization import RIDGE
 from patronage.operators.selection import union_all
-from patronage.plans import brands_sql, matrices_sql, studies, studies_sql
+from patronage.plans import brands, brands_sql, matrices_sql, studies, studies_sql
 from patronage.plans.stages import Stages
 from patronage.sources.triplets import read_triplets
+from patronage.sources.versions import current_version
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -35,6 +36,13 @@ def test_the_study_goes_on_from_its_finished_stages(spark, data_dir, tmp_path, m
     assert_sound_errors(comparison)
 
 
+def test_model_jobs_can_start_from_the_stored_ratings(spark, awkward_dir, tmp_path):
+    brands.brand_ratings(spark, awkward_dir, str(tmp_path))
+    stored = f"{tmp_path}/brand_ratings"
+    errors = studies.popular_evaluation(spark, "extracts that are gone", ratings_dir=stored)
+    assert_matches_sql(errors, studies_sql.POPULAR_EVALUATION, awkward_dir)
+
+
 def test_merchant_models_share_one_holdout(spark, data_dir):
     comparison = studies.merchant_model_comparison(spark, data_dir)
     exact = comparison.where("model <> 'factorization'")
@@ -54,10 +62,11 @@ def test_factorization_is_scored_from_its_files(spark, data_dir, tmp_path):
     split = rows_of(run_sql(statement, data_dir))
     train, test = ([cell[:3] for cell in split if cell[3] == role] for role in ("train", "test"))
     assert_same_rows([row[:3] for row in rows], test)
-    assert_same_rows(read_triplets(spark, f"{tmp_path}/mf_evaluation/train"), train)
+    folder = f"{tmp_path}/mf_evaluation"
+    assert_same_rows(read_triplets(spark, current_version(spark, f"{folder}/train")), train)
 
     scored = [row for row in rows if row.is_scored]
-    stored = read_triplets(spark, f"{tmp_path}/mf_evaluation/predictions")
+    stored = read_triplets(spark, current_version(spark, f"{folder}/predictions"))
     assert_same_rows(stored, [(row.user_id, row.item_id, row.prediction) for row in scored])
     [(setting_no, train_rmse, rmse)] = {row[5:] for row in rows}
     truth, trained_on = np.array([row.rating for row in scored]), [cell[2] for cell in train]
