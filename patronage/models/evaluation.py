@@ -12,7 +12,7 @@ from patronage.models.matrix import CELL
 from patronage.models.neighbors import MEASURES
 from patronage.models.popularity import PopularityModel
 from patronage.models.splits import Split
-from patronage.models.tuning import best_setting
+from patronage.models.tuning import fit_best
 from patronage.models.user_based import NeighborModel
 from patronage.parallel import together
 
@@ -51,7 +51,7 @@ def predict_factorized(split: Split, setting: Setting | None = None) -> DataFram
     It cannot score users that it has not seen, so it also learns from the known cells.
     """
     visible = split.role("train", "known")
-    model = FactorModel.fit(visible, setting or best_setting(visible)[1])
+    model = FactorModel.fit(visible, setting) if setting else fit_best(visible)[1]
     predictions = model.predict(split.role("unknown"))
     return predictions.select(F.lit(FACTORIZATION).alias("model"), *CELL, "prediction")
 
