@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,9 +23,7 @@ _WHERE_SEARCH_OR_LINE_STARTS = r"(?:\G|(?<=\v))"
 _SIMPLE_PATTERN = re.compile(r"(?:[^\\()\[\]{}*?^$]|\\[ds*.])*")
 _NOT_LITERAL = re.compile(r"\\.|[.+]")
 
-_RULE_LIST = (
-    "array<struct<rule_order bigint, clues array<string>, pattern string, replacement string>>"
-)
+_RULE_LIST = "array<struct<rule_order bigint, clues array<string>, pattern string, literal string>>"
 
 
 @dataclass(frozen=True)
@@ -37,6 +35,17 @@ class Rule:
     find_regex: str
     replacement: str
 
+    @property
+    def pattern(self) -> str:
+        """`find_regex` as it is handed to Spark."""
+        guard = _WHERE_SEARCH_OR_LINE_STARTS if self.find_regex.startswith(".+") else ""
+        return guard + self.find_regex
+
+    @property
+    def literal(self) -> str:
+        """`replacement`, escaped so that Spark finds no group references in it."""
+        return self.replacement.replace("\\", "\\\\").replace("$", "\\$")
+
     def clues(self) -> list[str]:
         """Texts of which every match contains at least one; just the empty text if in doubt."""
         pattern = self.find_regex
@@ -47,34 +56,35 @@ class Rule:
         return [max(_NOT_LITERAL.split(option), key=len) for option in pattern.split("|")]
 
 
-def rewrite(text: Column, rules: Iterable[Rule]) -> Column:
-    """Apply each rule once, to the output of the one before.
+def rewrite(text: Column, rules: Sequence[Rule]) -> Column:
+    """Apply each of the rules, given in `rule_order`, once to the output of the one before.
 
     Rules feed each other and a second pass can change the result, so they are never merged,
     reordered or repeated. Few of them concern any one text, so a pattern runs only where the text
     contains one of its clues. That takes a third of the time of nested `regexp_replace` calls.
     """
+    unclued = _without_clues(rules)
 
     def apply(before: Column, rule: Column) -> Column:
-        return F.when(_may_match(before, rule), _replaced(before, rule)).otherwise(before)
+        return F.when(_may_match(before, rule), _replaced(before, rule, unclued)).otherwise(before)
 
     return F.aggregate(_as_array(rules), text, apply)
 
 
-def rewrite_with_trace(text: Column, rules: Iterable[Rule]) -> Column:
+def rewrite_with_trace(text: Column, rules: Sequence[Rule]) -> Column:
     """A struct of the rewritten `text` and `changed_by`, the rules that made a difference."""
+    unclued, trace_type = _without_clues(rules), "struct<text string, changed_by array<bigint>>"
 
     def apply(trace: Column, rule: Column) -> Column:
         before, earlier = trace["text"], trace["changed_by"]
-        after = _replaced(before, rule)
+        after = _replaced(before, rule, unclued)
         changed = F.struct(after, F.array_append(earlier, rule["rule_order"])).cast(trace_type)
         return F.when(_may_match(before, rule) & (after != before), changed).otherwise(trace)
 
-    trace_type = "struct<text string, changed_by array<bigint>>"
     return F.aggregate(_as_array(rules), F.struct(text, F.array()).cast(trace_type), apply)
 
 
-def of_kind(rules: Iterable[Rule], *kinds: str) -> list[Rule]:
+def of_kind(rules: Sequence[Rule], *kinds: str) -> list[Rule]:
     """The rules of the given kinds, still in order."""
     return [rule for rule in rules if rule.rule_kind in kinds]
 
@@ -84,7 +94,7 @@ def without_digits(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "")
 
 
-def scrub(text: Column, rules: Iterable[Rule]) -> Column:
+def scrub(text: Column, rules: Sequence[Rule]) -> Column:
     """Strip digits, punctuation, places and noise codes, without any merchant's own rule."""
     return rewrite(without_digits(text), of_kind(rules, *GENERIC_KINDS))
 
@@ -100,27 +110,36 @@ def id_label(prefix: str, number: str) -> Column:
     return F.concat(F.lit(prefix), F.col(number).cast("string"))
 
 
-def _as_array(rules: Iterable[Rule]) -> Column:
+def _as_array(rules: Sequence[Rule]) -> Column:
     """The rules as one constant, so that a plan is no deeper for having many of them."""
     entries = [
         {
             "rule_order": rule.rule_order,
             "clues": rule.clues(),
-            "pattern": _guarded(rule.find_regex),
-            "replacement": rule.replacement.replace("\\", "\\\\").replace("$", "\\$"),
+            "pattern": rule.pattern,
+            "literal": rule.literal,
         }
         for rule in rules
     ]
     return F.from_json(F.lit(json.dumps(entries)), _RULE_LIST)
 
 
-def _guarded(pattern: str) -> str:
-    return _WHERE_SEARCH_OR_LINE_STARTS + pattern if pattern.startswith(".+") else pattern
+def _without_clues(rules: Sequence[Rule]) -> list[Rule]:
+    return [rule for rule in rules if "" in rule.clues()]
 
 
 def _may_match(text: Column, rule: Column) -> Column:
     return F.exists(rule["clues"], lambda clue: text.contains(clue))
 
 
-def _replaced(text: Column, rule: Column) -> Column:
-    return F.regexp_replace(text, rule["pattern"], rule["replacement"])
+def _replaced(text: Column, rule: Column, unclued: Sequence[Rule]) -> Column:
+    """Apply `rule`. The `unclued` ones run on every text, so each gets a pattern compiled once."""
+    if not unclued:
+        return F.regexp_replace(text, rule["pattern"], rule["literal"])
+    half = len(unclued) // 2
+    middle, order = unclued[half], rule["rule_order"]
+    return (
+        F.when(order < middle.rule_order, _replaced(text, rule, unclued[:half]))
+        .when(order > middle.rule_order, _replaced(text, rule, unclued[half + 1 :]))
+        .otherwise(F.regexp_replace(text, middle.pattern, middle.literal))
+    )

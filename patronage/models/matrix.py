@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numeric import array_sum, snap_to_zero
+from patronage.functions.numeric import snap_to_zero
 from patronage.operators.lookup import Lookup
 
 CELL = ["user_id", "item_id"]
@@ -44,32 +44,15 @@ def user_means(cells: DataFrame) -> DataFrame:
     )
 
 
+def centred_rating() -> Column:
+    """The `rating` with the user's own level, their `user_mean`, taken out."""
+    return snap_to_zero(F.col("rating") - F.col("user_mean"))
+
+
 def centre(cells: DataFrame) -> DataFrame:
-    """Add `user_mean` and `centred`, the rating with the user's own level taken out."""
+    """Add `user_mean` and the `centred` rating."""
     means = Lookup(user_means(cells).drop("n_rated"), "user_id")
-    centred = snap_to_zero(F.col("rating") - F.col("user_mean"))
-    return means.join(cells).withColumn("centred", centred)
-
-
-def user_profiles(cells: DataFrame) -> DataFrame:
-    """One sparse vector per user: `user_mean`, sorted `items` and their `centred` ratings.
-
-    A user has one cell per item, so no profile is longer than the catalogue, however many raw rows
-    the user had.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("item_id", "rating")))
-    ratings, mean = F.col("cells.rating"), F.col("user_mean")
-    return (
-        cells.groupBy("user_id")
-        .agg(ordered.alias("cells"))
-        .withColumn("user_mean", array_sum(ratings) / F.size("cells"))
-        .select(
-            "user_id",
-            "user_mean",
-            F.col("cells.item_id").alias("items"),
-            F.transform(ratings, lambda rating: snap_to_zero(rating - mean)).alias("centred"),
-        )
-    )
+    return means.join(cells).withColumn("centred", centred_rating())
 
 
 def spread_items(rows: DataFrame, predictions: DataFrame, item_ids: Sequence[int]) -> DataFrame:

@@ -51,6 +51,8 @@ class ExactSearch(MatchSearch):
 
     def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
         """Pearson needs two common items, and Jaccard is at most their share of the target's."""
+        if wave.start == 0:
+            return targets.withColumn("block", F.lit(0))
         stock = candidates.selectExpr("measure", "block", "explode(items) AS item").distinct()
         wanted = targets.selectExpr(
             "target", "measure", "floor", "size(items) AS n_items", "explode(items) AS item"

@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.numeric import COMPARED_DECIMALS
 from patronage.kernels.similarity import MIN_SPREAD
-from patronage.models import matrix
 from patronage.models.neighbor_search import ApproximateSearch, ExactSearch
+from patronage.models.profiles import Profiles
 from patronage.operators.lookup import Lookup
-from patronage.operators.selection import top_per_group
+from patronage.operators.selection import top_per_group, union_all
 from patronage.workspace import pin
 
 MEASURES = ("cosine", "jaccard", "pearson")
@@ -25,22 +26,24 @@ N_NEIGHBORS = 50
 # The number of candidate ratings that one task indexes.
 BLOCK_CELLS = 400_000
 
-# Each measure as an aggregate over one user's centred ratings x, and the other's y where rated.
-_OWN = "if(y IS NULL, NULL, x)"
+# Each measure as an aggregate over two users' centred ratings x and y of their common items.
 _DEFINITIONS = {
     "cosine": f"""
-        CASE WHEN sqrt(least(sum({_OWN} * x), sum(y * y))) >= {MIN_SPREAD}
-             THEN try_divide(sum(x * y), sqrt(sum({_OWN} * x) * sum(y * y))) END""",
-    "jaccard": "count(y) / (count(x) + n_theirs - count(y))",
+        CASE WHEN sqrt(least(sum(x * x), sum(y * y))) >= {MIN_SPREAD}
+             THEN try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))) END""",
+    "jaccard": "count(y) / (max(n_own + n_theirs) - count(y))",
     "pearson": f"""
-        CASE WHEN least(stddev_pop({_OWN}), stddev_pop(y)) >= {MIN_SPREAD}
-             THEN try_divide(covar_pop(x, y), stddev_pop({_OWN}) * stddev_pop(y)) END""",
+        CASE WHEN least(stddev_pop(x), stddev_pop(y)) >= {MIN_SPREAD}
+             THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) END""",
 }
+_PAIR = ["user_id", "neighbor_id"]
+_AS_OWN = ["user_id", "item_id", "centred AS x", "n_rated AS n_own"]
+_AS_THEIRS = ["user_id AS neighbor_id", "item_id", "centred AS y", "n_rated AS n_theirs"]
 
 
 def nearest_neighbors(
-    targets: DataFrame,
-    candidates: DataFrame,
+    targets: Profiles,
+    candidates: Profiles,
     measures: Sequence[str] = MEASURES,
     limit: int = N_NEIGHBORS,
     min_recall: float = 1.0,
@@ -48,19 +51,41 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Up to `limit` ranked neighbours per measure and target; nobody is their own neighbour.
 
-    Both inputs are `matrix.user_profiles`. With `min_recall` below 1, only that share of all list
-    entries has to be as good as the exact ones.
+    With `min_recall` below 1, only that share of the entries has to be as good as the exact ones.
     """
     if unknown := set(measures) - set(MEASURES):
         raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
-    seekers = pin(_comparable(targets, measures))
-    pool = seekers if candidates is targets else _comparable(candidates, measures)
-
     # One spare entry, because a shared list may contain the user who asks for it.
     if min_recall < 1:
         search = ApproximateSearch(limit + 1, block_cells, min_recall)
     else:
         search = ExactSearch(limit + 1, block_cells)
+    found = _search_packed(search, targets.packed, candidates.packed, measures)
+    if targets.unpacked is None and candidates.unpacked is None:
+        return found
+
+    pairs = found.drop("neighbor_rank").unionByName(_score_unpacked(targets, candidates, measures))
+    order = [F.desc("similarity"), "neighbor_id"]
+    best = top_per_group(pairs, ["measure", "user_id"], order, limit, "neighbor_rank")
+    return best.select(*found.columns)
+
+
+def similarity_of(pairs: DataFrame, profiles: Profiles, measure: str) -> DataFrame:
+    """The unrounded `similarity` of each given `user_id` and `neighbor_id`; null if undefined."""
+    asked, cells = Lookup(pairs.select(*_PAIR).distinct(), "user_id"), profiles.cells()
+    common = asked.join(cells.selectExpr(*_AS_OWN)).join(
+        cells.selectExpr(*_AS_THEIRS), ["neighbor_id", "item_id"]
+    )
+    scores = asked.table.join(_score_pairs(common, [measure]), _PAIR, "left")
+    is_zero_without_overlap = ["n_common", "jaccard"] if measure == "jaccard" else ["n_common"]
+    return scores.fillna(0, is_zero_without_overlap).withColumnRenamed(measure, "similarity")
+
+
+def _search_packed(
+    search: ExactSearch, targets: DataFrame, candidates: DataFrame, measures: Sequence[str]
+) -> DataFrame:
+    seekers = pin(_comparable(targets, measures))
+    pool = seekers if candidates is targets else _comparable(candidates, measures)
     distinct = seekers.groupBy("target", "measure", "items", "centred").count()
     first_copies = top_per_group(pool, ["target"], ["user_id"], search.limit, "copy")
     lists = search.run(
@@ -70,7 +95,7 @@ def nearest_neighbors(
         ),
     )
 
-    others = f"slice(filter(matches, entry -> entry.candidate <> user_id), 1, {limit})"
+    others = f"slice(filter(matches, entry -> entry.candidate <> user_id), 1, {search.limit - 1})"
     return (
         Lookup(lists, "target")
         .join(seekers.select("measure", "user_id", "target"))
@@ -86,32 +111,36 @@ def nearest_neighbors(
     )
 
 
-def similarity_of(pairs: DataFrame, cells: DataFrame, measure: str) -> DataFrame:
-    """The unrounded `similarity` of each given `user_id` and `neighbor_id`; null if undefined."""
-    users = Lookup(matrix.user_means(cells), "user_id")
-    centred = users.join(cells).withColumn("centred", F.col("rating") - F.col("user_mean"))
-    own = centred.selectExpr("user_id", "item_id", "centred AS x")
-    theirs = centred.selectExpr("user_id AS neighbor_id", "item_id", "centred AS y")
-    sizes = users.table.selectExpr("user_id AS neighbor_id", "n_rated AS n_theirs")
-    sized = Lookup(sizes, "neighbor_id").join(pairs.select("user_id", "neighbor_id").distinct())
-    return (
-        Lookup(sized, "user_id")
-        .join(own, skewed_like=cells)
-        .join(theirs, ["neighbor_id", "item_id"], "left")
-        .groupBy("user_id", "neighbor_id", "n_theirs")
-        .agg(F.count("y").alias("n_common"), F.expr(_DEFINITIONS[measure]).alias("similarity"))
-        .drop("n_theirs")
-    )
-
-
-def _comparable(profiles: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _comparable(packed: DataFrame, measures: Sequence[str]) -> DataFrame:
     """What each measure sees of each user, with its digest as `target`.
 
     A user who rates everything alike has no cosine or correlation with anyone.
     """
     return (
-        profiles.withColumn("measure", F.explode(F.lit(list(measures))))
+        packed.withColumn("measure", F.explode(F.lit(list(measures))))
         .where("measure = 'jaccard' OR array_max(centred) > array_min(centred)")
         .selectExpr("measure", "user_id", "items", "if(measure = 'jaccard', NULL, centred) centred")
         .withColumn("target", F.unhex(F.md5(F.to_json(F.struct("measure", "items", "centred")))))
     )
+
+
+def _score_unpacked(targets: Profiles, candidates: Profiles, measures: Sequence[str]) -> DataFrame:
+    """The similarities that involve one of the few unpacked users, from a join on the item."""
+    common = []
+    if targets.unpacked is not None:
+        heavy = Lookup(targets.unpacked.selectExpr(*_AS_OWN), "item_id")
+        common.append(heavy.join(candidates.cells().selectExpr(*_AS_THEIRS)))
+    if candidates.unpacked is not None:
+        heavy = Lookup(candidates.unpacked.selectExpr(*_AS_THEIRS), "item_id")
+        common.append(heavy.join(Profiles(targets.packed).cells().selectExpr(*_AS_OWN)))
+    return (
+        _score_pairs(union_all(*common).where("user_id <> neighbor_id"), measures)
+        .unpivot([*_PAIR, "n_common"], list(measures), "measure", "similarity")
+        .withColumn("similarity", F.round("similarity", COMPARED_DECIMALS))
+        .where("similarity > 0")
+    )
+
+
+def _score_pairs(common: DataFrame, measures: Sequence[str]) -> DataFrame:
+    scores = [F.expr(_DEFINITIONS[measure]).alias(measure) for measure in measures]
+    return common.groupBy(*_PAIR).agg(F.count("*").alias("n_common"), *scores)

@@ -9,9 +9,12 @@ from patronage.functions.numeric import highest_first, snap_to_zero
 from patronage.models import matrix, splits
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
+from patronage.operators.selection import top_per_group
 from patronage.parallel import together
 from patronage.workspace import pin
 
+CHART_PAGE = 10_000
+
 
 @dataclass(frozen=True)
 class PopularityModel:
@@ -40,23 +43,31 @@ class PopularityModel:
         """Each user's `limit` best unrated items, or all of them, with an `item_rank` from 1.
 
         All users rank the items alike. Someone who rated n items therefore finds theirs among the
-        first n + `limit` places of that one chart, and is never compared with the other items.
+        first n + `limit` places of that one chart, and is never compared with the other items. The
+        chart is searched a page at a time, so no row holds more than a page of a user's ratings.
         """
-        chart = number_rows(self.offsets, [highest_first("item_offset"), "item_id"], "place")
-        places = Lookup(chart.select("item_id", "place"), "item_id")
-        limit = places.n_rows if limit is None else limit
-        depth = F.least(F.col("n_rated") + limit, F.lit(places.n_rows))
-        users = Lookup(matrix.user_means(known).withColumn("depth", depth), "user_id")
-
-        rated = users.join(places.join(known.select(*matrix.CELL)), skewed_like=known)
-        taken = rated.groupBy("user_id", "user_mean", "depth").agg(
-            F.expr("collect_list(place) FILTER (WHERE place <= depth) AS taken")
+        order = [highest_first("item_offset"), "item_id"]
+        chart = number_rows(self.offsets.drop("n_ratings"), order, "place", start=0)
+        by_item, by_place = together(
+            known.sparkSession, lambda: Lookup(chart, "item_id"), lambda: Lookup(chart, "place")
+        )
+        limit = by_item.n_rows if limit is None else limit
+
+        rated = by_item.join(known.select(*matrix.CELL))
+        taken = rated.groupBy("user_id", F.expr(f"place - place % {CHART_PAGE} AS page")).agg(
+            F.collect_list("place").alias("taken")
+        )
+        last = f"least(n_rated + {limit}, {max(by_item.n_rows, 1)}) - 1"
+        on_page = f"sequence(page, least(page + {CHART_PAGE - 1}, {last}))"
+        free = f"slice(array_except({on_page}, coalesce(taken, array())), 1, {limit})"
+        options = (
+            matrix.user_means(known)
+            .selectExpr("*", f"explode(sequence(0L, {last}, {CHART_PAGE}L)) AS page")
+            .join(taken, ["user_id", "page"], "left")
+            .selectExpr("user_id", "user_mean", f"explode({free}) AS place")
         )
-        free = F.expr(f"slice(array_except(sequence(1L, depth), taken), 1, {limit})")
-        picks = taken.select("user_id", "user_mean", F.posexplode(free).alias("index", "place"))
-        picked = Lookup(chart.drop("n_ratings"), "place").join(picks)
-        item_rank = (F.col("index") + 1).alias("item_rank")
-        return picked.select("user_id", item_rank, "item_id", _prediction())
+        picks = top_per_group(options, ["user_id"], ["place"], limit, "item_rank")
+        return by_place.join(picks).select("user_id", "item_rank", "item_id", _prediction())
 
 
 def cross_validate(

@@ -71,8 +71,8 @@ class MatchSearch(ABC):
             partial(_weighed, targets),
         )
         wave, settled, described = range(1), [], targets.columns
-        routed = targets.selectExpr("*", "double(NULL) AS floor", "0 AS block")
-        lists = lists_of(self._search(routed, weight, candidates, wave))
+        newcomers = targets.selectExpr("*", "double(NULL) AS floor")
+        lists = lists_of(self._search(newcomers, weight, candidates, wave))
         while wave.stop < n_blocks:
             standings = targets.select(*described).join(lists, "target", "left")
             standings, weight = self._assess(standings, candidates.where(f"block >= {wave.stop}"))
@@ -85,8 +85,8 @@ class MatchSearch(ABC):
             targets = standings.where("is_open")
 
             wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, n_blocks))
-            routed = self.route(targets.drop("matches"), _within(candidates, wave), wave)
-            lists = self.merge(targets, self._search(routed, weight, candidates, wave), wave.stop)
+            found = self._search(targets.drop("matches"), weight, candidates, wave)
+            lists = self.merge(targets, found, wave.stop)
         return lists_of(*settled, lists)
 
     def score_tiles(self, targets: DataFrame, candidates: DataFrame, n_tasks: int) -> DataFrame:
@@ -119,9 +119,11 @@ class MatchSearch(ABC):
         return blocks, ceil(weight / self.block_weight)
 
     def _search(
-        self, routed: DataFrame, weight: int, candidates: DataFrame, wave: range
+        self, targets: DataFrame, weight: int, candidates: DataFrame, wave: range
     ) -> DataFrame:
         """Every block is a hot key: its targets are salted, and it is copied to each salt."""
+        candidates = candidates.where(F.col("block").between(wave.start, wave.stop - 1))
+        routed = self.route(targets, candidates, wave)
         cores = routed.sparkSession.sparkContext.defaultParallelism
         salts = max(ceil(weight / TILE_TARGET_WEIGHT), ceil(cores / len(wave)))
         first_tile = (F.col("block") - wave.start) * salts
@@ -129,7 +131,7 @@ class MatchSearch(ABC):
         all_tiles = F.explode(F.sequence(first_tile, first_tile + salts - 1))
         return self.score_tiles(
             routed.withColumn("tile", own_tile),
-            _within(candidates, wave).withColumn("tile", all_tiles),
+            candidates.withColumn("tile", all_tiles),
             min(len(wave) * salts, cores * TASKS_PER_CORE),
         )
 
@@ -148,7 +150,3 @@ def lists_of(*targets: DataFrame) -> DataFrame:
 def _weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
     pinned, measured = pin_measured(rows, weight=F.sum(F.expr(weight)))
     return pinned, measured["weight"] or 0
-
-
-def _within(candidates: DataFrame, wave: range) -> DataFrame:
-    return candidates.where(F.col("block").between(wave.start, wave.stop - 1))

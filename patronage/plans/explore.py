@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import text
 from patronage.models import evaluation, matrix, neighbors, splits
+from patronage.models.profiles import Profiles
 from patronage.operators.lookup import Lookup, left_join_many, suffix_clashes
 from patronage.operators.ordering import number_rows
 from patronage.operators.selection import keep_first, top_rows
@@ -238,7 +239,7 @@ def catalogue_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbors_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's nearest users under all three measures, from one search."""
-    profiles = matrix.user_profiles(Stages(spark, data_dir).rating_matrix)
+    profiles = Profiles.of(Stages(spark, data_dir).cells)
     return neighbors.nearest_neighbors(profiles, profiles)
 
 
@@ -268,4 +269,4 @@ def _chance_similarity(spark: SparkSession, data_dir: str, measure: str) -> Data
     cells = Stages(spark, data_dir).cells
     users = splits.in_draw_order(cells.select("user_id").distinct(), ["user_id"], splits.USER_SEED)
     successors = users.selectExpr("user_id AS neighbor_id", "draw_rank - 1 AS draw_rank")
-    return neighbors.similarity_of(users.join(successors, "draw_rank"), cells, measure)
+    return neighbors.similarity_of(users.join(successors, "draw_rank"), Profiles.of(cells), measure)

@@ -89,10 +89,16 @@ def merchant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _card_name_groups(Stages(spark, data_dir))
 
 
-def merchant_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed rules that merge the long tail of card names by merchant, most useful first."""
+def merchant_rule_mining(
+    spark: SparkSession, data_dir: str, min_names: int = rule_mining.MIN_NAMES
+) -> DataFrame:
+    """Proposed rules that merge the long tail of card names by merchant, most useful first.
+
+    The first four columns can be appended to `merchant_rules` as they are. The others show what a
+    rule would move, and whether it would also catch another merchant's names.
+    """
     stages = Stages(spark, data_dir)
-    return rule_mining.propose_rules(_card_name_groups(stages), stages.rules)
+    return rule_mining.propose_rules(_card_name_groups(stages), stages.rules, min_names)
 
 
 def approx_top_merchants(

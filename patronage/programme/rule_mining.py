@@ -23,6 +23,8 @@ EDGE_SHARE = 0.3
 # A word is a place or a prefix if it acts as one this often, and in this share of its uses.
 MIN_USES = 4
 MIN_SHARE = 0.1
+# A merchant needs a rule once it goes by this many names.
+MIN_NAMES = 2
 
 _SEPARATOR = r"[^\pL\pM\pN]"
 # So many digits are a number of their own even where they are glued to a word.
@@ -42,9 +44,9 @@ def group_names(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     worded = {"words": _words(name), "ruled_words": _words(as_ruled)}
     names = pin(spread(counts, "merchant_name").withColumns(worded)).where("words <> ''")
     texts = names.select(F.explode(F.array("words", "ruled_words")).alias("words")).distinct()
-    stems = pin(_stems(texts))
-    stemmed = Lookup(stems, "words").join(names)
-    stemmed = pin(Lookup(stems.toDF("ruled_words", "family"), "ruled_words").join(stemmed))
+    stems = Lookup(_stems(texts), "words")
+    ruled_stems = Lookup(stems.table.toDF("ruled_words", "family"), "ruled_words")
+    stemmed = pin(ruled_stems.join(stems.join(names), skewed_like=names))
 
     # One rule serves one stem, so all names with that stem have to go to the same merchant.
     most_used = F.struct("n_postings", "merchant_name")
@@ -58,15 +60,19 @@ def group_names(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return titled.select("merchant_name", "n_postings", "stem", "merchant")
 
 
-def propose_rules(groups: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """An alias rule for each stem whose names it would change, to be appended to `rules`.
+def propose_rules(
+    groups: DataFrame, rules: Sequence[Rule], min_names: int = MIN_NAMES
+) -> DataFrame:
+    """Alias rules to append to `rules`, one per stem of a merchant with `min_names` or more names.
 
     The rules that move the most postings come first. `n_conflicts` counts the names of other
     merchants that a rule would also catch; only rules without any are safe to adopt unread.
     """
     groups = pin(groups)
+    split_up = groups.groupBy("merchant").count().where(F.col("count") >= min_names)
     proposals = (
-        groups.where("merchant_name <> merchant")
+        Lookup(split_up, "merchant")
+        .keep(groups.where("merchant_name <> merchant"))
         .groupBy("stem", F.col("merchant").alias("replacement"))
         .agg(
             F.count("*").alias("n_names"),
@@ -154,7 +160,8 @@ def _conflicts(groups: DataFrame) -> DataFrame:
     lengths = owners.table.select(F.collect_set(F.size(F.split("stem", " ")))).scalar()
     runs = "transform(sequence(1, size(words) - n + 1), i -> array_join(slice(words, i, n), ' '))"
     contained = (
-        groups.select("merchant", F.split(_words(F.col("merchant_name")), " ").alias("words"))
+        spread(groups, "merchant_name")
+        .select("merchant", F.split(_words(F.col("merchant_name")), " ").alias("words"))
         .withColumn("lengths", lengths)
         .withColumn("n", F.expr("explode(filter(lengths, n -> n <= size(words)))"))
         .selectExpr("merchant", f"explode(array_distinct({runs})) AS stem")

@@ -87,6 +87,19 @@ def test_clues_never_rule_out_a_match():
                 assert any(clue in text for clue in clues), (pattern, text)
 
 
+def test_a_mixed_rule_list_equals_applying_the_rules_one_by_one(spark):
+    rng = random.Random(0)
+    patterns = ["ab", "[ac]b", "b.+c", "(a|c )", "c?a", r"b\s", "^a", " +", "é|ca"]
+    rules = [
+        Rule(order, "alias", rng.choice(patterns), rng.choice(["", "a", "bc", "c é"]))
+        for order in range(-5, 20)
+    ]
+    expected = texts = ["".join(rng.choices("abc é", k=rng.randrange(12))) for _ in range(500)]
+    for rule in rules:
+        expected = [re.sub(rule.find_regex, rule.replacement, text) for text in expected]
+    assert apply_to_texts(spark, lambda text: rewrite(text, rules), texts) == expected
+
+
 def test_clues_are_the_longest_literals():
     assert Rule(1, "token", "( AB | MB)", "").clues() == [" AB ", " MB"]
     assert Rule(1, "alias", r"ZPL\*\sTUNES.+|.+ KIOSK \d+", "").clues() == ["TUNES", " KIOSK "]

@@ -4,14 +4,16 @@ from statistics import correlation, fmean, pstdev
 
 import pytest
 
-from patronage.models import matrix, neighbor_search
+from patronage.models import neighbor_search, popularity
 from patronage.models.neighbors import MEASURES, nearest_neighbors
 from patronage.models.popularity import PopularityModel
+from patronage.models.profiles import Profiles
 from patronage.models.user_based import NeighborModel
 from patronage.operators import top_matches
-from patronage.plans import brands_sql
+from patronage.plans import brands_sql, popular_sql
 from patronage.plans.neighbors import approx_neighbors
-from tests.support import assert_same_rows, cells_frame, rows_of, run_sql
+from patronage.plans.popular import popular_top_n
+from tests.support import assert_matches_sql, assert_same_rows, cells_frame, rows_of, run_sql
 
 WORKED_EXAMPLE = {
     1: {1: 5, 2: 3, 3: 2},
@@ -89,15 +91,36 @@ def test_worked_example(spark):
 def test_search_is_exact_however_it_is_blocked(spark, monkeypatch, n_items, sizes, block_cells):
     monkeypatch.setattr(top_matches, "MERGE_WIDTH", 16)
     ratings = population(450 if block_cells > 30 else 150, n_items, sizes)
-    profiles = matrix.user_profiles(cells_frame(spark, ratings))
+    profiles = Profiles.of(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, limit=4, block_cells=block_cells)
     assert_same_rows(found, brute_force(ratings, MEASURES, 4))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_users_too_heavy_for_one_row_have_the_same_neighbors(spark):
+    ratings = population(120, 60, [1, 3, 5, 5, 20])
+    ratings[1] = {item: item % 11 for item in range(300)}
+    profiles = Profiles.of(cells_frame(spark, ratings), max_cells=10)
+    assert profiles.packed.where("size(items) > 10").isEmpty()
+    found = nearest_neighbors(profiles, profiles, limit=4)
+    assert_same_rows(found, brute_force(ratings, MEASURES, 4))
+
+
+def test_unpacked_users_vote_and_are_scored_like_the_others(spark):
+    cells = cells_frame(spark, WORKED_EXAMPLE | {5: {1: 9, 5: 1}})
+    unpacked = NeighborModel(Profiles.of(cells, max_cells=3), MEASURES, [50])
+    assert_same_rows(unpacked.predict_unrated(), NeighborModel.fit(cells).predict_unrated())
+
+
+def test_popular_items_are_found_across_pages_of_the_chart(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(popularity, "CHART_PAGE", 4)
+    assert_matches_sql(popular_top_n(spark, awkward_dir), popular_sql.POPULAR_TOP_N, awkward_dir)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_settled_users_leave_the_search(spark, waves):
     ratings = population(300, 40, [2, 3, 5])
-    profiles = matrix.user_profiles(cells_frame(spark, ratings))
+    profiles = Profiles.of(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, ["cosine"], limit=3, block_cells=150)
     assert_same_rows(found, brute_force(ratings, ["cosine"], 3))
     assert waves[0] < 0.75 * len(ratings) and sum(waves[1:]) < 0.05 * len(ratings)
@@ -124,7 +147,7 @@ def test_an_approximate_search_stops_early_and_keeps_its_promise(spark, waves):
         user: {item: rng.random() for item in rng.sample(range(9), size)}
         for user, size in enumerate(sizes)
     }
-    profiles = matrix.user_profiles(cells_frame(spark, ratings))
+    profiles = Profiles.of(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, ["cosine"], 5, min_recall=0.9, block_cells=300)
     assert_recall(found.drop("measure", "n_common"), ratings, 5, 0.9)
     assert len(waves) == 1
@@ -157,7 +180,7 @@ def test_an_audit_decides_whether_buckets_will_do(
         for user in range(500)
     }
     ratings |= {user: ratings[0] for user in range(500, 504)} | {600: {9: 1, 10: 2}, 601: {1: 5}}
-    profiles = matrix.user_profiles(cells_frame(spark, ratings))
+    profiles = Profiles.of(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, ["cosine"], 5, min_recall=0.9, block_cells=300)
     assert_recall(found.drop("measure", "n_common"), ratings, 5, 0.9 if accepted else 1)
     assert shortcuts == [accepted]
@@ -171,6 +194,6 @@ def test_approximate_brand_neighbors(spark, data_dir):
 
 
 def test_an_unknown_measure_is_refused(spark):
-    profiles = matrix.user_profiles(cells_frame(spark, WORKED_EXAMPLE))
+    profiles = Profiles.of(cells_frame(spark, WORKED_EXAMPLE))
     with pytest.raises(ValueError, match="euclid"):
         nearest_neighbors(profiles, profiles, ["euclid"])
