@@ -19,11 +19,11 @@ PARTNER_PREFIX = "DINE Points Earned "
 # Not trying those gives the same matches, in time linear instead of quadratic in the text's length.
 _WHERE_SEARCH_OR_LINE_STARTS = r"(?:\G|(?<=\v))"
 
-# In a pattern of plain characters, `.`, a few escapes, `+` and `|`, no character is optional.
-_SIMPLE_PATTERN = re.compile(r"(?:[^\\()\[\]{}*?^$]|\\[ds*.])*")
-_NOT_LITERAL = re.compile(r"\\.|[.+]")
+# In a pattern of plain characters, `.`, a few escapes, anchors, `+` and `|`, nothing is optional.
+_SIMPLE_PATTERN = re.compile(r"(?:[^\\()\[\]{}*?]|\\[ds*.])*")
+_NOT_LITERAL = re.compile(r"\\.|[.+^$]")
 
-_RULE_LIST = "array<struct<rule_order bigint, clues array<string>, pattern string, literal string>>"
+_RULE = "struct<index int, rule_order bigint, clues array<string>, pattern string, literal string>"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Rule:
 
 
 def rewrite(text: Column, rules: Sequence[Rule]) -> Column:
-    """Apply each of the rules, given in `rule_order`, once to the output of the one before.
+    """Apply each rule once, to the output of the one before.
 
     Rules feed each other and a second pass can change the result, so they are never merged,
     reordered or repeated. Few of them concern any one text, so a pattern runs only where the text
@@ -114,32 +114,33 @@ def _as_array(rules: Sequence[Rule]) -> Column:
     """The rules as one constant, so that a plan is no deeper for having many of them."""
     entries = [
         {
+            "index": index,
             "rule_order": rule.rule_order,
             "clues": rule.clues(),
             "pattern": rule.pattern,
             "literal": rule.literal,
         }
-        for rule in rules
+        for index, rule in enumerate(rules)
     ]
-    return F.from_json(F.lit(json.dumps(entries)), _RULE_LIST)
+    return F.from_json(F.lit(json.dumps(entries)), f"array<{_RULE}>")
 
 
-def _without_clues(rules: Sequence[Rule]) -> list[Rule]:
-    return [rule for rule in rules if "" in rule.clues()]
+def _without_clues(rules: Sequence[Rule]) -> list[tuple[int, Rule]]:
+    return [(index, rule) for index, rule in enumerate(rules) if "" in rule.clues()]
 
 
 def _may_match(text: Column, rule: Column) -> Column:
     return F.exists(rule["clues"], lambda clue: text.contains(clue))
 
 
-def _replaced(text: Column, rule: Column, unclued: Sequence[Rule]) -> Column:
+def _replaced(text: Column, rule: Column, unclued: list[tuple[int, Rule]]) -> Column:
     """Apply `rule`. The `unclued` ones run on every text, so each gets a pattern compiled once."""
     if not unclued:
         return F.regexp_replace(text, rule["pattern"], rule["literal"])
     half = len(unclued) // 2
-    middle, order = unclued[half], rule["rule_order"]
+    index, middle = unclued[half]
     return (
-        F.when(order < middle.rule_order, _replaced(text, rule, unclued[:half]))
-        .when(order > middle.rule_order, _replaced(text, rule, unclued[half + 1 :]))
+        F.when(rule["index"] < index, _replaced(text, rule, unclued[:half]))
+        .when(rule["index"] > index, _replaced(text, rule, unclued[half + 1 :]))
         .otherwise(F.regexp_replace(text, middle.pattern, middle.literal))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from patronage.parallel import shuffle_partitions, together
-from patronage.workspace import pin, pin_measured
+from patronage.workspace import pin_measured
 
 # Share of the facts that is counted to find the hot keys. It affects the layout, never the result.
 HOT_KEY_SAMPLE = 0.05
@@ -55,6 +55,8 @@ class Lookup:
             facts, table = (side.withColumn("_salts", salts) for side in (facts, self.table))
         else:
             hot = _hot_keys(facts if skewed_like is None else skewed_like, self.keys)
+            if hot is None:
+                return self.join_even(facts, how)
             facts, table = (_with_salts(side, self.keys, hot) for side in (facts, self.table))
         # The source partition also separates exact copies, and a retried task gives it again.
         facts = facts.selectExpr("*", "spark_partition_id() % _salts AS _salt").drop("_salts")
@@ -133,8 +135,8 @@ def _field_bytes(field: StructField) -> str:
     return f"{_WORD_BYTES} + coalesce({payload}, 0)"
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that overfill a partition, with the number of salts each needs.
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Hashes of the keys that overfill a partition, if any, with the number of salts each needs.
 
     Shares add up to one, so there are fewer such keys than partitions.
     """
@@ -143,7 +145,8 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     salts = counts.select("_key_hash", F.ceil(share * partitions).cast("int").alias("_salts"))
-    return pin(salts.where("_salts > 1"))
+    hot, measured = pin_measured(salts.where("_salts > 1"), n_keys=F.count("*"))
+    return hot if measured["n_keys"] else None
 
 
 def _with_salts(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

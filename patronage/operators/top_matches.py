@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from patronage.operators.ordering import Order, running_totals
 from patronage.operators.selection import union_all
 from patronage.operators.tiles import Kernel, apply_to_tiles, deal_out
-from patronage.parallel import together
+from patronage.parallel import spread, together
 from patronage.workspace import pin, pin_measured
 
 WAVE_GROWTH = 8
 TASKS_PER_CORE = 8
-# How much of the targets' `weight` one tile takes.
-TILE_TARGET_WEIGHT = 2_000_000
+# The least of the targets' `weight` that is worth a tile of its own, and the most that one takes.
+MIN_TILE_WEIGHT = 10_000
+MAX_TILE_WEIGHT = 2_000_000
+# The most copies of a block that the one task holding it makes alone.
+MAX_COPIES = 32
 # The most lists of one target that are merged in one step.
 MERGE_WIDTH = 512
 
@@ -125,7 +128,11 @@ class MatchSearch(ABC):
         candidates = candidates.where(F.col("block").between(wave.start, wave.stop - 1))
         routed = self.route(targets, candidates, wave)
         cores = routed.sparkSession.sparkContext.defaultParallelism
-        salts = max(ceil(weight / TILE_TARGET_WEIGHT), ceil(cores / len(wave)))
+        worthwhile = min(cores / len(wave), weight / MIN_TILE_WEIGHT)
+        salts = ceil(max(weight / MAX_TILE_WEIGHT, worthwhile, 1))
+        if salts > MAX_COPIES:
+            candidates = spread(candidates, "candidate")
+
         first_tile = (F.col("block") - wave.start) * salts
         own_tile = first_tile + F.pmod(F.hash("target"), F.lit(salts))
         all_tiles = F.explode(F.sequence(first_tile, first_tile + salts - 1))

@@ -44,17 +44,22 @@ def refresh_ratings(
 ) -> None:
     """Apply the batches after the last one that `store` has finished, oldest first.
 
-    A batch is applied once only, so while a month is still being delivered, stop `through` the one
-    before it.
+    A batch is applied once only. Its month may not have been over at the time, so it is read again
+    with the next batch, and any visits that it has gained since count as that next batch's.
     """
-    due = postings.where(F.col("load_date") >= _first_day_after(store.last_batch()))
+    loaded, last = F.col("load_date"), store.last_batch()
+    due = postings.where(loaded >= _month_start(last, 1))
     if through is not None:
-        due = due.where(F.col("load_date") < _first_day_after(through))
-    backlog = sorted(month for (month,) in due.select(year_month("load_date")).distinct().collect())
+        due = due.where(loaded < _month_start(through, 1))
+    backlog = sorted(month for (month,) in due.select(year_month(loaded)).distinct().collect())
+
+    since = _month_start(last)
     for months in batched(backlog, months_per_scan):
-        since, until = _first_day_after(store.last_batch()), _first_day_after(months[-1])
-        delivered = postings.where((F.col("load_date") >= since) & (F.col("load_date") < until))
+        until = _month_start(months[-1], 1)
+        batch = F.greatest(year_month(loaded), F.lit(months[0]))
+        delivered = postings.where((loaded >= since) & (loaded < until)).withColumn("batch", batch)
         store.commit(months[-1], _changes(store, _new_visits(store, delivered, cohort, outlets)))
+        since = until
 
 
 def _new_visits(
@@ -63,7 +68,7 @@ def _new_visits(
     """The visits that no earlier batch had, each with the `batch` that first delivered it."""
     postings = visit_postings(delivered)
     visits = with_brand(postings, outlets).groupBy(*VISIT_KEY, "brand_code")
-    unseen = visits.agg(F.min(year_month("load_date")).alias("batch"))
+    unseen = visits.agg(F.min("batch").alias("batch"))
     if store.last_batch() >= 0:
         # A repeat falls on the day of its original, so the rest of the history is never shuffled.
         day = F.to_date("point_ts").alias("day")
@@ -72,10 +77,10 @@ def _new_visits(
     return pin(cohort.join(unseen, "semi", skewed_like=postings))
 
 
-def _first_day_after(batch: int) -> Column:
+def _month_start(batch: int, months_later: int = 0) -> Column:
     """A plain date, so that the bound reaches the scan and prunes partitions."""
     year, month = divmod(batch, 100) if batch > 0 else (0, 1)
-    return F.add_months(F.make_date(F.lit(year), F.lit(month), F.lit(1)), 1)
+    return F.add_months(F.make_date(F.lit(year), F.lit(month), F.lit(1)), months_later)
 
 
 def _changes(store: BatchStore, new_visits: DataFrame) -> dict[Table, DataFrame]:

@@ -2,31 +2,34 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These take effect only when an application starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Iterative jobs checkpoint at every step; let Spark drop the ones nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
+    # The longer jobs compile hundreds of stages, and come back to many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or `spark-submit` has configured.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lookups are measured before they are broadcast, so the limit needs no margin for error.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Spares a large table its sort wherever the other side's partitions turn out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Iterative jobs checkpoint at every step; let Spark drop the ones nothing refers to any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.cleaner.periodicGC.interval": "5min",
     # Streams remember every visit they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The longer jobs compile hundreds of stages, and come back to many of them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every column makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -37,6 +40,10 @@ def build_session(
 
     Leave `master` unset under `spark-submit`. The jobs also run in a session made elsewhere.
     """
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    builder = SparkSession.builder.appName("patronage").config(conf=conf)
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("patronage")
+    builder = builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -25,6 +25,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files anywhere under `folder`."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and any missing parents."""
     file_system, location = _resolve(spark, folder)

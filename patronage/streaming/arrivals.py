@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from patronage.sources import lines
 from patronage.sources.extracts import Extracts
-from patronage.sources.folders import is_folder
+from patronage.sources.folders import count_files, is_folder
 from patronage.sources.schemas import EXTRACTS, ddl
 from patronage.sources.versions import publish_once
 
@@ -51,6 +51,6 @@ def replayed_lines(extracts: Extracts, extract_name: str, folder: str) -> DataFr
 
 
 def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
-    n_files = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+    n_files = count_files(spark, folder)
     per_batch = min(ceil(n_files / MIN_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=_FOREVER)

@@ -14,10 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Tests are short, so quick compilation and a small young generation beat peak speed.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=600m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,7 +1,8 @@
 """Helpers for building extracts and comparing results."""
 
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
+from inspect import signature
 from math import isclose
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from patronage.parallel import together
 from patronage.sources.schemas import EXTRACTS
 
 # Makes small tables take the paths of large ones: no broadcasts, and many partitions.
@@ -87,6 +89,16 @@ def assert_matches_sql(result, statement, folder):
     assert_same_rows(actual, expected)
 
 
+def run_together(spark, jobs, data_dir, output_dir=None):
+    """Each job's result. Small jobs spend their time planning, so they are run side by side."""
+
+    def run(job):
+        stores = "output_dir" in signature(job).parameters
+        return job(spark, data_dir, output_dir) if stores else job(spark, data_dir)
+
+    return dict(zip(jobs, together(spark, *(partial(run, job) for job in jobs))))
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}

@@ -1,7 +1,8 @@
 import pytest
 
 from patronage import cli
-from tests.support import assert_matches_sql
+from patronage.session import DEFAULT_SETTINGS, build_session
+from tests.support import assert_matches_sql, session_settings
 
 
 def test_options_follow_the_job_signature():
@@ -16,6 +17,13 @@ def test_help_lists_every_job(capsys):
     assert all(name in printed for name in cli.all_jobs())
 
 
+def test_configured_settings_win_over_the_defaults(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    assert spark.conf.get(limit) == DEFAULT_SETTINGS[limit]
+    with session_settings(spark, {limit: "1m"}):
+        assert build_session().conf.get(limit) == "1m"
+
+
 def test_a_result_is_saved(spark, awkward_dir, tmp_path):
     cli.main(["regular_members", awkward_dir, "--band", "1", "5", "--save", str(tmp_path / "out")])
     expected = """

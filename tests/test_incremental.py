@@ -96,6 +96,15 @@ def test_a_backlog_is_stored_as_if_applied_month_by_month(spark, awkward_dir, tm
         assert_same_rows(stores[12].versions(table), stores[1].versions(table))
 
 
+def test_a_month_that_was_applied_early_loses_no_visits(spark, awkward_dir, tmp_path):
+    stages, store = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path))
+    for delivered in stages.postings.where("load_date < '2025-06-15'"), stages.postings:
+        refresh.refresh_ratings(store, delivered, stages.cohort, stages.outlets)
+    ratings = store.read(refresh.RATINGS).select("member_id", "brand_code", "rating")
+    expected = f"SELECT member_id, brand_code, rating FROM ({brands_sql.BRAND_RATINGS})"
+    assert_matches_sql(ratings, expected, awkward_dir)
+
+
 def test_refresh_month_by_month_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     stages, store = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path))
     inputs = store, stages.postings, stages.cohort, stages.outlets

@@ -90,6 +90,8 @@ def test_worked_example(spark):
 @pytest.mark.parametrize(("n_items", "sizes"), [(6, [1, 2, 3, 6]), (120, [0, 1, 3, 8, 40])])
 def test_search_is_exact_however_it_is_blocked(spark, monkeypatch, n_items, sizes, block_cells):
     monkeypatch.setattr(top_matches, "MERGE_WIDTH", 16)
+    monkeypatch.setattr(top_matches, "MIN_TILE_WEIGHT", 100)
+    monkeypatch.setattr(top_matches, "MAX_COPIES", 1)
     ratings = population(450 if block_cells > 30 else 150, n_items, sizes)
     profiles = Profiles.of(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, limit=4, block_cells=block_cells)

@@ -5,11 +5,23 @@ from pyspark.sql import functions as F
 from patronage.models import evaluation, splits
 from patronage.models.factorization import RIDGE
 from patronage.operators.selection import union_all
+from patronage.parallel import together
 from patronage.plans import brands, brands_sql, matrices_sql, studies, studies_sql
 from patronage.plans.stages import Stages
 from patronage.sources.triplets import read_triplets
 from patronage.sources.versions import current_version
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, run_together
+
+
+@pytest.fixture(scope="module")
+def output_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("studies"))
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, data_dir, output_dir):
+    jobs = [studies.mf_evaluation, studies.merchant_model_comparison]
+    return run_together(spark, jobs, data_dir, output_dir)
 
 
 def assert_sound_errors(comparison):
@@ -43,26 +55,27 @@ def test_model_jobs_can_start_from_the_stored_ratings(spark, awkward_dir, tmp_pa
     assert_matches_sql(errors, studies_sql.POPULAR_EVALUATION, awkward_dir)
 
 
-def test_merchant_models_share_one_holdout(spark, data_dir):
-    comparison = studies.merchant_model_comparison(spark, data_dir)
+def test_merchant_models_share_one_holdout(data_dir, on_sample):
+    comparison = on_sample[studies.merchant_model_comparison]
     exact = comparison.where("model <> 'factorization'")
     assert_matches_sql(exact, studies_sql.MERCHANT_MODEL_ERRORS, data_dir)
     assert_sound_errors(comparison)
 
 
-@pytest.mark.parametrize("job", [studies.model_comparison, studies.merchant_model_comparison])
-def test_every_model_has_a_row_even_without_ratings(spark, empty_dir, job):
+def test_every_model_has_a_row_even_without_ratings(spark, empty_dir):
+    jobs = [studies.model_comparison, studies.merchant_model_comparison]
     expected = [(model, 0, 0, None, None, None) for model in evaluation.ALL_MODELS]
-    assert_same_rows(job(spark, empty_dir), expected)
+    for comparison in run_together(spark, jobs, empty_dir).values():
+        assert_same_rows(comparison, expected)
 
 
-def test_factorization_is_scored_from_its_files(spark, data_dir, tmp_path):
-    rows = studies.mf_evaluation(spark, data_dir, str(tmp_path)).collect()
+def test_factorization_is_scored_from_its_files(spark, data_dir, on_sample, output_dir):
+    rows = on_sample[studies.mf_evaluation].collect()
     statement = matrices_sql.HELD_OUT_CELLS.format(cells=brands_sql.BRAND_RATINGS)
     split = rows_of(run_sql(statement, data_dir))
     train, test = ([cell[:3] for cell in split if cell[3] == role] for role in ("train", "test"))
     assert_same_rows([row[:3] for row in rows], test)
-    folder = f"{tmp_path}/mf_evaluation"
+    folder = f"{output_dir}/mf_evaluation"
     assert_same_rows(read_triplets(spark, current_version(spark, f"{folder}/train")), train)
 
     scored = [row for row in rows if row.is_scored]
@@ -85,7 +98,8 @@ def test_hidden_ratings_influence_no_prediction(spark, awkward_dir):
 
     honest = splits.hold_out_users(Stages(spark, awkward_dir).cells)
     altered = honest.cells.withColumn("rating", F.expr("if(split_role = 'unknown', 1e6, rating)"))
-    assert_same_rows(predictions(splits.Split(altered)), predictions(honest))
+    both = together(spark, lambda: predictions(splits.Split(altered)), lambda: predictions(honest))
+    assert_same_rows(*both)
 
 
 @pytest.mark.parametrize(("given", "n_known"), [(-2, 3), (0, 0), (2, 2), (9, 5)])
