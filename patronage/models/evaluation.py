@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import highest_first, snap_to_zero
-from patronage.models.alternation import Setting
 from patronage.models.factorization import FactorModel
 from patronage.models.matrix import CELL
 from patronage.models.neighbors import MEASURES
 from patronage.models.popularity import PopularityModel
+from patronage.models.settings import Setting
 from patronage.models.splits import Split
 from patronage.models.tuning import fit_best
 from patronage.models.user_based import NeighborModel

@@ -5,8 +5,9 @@ from math import sqrt
 
 from pyspark.sql import DataFrame
 
-from patronage.models.alternation import Alternation, Setting
+from patronage.models.alternation import Alternation
 from patronage.models.factorization import FACTORS, FactorModel
+from patronage.models.settings import Setting
 from patronage.sources.batch_store import BatchStore, Table
 from patronage.sources.tables import small_table
 
@@ -40,7 +41,7 @@ def train_resumably(
         return stored
 
     start = {"user": stored.users, "item": stored.items} if done else None
-    with Alternation(cells, [setting], start=start) as training:
+    with Alternation(cells, [setting], start=start, n_passes=done) as training:
         n_cells, unstored = training.blocks.n_cells, []
         for pass_no in range(done + 1, until_pass + 1) if n_cells else ():
             loss = training.run_pass()

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.models import evaluation, splits
-from patronage.models.factorization import RIDGE
+from patronage.models.settings import RIDGE
 from patronage.operators.selection import union_all
 from patronage.parallel import together
 from patronage.plans import brands, brands_sql, matrices_sql, studies, studies_sql
