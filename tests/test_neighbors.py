@@ -2,8 +2,10 @@ import random
 from math import hypot
 from statistics import correlation, fmean, pstdev
 
+import pyarrow as pa
 import pytest
 
+from patronage.kernels import similarity as tiles
 from patronage.models import neighbor_search, popularity
 from patronage.models.neighbors import MEASURES, nearest_neighbors
 from patronage.models.popularity import PopularityModel
@@ -76,6 +78,39 @@ def waves(monkeypatch):
     return searched
 
 
+def as_tile(ratings, measure):
+    rows = [
+        {
+            "target": user,
+            "candidate": user,
+            "block": 0,
+            "measure": measure,
+            "floor": 0.0,
+            "items": sorted(own),
+            "centred": [own[item] - fmean(own.values()) for item in sorted(own)],
+        }
+        for user, own in ratings.items()
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+@pytest.mark.parametrize("dense_items", [0, 1_000], ids=["sparse", "dense"])
+@pytest.mark.parametrize("measure", MEASURES)
+def test_tiles_are_exact_in_pages_and_chunks_of_any_size(monkeypatch, measure, dense_items):
+    sizes = {"FIRST_PAGE": 1, "LARGEST_PAGE": 8, "CHUNK_VALUES": 40, "POPULAR_ITEMS": 2}
+    for name, value in (sizes | {"DENSE_ITEMS": {measure: dense_items}}).items():
+        monkeypatch.setattr(tiles, name, value)
+    ratings = population(60, 12, [1, 2, 6]) | {-99: {50: 1.0}, 999: {60: 1.0, 61: 2.0}}
+    tile = as_tile(ratings, measure)
+
+    found = []
+    for row in next(tiles.nearest_in_tile(tile, tile, limit=4)).to_pylist():
+        others = [match for match in row["matches"] if match["candidate"] != row["target"]][:3]
+        found += [(measure, row["target"], rank, *m.values()) for rank, m in enumerate(others, 1)]
+    assert_same_rows(found, brute_force(ratings, [measure], 3))
+    assert not next(tiles.nearest_in_tile(tile, as_tile(ratings, "another"), limit=4))
+
+
 def test_worked_example(spark):
     cells = cells_frame(spark, WORKED_EXAMPLE)
     votes = NeighborModel.fit(cells).predict_unrated().where("user_id = 1")
