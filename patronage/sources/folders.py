@@ -38,6 +38,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that were just written to `folder` the ending of their real format."""
+    file_system, location = _resolve(spark, folder)
+    for entry in file_system.listStatus(location):
+        path = entry.getPath().toString()
+        if path.endswith(old):
+            _, renamed = _resolve(spark, path.removesuffix(old) + new)
+            if not file_system.rename(entry.getPath(), renamed):
+                raise OSError(f"could not rename {path}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,9 +6,12 @@ Everything lives in storage that all executors share, so losing one of them lose
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_PINNED: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -31,13 +34,23 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
 
 
 def pin(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into a reliable checkpoint, for reuse and to cut its lineage."""
+    """Compute `frame` once into a reliable checkpoint, for reuse and to cut its lineage.
+
+    The shuffles that led to it are given back at once, not whenever they are garbage collected.
+    """
+    if frame in _PINNED:
+        return frame
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    frame.rdd.cleanShuffleDependencies()
+    _PINNED.add(pinned)
+    return pinned
 
 
 def pin_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Pin `frame` and take whole-table aggregates in the same pass."""
-    observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
+    if frame in _PINNED:
+        return frame, frame.agg(*named).first().asDict()
+    observation = Observation()
     return pin(frame.observe(observation, *named)), observation.get
