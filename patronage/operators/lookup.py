@@ -1,23 +1,38 @@
 """Joining large, lopsided facts to a keyed table of unknown size."""
 
-import re
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from patronage.parallel import shuffle_partitions, together
-from patronage.workspace import pin_measured
+from patronage.workspace import byte_setting, pin_compact, pin_sized
 
-# Share of the facts that is counted to find the hot keys. It affects the layout, never the result.
-HOT_KEY_SAMPLE = 0.05
+# Hot keys are sought in this share of the facts, thinned to this many rows per shuffle partition.
+# Both affect the layout, never the result.
+HOT_KEY_SAMPLE, HOT_KEY_ROWS = 0.05, 100
 # A stream cannot be counted in advance, so all of its keys are spread this many ways.
 STREAM_SALTS = 8
 
-_ROW_OVERHEAD_BYTES = 16
-_WORD_BYTES = 8
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+
+class KeySample:
+    """One sample of facts in which several joins find their hot keys, drawn when first needed."""
+
+    def __init__(self, facts: DataFrame):
+        self._facts = facts
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The pinned sample."""
+        return pin_compact(self._facts.sample(HOT_KEY_SAMPLE, seed=0))
+
+
+Skew = DataFrame | KeySample | None
 
 
 class Lookup:
@@ -32,17 +47,13 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str, null_safe: bool = False):
-        field_bytes = " + ".join(map(_field_bytes, table.schema))
-        row_bytes = F.expr(f"{_ROW_OVERHEAD_BYTES}L + {field_bytes}")
-        self.table, size = pin_measured(table, rows=F.count("*"), bytes=F.sum(row_bytes))
-        self.n_rows: int = size["rows"]
-        self.is_small: bool = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self.table, size = pin_sized(table)
+        self.n_rows: int = size.n_rows
+        self.is_small = size.n_bytes <= byte_setting(table.sparkSession, _BROADCAST_LIMIT)
         self.keys = keys
         self.null_safe = null_safe
 
-    def join(
-        self, facts: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
-    ) -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "inner", skewed_like: Skew = None) -> DataFrame:
         """The facts followed by the table's other columns.
 
         `how` is inner, left, semi or anti. If `facts` is costly to compute, pass a cheap frame
@@ -54,7 +65,9 @@ class Lookup:
             salts = F.lit(STREAM_SALTS)
             facts, table = (side.withColumn("_salts", salts) for side in (facts, self.table))
         else:
-            hot = _hot_keys(facts if skewed_like is None else skewed_like, self.keys)
+            alike = facts if skewed_like is None else skewed_like
+            sample = alike if isinstance(alike, KeySample) else KeySample(alike.select(*self.keys))
+            hot = _hot_keys(sample.rows, self.keys)
             if hot is None:
                 return self.join_even(facts, how)
             facts, table = (_with_salts(side, self.keys, hot) for side in (facts, self.table))
@@ -116,37 +129,19 @@ def suffix_clashes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFr
     )
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit on broadcast tables in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def _field_bytes(field: StructField) -> str:
-    match field.dataType:
-        case StringType() | BinaryType():
-            payload = f"octet_length(`{field.name}`)"
-        case ArrayType(elementType=element):
-            words = len(element) + 2 if isinstance(element, StructType) else 1
-            payload = f"array_size(`{field.name}`) * {words * _WORD_BYTES}L"
-        case _:
-            return str(_WORD_BYTES)
-    return f"{_WORD_BYTES} + coalesce({payload}, 0)"
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Hashes of the keys that overfill a partition, if any, with the number of salts each needs.
 
-    Shares add up to one, so there are fewer such keys than partitions.
+    They are counted in a sample of bounded size, and there are fewer of them than partitions.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    hashes = facts.select(F.xxhash64(*keys).alias("_key_hash"))
-    counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    salts = counts.select("_key_hash", F.ceil(share * partitions).cast("int").alias("_salts"))
-    hot, measured = pin_measured(salts.where("_salts > 1"), n_keys=F.count("*"))
-    return hot if measured["n_keys"] else None
+    partitions = shuffle_partitions(sample.sparkSession)
+    rows, size = pin_sized(sample)
+    share = min(1.0, HOT_KEY_ROWS * partitions / max(size.n_rows, 1))
+    drawn = rows.sample(share, seed=1).select(F.xxhash64(*keys)).toArrow()[0]
+    hashes, counts = np.unique(drawn.to_numpy(), return_counts=True)
+    salts = np.ceil(counts * partitions / max(len(drawn), 1)).astype(np.int32)
+    hot = pa.table({"_key_hash": hashes, "_salts": salts}).filter(salts > 1)
+    return sample.sparkSession.createDataFrame(hot) if len(hot) else None
 
 
 def _with_salts(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -3,14 +3,29 @@
 Everything lives in storage that all executors share, so losing one of them loses no data.
 """
 
+import re
 import tempfile
-from typing import Any
+from math import ceil
+from typing import Any, NamedTuple
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-_PINNED: WeakSet[DataFrame] = WeakSet()
+_ROW_OVERHEAD_BYTES = 16
+_WORD_BYTES = 8
+
+
+class Size(NamedTuple):
+    """A table's rows, and about the bytes that they take in memory."""
+
+    n_rows: int
+    n_bytes: int
+
+
+_PINNED: WeakKeyDictionary[DataFrame, Size | None] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +58,7 @@ def pin(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     pinned = frame.checkpoint()
     frame.rdd.cleanShuffleDependencies()
-    _PINNED.add(pinned)
+    _PINNED[pinned] = None
     return pinned
 
 
@@ -54,3 +69,47 @@ def pin_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[
         return frame, frame.agg(*named).first().asDict()
     observation = Observation()
     return pin(frame.observe(observation, *named)), observation.get
+
+
+def pin_sized(frame: DataFrame) -> tuple[DataFrame, Size]:
+    """Pin and measure `frame`. Like a file, the result is read by as many tasks as its size needs.
+
+    The order of its partitions is not kept.
+    """
+    if size := _PINNED.get(frame):
+        return frame, size
+    fields = (_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+    row_bytes = sum(fields, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    pinned, measured = pin_measured(frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    spark, size = frame.sparkSession, Size(measured["n_rows"], measured["n_bytes"] or 0)
+    n_splits = ceil(size.n_bytes / byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    compact = pinned.coalesce(max(n_splits, spark.sparkContext.defaultParallelism))
+    _PINNED[compact] = size
+    return compact, size
+
+
+def pin_compact(frame: DataFrame) -> DataFrame:
+    """`pin_sized` without the size."""
+    return pin_sized(frame)[0]
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size that the session has configured, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    match kind:
+        case StringType() | BinaryType():
+            payload = F.octet_length(value)
+        case StructType():
+            return sum((_bytes_of(value[f.name], f.dataType) for f in kind), 2 * _WORD_BYTES)
+        case ArrayType(elementType=inner) if isinstance(fixed := _bytes_of(value[0], inner), int):
+            payload = F.array_size(value).cast("long") * fixed
+        case ArrayType(elementType=inner):
+            payload = F.aggregate(value, F.expr("0L"), lambda n, x: n + _bytes_of(x, inner))
+        case _:
+            return _WORD_BYTES
+    return F.coalesce(payload, F.lit(0)) + _WORD_BYTES

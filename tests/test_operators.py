@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import draws
-from patronage.operators.lookup import Lookup, broadcast_limit
+from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import dense_ids, number_rows, running_totals
 from patronage.operators.selection import keep_first, keys_in_all
+from patronage.workspace import byte_setting
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 
@@ -49,7 +50,7 @@ def test_lookup_broadcasts_by_measured_bytes_and_not_by_rows(spark, lopsided_fac
         return Lookup(table, "key").join(lopsided_facts, "left")
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
-        assert broadcast_limit(spark) == 2048
+        assert byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == 2048
         assert "SortMergeJoin" not in physical_plan(joined(5))
         assert "SortMergeJoin" in physical_plan(joined(500))
 
