@@ -1,0 +1,156 @@
+"""The layout of a factorization in which both sides are large.
+
+The cells stay in `CellBlocks`, and a refit is one shuffle, which sends each fixed vector once to
+every block that reads it. The vectors are checkpointed after every pass.
+"""
+
+import json
+from collections.abc import Mapping
+from functools import partial
+from math import ceil
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from patronage.functions.numeric import total
+from patronage.kernels.refit import SettingGroup, add_moments, refit_block, refit_split_id
+from patronage.models.balance import Terms
+from patronage.models.cell_blocks import OTHER_SIDE, CellBlocks, FoldedCells, Starter
+from patronage.operators.selection import union_all
+from patronage.operators.tiles import apply_to_tiles, deal_out
+from patronage.parallel import spread
+from patronage.workspace import pin, pin_measured
+
+# The number of a split id's parts that one task adds up, and of a vector's copies that one makes.
+MERGE_WIDTH = 512
+
+_VECTOR = (
+    "side string, fold int, entity_id bigint, is_split boolean, n_ratings bigint, home int, "
+    "factors array<float>, squared_error array<double>, penalty array<double>, readers array<int>"
+)
+_ENTITY = "side", "fold", "entity_id", "n_ratings"
+
+
+class MovingVectors:
+    """Both sides' vectors as one table. Factors that are no longer trained stop travelling."""
+
+    def __init__(self, folded: FoldedCells, n_columns: int, with_start: Starter):
+        self.folded, self.blocks = folded, CellBlocks(folded)
+        self._columns, self._resting = np.arange(n_columns), []
+        firsts = (
+            with_start(side, self.blocks.entities(side)).withColumn("side", F.lit(side))
+            for side in OTHER_SIDE
+        )
+        no_loss = dict.fromkeys(["squared_error", "penalty"], F.array().cast("array<double>"))
+        self._vectors = union_all(*firsts).drop("peak").withColumns(no_loss)
+
+    def refit(self, groups: Mapping[str, list[SettingGroup]], sweeps: int) -> np.ndarray:
+        """Refit the sides in `groups`, and return each setting's squared error and penalty."""
+        vectors, last = self._vectors, list(groups)[-1]
+        for side, settings in groups.items():
+            vectors = self._refitted(vectors, side, groups=settings, sweeps=sweeps)
+        numbers = range(sum(len(group.l1) for group in groups[last]))
+        parts = F.when(F.col("side") == last, F.col("squared_error")), F.col("penalty")
+        sums = {f"{i}_{n}": total(F.get(part, n)) for i, part in enumerate(parts) for n in numbers}
+        self._vectors, loss = pin_measured(vectors, **sums)
+        return np.array([loss[name] for name in sums]).reshape(2, -1)
+
+    def sizes(self) -> Terms:
+        """Per side, the sums over the cells of each factor's size and square, by fold."""
+        rows = (
+            self._vectors.selectExpr(*_ENTITY, "posexplode(factors) AS (factor, value)")
+            .groupBy("side", "fold", "factor")
+            .agg(*(F.sum(F.col("n_ratings") * F.abs("value") ** power) for power in (1, 2)))
+            .collect()
+        )
+        shape = 2, self.folded.n_folds, len(self._columns)
+        sizes = {side: np.zeros(shape) for side in OTHER_SIDE}
+        for side, fold, factor, *size in rows:
+            sizes[side][:, fold, factor] = size
+        return sizes
+
+    def rescale(self, scales: np.ndarray) -> None:
+        """Multiply each fold's item factors by `scales`, and divide its user factors by them."""
+        by_fold = F.from_json(F.lit(json.dumps(scales.tolist())), "array<array<double>>")
+        scaled = "zip_with(factors, scales[fold], (v, c) -> float(if(side = 'item', v * c, v / c)))"
+        balanced = self._vectors.withColumn("scales", by_fold).withColumn("factors", F.expr(scaled))
+        self._vectors = balanced.drop("scales")
+
+    def narrow(self, keep: np.ndarray) -> None:
+        """Go on with only some of the factors; the others stay in the last checkpoint."""
+        self._resting.append(self._vectors.select(*_ENTITY, F.inline(self._stretches(~keep))))
+        kept = F.flatten(self._stretches(keep)["factors"])
+        self._vectors = self._vectors.withColumn("factors", kept)
+        self._columns = self._columns[keep]
+
+    def vectors(self, side: str) -> DataFrame:
+        """One side's whole vectors."""
+        vectors = self._vectors
+        if self._resting:
+            moving = F.inline(self._stretches(np.ones(len(self._columns), bool)))
+            whole = "flatten(sort_array(collect_list(struct(first, factors))).factors) AS factors"
+            stretches = union_all(*self._resting, vectors.select(*_ENTITY, moving))
+            vectors = stretches.groupBy(*_ENTITY).agg(F.expr(whole))
+        return vectors.where(F.col("side") == side).select(*_ENTITY[1:], "factors")
+
+    def release(self) -> None:
+        """Free the cached cells."""
+        self.blocks.release()
+
+    def _stretches(self, chosen: np.ndarray) -> Column:
+        """The chosen `factors` in runs, each with its `first` position in the whole vector."""
+        places = np.flatnonzero(chosen)
+        runs = np.split(places, np.flatnonzero(np.diff(self._columns[places]) > 1) + 1)
+        stretch = "struct({} AS first, slice(factors, {}, {}) AS factors)".format
+        return F.array(*(F.expr(stretch(self._columns[r[0]], r[0] + 1, len(r))) for r in runs))
+
+    def _refitted(self, vectors: DataFrame, side: str, **options) -> DataFrame:
+        """Both sides' vectors, with those of `side` refitted to the others."""
+        n_blocks = self.folded.n_blocks
+        sent = deal_out(_to_blocks(vectors, side, n_blocks), "block", self.folded.n_tasks)
+        tiles = self.blocks.cells(side), sent, "block", partial(refit_block, side=side, **options)
+        if side not in self.blocks.split_sides:
+            return apply_to_tiles(*tiles, _VECTOR)
+
+        results = pin(apply_to_tiles(*tiles, f"{_VECTOR}, block int, moments array<double>"))
+        parts = _fewer_parts(results.where("moments IS NOT NULL"), n_blocks)
+        vectors = results.where("moments IS NULL")
+        is_pending = F.col("is_split") & (F.col("side") == side)
+        split_ids = parts.unionByName(vectors.where(is_pending)).groupBy("fold", "entity_id")
+        refitted = split_ids.applyInArrow(lambda rows: refit_split_id(rows, **options), _VECTOR)
+        return refitted.union(vectors.where(~is_pending).select(*refitted.columns))
+
+
+def _to_blocks(vectors: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    """Address the vectors of `side` to their homes, and a copy of the others to each reader.
+
+    Only one of a vector's copies keeps the list of `readers`, and that is the one to be passed on.
+    A long list is first dealt out in portions, so that many tasks copy a popular vector.
+    """
+    blocks = f"if(side = '{side}', array(home), readers)"
+    portions = vectors.selectExpr(
+        "*",
+        f"pmod(xxhash64(entity_id), size({blocks})) AS keeper",
+        f"explode(sequence(0, size({blocks}) - 1, {MERGE_WIDTH})) AS first",
+    ).selectExpr(
+        "* EXCEPT (readers, keeper)",
+        "keeper - first AS keeper",
+        f"slice({blocks}, first + 1, {MERGE_WIDTH}) AS blocks",
+        f"if(keeper - first BETWEEN 0 AND {MERGE_WIDTH - 1}, readers, NULL) AS readers",
+    )
+    if n_blocks > MERGE_WIDTH:
+        portions = spread(portions, "fold", "entity_id", "first")
+    return portions.selectExpr("*", "posexplode(blocks) AS (copy, block)").selectExpr(
+        "* EXCEPT (first, keeper, blocks, copy, readers)",
+        "if(copy = keeper, readers, NULL) AS readers",
+    )
+
+
+def _fewer_parts(parts: DataFrame, n_blocks: int) -> DataFrame:
+    """Add up the moments from neighbouring blocks until one task can take all of an id's."""
+    while n_blocks > MERGE_WIDTH:
+        merged = parts.withColumn("block", F.expr(f"int(block DIV {MERGE_WIDTH})"))
+        parts = merged.groupBy("fold", "entity_id", "block").applyInArrow(add_moments, parts.schema)
+        n_blocks = ceil(n_blocks / MERGE_WIDTH)
+    return parts

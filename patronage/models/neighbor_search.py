@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import total
 from patronage.kernels.similarity import nearest_in_tile
-from patronage.operators.lookup import Lookup
+from patronage.models import neighbor_index
 from patronage.operators.ordering import Order, number_rows
+from patronage.operators.range_join import page_ranges
+from patronage.operators.selection import union_all
 from patronage.operators.tiles import Kernel
-from patronage.operators.top_matches import MatchSearch, lists_of
-from patronage.parallel import shuffle_partitions
-from patronage.workspace import pin
-
-# The profiles in one bucket of the approximate search.
-BUCKET_PROFILES = 2_000
-# A profile is filed under the planes of this many of its items, so in at most 36 buckets.
-SIGNATURE_ITEMS = 9
+from patronage.operators.top_matches import MatchSearch
+from patronage.parallel import shuffle_partitions, together
+from patronage.workspace import pin, pin_measured
+
+# A page of the index is this many times smaller than a block.
+PAGES_PER_BLOCK = 100
+# The buckets of the approximate search hold this many lists' worth of profiles at first.
+BUCKET_LISTS = 16
+BUCKET_GROWTH = 4
+# Each item of a profile is paired with itself and with this many of the next ones.
+PLANE_REACH = 4
 # About this many users get an exact search, to measure what the approximate one has missed.
 AUDITED_USERS = 1_000
 # The standard errors that are added to the estimate of the misses before it is judged.
@@ -31,11 +36,11 @@ AUDIT_MARGIN = 3
 
 
 class ExactSearch(MatchSearch):
-    """Stays far below all pairs in two ways, neither of which changes the result.
+    """Gives every target a first list from one block, and then only looks for what beats it.
 
-    Candidates are offered in id order, so a list that is full of 1s is settled for good. Small
-    overlaps often score exactly 1, which settles most cosine and Pearson lists in the first block.
-    The other targets go only to blocks that hold enough of their items to beat the list they have.
+    Candidates are offered in id order, so a list that is full of 1s is settled for good. Every
+    later wave is indexed, and a target visits only the pages on which `neighbor_index` allows a
+    better candidate. Floors rise from wave to wave, so those ranges narrow as the population grows.
     """
 
     match_fields = "candidate bigint, score double, n_common bigint"
@@ -49,97 +54,103 @@ class ExactSearch(MatchSearch):
     def can_improve(self, remaining: DataFrame) -> Column:
         return F.col("floor") < 1
 
-    def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
-        """Pearson needs two common items, and Jaccard is at most their share of the target's."""
+    def search_wave(
+        self, targets: DataFrame, weight: int, candidates: DataFrame, wave: range
+    ) -> DataFrame:
         if wave.start == 0:
-            return targets.withColumn("block", F.lit(0))
-        stock = candidates.selectExpr("measure", "block", "explode(items) AS item").distinct()
-        wanted = targets.selectExpr(
-            "target", "measure", "floor", "size(items) AS n_items", "explode(items) AS item"
+            return super().search_wave(targets, weight, candidates, wave)
+        spark, targets = targets.sparkSession, targets.fillna({"floor": 0.0})
+        is_jaccard = F.col("measure") == "jaccard"
+
+        def index(on_sets: bool) -> tuple[DataFrame, DataFrame]:
+            sides = (side.where(is_jaccard == on_sets) for side in (targets, candidates))
+            if on_sets:
+                return neighbor_index.by_overlap(*sides)
+            return neighbor_index.by_direction(*sides, self.limit)
+
+        kinds = targets.select(is_jaccard).distinct().collect()
+        points, ranges = zip(*together(spark, *(partial(index, *kind) for kind in kinds)))
+        page_weight = max(1, self.block_weight // PAGES_PER_BLOCK)
+        visits, filed = page_ranges(union_all(*points), union_all(*ranges), page_weight)
+        page = F.col("page")
+        places = {"tile": page.cast("int"), "block": (page % wave.stop).cast("int")}
+        return self.score_tiles(
+            visits.join(targets, "target").withColumns(places),
+            filed.join(candidates, ["candidate", "measure"]).withColumns(places),
+            shuffle_partitions(spark),
         )
-        routes = (
-            Lookup(stock, "measure", "item")
-            .join(wanted)
-            .groupBy("target", "measure", "floor", "n_items", "block")
-            .count()
-            .where("measure <> 'pearson' OR count > 1")
-            .where("measure <> 'jaccard' OR count >= coalesce(floor, 0) * n_items")
-        )
-        return targets.join(routes.select("target", "block"), "target")
 
 
 class ApproximateSearch(ExactSearch):
-    """Ends the exact search as soon as `min_recall` of all entries are as good as the exact ones.
+    """Finds lists in which `min_recall` of all entries are as good as the exact ones.
 
     Two profiles with a cosine near 1 point nearly the same way in the plane of any two items that
-    they share. So profiles are sorted by their angle in each such plane and cut into buckets of a
-    fixed size, and an open target is compared with its own buckets only: work that is linear in the
-    number of users. If an audit then finds the recall too low, the exact search goes on.
+    they share, and agree in sign on any one. So profiles are sorted by their angle in such planes
+    and cut into buckets of one size, and a target is compared with its own buckets only: work that
+    is linear in the number of ratings. The buckets are widened until an audit confirms the recall.
     """
 
     def __init__(self, limit: int, block_weight: int, min_recall: float):
         super().__init__(limit, block_weight)
         self.min_recall = min_recall
 
-    def shortcut(
-        self, targets: DataFrame, candidates: DataFrame, searched: int
-    ) -> DataFrame | None:
-        n_users, n_open, n_perfect = targets.select(
-            total("count"),
-            total(F.expr("if(is_open, count, 0)")),
-            _count_entries("filter(matches, entry -> entry.score = 1)"),
-        ).first()
-        if n_perfect >= self.min_recall * n_users * (self.limit - 1):
-            return lists_of(targets)
-
-        still_open = targets.where("is_open")
-        found = self._search_buckets(still_open, candidates.where(F.col("block") >= searched))
-        improved = still_open.drop("matches").join(lists_of(found), "target", "left")
-        guessed = pin(targets.where("NOT is_open").unionByName(improved))
-        [n_entries] = guessed.select(_count_entries("matches")).first()
-        n_missed = self._most_misses(guessed.where("is_open"), n_open, candidates)
-        return lists_of(guessed) if n_missed <= (1 - self.min_recall) * n_entries else None
-
-    def _search_buckets(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
-        profiles = targets.drop("matches").unionByName(candidates, allowMissingColumns=True)
-        order = ["measure", "plane", "angle", F.xxhash64("target", "candidate")]
-        filed = number_rows(_in_each_plane(profiles), order, "place").withColumns(
-            {"tile": F.expr(f"int(place DIV {BUCKET_PROFILES})"), "block": F.lit(0)}
+    def run(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
+        (targets, size), candidates = together(
+            targets.sparkSession,
+            partial(pin_measured, targets, n_users=total("count")),
+            partial(pin, candidates),
         )
-        sides = filed.where("target IS NOT NULL"), filed.where("target IS NULL")
-        found = self.score_tiles(*sides, shuffle_partitions(targets.sparkSession))
-        return self.merge(targets, found, n_blocks=1)
-
-    def _most_misses(self, guessed: DataFrame, n_users: int, candidates: DataFrame) -> float:
-        """A high estimate of the entries missed, from profiles drawn by their number of users."""
-        chance = F.least(F.col("count") * AUDITED_USERS / n_users, F.lit(1.0))
-        is_drawn = F.expr(f"pmod(xxhash64(target), {2**32}) < chance * {2**32}")
-        audited = guessed.withColumn("chance", chance).where(is_drawn)
-        exact = ExactSearch(self.limit, self.block_weight).run(
-            audited.select("target", "measure", "items", "centred", "weight"),
-            candidates.drop("block"),
+        profiles = _in_each_plane(targets.unionByName(candidates, allowMissingColumns=True))
+        order = ["measure", "plane", "angle", F.xxhash64("target", "candidate", "plane")]
+        filed, audited = together(
+            targets.sparkSession,
+            partial(number_rows, profiles, order, "place"),
+            partial(self._audited, targets, size["n_users"], candidates),
         )
-        hits = "array_size(filter(matches, entry -> entry.score >= element_at(exact, -1).score))"
-        misses = F.expr(f"(size(exact) - coalesce({hits}, 0)) * count / chance")
-        estimate, variance = (
-            audited.join(exact.withColumnRenamed("matches", "exact"), "target")
-            .select(total(misses), total((1 - F.col("chance")) * misses**2))
-            .first()
-        )
-        return estimate + AUDIT_MARGIN * sqrt(variance)
+        bucket_profiles = BUCKET_LISTS * self.limit
+        while True:
+            lists = self._search_buckets(filed, bucket_profiles)
+            lists = lists.join(targets.select("target", "count"), "target")
+            lists, found = pin_measured(lists, n=total(F.expr("count * (size(matches) - 1)")))
+            if _most_misses(audited, lists) <= (1 - self.min_recall) * found["n"]:
+                return lists.drop("count")
+            bucket_profiles *= BUCKET_GROWTH
+
+    def _search_buckets(self, filed: DataFrame, bucket_profiles: int) -> DataFrame:
+        places = {"tile": F.expr(f"int(place DIV {bucket_profiles})"), "block": F.lit(0)}
+        rows = filed.withColumns(places).drop("place", "plane", "angle").distinct()
+        sides = rows.where("target IS NOT NULL"), rows.where("target IS NULL")
+        sides = (side.withColumn("floor", F.lit(0.0)) for side in sides)
+        return self.merge(self.score_tiles(*sides, shuffle_partitions(filed.sparkSession)), 1)
+
+    def _audited(self, targets: DataFrame, n_users: int, candidates: DataFrame) -> DataFrame:
+        """The `exact` lists of profiles that are drawn with a `chance` by their number of users."""
+        chance = F.least(F.col("count") * AUDITED_USERS / max(n_users, 1), F.lit(1.0))
+        is_drawn = F.expr(f"pmod(xxhash64(target), {2**32}) < chance * {2**32}")
+        drawn = targets.withColumn("chance", chance).where(is_drawn)
+        exact = super().run(drawn, candidates).withColumnRenamed("matches", "exact")
+        return pin(drawn.select("target", "count", "chance").join(exact, "target"))
 
 
-def _count_entries(lists: str) -> Column:
-    """The entries of all users' lists, not counting each list's spare one."""
-    return total(F.expr(f"count * greatest(array_size({lists}) - 1, 0)"))
+def _most_misses(audited: DataFrame, lists: DataFrame) -> float:
+    """A high estimate of the number of entries that all users' lists have missed."""
+    hits = "array_size(filter(matches, entry -> entry.score >= element_at(exact, -1).score))"
+    misses = F.expr(f"(size(exact) - coalesce({hits}, 0)) * count / chance")
+    compared = audited.join(lists.select("target", "matches"), "target", "left")
+    spread = total((1 - F.col("chance")) * misses**2)
+    estimate, variance = compared.select(total(misses), spread).first()
+    return estimate + AUDIT_MARGIN * sqrt(variance)
 
 
 def _in_each_plane(profiles: DataFrame) -> DataFrame:
-    """A profile's `angle` in the `plane` of each two of its items with the lowest hashes."""
+    """A profile's `angle` in the `plane` of each item and its successors on a ring of hashes."""
     hashed = "transform(items, (item, i) -> struct(xxhash64(item) AS hash, centred[i] AS value))"
+    partner = "sort_array(array(axis, axes[(i + step) % size(axes)]))"
+    steps = f"sequence(0, {PLANE_REACH})"
+    planes = f"transform(axes, (axis, i) -> transform({steps}, step -> {partner}))"
     return (
-        profiles.withColumn("axes", F.expr(f"slice(sort_array({hashed}), 1, {SIGNATURE_ITEMS})"))
-        .selectExpr("*", "posexplode(axes) AS (index, x)")
-        .selectExpr("*", "explode(slice(axes, 1, index)) AS y")
-        .selectExpr(*profiles.columns, "x.hash ^ y.hash AS plane", "atan2(y.value, x.value) angle")
+        profiles.withColumn("axes", F.expr(f"sort_array({hashed})"))
+        .selectExpr(*profiles.columns, f"explode(array_distinct(flatten({planes}))) AS pair")
+        .selectExpr("*", "xxhash64(pair.hash) plane", "atan2(pair[1].value, pair[0].value) angle")
+        .drop("pair")
     )

@@ -70,15 +70,14 @@ def nearest_neighbors(
     return best.select(*found.columns)
 
 
-def similarity_of(pairs: DataFrame, profiles: Profiles, measure: str) -> DataFrame:
-    """The unrounded `similarity` of each given `user_id` and `neighbor_id`; null if undefined."""
+def similarities_of(pairs: DataFrame, profiles: Profiles, measures: Sequence[str]) -> DataFrame:
+    """For each given `user_id` and `neighbor_id`, each measure unrounded; null if undefined."""
     asked, cells = Lookup(pairs.select(*_PAIR).distinct(), "user_id"), profiles.cells()
     common = asked.join(cells.selectExpr(*_AS_OWN)).join(
         cells.selectExpr(*_AS_THEIRS), ["neighbor_id", "item_id"]
     )
-    scores = asked.table.join(_score_pairs(common, [measure]), _PAIR, "left")
-    is_zero_without_overlap = ["n_common", "jaccard"] if measure == "jaccard" else ["n_common"]
-    return scores.fillna(0, is_zero_without_overlap).withColumnRenamed(measure, "similarity")
+    scores = asked.table.join(_score_pairs(common, measures), _PAIR, "left")
+    return scores.fillna(0, ["n_common", *({"jaccard"} & set(measures))])
 
 
 def _search_packed(

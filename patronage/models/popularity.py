@@ -48,9 +48,8 @@ class PopularityModel:
         """
         order = [highest_first("item_offset"), "item_id"]
         chart = number_rows(self.offsets.drop("n_ratings"), order, "place", start=0)
-        by_item, by_place = together(
-            known.sparkSession, lambda: Lookup(chart, "item_id"), lambda: Lookup(chart, "place")
-        )
+        by_item = Lookup(chart, "item_id")
+        by_place = Lookup(by_item.table, "place")
         limit = by_item.n_rows if limit is None else limit
 
         rated = by_item.join(known.select(*matrix.CELL))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from patronage.models.alternation import Alternation
 from patronage.models.factorization import FACTORS, FactorModel
 from patronage.models.settings import Setting
+from patronage.sources import provenance
 from patronage.sources.batch_store import BatchStore, Table
 from patronage.sources.tables import small_table
 
@@ -33,8 +34,12 @@ def train_resumably(
     """Train up to `until_pass`, going on from the last pass that `store` holds.
 
     Every pass is logged, and every few passes the vectors and the `PROGRESS` rows are committed
-    together. A resumed run gives the same numbers as one that never stopped.
+    together. A resumed run gives the same numbers as one that never stopped. It fails if the cells
+    or the setting are not those that the stored passes had.
     """
+    content = cells.selectExpr("user_id", "item_id", "float(rating)")
+    inputs = provenance.fingerprint(provenance.of_rows(content), setting)
+    provenance.claim(store.spark, store.folder, inputs)
     done = max(store.last_batch(), 0)
     stored = _stored_model(store)
     if done >= until_pass:
@@ -42,7 +47,7 @@ def train_resumably(
 
     start = {"user": stored.users, "item": stored.items} if done else None
     with Alternation(cells, [setting], start=start, n_passes=done) as training:
-        n_cells, unstored = training.blocks.n_cells, []
+        n_cells, unstored = training.folded.n_cells, []
         for pass_no in range(done + 1, until_pass + 1) if n_cells else ():
             loss = training.run_pass()
             rmse = sqrt(loss.squared_error / n_cells)

@@ -1,0 +1,38 @@
+"""Bringing ranges together with the points inside them, without listing the pairs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from patronage.operators.ordering import running_totals
+from patronage.workspace import pin
+
+
+def page_ranges(
+    points: DataFrame, ranges: DataFrame, page_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """The owners of ranges with each `page` that they visit, and the owners of points on them.
+
+    Points have `key`, `position` and a positive `weight`, and ranges have `key`, `low` and `high`.
+    Their other columns name their owners; an owner has one range per key at most. The points are
+    sorted and cut into pages of bounded weight. The ends of the ranges are sorted in among them, so
+    the weight before an end names its page, and a range without points is dropped right there.
+    """
+    visitor = ranges.drop("key", "low", "high").columns
+    resident = points.drop("key", "position", "weight").columns
+    ends = ranges.selectExpr(*visitor, "key", "stack(2, low, -1, high, 1) AS (position, turn)")
+    line = points.withColumn("turn", F.lit(0)).unionByName(ends, allowMissingColumns=True)
+    order = ["key", "position", "turn", F.xxhash64(*visitor, *resident)]
+    lined_up = pin(running_totals(pin(line), order, reached=F.coalesce("weight", F.lit(0))))
+
+    pages = f"explode(sequence(first DIV {page_weight}, (beyond - 1) DIV {page_weight})) AS page"
+    visits = pin(
+        lined_up.where("turn != 0")
+        .groupBy(*visitor, "key")
+        .agg(F.min("reached").alias("first"), F.max("reached").alias("beyond"))
+        .where("first < beyond")
+        .selectExpr(*visitor, pages)
+        .distinct()
+    )
+    page = f"(reached - weight) DIV {page_weight} AS page"
+    filed = lined_up.where("turn = 0").selectExpr(*resident, page)
+    return visits, filed.join(visits.select("page").distinct(), "page", "semi").distinct()

@@ -56,15 +56,9 @@ class MatchSearch(ABC):
     def can_improve(self, remaining: DataFrame) -> Column:
         """Whether one of the `remaining` candidates might get past a full list's `floor`."""
 
-    @abstractmethod
     def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
         """The targets, once for each `block` of the wave that might hold a match for them."""
-
-    def shortcut(
-        self, targets: DataFrame, candidates: DataFrame, searched: int
-    ) -> DataFrame | None:
-        """Lists to settle for after `searched` blocks, if any. An exact search never has them."""
-        return None
+        return targets.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS block")
 
     def run(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
         """Each `target` that has any, with its `matches` from best to worst."""
@@ -75,21 +69,20 @@ class MatchSearch(ABC):
         )
         wave, settled, described = range(1), [], targets.columns
         newcomers = targets.selectExpr("*", "double(NULL) AS floor")
-        lists = lists_of(self._search(newcomers, weight, candidates, wave))
+        lists = lists_of(self.search_wave(newcomers, weight, _of_wave(candidates, wave), wave))
         while wave.stop < n_blocks:
             standings = targets.select(*described).join(lists, "target", "left")
             standings, weight = self._assess(standings, candidates.where(f"block >= {wave.stop}"))
             if weight == 0:
                 return lists_of(*settled, standings)
-            good_enough = self.shortcut(union_all(*settled, standings), candidates, wave.stop)
-            if good_enough is not None:
-                return good_enough
             settled.append(standings.where("NOT is_open"))
             targets = standings.where("is_open")
 
             wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, n_blocks))
-            found = self._search(targets.drop("matches"), weight, candidates, wave)
-            lists = self.merge(targets, found, wave.stop)
+            offered = _of_wave(candidates, wave)
+            found = self.search_wave(targets.drop("matches"), weight, offered, wave)
+            so_far = lists_of(targets).withColumn("block", F.lit(0))
+            lists = self.merge(found.unionByName(so_far), wave.stop)
         return lists_of(*settled, lists)
 
     def score_tiles(self, targets: DataFrame, candidates: DataFrame, n_tasks: int) -> DataFrame:
@@ -99,9 +92,8 @@ class MatchSearch(ABC):
         sides = (deal_out(side, "tile", n_tasks) for side in (targets, candidates))
         return apply_to_tiles(*sides, "tile", self.kernel(), schema)
 
-    def merge(self, targets: DataFrame, found: DataFrame, n_blocks: int) -> DataFrame:
-        """One list per target, from the one that it has and those `found` in up to `n_blocks`."""
-        lists = found.unionByName(lists_of(targets).withColumn("block", F.lit(0)))
+    def merge(self, lists: DataFrame, n_blocks: int) -> DataFrame:
+        """One list per target, from those found in up to `n_blocks`."""
         ranked = "transform(flatten(collect_list(matches)), m -> struct(-m.score, m.candidate, m))"
         distinct = "filter(pool, (m, i) -> i = 0 OR m.candidate <> get(pool, i - 1).candidate)"
         for _ in range(ceil(log(n_blocks + 1, MERGE_WIDTH))):
@@ -121,11 +113,13 @@ class MatchSearch(ABC):
         blocks = pin(lined_up.withColumn("block", block).drop("_reached"))
         return blocks, ceil(weight / self.block_weight)
 
-    def _search(
+    def search_wave(
         self, targets: DataFrame, weight: int, candidates: DataFrame, wave: range
     ) -> DataFrame:
-        """Every block is a hot key: its targets are salted, and it is copied to each salt."""
-        candidates = candidates.where(F.col("block").between(wave.start, wave.stop - 1))
+        """The targets' lists in the blocks of one wave.
+
+        Every block is a hot key: its targets are salted, and it is copied to each salt.
+        """
         routed = self.route(targets, candidates, wave)
         cores = routed.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores / len(wave), weight / MIN_TILE_WEIGHT)
@@ -154,6 +148,10 @@ def lists_of(*targets: DataFrame) -> DataFrame:
     return union_all(*(some.select("target", "matches") for some in targets)).dropna()
 
 
+def _of_wave(candidates: DataFrame, wave: range) -> DataFrame:
+    return candidates.where(F.col("block").between(wave.start, wave.stop - 1))
+
+
 def _weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
     pinned, measured = pin_measured(rows, weight=F.sum(F.expr(weight)))
     return pinned, measured["weight"] or 0

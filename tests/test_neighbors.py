@@ -177,50 +177,66 @@ def assert_recall(found, ratings, limit, min_recall):
     assert hits >= min_recall * len(exact)
 
 
-def test_an_approximate_search_stops_early_and_keeps_its_promise(spark, waves):
+@pytest.fixture
+def work(monkeypatch):
+    """For each search step, the rows that it routes to tiles and the pairs that meet there."""
+    steps, apply_to_tiles = [], top_matches.apply_to_tiles
+
+    def counting(targets, candidates, *rest):
+        sides = targets, candidates
+        own, other = (dict(side.groupBy("tile").count().collect()) for side in sides)
+        steps.append((sum(own.values()), sum(n * other.get(tile, 0) for tile, n in own.items())))
+        return apply_to_tiles(targets, candidates, *rest)
+
+    monkeypatch.setattr(top_matches, "apply_to_tiles", counting)
+    return steps
+
+
+def overlapping(n_users):
+    """Everyone shares several items with everyone, so no list fills up with 1s."""
     rng = random.Random(0)
-    sizes = [9 if user % 20 == 0 else 3 for user in range(500)]
-    ratings = {
-        user: {item: rng.random() for item in rng.sample(range(9), size)}
-        for user, size in enumerate(sizes)
+    return {
+        user: {item: rng.random() for item in rng.sample(range(5), 4)} for user in range(n_users)
     }
-    profiles = Profiles.of(cells_frame(spark, ratings))
-    found = nearest_neighbors(profiles, profiles, ["cosine"], 5, min_recall=0.9, block_cells=300)
-    assert_recall(found.drop("measure", "n_common"), ratings, 5, 0.9)
-    assert len(waves) == 1
 
 
-@pytest.fixture
-def shortcuts(monkeypatch):
-    """For each wave of an approximate search, whether its lists were accepted."""
-    accepted, shortcut = [], neighbor_search.ApproximateSearch.shortcut
+def sparse(n_users):
+    """A catalogue that grows with its users, all of whom also rate one popular item."""
+    rng = random.Random(0)
+    catalogue = range(1, n_users // 4)
+    return {user: dict.fromkeys([0, *rng.sample(catalogue, 4)], 1) for user in range(n_users)}
 
-    def recording(*arguments):
-        lists = shortcut(*arguments)
-        accepted.append(lists is not None)
-        return lists
 
-    monkeypatch.setattr(neighbor_search.ApproximateSearch, "shortcut", recording)
-    return accepted
+@pytest.mark.parametrize(("measure", "users"), [("jaccard", sparse), ("cosine", overlapping)])
+def test_four_times_the_users_take_far_below_sixteen_times_the_work(spark, work, measure, users):
+    def totals(n_users):
+        work.clear()
+        profiles = Profiles.of(cells_frame(spark, users(n_users)))
+        nearest_neighbors(profiles, profiles, [measure], limit=3, block_cells=2_600)
+        return [sum(column) for column in zip(*work)]
 
+    for small, large in zip(totals(1_000), totals(4_000)):
+        assert large < 8 * small
 
-@pytest.mark.parametrize(("bucket_profiles", "accepted"), [(150, True), (2, False)])
-def test_an_audit_decides_whether_buckets_will_do(
-    spark, monkeypatch, shortcuts, bucket_profiles, accepted
+
+@pytest.mark.parametrize(("bucket_lists", "is_widened"), [(16, False), (1, True)])
+def test_buckets_are_widened_until_the_audit_passes(
+    spark, monkeypatch, work, bucket_lists, is_widened
 ):
-    """Everyone overlaps on several items, so only the copies of one profile score exactly 1."""
-    monkeypatch.setattr(neighbor_search, "BUCKET_PROFILES", bucket_profiles)
+    monkeypatch.setattr(neighbor_search, "BUCKET_LISTS", bucket_lists)
     monkeypatch.setattr(neighbor_search, "AUDITED_USERS", 200)
-    rng = random.Random(0)
-    ratings = {
-        user: {item: rng.random() for item in rng.sample(range(6), rng.choice([4, 5]))}
-        for user in range(500)
-    }
-    ratings |= {user: ratings[0] for user in range(500, 504)} | {600: {9: 1, 10: 2}, 601: {1: 5}}
+    ratings = overlapping(500) | {600: {9: 1, 10: 2}, 601: {1: 5}}
+    ratings |= {user: ratings[0] for user in range(500, 504)}
     profiles = Profiles.of(cells_frame(spark, ratings))
-    found = nearest_neighbors(profiles, profiles, ["cosine"], 5, min_recall=0.9, block_cells=300)
-    assert_recall(found.drop("measure", "n_common"), ratings, 5, 0.9 if accepted else 1)
-    assert shortcuts == [accepted]
+    found = nearest_neighbors(profiles, profiles, ["cosine"], 5, min_recall=0.9)
+    assert_recall(found.drop("measure", "n_common"), ratings, 5, 0.9)
+    assert (len(work) > 2) == is_widened
+
+
+def test_every_item_of_a_long_profile_is_filed(spark):
+    ratings = {1: {item: item for item in range(40)}}
+    planes = neighbor_search._in_each_plane(Profiles.of(cells_frame(spark, ratings)).packed)
+    assert planes.count() == 40 * (1 + neighbor_search.PLANE_REACH)
 
 
 def test_approximate_brand_neighbors(spark, data_dir):
