@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from patronage.plans import (
     brands,
+    delivered,
     explore,
     factorization,
     files,
@@ -19,6 +21,7 @@ from patronage.plans import (
     neighbors,
     popular,
     postings,
+    scoring,
     streams,
     studies,
 )
@@ -30,10 +33,12 @@ _JOB_MODULES = (
     brands,
     merchants,
     files,
+    delivered,
     matrices,
     popular,
     neighbors,
     factorization,
+    scoring,
     studies,
     streams,
     explore,
@@ -60,29 +65,47 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the extracts")
         command.add_argument("--save", metavar="FOLDER", help="a new folder for the result's rows")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_how_to_parse(parameter.annotation),
-            )
+        for parameter in _options(job):
+            for option in _fields(parameter) or [parameter]:
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}",
+                    default=option.default,
+                    help="default: %(default)s",
+                    **_how_to_parse(option.annotation),
+                )
     return parser
 
 
+def _options(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _fields(parameter: inspect.Parameter) -> list[inspect.Parameter]:
+    """The fields of a parameter that bundles several settings; each is an option of its own."""
+    if not is_dataclass(parameter.annotation):
+        return []
+    fields = inspect.signature(parameter.annotation).parameters.values()
+    return [field.replace(default=getattr(parameter.default, field.name)) for field in fields]
+
+
 def _how_to_parse(annotation: type) -> dict:
     parts = get_args(annotation)
+    if isinstance(annotation, UnionType):
+        return _how_to_parse(parts[0])
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is tuple:
         return {"type": parts[0], "nargs": "+" if ... in parts else len(parts)}
-    return {"type": parts[0] if isinstance(annotation, UnionType) else annotation}
+    return {"type": annotation}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and save its result as Parquet or else show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
+    for parameter in filter(_fields, _options(job)):
+        values = {field.name: options.pop(field.name) for field in _fields(parameter)}
+        options[parameter.name] = parameter.annotation(**values)
     result = job(build_session(), **options)
     if save:
         result.write.parquet(save)

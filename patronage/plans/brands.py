@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patronage.operators.selection import keep_first
 from patronage.plans.stages import Stages
 from patronage.programme import ratings, refresh, visits
+from patronage.programme.settings import USUAL, Programme
 from patronage.sources.batch_store import BatchStore
 from patronage.sources.extracts import Extracts
 from patronage.sources.tables import store_parquet
@@ -49,9 +50,12 @@ def brand_ratings(
     output_dir: str | None = None,
     min_visits: int = ratings.MIN_VISITS,
     min_brands: int = ratings.MIN_BRANDS,
+    programme: Programme = USUAL,
+    text_na: bool = False,
 ) -> DataFrame:
     """Store each active member's 0 to 10 preference for each partner brand: the models' input."""
-    rated = ratings.rate_brands(Stages(spark, data_dir).brand_counts, min_visits, min_brands)
+    stages = Stages(spark, data_dir, programme=programme, text_na=text_na)
+    rated = ratings.rate_brands(stages.brand_counts, min_visits, min_brands)
     numbered = ratings.with_matrix_ids(rated, "brand_code")
     return store_parquet(numbered, output_folder(spark, output_dir, "brand_ratings"))
 
@@ -67,7 +71,8 @@ def brand_ratings_refresh(
 ) -> DataFrame:
     """Merge each month's deliveries into the stored brand ratings, keeping the ids models use.
 
-    A later run goes on with the first month not merged yet, and stops after the month `through`.
+    A later run adds what the last month has gained since, goes on with the months not merged yet,
+    and stops after the month `through`.
     """
     stages = Stages(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "brand_ratings_refresh"))

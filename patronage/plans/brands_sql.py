@@ -13,7 +13,7 @@ LOCATION_KEEP_FIRST = """
     QUALIFY row_order = min(row_order) OVER code
 """
 
-_DELIVERED_VISITS = using(
+DELIVERED_VISITS = using(
     """
     SELECT member_id, points, source_id, brand_code, point_ts,
            min(year(load_date) * 100 + month(load_date))::INT AS batch
@@ -25,7 +25,7 @@ _DELIVERED_VISITS = using(
     outlets=FIRST_LISTINGS,
 )
 
-PARTNER_VISITS = f"SELECT * EXCLUDE (batch) FROM ({_DELIVERED_VISITS})"
+PARTNER_VISITS = f"SELECT * EXCLUDE (batch) FROM ({DELIVERED_VISITS})"
 
 VISIT_TOTALS = f"""
     SELECT member_id, count(*) AS n_visits, count(DISTINCT brand_code) AS n_brands
@@ -82,7 +82,7 @@ BRAND_RATINGS_REFRESH = using(
     FROM (SELECT *, min(first_batch) OVER (PARTITION BY brand_code) AS brand_batch FROM dated)
     """,
     first_visits=f"""
-        SELECT member_id, brand_code, min(batch) AS batch FROM ({_DELIVERED_VISITS}) GROUP BY ALL
+        SELECT member_id, brand_code, min(batch) AS batch FROM ({DELIVERED_VISITS}) GROUP BY ALL
     """,
     eligibility="""
         SELECT member_id, list(batch ORDER BY batch)[3] AS member_batch

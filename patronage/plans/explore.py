@@ -244,7 +244,7 @@ def neighbors_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chance_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's cosine with one random user: the level that real neighbours must stand above."""
+    """Each user's cosine with one random user, as examples of how strangers compare."""
     return _chance_similarity(spark, data_dir, "cosine")
 
 
@@ -269,4 +269,6 @@ def _chance_similarity(spark: SparkSession, data_dir: str, measure: str) -> Data
     cells = Stages(spark, data_dir).cells
     users = splits.in_draw_order(cells.select("user_id").distinct(), ["user_id"], splits.USER_SEED)
     successors = users.selectExpr("user_id AS neighbor_id", "draw_rank - 1 AS draw_rank")
-    return neighbors.similarity_of(users.join(successors, "draw_rank"), Profiles.of(cells), measure)
+    pairs = users.join(successors, "draw_rank")
+    scores = neighbors.similarities_of(pairs, Profiles.of(cells), [measure])
+    return scores.withColumnRenamed(measure, "similarity")

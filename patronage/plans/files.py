@@ -13,9 +13,10 @@ from patronage.functions.numeric import snap_to_zero
 from patronage.models import splits
 from patronage.models.matrix import CELL
 from patronage.models.popularity import PopularityModel
-from patronage.operators.selection import keep_first, union_all
+from patronage.operators.selection import union_all
 from patronage.plans.stages import Stages
 from patronage.programme.members import holds_card
+from patronage.programme.visits import first_listings
 from patronage.sources import deliveries, lines
 from patronage.sources.catalog import Catalog
 from patronage.sources.extracts import Extracts
@@ -23,7 +24,7 @@ from patronage.sources.schemas import EXTRACTS
 from patronage.sources.tables import store_csv, store_parquet
 from patronage.sources.triplets import store_triplets
 from patronage.sources.versions import publish
-from patronage.workspace import output_folder
+from patronage.workspace import output_folder, pin
 
 
 def catalog_load(
@@ -32,7 +33,7 @@ def catalog_load(
     """Register every headed extract, one per subfolder, as a view, and count what was loaded."""
     folder = output_folder(spark, output_dir, "catalog_load")
     files_dir = files_dir or _restored(_headed_lines(spark, data_dir), folder)
-    catalog = Catalog(lines.read_extract_lines(spark, files_dir))
+    catalog = Catalog(lines.scan_extracts(spark, files_dir))
     catalog.register()
     return catalog.summary()
 
@@ -48,7 +49,7 @@ def csv_scan(
     """Read postings files into typed rows, and store their bad lines in a quarantine."""
     folder = output_folder(spark, output_dir, "csv_scan")
     files_dir = files_dir or _restored(Extracts(spark, data_dir).archived_lines("points"), folder)
-    checked = deliveries.check_postings(lines.read_lines(spark, files_dir).where("line_no > 1"))
+    checked = deliveries.check_postings(lines.scan_text(spark.read, files_dir))
     store_parquet(checked.rejected, f"{folder}/quarantine")
     return checked.accepted
 
@@ -58,16 +59,14 @@ def extract_validation(
 ) -> DataFrame:
     """Store every bad line of the postings files with its place and reason, for the sender."""
     archived = Extracts(spark, data_dir).archived_lines("points")
-    rejected = deliveries.check_postings(lines.without_headers(archived)).rejected
+    parsed = pin(deliveries.parse_postings(lines.without_headers(archived)))
+    rejected = deliveries.CheckedLines.of(parsed).rejected
     return store_parquet(rejected, output_folder(spark, output_dir, "extract_validation"))
 
 
 def file_order_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location code's first record across the delivered files, by file name and line."""
-    catalog = Catalog(Extracts(spark, data_dir).archived_lines("locations"))
-    columns = {"location_code": "bigint", "brand_code": "string"}
-    coded = catalog.table("locations", columns, with_place=True).where("location_code IS NOT NULL")
-    return keep_first(coded, "location_code", ["file_name", "line_no"], n_records=F.count("*"))
+    return first_listings(Catalog(Extracts(spark, data_dir).archived_lines("locations")))
 
 
 def card_holders_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def triplet_scan(
     """Read headerless `user item rating` files, and store their bad lines in a quarantine."""
     folder = output_folder(spark, output_dir, "triplet_scan")
     files_dir = files_dir or _restored(Extracts(spark, data_dir).archived_lines("triplets"), folder)
-    checked = deliveries.check_triplets(lines.read_lines(spark, files_dir))
+    checked = deliveries.check_triplets(lines.scan_text(spark.read, files_dir))
     store_parquet(checked.rejected, f"{folder}/quarantine")
     return checked.accepted
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.plans.stages import Stages
 from patronage.programme import estimates, merchants, ratings, rule_mining, rule_upkeep, visits
 from patronage.programme.merchants import ACTIVITY_BAND, TOP_MERCHANTS
+from patronage.programme.settings import USUAL, Programme
 from patronage.sources.tables import store_csv
 from patronage.workspace import output_folder
 
@@ -51,10 +52,12 @@ def merchant_ratings(
     band: tuple[int, int] = ACTIVITY_BAND,
     min_visits: int = ratings.MIN_MERCHANT_VISITS,
     max_visits: int | None = None,
+    programme: Programme = USUAL,
+    text_na: bool = False,
 ) -> DataFrame:
     """Export members' 0 to 10 preferences for the top merchants as CSV."""
-    band_visits = Stages(spark, data_dir, limit, band).band_visits
-    rated = ratings.rate_merchants(band_visits, min_visits, max_visits)
+    stages = Stages(spark, data_dir, limit, band, programme=programme, text_na=text_na)
+    rated = ratings.rate_merchants(stages.band_visits, min_visits, max_visits)
     numbered = ratings.with_matrix_ids(rated, "merchant")
     return store_csv(numbered, output_folder(spark, output_dir, "merchant_ratings"))
 

@@ -25,20 +25,27 @@ def popular_top_n(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
 
 
 def popular_predict(
-    spark: SparkSession, data_dir: str, ratings_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    ratings_dir: str | None = None,
+    users: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Every rated member's predicted liking for each partner brand that they have not visited."""
+    """The predicted liking for each unvisited brand, of all rated members or a range of `users`."""
     ratings = Stages(spark, data_dir, ratings_dir=ratings_dir).brand_ratings
-    return with_names(_unvisited_brands(ratings), ratings, "brand_code")
+    return with_names(_unvisited_brands(ratings, users), ratings, "brand_code")
 
 
 def prediction_matrix(
-    spark: SparkSession, data_dir: str, ratings_dir: str | None = None, n_items: int = 9
+    spark: SparkSession,
+    data_dir: str,
+    ratings_dir: str | None = None,
+    n_items: int = 9,
+    users: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The brand predictions as one row per user, with a column for each of the first brands."""
     ratings = Stages(spark, data_dir, ratings_dir=ratings_dir).brand_ratings
-    users = ratings.select("user_id").distinct()
-    wide = matrix.spread_items(users, _unvisited_brands(ratings), range(1, n_items + 1))
+    rows = _of_users(ratings, users).select("user_id").distinct()
+    wide = matrix.spread_items(rows, _unvisited_brands(ratings, users), range(1, n_items + 1))
     return wide.select("user_id", id_label("u", "user_id").alias("user_label"), *wide.columns[1:])
 
 
@@ -60,5 +67,9 @@ def next_brand_offers(
     return store_csv(offers, output_folder(spark, output_dir, "next_brand_offers"))
 
 
-def _unvisited_brands(ratings: DataFrame) -> DataFrame:
-    return PopularityModel.fit(ratings).recommend(ratings).drop("item_rank")
+def _unvisited_brands(ratings: DataFrame, users: tuple[int, int] | None = None) -> DataFrame:
+    return PopularityModel.fit(ratings).recommend(_of_users(ratings, users)).drop("item_rank")
+
+
+def _of_users(ratings: DataFrame, users: tuple[int, int] | None) -> DataFrame:
+    return ratings.where(ratings.user_id.between(*users)) if users else ratings

@@ -38,7 +38,7 @@ def sorted_postings_export(
     distinguished = postings.withColumn("_copy", F.monotonically_increasing_id())
     numbered = ordering.number_rows(distinguished, order, "row_no")
     folder = output_folder(spark, output_dir, "sorted_postings")
-    return store_in_order(numbered.select("row_no", *postings.columns), folder)
+    return store_in_order(numbered.select("row_no", *postings.columns), folder, "row_no")
 
 
 def posting_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.text import Rule
 from patronage.models import matrix
-from patronage.operators.lookup import Lookup
+from patronage.operators.lookup import KeySample, Lookup
 from patronage.parallel import together
 from patronage.programme import merchants, ratings, visits
 from patronage.programme.members import Members
+from patronage.programme.settings import USUAL, Programme
 from patronage.sources.extracts import Extracts
 from patronage.sources.tables import read_stored
 from patronage.workspace import pin
@@ -28,9 +29,12 @@ class Stages:
         top_merchants: int = merchants.TOP_MERCHANTS,
         activity_band: tuple[int, int] = merchants.ACTIVITY_BAND,
         ratings_dir: str | None = None,
+        programme: Programme = USUAL,
+        text_na: bool = False,
     ):
         self.spark = spark
-        self.extracts = Extracts(spark, data_dir)
+        self.extracts = Extracts(spark, data_dir, text_na)
+        self.programme = programme
         self.top_merchants = top_merchants
         self.activity_band = activity_band
         self.ratings_dir = ratings_dir
@@ -49,7 +53,7 @@ class Stages:
     @cached_property
     def cohort(self) -> Lookup:
         """The members with activity in the latest month."""
-        return Lookup(self.members.active(), "member_id")
+        return Lookup(self.members.active(self.programme.require_is_active), "member_id")
 
     @cached_property
     def outlets(self) -> Lookup:
@@ -69,15 +73,15 @@ class Stages:
     def partner_visits(self) -> DataFrame:
         """The cohort's distinct visits to partner outlets."""
         cohort, outlets = self.cohort_and_outlets()
-        everyones = visits.distinct_visits(self.postings, outlets)
-        return cohort.join(everyones, "semi", skewed_like=visits.visit_postings(self.postings))
+        everyones = visits.distinct_visits(self.postings, outlets, self.programme)
+        return cohort.join(everyones, "semi", visits.visit_postings(self.postings, self.programme))
 
     @cached_property
     def brand_counts(self) -> DataFrame:
         """Counting comes first, so that a cohort too large to broadcast never meets raw visits."""
         cohort, outlets = self.cohort_and_outlets()
-        counts = visits.brand_visit_counts(visits.distinct_visits(self.postings, outlets))
-        return cohort.join_even(counts, "semi")
+        everyones = visits.distinct_visits(self.postings, outlets, self.programme)
+        return cohort.join_even(visits.brand_visit_counts(everyones), "semi")
 
     @cached_property
     def brand_ratings(self) -> DataFrame:
@@ -89,22 +93,26 @@ class Stages:
     @cached_property
     def earning(self) -> DataFrame:
         """The cohort's point-earning card purchases and partner postings."""
-        return self.cohort.keep(visits.earning_postings(self.postings))
+        return self.cohort.join(self._all_earning, "semi", self._earning_keys)
 
     @cached_property
     def merchant_transactions(self) -> DataFrame:
         """The earning postings at the top merchants, labelled."""
-        earning, rules, outlets = together(
-            self.spark, lambda: self.earning, lambda: self.rules, lambda: self.outlets
-        )
-        descriptions = merchants.top_descriptions(earning, rules, self.top_merchants)
-        unjoined = visits.earning_postings(self.postings)
-        return merchants.label_transactions(earning, descriptions, outlets, unjoined)
+        posting = "member_id", "points", "source_id", "point_ts", "point_type_id"
+        labelled = self._labelled(self.earning)
+        return labelled.select(*posting, "merchant_name", "brand_code", "merchant")
 
     @cached_property
     def band_visits(self) -> DataFrame:
-        """The distinct merchant visits of the members in the activity band."""
-        return merchants.band_visits(self.merchant_transactions, self.activity_band)
+        """The distinct merchant visits of the members in the activity band.
+
+        The members are found first, so that nobody else's postings are ever labelled or stored.
+        """
+        at_top = self._top_descriptions.join(self._all_earning, "semi", self._earning_keys)
+        members = self.cohort.join_even(merchants.in_band(at_top, self.activity_band), "semi")
+        theirs = Lookup(members, "member_id").join(self._all_earning, "inner", self._earning_keys)
+        visit = "merchant", "point_ts", "source_id", "points"
+        return self._labelled(theirs).select("member_id", "n_postings", *visit).distinct()
 
     @cached_property
     def merchant_ratings(self) -> DataFrame:
@@ -120,3 +128,22 @@ class Stages:
     def cells(self) -> DataFrame:
         """The rating matrix, pinned for the jobs that read it more than once."""
         return pin(self.rating_matrix.drop("n_rows"))
+
+    @property
+    def _all_earning(self) -> DataFrame:
+        return visits.earning_postings(self.postings, self.programme)
+
+    @cached_property
+    def _earning_keys(self) -> KeySample:
+        return KeySample(self._all_earning.select("member_id", "description", "source_id"))
+
+    @cached_property
+    def _top_descriptions(self) -> Lookup:
+        earning, rules, _ = together(
+            self.spark, lambda: self.earning, lambda: self.rules, lambda: self.outlets
+        )
+        return merchants.top_descriptions(earning, rules, self.top_merchants)
+
+    def _labelled(self, postings: DataFrame) -> DataFrame:
+        lookups, prefix = (self._top_descriptions, self.outlets), self.programme.partner_prefix
+        return merchants.label_transactions(postings, *lookups, prefix, self._earning_keys)

@@ -1,6 +1,6 @@
 """The evaluations that have exact results, in plain DuckDB SQL."""
 
-from patronage.plans.brands_sql import BRAND_RATINGS, PARTNER_VISITS, SHARE
+from patronage.plans.brands_sql import BRAND_RATINGS, DELIVERED_VISITS, SHARE
 from patronage.plans.compose_sql import using
 from patronage.plans.matrices_sql import ALL_BUT_ONE, CENTRED, DRAWN, SPLIT_GIVEN
 from patronage.plans.merchants_sql import MERCHANT_RATINGS
@@ -89,6 +89,22 @@ POPULAR_CROSS_VALIDATION = " UNION ALL ".join(
     for fold in range(5)
 )
 
+_SLOPE_ONE_SCORED = """
+    SELECT hidden.rating, sum(n * (known.rating + gap)) / sum(n) AS prediction
+    FROM (FROM split WHERE split_role = 'unknown') hidden
+    LEFT JOIN (FROM split WHERE split_role = 'known') known USING (user_id)
+    LEFT JOIN (
+        SELECT j.item_id AS one, i.item_id AS other, count(*) AS n, avg(j.rating - i.rating) AS gap
+        FROM split j JOIN split i USING (user_id) WHERE j.split_role = 'train' GROUP BY ALL
+    ) ON one = hidden.item_id AND other = known.item_id
+    GROUP BY user_id, hidden.item_id, hidden.rating
+"""
+
+SLOPE_ONE_EVALUATION = " UNION ALL ".join(
+    f"SELECT '{name}' AS rating_set, {ERRORS} FROM ({using(_SLOPE_ONE_SCORED, split=split)})"
+    for name, split in {"brand": BRAND_SPLIT, "triplets": SPLIT_GIVEN}.items()
+)
+
 OFFER_BACKTEST = using(
     """
     SELECT model, offer_rank, count(*) AS n_offers, count(n_visits) AS n_taken,
@@ -99,11 +115,13 @@ OFFER_BACKTEST = using(
     )
     LEFT JOIN counts USING (user_id, item_id) GROUP BY model, offer_rank
     """,
-    cutoff="SELECT date_trunc('month', max(load_date)) - INTERVAL 6 MONTH FROM point_postings",
+    cutoff="SELECT strftime(max(load_date) - INTERVAL 6 MONTH, '%Y%m')::INT FROM point_postings",
+    status_then="FROM quality_activity WHERE activity_period < (FROM cutoff)",
     counts=f"""
         SELECT member_id AS user_id, brand_code AS item_id,
-               count(*) FILTER (point_ts < (FROM cutoff)) AS n_visits
-        FROM ({PARTNER_VISITS}) GROUP BY member_id, brand_code
+               count(*) FILTER (batch < (FROM cutoff)) AS n_visits
+        FROM ({using(DELIVERED_VISITS, quality_activity="FROM status_then")})
+        GROUP BY member_id, brand_code
     """,
     cells=f"""
         SELECT user_id, item_id, sum(n_visits) OVER member AS total_visits,

@@ -1,18 +1,19 @@
 """Sketch-based estimates, for when names or members are too many to count exactly."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import year_month
 from patronage.functions.text import Rule, rewrite
+from patronage.kernels.frequent import frequent_values
 from patronage.operators.lookup import Lookup
 from patronage.programme import merchants
-from patronage.workspace import pin_measured
 
-# A frequent-items sketch of this capacity is off by at most one in 37,000 of all rows.
-TRACKED_NAMES = 98_304
+# A count from summaries of this capacity is off by at most one in so many of all rows.
+TRACKED_NAMES = 20_000
 # 2^14 registers give distinct counts a standard error of 0.8%; small sets are kept almost exactly.
 REACH_PRECISION = 14
 ALL_MONTHS = 0
@@ -24,16 +25,15 @@ PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 def frequent_names(
     postings: DataFrame, rules: Sequence[Rule], limit: int = merchants.TOP_MERCHANTS
 ) -> DataFrame:
-    """The `limit` commonest merchant names, shuffling one sketch per task instead of the names.
+    """The `limit` commonest merchant names, shuffling one summary per task instead of the names.
 
-    The sketch forgets names that do not stand out. If too few are left, they are counted exactly.
+    A summary is always full if its task saw enough names, also where none of them stands out.
     """
-    names = postings.select(rewrite(F.col("description"), rules).alias("name"))
-    sketched = names.selectExpr(f"inline(approx_top_k(name, {limit}, {TRACKED_NAMES}))")
-    counts, measured = pin_measured(sketched, n_names=F.count("*"))
-    if measured["n_names"] < limit:
-        counts = merchants.name_counts(merchants.name_descriptions(postings, rules))
-    estimates = counts.toDF("merchant_name", "estimated_postings")
+    names = postings.select(rewrite(F.col("description"), rules).alias("value"))
+    summarize = partial(frequent_values, capacity=max(TRACKED_NAMES, limit))
+    summaries = names.mapInArrow(summarize, "value string, n bigint")
+    estimate = F.greatest(F.sum("n"), F.count("*")).alias("estimated_postings")
+    estimates = summaries.groupBy(F.col("value").alias("merchant_name")).agg(estimate)
     return merchants.rank_names(estimates, limit, "estimated_postings")
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.text import Rule, merchant_label, rewrite
+from patronage.functions.text import PARTNER_PREFIX, Rule, merchant_label, rewrite
 from patronage.kernels.overlap import count_shared
-from patronage.operators.lookup import Lookup
+from patronage.operators.lookup import Lookup, Skew
 from patronage.operators.ordering import running_totals
 from patronage.operators.selection import top_rows
 from patronage.parallel import spread
@@ -57,20 +57,16 @@ def top_descriptions(
 
 
 def label_transactions(
-    postings: DataFrame, descriptions: Lookup, outlets: Lookup, skewed_like: DataFrame | None = None
+    postings: DataFrame,
+    descriptions: Lookup,
+    outlets: Lookup,
+    partner_prefix: str = PARTNER_PREFIX,
+    skewed_like: Skew = None,
 ) -> DataFrame:
     """Keep the postings with one of `descriptions`, and label each with its merchant or brand."""
     named = descriptions.join(postings, skewed_like=skewed_like)
-    return outlets.join(named, "left", skewed_like=skewed_like).select(
-        "member_id",
-        "points",
-        "source_id",
-        "point_ts",
-        "point_type_id",
-        "merchant_name",
-        "brand_code",
-        merchant_label(F.col("merchant_name"), F.col("brand_code")).alias("merchant"),
-    )
+    label = merchant_label(F.col("merchant_name"), F.col("brand_code"), partner_prefix)
+    return outlets.join(named, "left", skewed_like=skewed_like).withColumn("merchant", label)
 
 
 def member_activity(transactions: DataFrame) -> DataFrame:
@@ -78,13 +74,9 @@ def member_activity(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("member_id").agg(F.count("*").alias("n_postings"))
 
 
-def band_visits(transactions: DataFrame, band: tuple[int, int] = ACTIVITY_BAND) -> DataFrame:
-    """The distinct visits of the members in the band, whose `n_postings` still counts repeats."""
-    visit = ["merchant", "point_ts", "source_id", "points"]
-    transactions = pin(transactions.select("member_id", *visit))
-    members = member_activity(transactions).where(F.col("n_postings").between(*band))
-    in_band = Lookup(members, "member_id").join(transactions)
-    return in_band.select("member_id", "n_postings", *visit).distinct()
+def in_band(transactions: DataFrame, band: tuple[int, int] = ACTIVITY_BAND) -> DataFrame:
+    """The members whose `n_postings`, repeats included, lies within the band."""
+    return member_activity(transactions).where(F.col("n_postings").between(*band))
 
 
 def activity_distribution(

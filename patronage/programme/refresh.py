@@ -4,7 +4,7 @@ A batch is one calendar month of `load_date`, numbered yyyymm. Each batch upsert
 members who had a new visit in it, and appends its newcomers to the id maps.
 """
 
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from patronage.programme.ratings import rate_brands
 from patronage.programme.visits import VISIT_KEY, visit_postings, with_brand
 from patronage.sources.batch_store import BatchStore, Table
 from patronage.sources.schemas import EXTRACTS
-from patronage.workspace import pin
+from patronage.workspace import output_folder, pin
 
-# A backlog is worked off this many months per scan, which is also the most that a stop can cost.
-MONTHS_PER_SCAN = 12
+# A month that is still open is committed again as it grows. Commit numbers are yyyymm times this,
+# plus the number of such revisions.
+REVISIONS = 100_000
 
 _PAIR = {"member_id": "bigint", "brand_code": "string"}
 SEEN_VISITS = Table("seen_visits", {name: EXTRACTS["point_postings"][name] for name in VISIT_KEY})
@@ -40,26 +41,33 @@ def refresh_ratings(
     cohort: Lookup,
     outlets: Lookup,
     through: int | None = None,
-    months_per_scan: int = MONTHS_PER_SCAN,
 ) -> None:
-    """Apply the batches after the last one that `store` has finished, oldest first.
+    """Commit, one by one, the months that `store` lacks and the last one if it has gained visits.
 
-    A batch is applied once only. Its month may not have been over at the time, so it is read again
-    with the next batch, and any visits that it has gained since count as that next batch's.
+    The changes of a whole backlog come from one scan, and are set aside by month.
     """
-    loaded, last = F.col("load_date"), store.last_batch()
-    due = postings.where(loaded >= _month_start(last, 1))
+    loaded, latest = F.col("load_date"), store.last_batch()
+    due = postings.where(loaded >= _month_start(latest // REVISIONS))
     if through is not None:
         due = due.where(loaded < _month_start(through, 1))
-    backlog = sorted(month for (month,) in due.select(year_month(loaded)).distinct().collect())
-
-    since = _month_start(last)
-    for months in batched(backlog, months_per_scan):
-        until = _month_start(months[-1], 1)
-        batch = F.greatest(year_month(loaded), F.lit(months[0]))
-        delivered = postings.where((loaded >= since) & (loaded < until)).withColumn("batch", batch)
-        store.commit(months[-1], _changes(store, _new_visits(store, delivered, cohort, outlets)))
-        since = until
+    due = due.withColumn("batch", year_month(loaded))
+    new_visits = _new_visits(store, due, cohort, outlets)
+    unmerged = due.where(F.col("batch") > latest // REVISIONS).select("batch")
+    backlog = sorted(unmerged.union(new_visits.select("batch")).distinct().collect())
+    if not backlog:
+        return
+
+    changes = _changes(store, new_visits)
+    staged = together(store.spark, *(partial(_by_month, rows) for rows in changes.values()))
+    for (month,) in backlog:
+        own = {table: rows.where(F.col("batch") == month) for table, rows in zip(changes, staged)}
+        store.commit(max(month * REVISIONS, latest + 1), own)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    folder = output_folder(rows.sparkSession, None, "changes")
+    rows.write.partitionBy("batch").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _new_visits(

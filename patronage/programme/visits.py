@@ -5,35 +5,34 @@ from pyspark.sql import functions as F
 
 from patronage.operators.lookup import Lookup
 from patronage.operators.selection import keep_first
-
-# The source of every card purchase, and the point type of every partner posting.
-CARD_SOURCE_ID = 0
-PARTNER_POINT_TYPE = 1282
+from patronage.programme.settings import USUAL, Programme
+from patronage.sources.catalog import Catalog
 
 # Postings that agree in these columns are one visit, however often it was delivered.
 VISIT_KEY = ["member_id", "points", "source_id", "point_ts"]
 VISIT_COLUMNS = ["member_id", "points", "source_id", "brand_code", "point_ts"]
 
 
-def is_card_purchase() -> Column:
+def is_card_purchase(programme: Programme = USUAL) -> Column:
     """The posting comes from a bank card."""
-    return F.col("source_id") == CARD_SOURCE_ID
+    return F.col("source_id") == programme.card_source
 
 
-def is_partner_posting() -> Column:
+def is_partner_posting(programme: Programme = USUAL) -> Column:
     """The posting is for activity at the restaurant partner."""
-    return F.col("point_type_id") == PARTNER_POINT_TYPE
+    return F.col("point_type_id") == programme.partner_type
 
 
-def earning_postings(postings: DataFrame) -> DataFrame:
+def earning_postings(postings: DataFrame, programme: Programme = USUAL) -> DataFrame:
     """Card purchases and partner postings that earned points."""
-    return postings.where((is_card_purchase() | is_partner_posting()) & (F.col("points") > 0))
+    counts = is_card_purchase(programme) | is_partner_posting(programme)
+    return postings.where(counts & (F.col("points") > 0))
 
 
-def visit_postings(postings: DataFrame) -> DataFrame:
+def visit_postings(postings: DataFrame, programme: Programme = USUAL) -> DataFrame:
     """Partner postings that earned points and say who, where and when."""
     complete = " AND ".join(f"{name} IS NOT NULL" for name in VISIT_KEY)
-    return postings.where(is_partner_posting() & (F.col("points") > 0)).where(complete)
+    return postings.where(is_partner_posting(programme) & (F.col("points") > 0)).where(complete)
 
 
 def outlet_brands(locations: DataFrame) -> Lookup:
@@ -42,14 +41,23 @@ def outlet_brands(locations: DataFrame) -> Lookup:
     return Lookup(keep_first(listed, "source_id", ["row_order"]).drop("row_order"), "source_id")
 
 
+def first_listings(deliveries: Catalog) -> DataFrame:
+    """Each location code's first record in the delivered location files, by file name and line."""
+    columns = {"location_code": "bigint", "brand_code": "string"}
+    coded = deliveries.table("locations", columns, with_place=True).dropna(subset="location_code")
+    return keep_first(coded, "location_code", ["file_name", "line_no"], n_records=F.count("*"))
+
+
 def with_brand(postings: DataFrame, outlets: Lookup) -> DataFrame:
     """The postings at an outlet whose brand is known, with that brand."""
     return outlets.join(postings).where("brand_code IS NOT NULL")
 
 
-def distinct_visits(postings: DataFrame, outlets: Lookup) -> DataFrame:
+def distinct_visits(
+    postings: DataFrame, outlets: Lookup, programme: Programme = USUAL
+) -> DataFrame:
     """Every member's visits to partner outlets, each once. `postings` may be a stream."""
-    visits = with_brand(visit_postings(postings), outlets).select(*VISIT_COLUMNS)
+    visits = with_brand(visit_postings(postings, programme), outlets).select(*VISIT_COLUMNS)
     # A stream may meet a revised location list after a restart, which must not make a visit new.
     return visits.dropDuplicates(VISIT_KEY) if visits.isStreaming else visits.distinct()
 

@@ -75,10 +75,7 @@ class BatchStore:
         changes: Mapping[Table, DataFrame] | None = None,
         replacements: Mapping[Table, DataFrame] | None = None,
     ) -> None:
-        """Apply everything given, or nothing if this batch or a later one is committed already.
-
-        To commit several batches at once, give the last one and a `batch` column in the rows.
-        """
+        """Apply everything given, or nothing if this batch or a later one is committed already."""
         if batch <= self.last_batch():
             return
         commit = f"{batch:012d}-{uuid4().hex}"
@@ -113,9 +110,7 @@ class BatchStore:
 
 
 def _stamped(table: Table, rows: DataFrame, batch: int) -> DataFrame:
-    if "batch" not in rows.columns:
-        rows = rows.withColumn("batch", F.lit(batch))
-    columns = {**table.columns, "batch": "bigint"}
+    rows, columns = rows.withColumn("batch", F.lit(batch)), {**table.columns, "batch": "bigint"}
     return rows.select(*(F.col(name).cast(type_name) for name, type_name in columns.items()))
 
 

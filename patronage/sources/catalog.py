@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.fields import csv_fields, is_filled, typed
 from patronage.functions.numeric import total
 from patronage.operators.lookup import Lookup
-from patronage.sources.lines import first_lines
+from patronage.sources.lines import first_lines, number_lines
 from patronage.sources.schemas import Columns
 from patronage.workspace import pin
 
@@ -24,23 +24,22 @@ INFERRED_TYPES = {
 
 
 class Catalog:
-    """Comma-separated extracts, given as lines with an `extract_name`.
+    """Comma-separated extracts, given as archived lines or as `lines.scan_extracts`.
 
     A record loads if its quoting is sound and it has as many fields as its file's header. An
     extract's columns are named by its first file, and records fill them by position.
     """
 
     def __init__(self, lines: DataFrame):
-        headers = first_lines(lines).withColumn("header", csv_fields(F.col("header")))
-        self._files = Lookup(headers, "extract_name", "file_name")
-        loads = (F.col("line_text") != "") & (F.array_size("fields") == F.array_size("header"))
-        self._records = pin(
-            self._files.join(lines)
-            .where("line_no > header_no")
-            .withColumn("fields", csv_fields(F.col("line_text")))
-            .withColumn("fields", F.when(loads, F.col("fields")))
-            .select("extract_name", "file_name", "line_no", "fields")
-        )
+        fields = F.when(F.col("line_text") != "", csv_fields(F.col("line_text")))
+        split = lines.withColumns({"fields": fields, "is_blank": F.col("line_text") == ""})
+        split = split.drop("line_text")
+        split = pin(split) if "line_no" in lines.columns else number_lines(split)
+        named = split.withColumn("names", F.expr("if(is_blank, array(''), fields)"))
+        self._files = Lookup(first_lines(named, "names"), "extract_name", "file_name")
+        loaded = "if(array_size(fields) = array_size(header), fields, NULL) AS fields"
+        records = self._files.join(split).where("line_no > header_no")
+        self._records = records.selectExpr("extract_name", "file_name", "line_no", loaded)
 
     def table(self, extract_name: str, columns: Columns, with_place: bool = False) -> DataFrame:
         """An extract's loaded records under `columns`; a value that does not fit becomes null.
@@ -55,6 +54,10 @@ class Catalog:
         place = ["file_name", "line_no"] if with_place else []
         return records.where("fields IS NOT NULL").select(*values, *place)
 
+    def rejected(self) -> DataFrame:
+        """The place of every record that did not load."""
+        return self._records.where("fields IS NULL").drop("fields")
+
     def summary(self) -> DataFrame:
         """Each extract's number of files, of loaded rows and of rejected records."""
         files = self._files.table.groupBy("extract_name").agg(F.count("*").alias("n_files"))

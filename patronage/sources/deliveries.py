@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.fields import NULL_TEXTS, csv_fields, typed
+from patronage.sources.lines import number_lines
 from patronage.sources.schemas import DELIVERED_POSTINGS, EXTRACTS, Columns
-from patronage.workspace import pin
 
 QUARANTINE: Columns = {
     "file_name": "string",
@@ -29,20 +29,38 @@ class CheckedLines:
     accepted: DataFrame
     rejected: DataFrame
 
+    @classmethod
+    def of(cls, parsed: DataFrame) -> "CheckedLines":
+        """From parsed lines that have their place, and are pinned if both outputs are needed."""
+        return cls(
+            accepted=parsed.where("reason IS NULL").select("file_name", *_values(parsed)),
+            rejected=parsed.where("reason IS NOT NULL").select(*QUARANTINE),
+        )
 
-def check_postings(lines: DataFrame) -> CheckedLines:
-    """Check the lines of comma-separated postings files, without their headers."""
-    return _check(lines, csv_fields(F.col("line_text")), DELIVERED_POSTINGS, NULL_TEXTS)
 
+def check_postings(scanned: DataFrame) -> CheckedLines:
+    """Check the lines of headed, comma-separated postings files, as `scan_text` gives them."""
+    return CheckedLines.of(number_lines(parse_postings(scanned)).where("line_no > 1"))
 
-def check_triplets(lines: DataFrame) -> CheckedLines:
+
+def check_triplets(scanned: DataFrame) -> CheckedLines:
     """Check lines of `user item rating`. An empty field means a stray space, so only NA is null."""
-    return _check(lines, F.split("line_text", " "), EXTRACTS["rating_triplets"], ("NA",))
+    parsed = _parse(scanned, F.split("line_text", " "), EXTRACTS["rating_triplets"], ("NA",))
+    return CheckedLines.of(number_lines(parsed))
+
+
+def parse_postings(lines: DataFrame) -> DataFrame:
+    """Add the typed fields of postings lines, or the `reason` why they have none."""
+    return _parse(lines, csv_fields(F.col("line_text")), DELIVERED_POSTINGS, NULL_TEXTS)
 
 
-def _check(
+def _values(parsed: DataFrame) -> list[str]:
+    return [name for name in parsed.columns if name not in QUARANTINE]
+
+
+def _parse(
     lines: DataFrame, fields: Column, columns: Columns, null_texts: tuple[str, ...]
-) -> CheckedLines:
+) -> DataFrame:
     texts = {name: F.get("_fields", index) for index, name in enumerate(columns)}
     unfit = [
         F.when(~text.isin(*null_texts) & F.col(name).isNull(), name) for name, text in texts.items()
@@ -53,16 +71,12 @@ def _check(
         .when(F.size("_fields") != len(columns), "field_count")
         .when(F.col("bad_column").isNotNull(), "value")
     )
-    # Pinned so that both outputs come from one parse; accepted lines leave their text behind.
-    checked = pin(
+    # Accepted lines leave their text behind.
+    return (
         lines.withColumn("_fields", fields)
         .withColumns({name: typed(text, columns[name]) for name, text in texts.items()})
         .withColumn("bad_column", F.when(F.size("_fields") == len(columns), F.coalesce(*unfit)))
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        .select(*QUARANTINE, *columns)
-    )
-    return CheckedLines(
-        accepted=checked.where("reason IS NULL").select("file_name", *columns),
-        rejected=checked.where("reason IS NOT NULL").select(*QUARANTINE),
+        .drop("_fields")
     )

@@ -6,21 +6,27 @@ from pyspark.sql import functions as F
 from patronage.functions.fields import is_filled
 from patronage.functions.text import Rule
 from patronage.operators.ordering import number_rows
-from patronage.sources.file_order import number_within_files, with_file_position
+from patronage.sources import provenance
+from patronage.sources.file_order import number_within_files
 from patronage.sources.folders import exists
 from patronage.sources.schemas import EXTRACTS, ddl
 from patronage.sources.tables import read_csv
+from patronage.sources.versions import follow
 
 # The rules become part of the query plan, so their number is checked before they are collected.
-MAX_RULES = 2_000
+MAX_RULES_SETTING, MAX_RULES = "spark.patronage.maxRules", 2_000
 
 
 class Extracts:
-    """Reads `<folder>/<name>.parquet` or else `<folder>/<name>.csv`, each a file or a folder."""
+    """Reads `<folder>/<name>.parquet` or else `<folder>/<name>.csv`, each a file or a folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    In CSV, `NA` is a missing value in all but text columns, and with `text_na` in those too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, text_na: bool = False):
         self.spark = spark
         self.folder = folder
+        self.text_na = text_na
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -30,11 +36,15 @@ class Extracts:
 
     def path(self, name: str) -> str:
         """Where the extract is stored."""
-        choices = [f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv")]
-        for path in choices:
+        for path in self._choices(name):
             if exists(self.spark, path):
                 return path
-        raise FileNotFoundError(f"found neither {' nor '.join(choices)}")
+        raise FileNotFoundError(f"found neither {' nor '.join(self._choices(name))}")
+
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a file of any extract does."""
+        choices = (path for name in EXTRACTS for path in self._choices(name))
+        return provenance.of_files(self.spark, [p for p in choices if exists(self.spark, p)])
 
     def register(self, *names: str) -> None:
         """Make the extracts available to `spark.sql` under their names."""
@@ -52,14 +62,19 @@ class Extracts:
         """
         trial = "regexp_replace('', find_regex, '')"
         tried = self["merchant_rules"].selectExpr("struct(*) AS rule", trial)
-        rows = tried.orderBy("rule.rule_order").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"merchant_rules has more than the {MAX_RULES} rules supported")
+        max_rules = int(self.spark.conf.get(MAX_RULES_SETTING, str(MAX_RULES)))
+        rows = tried.orderBy("rule.rule_order").take(max_rules + 1)
+        if len(rows) > max_rules:
+            raise ValueError(f"there are more than {max_rules} rules; raise {MAX_RULES_SETTING}")
         return [Rule(**row.rule.asDict()) for row in rows]
 
+    def _choices(self, name: str) -> list[str]:
+        return [f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv")]
+
     def _read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path.endswith(".csv"):
+        place = self.path(name)
+        path = follow(self.spark, place)
+        if place.endswith(".csv"):
             return self._read_csv(name, path)
         # Spark moves the columns that a folder is partitioned by to the end.
         return self.spark.read.schema(ddl(EXTRACTS[name])).parquet(path).select(*EXTRACTS[name])
@@ -67,17 +82,17 @@ class Extracts:
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Columns are matched by their headers, and `row_order` is the order of the lines."""
         columns = EXTRACTS[name]
-        texts = read_csv(self.spark, path)
+        texts = read_csv(self.spark, path, with_position="row_order" in columns)
         if "row_order" in columns and "row_order" not in texts.columns:
-            placed = number_within_files(with_file_position(texts), "line_no")
+            placed = number_within_files(texts, "line_no")
             texts = number_rows(placed, ["file_path", "line_no"], "row_order")
-        return texts.select(*(_declared(*column) for column in columns.items()))
+        return texts.select(*(_declared(*column, self.text_na) for column in columns.items()))
 
 
-def _declared(name: str, type_name: str) -> Column:
-    """`NA` is null except in text columns, and a value of the wrong type fails the job."""
+def _declared(name: str, type_name: str, text_na: bool) -> Column:
+    """A value of the wrong type fails the job."""
     text = F.col(name).cast("string")
     if type_name == "string":
-        return text.alias(name)
+        return (F.nullif(text, F.lit("NA")) if text_na else text).alias(name)
     failure = F.raise_error(F.concat(F.lit(f"{name} must be of type {type_name}, not: "), text))
     return F.when(is_filled(text), F.coalesce(text.try_cast(type_name), failure)).alias(name)

@@ -1,5 +1,7 @@
 """Looking at folders on whichever file system Spark reads: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +40,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the contents of one small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that were just written to `folder` the ending of their real format."""
     file_system, location = _resolve(spark, folder)

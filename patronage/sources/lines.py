@@ -62,26 +62,21 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return number_within_files(scanned, "line_no", start, file_name=name).drop("file_path")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every delivery under `folder`."""
-    return number_lines(scan_text(spark.read, folder))
-
-
-def read_extract_lines(spark: SparkSession, base_folder: str) -> DataFrame:
-    """The lines under each subfolder of `base_folder`, whose name becomes their `extract_name`."""
+def scan_extracts(spark: SparkSession, base_folder: str) -> DataFrame:
+    """`scan_text` of each subfolder of `base_folder`, whose name becomes the `extract_name`."""
     scans = [
         scan_text(spark.read, f"{base_folder}/{name}").withColumn(
             "extract_name", F.lit(unquote(name.removeprefix("extract_name=")))
         )
         for name in subfolders(spark, base_folder)
     ]
-    return number_lines(union_all(*scans) if scans else spark.createDataFrame([], _SCANNED))
+    return union_all(*scans) if scans else spark.createDataFrame([], _SCANNED)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
+def first_lines(lines: DataFrame, content: str = "line_text") -> DataFrame:
     """Each file's first line as `header`, and its number as `header_no`."""
     return lines.groupBy(*_file_key(lines)).agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+        F.min("line_no").alias("header_no"), F.min_by(content, "line_no").alias("header")
     )
 
 

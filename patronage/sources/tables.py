@@ -1,14 +1,22 @@
 """Storing results as Parquet or headed CSV. A rerun replaces the last run's version."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import starmap
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.operators.selection import union_all
+from patronage.sources.file_order import with_file_position
+from patronage.sources.folders import is_folder
 from patronage.sources.schemas import Columns, ddl
-from patronage.sources.versions import current_version, publish, publish_once
+from patronage.sources.versions import current_version, follow, publish, publish_once
 
 # RFC 4180 doubles a quote where Spark's default is a backslash, and keeps outer spaces.
 _RFC_4180 = {
@@ -37,17 +45,31 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, folder))
 
 
-def store_in_order(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a sorted frame so that reading the files in name order gives its rows in order.
+def read_given(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Some columns of a caller's table: headed CSV if `path` ends in `.csv`, else Parquet."""
+    files = follow(spark, path)
+    table = read_csv(spark, files) if path.endswith(".csv") else spark.read.parquet(files)
+    return table.select(*(F.col(name).cast(type_name) for name, type_name in columns.items()))
 
-    Spark names each file after its partition, padded to five digits.
+
+def store_in_order(frame: DataFrame, folder: str, order: str) -> DataFrame:
+    """Write a frame sorted by `order` so that its files, taken by path, give the rows in order.
+
+    Spark names each file after its partition, padded to five digits only. So every 100,000 files,
+    whose numbers are equally long, share a subfolder.
     """
-    return store_parquet(frame.coalesce(100_000), folder)
+    shelf = F.format_string("%05d", F.expr("spark_partition_id() DIV 100000"))
+    shelved = frame.withColumn("shelf", shelf).sortWithinPartitions("shelf", order)
+    path = publish(frame.sparkSession, folder, shelved.write.partitionBy("shelf").parquet)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path, recursiveFileLookup=True)
 
 
-def store_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table in `folder`, built first unless an earlier run finished writing it."""
-    return spark.read.parquet(publish_once(spark, folder, lambda path: build().write.parquet(path)))
+def store_once(
+    spark: SparkSession, folder: str, build: Callable[[], DataFrame], inputs: str
+) -> DataFrame:
+    """The table in `folder`, built first unless an earlier run stored it from the same `inputs`."""
+    path = publish_once(spark, folder, lambda path: build().write.parquet(path), inputs)
+    return spark.read.parquet(path)
 
 
 def store_csv(frame: DataFrame, folder: str) -> DataFrame:
@@ -61,14 +83,31 @@ def store_csv(frame: DataFrame, folder: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    with_position: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read headed CSV, as text if there is no schema. A malformed record fails the job.
 
-    Files are read in parallel splits, unless a quoted field spans lines and rules that out.
+    A file is read in parallel splits, unless one of its own quoted fields spans lines.
+    `with_position` adds the columns of `with_file_position`.
     """
+    lines = spark.read.text(path)
     has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    spans_lines = not spark.read.text(path).where(has_open_quote).isEmpty()
-    # Spark tells `""` from a missing value only if null has a spelling that no field contains.
-    reader = spark.read.options(**_RFC_4180, **options, nullValue=uuid4().hex)
-    return reader.csv(path, schema, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
+    spanning = lines.where(has_open_quote).select("_metadata.file_path").distinct().collect()
+    whole = {urlsplit(row.file_path).path for row in spanning}
+    files = defaultdict(list)
+    for uri in lines.inputFiles():
+        files[urlsplit(uri).path in whole].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+
+    def scan(spans_lines: bool, paths: list[str]) -> DataFrame:
+        # Spark tells `""` from a missing value only if null has a spelling that no field contains.
+        reader = spark.read.options(**_RFC_4180, **options, nullValue=uuid4().hex, mode="FAILFAST")
+        if is_folder(spark, path):
+            reader = reader.option("basePath", path)
+        rows = reader.csv(paths, schema, multiLine=spans_lines, enforceSchema=False)
+        return with_file_position(rows) if with_position else rows
+
+    return union_all(*starmap(scan, (files or {False: [path]}).items()))

@@ -3,14 +3,21 @@
 Each run writes the next numbered subfolder, `v000001`, `v000002` and so on, and the result is the
 newest one that Spark finished. A rerun that fails therefore leaves the last good result in place,
 and one that succeeds pulls no files from under a reader. Superseded versions can be expired freely.
+
+For readers without this library, the one-line file `_CURRENT` names the subfolder to read.
 """
 
+import logging
 import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from patronage.sources.folders import exists, subfolders
+from patronage.sources.folders import exists, subfolders, write_text
+
+logger = logging.getLogger(__name__)
+
+POINTER = "_CURRENT"
 
 Write = Callable[[str], None]
 
@@ -19,12 +26,23 @@ def publish(spark: SparkSession, folder: str, write: Write) -> str:
     """Have `write` fill the version that replaces the current one, and return its path."""
     path = _path(folder, max(_numbers(spark, folder), default=0) + 1)
     write(path)
+    write_text(spark, f"{folder}/{POINTER}", path.rpartition("/")[2] + "\n")
+    logger.info("published %s", path)
+    return path
+
+
+def publish_once(spark: SparkSession, folder: str, write: Write, inputs: str) -> str:
+    """The path of the current version, which is published first unless it came from `inputs`."""
+    path = _newest_finished(spark, folder)
+    if path is None or not exists(spark, f"{path}/_from_{inputs}"):
+        path = publish(spark, folder, write)
+        write_text(spark, f"{path}/_from_{inputs}", "")
     return path
 
 
-def publish_once(spark: SparkSession, folder: str, write: Write) -> str:
-    """The path of the current version, which is published first if there is none."""
-    return _newest_finished(spark, folder) or publish(spark, folder, write)
+def follow(spark: SparkSession, path: str) -> str:
+    """The current version if `path` holds a published result, and otherwise `path` itself."""
+    return _newest_finished(spark, path) or path
 
 
 def current_version(spark: SparkSession, folder: str) -> str:

@@ -6,11 +6,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from patronage.sources import lines
+from patronage.sources import lines, provenance
 from patronage.sources.extracts import Extracts
 from patronage.sources.folders import count_files, is_folder
 from patronage.sources.schemas import EXTRACTS, ddl
-from patronage.sources.versions import publish_once
+from patronage.sources.versions import Write, follow, publish_once
 
 # Waiting files are worked off in about this many batches, each of at most this many files.
 MIN_BATCHES = 3
@@ -35,19 +35,29 @@ def replayed_rows(extracts: Extracts, extract: str, delivery: Column, folder: st
     """A stored extract as a stream.
 
     A folder of Parquet files is streamed where it lies. A single file or a CSV extract is first cut
-    into one set of files per `delivery`, once, under `folder`.
+    into one set of files per `delivery`, once, under `folder`. A stream that began with other
+    extracts cannot go on with these, so that fails.
     """
     spark, path = extracts.spark, extracts.path(extract)
-    if not (path.endswith(".parquet") and is_folder(spark, path)):
+    if path.endswith(".parquet") and is_folder(spark, path):
+        path = follow(spark, path)
+        provenance.claim(spark, folder, provenance.fingerprint(path))
+    else:
         deliveries = extracts[extract].withColumn("delivery", delivery)
-        path = publish_once(spark, folder, deliveries.write.partitionBy("delivery").parquet)
+        path = _staged(extracts, folder, deliveries.write.partitionBy("delivery").parquet)
     return landing_rows(spark, path, extract)
 
 
 def replayed_lines(extracts: Extracts, extract_name: str, folder: str) -> DataFrame:
     """The archived files of one kind as a stream, restored once under `folder`."""
     restore = partial(lines.restore_files, extracts.archived_lines(extract_name))
-    return landing_lines(extracts.spark, publish_once(extracts.spark, folder, restore))
+    return landing_lines(extracts.spark, _staged(extracts, folder, restore))
+
+
+def _staged(extracts: Extracts, folder: str, write: Write) -> str:
+    inputs = extracts.fingerprint()
+    provenance.claim(extracts.spark, folder, inputs)
+    return publish_once(extracts.spark, folder, write, inputs)
 
 
 def _reader(spark: SparkSession, folder: str) -> DataStreamReader:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.sources import deliveries
 from patronage.sources.batch_store import BatchStore, Table
-from patronage.sources.lines import number_lines
 from patronage.sources.schemas import DELIVERED_POSTINGS
 from patronage.streaming.runner import into_store
 
@@ -21,7 +20,7 @@ def ingest_postings(scanned: DataFrame, store: BatchStore) -> DataStreamWriter:
     """
 
     def load(lines: DataFrame, batch: int) -> None:
-        checked = deliveries.check_postings(number_lines(lines).where("line_no > 1"))
+        checked = deliveries.check_postings(lines)
         store.commit(batch, {POSTINGS: checked.accepted, QUARANTINE: checked.rejected})
 
     return into_store(scanned, store, load)

@@ -1,8 +1,7 @@
 """Partner visits, and what follows from them, as postings stream in.
 
 A posting can be delivered again or months late, and neither may change a result. So there is no
-watermark: Spark's state store remembers every visit, and passes on only the new ones. Restricting
-them to the cohort is left to the micro-batch, where a hot member can be found and salted.
+watermark: Spark's state store remembers every visit of the cohort, and passes on only the new ones.
 """
 
 from pyspark.sql import DataFrame
@@ -43,9 +42,9 @@ def maintain_visits(
     """Append each of the cohort's visits to `VISITS` the first time it is delivered."""
 
     def append(new_visits: DataFrame, batch: int) -> None:
-        store.commit(batch, {VISITS: cohort.keep(pin(new_visits))})
+        store.commit(batch, {VISITS: new_visits})
 
-    return into_store(visits.distinct_visits(postings, outlets), store, append)
+    return into_store(visits.distinct_visits(cohort.keep(postings), outlets), store, append)
 
 
 def maintain_ratings(
@@ -57,13 +56,13 @@ def maintain_ratings(
     """
 
     def upsert(new_visits: DataFrame, batch: int) -> None:
-        added = cohort.keep(pin(visits.brand_visit_counts(new_visits)))
+        added = pin(visits.brand_visit_counts(new_visits))
         visitors = Lookup(added.select("member_id").distinct(), "member_id")
         both = store.read(VISIT_COUNTS, only=visitors).unionByName(added)
         counts = pin(both.groupBy(*VISIT_COUNTS.keys).agg(F.sum("n_visits").alias("n_visits")))
         store.commit(batch, {VISIT_COUNTS: counts, RATINGS: rate_brands(counts)})
 
-    return into_store(visits.distinct_visits(postings, outlets), store, upsert)
+    return into_store(visits.distinct_visits(cohort.keep(postings), outlets), store, upsert)
 
 
 def maintain_daily_totals(
@@ -75,7 +74,7 @@ def maintain_daily_totals(
     facts, the visit and that the member came to the brand that day, and each fact passes once.
     """
     facts = (
-        visits.with_brand(visits.visit_postings(postings), outlets)
+        visits.with_brand(visits.visit_postings(cohort.keep(postings)), outlets)
         .selectExpr(
             "to_date(point_ts) AS visit_date",
             "brand_code",
@@ -86,7 +85,7 @@ def maintain_daily_totals(
     )
 
     def upsert(new_facts: DataFrame, batch: int) -> None:
-        days = cohort.keep(pin(new_facts)).groupBy(*DAILY_TOTALS.keys)
+        days = new_facts.groupBy(*DAILY_TOTALS.keys)
         added = days.agg(
             F.count("visit").alias("n_visits"),
             F.count_if(F.isnull("visit")).alias("n_members"),

@@ -10,6 +10,11 @@ def test_options_follow_the_job_signature():
     assert (options.band, options.limit, options.output_dir) == ([20, 40], 150, None)
 
 
+def test_programme_settings_are_options(spark, awkward_dir, tmp_path):
+    cli.main(["brand_ratings", awkward_dir, "--partner-type", "-1", "--save", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").isEmpty()
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage.plans import brands, brands_sql, members, streams
+from patronage.plans.compose_sql import using
 from patronage.plans.stages import Stages
 from patronage.programme import refresh
 from patronage.sources import batch_store
@@ -88,35 +89,54 @@ def test_refresh_keeps_the_ids_it_gave(spark, tmp_path):
 
 def test_a_backlog_is_stored_as_if_applied_month_by_month(spark, awkward_dir, tmp_path):
     stages = Stages(spark, awkward_dir)
-    stores = {months: BatchStore(spark, f"{tmp_path}/{months}") for months in (1, 12)}
-    for months, store in stores.items():
-        inputs = store, stages.postings, stages.cohort, stages.outlets
-        refresh.refresh_ratings(*inputs, through=202501, months_per_scan=months)
+    monthly, at_once = (BatchStore(spark, f"{tmp_path}/{name}") for name in "ab")
+    for store, months in (monthly, (202411, 202412, 202501)), (at_once, [202501]):
+        for through in months:
+            refresh.refresh_ratings(store, stages.postings, stages.cohort, stages.outlets, through)
     for table in refresh.RATINGS, refresh.USER_IDS, refresh.ITEM_IDS:
-        assert_same_rows(stores[12].versions(table), stores[1].versions(table))
+        assert_same_rows(at_once.versions(table), monthly.versions(table))
 
 
-def test_a_month_that_was_applied_early_loses_no_visits(spark, awkward_dir, tmp_path):
-    stages, store = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path))
-    for delivered in stages.postings.where("load_date < '2025-06-15'"), stages.postings:
-        refresh.refresh_ratings(store, delivered, stages.cohort, stages.outlets)
-    ratings = store.read(refresh.RATINGS).select("member_id", "brand_code", "rating")
-    expected = f"SELECT member_id, brand_code, rating FROM ({brands_sql.BRAND_RATINGS})"
-    assert_matches_sql(ratings, expected, awkward_dir)
+def test_an_open_month_is_brought_up_to_date_under_the_same_ids(spark, awkward_dir, tmp_path):
+    stages, store, ids = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path)), []
+    for day in "2024-12-02", "2024-12-31":
+        delivered = f"load_date <= DATE '{day}'"
+        postings = stages.postings.where(delivered)
+        refresh.refresh_ratings(store, postings, stages.cohort, stages.outlets)
+        rated = f"SELECT member_id, brand_code, rating FROM ({brands_sql.BRAND_RATINGS})"
+        expected = using(rated, point_postings=f"FROM main.point_postings WHERE {delivered}")
+        ratings = store.read(refresh.RATINGS)
+        assert_matches_sql(ratings.select(ratings.columns[:3]), expected, awkward_dir)
+        ids.append(set(ratings.drop("rating").collect()))
+    assert ids[0] < ids[1] and store.last_batch() == 202412 * refresh.REVISIONS + 1
 
 
-def test_refresh_month_by_month_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
-    stages, store = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path))
+def test_a_stop_costs_the_refresh_only_its_month(spark, awkward_dir, tmp_path, monkeypatch):
+    stages, store, months = Stages(spark, awkward_dir), BatchStore(spark, str(tmp_path)), []
+
+    def stop_at_the_seventh(batch, changes):
+        months.append(batch // refresh.REVISIONS)
+        if len(months) == 7:
+            raise InterruptedError
+        BatchStore.commit(store, batch, changes)
+
+    monkeypatch.setattr(store, "commit", stop_at_the_seventh)
     inputs = store, stages.postings, stages.cohort, stages.outlets
-    refresh.refresh_ratings(*inputs, through=202501, months_per_scan=1)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at_next_commit(patch, committed=False)
-        refresh.refresh_ratings(*inputs, months_per_scan=2)
-    assert store.last_batch() == 202501
+    with pytest.raises(InterruptedError):
+        refresh.refresh_ratings(*inputs)
     refresh.refresh_ratings(*inputs)
+    assert months.pop(6) == months[6] and months == sorted(set(months))
     assert_matches_sql(store.read(refresh.RATINGS), brands_sql.BRAND_RATINGS_REFRESH, awkward_dir)
 
 
+def test_a_backfill_goes_on_only_with_the_same_extracts(spark, awkward_dir, empty_dir, tmp_path):
+    job = streams.stream_active_cohort
+    for _ in range(2):
+        assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement_for(job), awkward_dir)
+    with pytest.raises(ValueError, match="other inputs"):
+        job(spark, empty_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("job", "extract"),
     [

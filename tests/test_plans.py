@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from patronage.models.alternation import Alternation, Setting
+from patronage.operators.lookup import Lookup
 from patronage.parallel import together
-from patronage.plans import brands, merchants, neighbors, popular, postings
+from patronage.plans import brands, files, merchants, neighbors, popular, postings
 from patronage.plans.stages import Stages
+from patronage.workspace import pin
 from tests.support import physical_plan
 
 
@@ -47,13 +49,37 @@ def test_visits_read_only_the_rows_and_columns_they_need(spark, awkward_dir):
 
 
 def test_a_training_pass_moves_the_vectors_and_not_the_ratings(spark, awkward_dir, plans):
-    with Alternation(Stages(spark, awkward_dir).rating_matrix, [Setting()]) as training:
+    cells = Stages(spark, awkward_dir).rating_matrix
+    with Alternation(cells, [Setting()], shared_moments=0) as training:
         training.run_pass()
         training.run_pass()
     ways_to_ratings = re.findall("CoGroupsInArrow.*?InMemoryTableScan", plans[-1], re.DOTALL)
     assert len(ways_to_ratings) == 2 and "Exchange" not in "".join(ways_to_ratings)
 
 
+def test_with_few_items_the_users_vectors_are_stored_once(spark, awkward_dir, plans):
+    with Alternation(Stages(spark, awkward_dir).rating_matrix, [Setting()]) as training:
+        training.converge()
+    assert training.n_passes > 3 and len(plans) == 2
+
+
+@pytest.mark.parametrize("job", [files.csv_scan, files.catalog_load])
+def test_delivered_text_is_parsed_in_its_only_scan(spark, awkward_dir, plans, job):
+    job(spark, awkward_dir)
+    [scan] = (plan for plan in plans if "FileScan text" in plan)
+    assert [plan for plan in plans if "regexp_extract_all" in plan] == [scan]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_merchant_ratings_sample_the_postings_once(spark, awkward_dir, plans):
+    merchants.merchant_ratings(spark, awkward_dir)
+    assert sum("Sample" in plan and "FileScan" in plan for plan in plans) == 1
+
+
+def test_a_pinned_table_is_not_written_again(spark, plans):
+    assert Lookup(pin(spark.range(3)), "id").n_rows == 3 and len(plans) == 1
+
+
 def test_steps_that_run_together_keep_the_callers_job_settings(spark):
     context, pool = spark.sparkContext, "spark.scheduler.pool"
     context.setLocalProperty(pool, "nightly")

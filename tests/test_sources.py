@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.plans import (
     brands,
@@ -18,7 +19,7 @@ from patronage.plans import (
 )
 from patronage.sources import extracts, lines
 from patronage.sources.extracts import Extracts
-from patronage.sources.tables import read_stored, store_csv, store_parquet
+from patronage.sources.tables import read_csv, read_stored, store_csv, store_parquet
 from patronage.sources.versions import current_version
 from tests.awkward import awkward_rows
 from tests.support import assert_matches_sql, assert_same_rows, extract_table, session_settings
@@ -64,6 +65,8 @@ def test_row_order_follows_files_and_lines_across_splits(spark, tmp_path):
     with session_settings(spark, TINY_SPLITS):
         locations = Extracts(spark, str(tmp_path))["partner_locations"]
     assert_same_rows(locations, [(code, code, "A", None, "NA") for code in range(1, 161)])
+    strict = Extracts(spark, str(tmp_path), text_na=True)["partner_locations"]
+    assert_same_rows(strict.select("city").distinct(), [(None,)])
 
 
 def test_declared_types_accept_na_and_refuse_anything_else(spark, tmp_path):
@@ -79,10 +82,22 @@ def test_a_missing_extract_is_named(spark, tmp_path):
         Extracts(spark, str(tmp_path))["enrollment"]
 
 
-def test_too_many_rules_are_refused_and_not_cut_off(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(extracts, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="more than"):
-        Extracts(spark, awkward_dir).merchant_rules()
+def test_too_many_rules_are_refused_and_not_cut_off(spark, awkward_dir):
+    spark.conf.set(extracts.MAX_RULES_SETTING, "3")
+    try:
+        with pytest.raises(ValueError, match="more than 3"):
+            Extracts(spark, awkward_dir).merchant_rules()
+    finally:
+        spark.conf.unset(extracts.MAX_RULES_SETTING)
+
+
+def test_one_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path):
+    (tmp_path / "plain [1].csv").write_text("a,b\n" + "1,2\n" * 200)
+    (tmp_path / "100% broken.csv").write_text("a,b\n" + '1,"x\ny"\n' * 200)
+    with session_settings(spark, TINY_SPLITS):
+        rows = read_csv(spark, str(tmp_path), with_position=True)
+        sizes = rows.groupBy("b").agg(F.count("*"), F.count_distinct("split_start") > 1)
+        assert_same_rows(sizes, [("2", 200, True), ("x\ny", 200, False)])
 
 
 def test_csv_export_changes_no_text(spark, tmp_path):
@@ -102,11 +117,17 @@ def test_csv_export_changes_no_text(spark, tmp_path):
     assert_same_rows(read_by_others, [(a or "", b or "") for a, b in rows])
 
 
-def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, awkward_dir, empty_dir, tmp_path):
+def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, data_dir, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
-    assert not files.csv_sink(spark, awkward_dir, str(tmp_path)).isEmpty()
-    assert files.csv_sink(spark, empty_dir, str(tmp_path)).isEmpty()
+    files.csv_sink(spark, data_dir, str(tmp_path))
+    second = files.csv_sink(spark, awkward_dir, str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+    assert_same_rows(Extracts(spark, f"{tmp_path}/csv_sink")["customer_detail"], second)
+
+    folder = tmp_path / "csv_sink" / "customer_detail.csv"
+    parts = (folder / (folder / "_CURRENT").read_text().strip()).glob("*.csv")
+    records = [record for part in parts for record in csv.DictReader(part.open(newline=""))]
+    assert len(records) == len(awkward_rows()["customer_detail"])
 
 
 def test_a_failed_rerun_leaves_the_last_result_in_place(spark, tmp_path):
@@ -128,7 +149,7 @@ def test_long_files_are_restored_in_parts_and_read_back_in_order(spark, tmp_path
     lines.restore_files(archive, str(tmp_path / "files"), lines_per_part=100)
     assert len(list(tmp_path.rglob("*.txt"))) == 4
     with session_settings(spark, TINY_SPLITS):
-        restored = lines.read_extract_lines(spark, str(tmp_path / "files"))
+        restored = lines.number_lines(lines.scan_extracts(spark, str(tmp_path / "files")))
     assert_same_rows(restored.select(archive.columns), archive)
 
 
@@ -159,6 +180,6 @@ def test_bad_lines_of_plain_files_are_quarantined(spark, empty_dir, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_sorted_files_read_in_name_order(spark, awkward_dir, tmp_path):
     exported = postings.sorted_postings_export(spark, awkward_dir, str(tmp_path))
-    parts = sorted(Path(current_version(spark, f"{tmp_path}/sorted_postings")).glob("*.parquet"))
+    parts = sorted(Path(current_version(spark, f"{tmp_path}/sorted_postings")).rglob("*.parquet"))
     numbers = [number for part in parts for number in pq.read_table(part)["row_no"].to_pylist()]
     assert len(parts) > 1 and numbers == list(range(1, exported.count() + 1))

@@ -1,16 +1,30 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.models import evaluation, splits
+from patronage.models import chance, evaluation, slope_one, splits
+from patronage.models.factorization import FactorModel
 from patronage.models.settings import RIDGE
 from patronage.operators.selection import union_all
 from patronage.parallel import together
-from patronage.plans import brands, brands_sql, matrices_sql, studies, studies_sql
+from patronage.plans import brands, brands_sql, matrices_sql, neighbors_sql, studies, studies_sql
 from patronage.plans.stages import Stages
+from patronage.sources.tables import read_stored
 from patronage.sources.triplets import read_triplets
 from patronage.sources.versions import current_version
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, run_together
+from tests.awkward import awkward_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    cells_frame,
+    rows_of,
+    run_sql,
+    run_together,
+    write_extracts,
+)
+from tests.test_neighbors import population
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +56,26 @@ def test_the_study_goes_on_from_its_finished_stages(spark, data_dir, tmp_path, m
 
     monkeypatch.setattr(evaluation, "predict_popular", fail)
     monkeypatch.setattr(evaluation, "predict_user_based", fail)
-    comparison = studies.model_comparison(spark, "extracts that are gone", str(tmp_path))
+    comparison = studies.model_comparison(spark, data_dir, str(tmp_path))
     exact = comparison.where("model <> 'factorization'")
     assert_matches_sql(exact, studies_sql.BRAND_MODEL_ERRORS, data_dir)
     assert_sound_errors(comparison)
 
+    stored = read_stored(spark, f"{tmp_path}/model_comparison/predictions/factorization")
+    predicted = {row[1:3]: row.prediction for row in stored.collect()}
+    split = run_sql(neighbors_sql.BRAND_SPLIT, data_dir).to_pandas()
+    hidden, seen = split[split.split_role == "unknown"], split[split.split_role != "unknown"]
+    hidden = hidden[hidden.user_id.isin(seen.user_id) & hidden.item_id.isin(seen.item_id)]
+    errors = hidden.rating - [predicted[cell] for cell in zip(hidden.user_id, hidden.item_id)]
+    row = comparison.where("model = 'factorization'").first()
+    assert row.n_scored == len(hidden) == len(predicted)
+    assert (row.mse, row.mae) == pytest.approx(((errors**2).mean(), errors.abs().mean()))
+
+    monkeypatch.undo()
+    other_extracts = write_extracts(tmp_path / "other")
+    rebuilt = studies.model_comparison(spark, other_extracts, str(tmp_path))
+    assert {row.n_truth for row in rebuilt.collect()} == {0}
+
 
 def test_model_jobs_can_start_from_the_stored_ratings(spark, awkward_dir, tmp_path):
     brands.brand_ratings(spark, awkward_dir, str(tmp_path))
@@ -81,6 +110,7 @@ def test_factorization_is_scored_from_its_files(spark, data_dir, on_sample, outp
     scored = [row for row in rows if row.is_scored]
     stored = read_triplets(spark, current_version(spark, f"{folder}/predictions"))
     assert_same_rows(stored, [(row.user_id, row.item_id, row.prediction) for row in scored])
+    assert_same_rows(FactorModel.load(spark, f"{folder}/model").predict(stored), stored)
     [(setting_no, train_rmse, rmse)] = {row[5:] for row in rows}
     truth, trained_on = np.array([row.rating for row in scored]), [cell[2] for cell in train]
     assert rmse**2 == pytest.approx(np.mean((truth - [row.prediction for row in scored]) ** 2))
@@ -108,3 +138,48 @@ def test_holdouts_have_exact_sizes(spark, given, n_known):
     roles = splits.hold_out_users(cells, 0.7, given).cells.groupBy("split_role").count()
     expected = {"train": 63 * 5, "known": 27 * n_known, "unknown": 27 * (5 - n_known)}
     assert dict(roles.collect()) == {role: size for role, size in expected.items() if size}
+
+
+def test_nothing_delivered_after_the_cutoff_changes_an_offer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "take_up", lambda offers, tried: offers)
+    rows = awkward_rows()
+    last = max(posting[-1] for posting in rows["point_postings"])
+    late = [(p[0], 77, *p[2:-1], last) for p in rows["point_postings"][::3]]
+    changed = rows | {
+        "point_postings": rows["point_postings"] + late,
+        "quality_activity": [*rows["quality_activity"], (1, 209901, True, True, True, True)],
+    }
+    folders = write_extracts(tmp_path / "a", **rows), write_extracts(tmp_path / "b", **changed)
+    backtests = (partial(studies.offer_backtest, spark, folder, months=1) for folder in folders)
+    before, after = together(spark, *backtests)
+    assert not before.isEmpty()
+    assert_same_rows(after, before)
+
+
+@pytest.mark.parametrize("max_paired_cells", [2, 1000])
+def test_slope_one_on_a_worked_example(spark, max_paired_cells):
+    """Item 1 is 0.5 above item 2 for two users and 3 above item 3 for one."""
+    train = cells_frame(spark, {1: {1: 5, 2: 3, 3: 2}, 2: {1: 3, 2: 4}})
+    known = cells_frame(spark, {3: {2: 2, 3: 5}, 4: {9: 1}})
+    asked = cells_frame(spark, {3: {1: 0}, 4: {1: 0}})
+    predicted = slope_one.predict(train, asked, known, max_paired_cells)
+    assert_same_rows(predicted, [(3, 1, (2 * 2.5 + 8) / 3)])
+
+
+def test_chance_levels_on_a_worked_example(spark):
+    """Users 1 and 2 agree, user 3 opposes both, and user 4 shares nothing with anyone."""
+    ratings = {1: {1: 1, 2: 3}, 2: {1: 2, 2: 8}, 3: {1: 5, 2: 1}, 4: {3: 1}}
+    signed = 6, 0.5, -1 / 3, -1.0, -1.0, -1.0, 1.0, 1.0
+    overlap = 6, 1.0, 0.5, 0.0, 0.0, 0.0, 1.0, 1.0
+    levels = chance.chance_levels(cells_frame(spark, ratings))
+    assert_same_rows(levels, [("cosine", *signed), ("jaccard", *overlap), ("pearson", *signed)])
+    nobody = chance.chance_levels(cells_frame(spark, {})).drop("measure")
+    assert_same_rows(nobody, [(0, *[None] * 7)] * 3)
+
+
+def test_sampled_pairs_give_nearly_the_levels_of_all_pairs(spark):
+    cells = cells_frame(spark, population(400, 30, [2, 5, 9]))
+    exact, sampled = (sorted(chance.chance_levels(cells, n).collect()) for n in (10**6, 40_000))
+    for truth, estimate in zip(exact, sampled):
+        assert estimate.n_pairs == truth.n_pairs > 70_000
+        assert estimate[2:4] == pytest.approx(truth[2:4], abs=0.01)
