@@ -1,10 +1,10 @@
 """Connected components of a graph that no machine has to hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patronage.operators.lookup import Lookup
-from patronage.workspace import pin_measured
+from patronage.workspace import pin_compact
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -34,5 +34,6 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 def _downward(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     distinct = edges.where("node != root").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
-    pinned, measured = pin_measured(distinct, n_moved=F.count_if("moved"))
-    return pinned.drop("moved"), measured["n_moved"]
+    progress = Observation()
+    pinned = pin_compact(distinct.observe(progress, F.count_if("moved").alias("n")).drop("moved"))
+    return pinned, progress.get["n"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.kernels import key_blocks
-from patronage.operators.lookup import Lookup
+from patronage.operators.lookup import KeySample, Lookup
 from patronage.parallel import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
@@ -108,7 +108,7 @@ class Sieve:
 
     def __init__(self, table: DataFrame, *keys: str, skewed_like: DataFrame | None = None):
         self.lookup = Lookup(table, *keys)
-        self.skewed_like = skewed_like
+        self.skewed_like = None if skewed_like is None else KeySample(skewed_like.select(*keys))
 
     def inner(self, rows: DataFrame) -> DataFrame:
         """The rows that match, followed by the table's other columns."""
@@ -127,6 +127,8 @@ class Sieve:
         hashed = F.xxhash64(*self.lookup.keys)
         word = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-        bitmap = self.lookup.table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        bitmap = self.lookup.table.select(word.alias("_word"), bit.alias("_bits"))
+        if self.lookup.n_rows > SIEVE_WORDS:
+            bitmap = bitmap.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
         return rows.join(F.broadcast(bitmap), is_set, how)

@@ -25,7 +25,7 @@ from patronage.llm import frames
 from patronage.llm.components import smallest_reachable
 from patronage.llm.kernels import parity
 from patronage.operators.lookup import Lookup
-from patronage.workspace import pin, pin_measured
+from patronage.workspace import pin_compact
 
 # A block holds sets of about this many shingles in all, each counted with an overhead.
 BLOCK_SHINGLES = 1 << 20
@@ -83,7 +83,7 @@ class JaccardJoin:
         tiles = self._tiles(everyone, is_open=F.lit(True))
         pairs = self._in_tiles(tiles, parity.list_links, "low bigint, high bigint").distinct()
         ids = Lookup(self._nodes.join(self._texts, "text_id").select("node", "first_id"), "node")
-        pairs = ids.join(pin(pairs).selectExpr("low AS node", "high"))
+        pairs = ids.join(pin_compact(pairs).selectExpr("low AS node", "high"))
         pairs = ids.join(pairs.selectExpr("first_id AS one", "high AS node"))
         ordered = F.array_sort(F.array("one", "first_id"))
         return pairs.select(ordered[0].alias("doc_id"), ordered[1].alias("other_id"))
@@ -93,7 +93,7 @@ class JaccardJoin:
         text = frames.utf8()
         size = frames.in_batches(partial(parity.set_sizes, self.scheme), "bigint", text)
         identity = frames.fingerprint(text).alias("text_id"), F.xxhash64(text).alias("owner")
-        return pin(self.docs.select("doc_id", size.alias("n_shingles"), *identity))
+        return pin_compact(self.docs.select("doc_id", size.alias("n_shingles"), *identity))
 
     @cached_property
     def _texts(self) -> DataFrame:
@@ -128,11 +128,11 @@ class JaccardJoin:
             sketch.alias("sketch"),
         )
         weight = F.length("sketch.shingles") / 8 + _SET_OVERHEAD
-        return pin(nodes.select("node", "text_id", "sketch.*", weight.alias("weight")))
+        return pin_compact(nodes.select("node", "text_id", "sketch.*", weight.alias("weight")))
 
     @cached_property
     def _nodes(self) -> DataFrame:
-        return pin(self._sketches.select("node", "text_id", "weight"))
+        return pin_compact(self._sketches.select("node", "text_id", "weight"))
 
     @cached_property
     def _gatherings(self) -> DataFrame:
@@ -146,7 +146,7 @@ class JaccardJoin:
         ranked = shared.withColumn("place", F.row_number().over(common_first))
         followers = ranked.where("place >= needed AND node != leader")
         both = followers.select("leader", F.explode(F.array("node", "leader")).alias("node"))
-        return pin(both.distinct().join(self._nodes.select("node", "weight"), "node"))
+        return pin_compact(both.distinct().join(self._nodes.select("node", "weight"), "node"))
 
     @cached_property
     def _roots(self) -> DataFrame:
@@ -162,10 +162,10 @@ class JaccardJoin:
         placed = split.join(self._gatherings, "left").fillna({"n_blocks": 1})
         placed = placed.selectExpr("leader", "node", "node AS root", f"explode({blocks}) AS tile")
         schema = "leader bigint, node bigint, root bigint"
-        edges = pin(self._in_tiles(placed, parity.connect, schema))
+        edges = pin_compact(self._in_tiles(placed, parity.connect, schema))
         if split.n_rows:
             members = split.keep(edges).distinct().join(self._nodes.drop("text_id"), "node")
-            tiles = self._tiles(pin(members), is_open=F.col("root") != F.col("leader"))
+            tiles = self._tiles(pin_compact(members), is_open=F.col("root") != F.col("leader"))
             edges = edges.union(self._in_tiles(tiles, parity.connect, schema))
         return smallest_reachable(edges.drop("leader"))
 
@@ -175,7 +175,7 @@ class JaccardJoin:
         labels = self._nodes.join(self._roots, "node", "left")
         labels = labels.select("text_id", F.coalesce("root", "node").alias("root"))
         texts = self._texts.join(labels, "text_id", "left")
-        texts = pin(texts.where("n_rows > 1 OR root IS NOT NULL"))
+        texts = pin_compact(texts.where("n_rows > 1 OR root IS NOT NULL"))
         linked = texts.where("root IS NOT NULL")
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_id")).alias("first")
         firsts = linked.groupBy("root").agg(first, F.sum("n_rows").alias("size")).where("size > 1")

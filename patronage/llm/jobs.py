@@ -13,7 +13,7 @@ from patronage.llm.secret_scan import find_secrets
 from patronage.llm.sharding import assign_shards
 from patronage.llm.top_k import search_top_k
 from patronage.operators.lookup import Lookup
-from patronage.workspace import output_folder, pin
+from patronage.workspace import output_folder, pin_compact
 
 # Dealt out in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -57,7 +57,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "archives")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     size = F.length("payload").cast("long")
-    records = pin(warc.read_warc(spark, folder).withColumn("size", size).drop("payload"))
+    records = pin_compact(warc.read_warc(spark, folder).withColumn("size", size).drop("payload"))
     originals = records.selectExpr("record_id AS refers_to", "struct(page_id, size) AS original")
     originals = originals.join(records.select("refers_to").distinct(), "refers_to", "semi")
     return Lookup(originals, "refers_to").join(records, "left").selectExpr(

@@ -1,5 +1,6 @@
 """Byte-level BPE over many texts, tokenizing each distinct word only once."""
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, pairwise
@@ -34,6 +35,8 @@ class Encoder:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """Built on first use, so that only the definition is sent to the executors."""
+        # A task has one core, and a pool of threads in each would only compete for them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

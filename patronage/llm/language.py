@@ -10,16 +10,17 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm import frames
 from patronage.llm.kernels import string_kernel
 from patronage.llm.kernels.string_kernel import Spectrum
-from patronage.workspace import pin_measured
+from patronage.workspace import pin_sized
 
 UNDETERMINED = "und"
 _EXAMPLES_PER_TASK = 250
+_OVERDRAW = 1.5
 
 
 @dataclass(frozen=True)
@@ -41,26 +42,27 @@ class LanguageModel:
     ) -> Self:
         """Learn from `text` and `lang`, and from nothing else.
 
-        Of each language's distinct texts, the `examples_per_language` with the smallest hashes are
-        used, whole. Rows without a language or without a letter are ignored, so a model may know no
+        Of each language's distinct texts, at most `examples_per_language` are drawn by hash and
+        used whole. Rows without a language or without a letter are ignored, so a model may know no
         language at all. There must be no more languages than landmarks.
         """
-        examples, size = pin_measured(
-            _examples(docs, examples_per_language), n_examples=F.count("*")
-        )
-        names = examples.select("lang").distinct().orderBy("lang").limit(n_landmarks + 1)
-        languages = [row.lang for row in names.collect()]
+        usable = docs.where(F.col("lang").isNotNull() & _has_letter())
+        texts = usable.select("lang", frames.utf8().alias("content"))
+        counts = texts.groupBy("lang").agg(F.approx_count_distinct("content"))
+        n_texts = dict(counts.orderBy("lang").limit(n_landmarks + 1).collect())
+        languages = list(n_texts)
         if len(languages) > n_landmarks:
             raise ValueError(f"{n_landmarks} landmarks are too few for so many languages")
         if not languages:
             return cls([], np.zeros((1 << spectrum.bits, 1), np.float32), spectrum)
 
+        examples, size = pin_sized(_examples(texts, n_texts, examples_per_language))
         window = F.substring("content", 1, spectrum.window_bytes)
         chosen = examples.orderBy("draw", "lang").limit(n_landmarks).select(window)
         landmarks = sorted(bytes(row[0]) for row in chosen.collect())
         label = F.array_position(F.lit(languages), F.col("lang")) - 1
         labelled = examples.select("content", label.alias("label"))
-        shares = labelled.repartition(1 + size["n_examples"] // _EXAMPLES_PER_TASK).mapInArrow(
+        shares = labelled.repartition(1 + size.n_rows // _EXAMPLES_PER_TASK).mapInArrow(
             partial(string_kernel.moments, spectrum, landmarks, len(languages)),
             string_kernel.MOMENTS_SCHEMA,
         )
@@ -103,15 +105,15 @@ class LanguageModel:
         return judged.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _examples(docs: DataFrame, per_language: int) -> DataFrame:
-    """Each task keeps its own best few per language, so no language is gathered whole."""
-    usable = docs.where(F.col("lang").isNotNull() & _has_letter())
-    texts = usable.select("lang", frames.utf8().alias("content"), F.xxhash64("text").alias("lot"))
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = texts.select("lang", "lot").distinct().withColumn("draw", draw)
-    drawn = frames.Sieve(lots.where(F.col("draw") <= per_language), "lang", "lot")
-    return drawn.inner(texts).distinct()
+def _examples(texts: DataFrame, n_texts: dict[str, int], per_language: int) -> DataFrame:
+    """A hash first thins each language to a little over its quota, so none is gathered whole."""
+    shares = [_OVERDRAW * per_language / n for n in n_texts.values()]
+    share = F.map_from_arrays(F.lit(list(n_texts)), F.lit(shares))[F.col("lang")]
+    lot = F.xxhash64("content") / 2.0**64 + 0.5
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy(lot))
+    drawn = texts.where(lot <= share).distinct().withColumn("draw", draw)
+    return drawn.where(F.col("draw") <= per_language)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patronage.llm import frames
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import dense_ids
-from patronage.workspace import pin, pin_measured
+from patronage.workspace import pin_compact, pin_measured
 
 LOT_BITS, BUCKET_BITS = 60, 12
 
@@ -53,10 +53,10 @@ def plan_mix(
     size = F.coalesce((word_count() if size is None else size).cast("long"), F.lit(0))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - LOT_BITS)
     rows = frames.wrap(docs, source=F.col("source"), size=size, lot=lot)
-    lots = pin(rows.drop("row"))
+    lots = pin_compact(rows.drop("row"))
     sizes = lots.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    sources = pin(_by_source(weights.where("weight > 0")).join_even(sizes, "left"))
+    sources = pin_compact(_by_source(weights.where("weight > 0")).join_even(sizes, "left"))
 
     level = _water_level(sources, budget, max_epochs)
     limit = F.col("source_size") * float(max_epochs)
@@ -109,7 +109,7 @@ def _thresholds(lots: DataFrame, rests: DataFrame) -> DataFrame:
     for shift in range(LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         inside = F.shiftright("lot", shift + BUCKET_BITS) == F.col("prefix")
         lots = _by_source(searches).join(lots.select("source", "size", "lot")).where(inside)
-        lots = lots if shift + BUCKET_BITS == LOT_BITS else pin(lots)
+        lots = lots if shift + BUCKET_BITS == LOT_BITS else pin_compact(lots)
         buckets = lots.groupBy("source", "wanted", F.shiftright("lot", shift).alias("prefix")).agg(
             F.sum("size").alias("size"), F.min("lot").alias("low"), F.max("lot").alias("high")
         )

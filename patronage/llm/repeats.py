@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from patronage.llm import frames
 from patronage.llm.kernels import passages as kernel
 from patronage.operators.lookup import Lookup
-from patronage.workspace import pin, pin_measured
+from patronage.workspace import pin_compact
 
 SHARD_BYTES = 1 << 20
 
@@ -54,12 +54,10 @@ def remove_repeats(
     anchor_length = max(1, 2 * min_length // 5)
     while n_bytes:
         passages = _shared_passages(pieces, n_bytes, min_length, anchor_length)
-        judged, left = pin_measured(
-            _judge(passages, min_length, shard_bytes), n_bytes=F.sum(F.length("content"))
-        )
+        judged = pin_compact(_judge(passages, min_length, shard_bytes))
         marks.append(judged.where("content IS NULL").drop("content"))
         pieces = judged.where("content IS NOT NULL").drop("end")
-        n_bytes, anchor_length = left["n_bytes"], min_length
+        n_bytes, anchor_length = pieces.agg(F.sum(F.length("content"))).first()[0], min_length
     return _cut(docs, reduce(DataFrame.union, marks))
 
 
@@ -91,7 +89,8 @@ def _shared_passages(pieces: DataFrame, n_bytes: int, length: int, anchor_length
     )
     ranges = _sorted_lists(homes, ["owner"], F.struct("note", "home"), "ranges")
     holders = frames.Sieve(ranges, "owner").inner(pieces)
-    return pin(holders.mapInArrow(partial(kernel.cut_passages, length), f"{_EXCERPT}, home bigint"))
+    cut = partial(kernel.cut_passages, length)
+    return pin_compact(holders.mapInArrow(cut, f"{_EXCERPT}, home bigint"))
 
 
 def _judge(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patronage.llm import bin_packing, frames
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
-from patronage.workspace import pin
+from patronage.workspace import pin_compact
 
 # Group sizes are rounded up to this many leading bits. That adds at most 0.1%, and bounds the
 # histogram at 55,000 rows whatever the data.
@@ -43,7 +43,7 @@ def assign_shards(
         raise ValueError("give either a positive capacity or a positive number of shards")
     wrapped = frames.wrap(rows, size=size.cast("long"), key=group, rank=order)
     # The serial number keeps even identical rows from crowding into one range partition.
-    wrapped = pin(wrapped.withColumn("serial", F.monotonically_increasing_id()))
+    wrapped = pin_compact(wrapped.withColumn("serial", F.monotonically_increasing_id()))
     load = _round_up(F.greatest(F.sum("size"), F.lit(1))).alias("load")
     groups = number_rows(wrapped.groupBy("key").agg(load), [F.desc("load"), "key"], "place", 0)
 

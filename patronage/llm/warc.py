@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from patronage.llm import frames
 from patronage.llm.kernels import warc_format
 from patronage.sources.folders import change_suffix
-from patronage.workspace import pin
+from patronage.workspace import pin_compact
 
 _HEADER = ("record_id", "record_type", "page_id", "url", "payload_digest", "refers_to")
 # Below 16 MiB, the last byte of a gzip member, the top byte of its length, is zero.
@@ -62,7 +62,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = frames.utf8("html")
     digest = F.sha1(payload).alias("digest")
     pages = pages.select("page_id", "url", digest, payload.alias("payload"))
-    listed = pin(pages.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
+    listed = pin_compact(pages.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
     counted = listed.groupBy("digest").agg(first, F.count("*").alias("n_pages"))
     repeated = frames.Sieve(counted.where("n_pages > 1"), "digest", skewed_like=listed)
