@@ -1,49 +1,52 @@
 """Byte-level BPE over many texts, tokenizing each distinct word only once."""
 
-import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from patronage.llm.kernels.batches import bounds_of, byte_lengths, flat_bytes, portions
+from patronage.llm.kernels.batches import byte_lengths, flat_bytes, portions
 from patronage.llm.kernels.words import is_space
 
 ID_TYPE = np.dtype("<u4")
 # The cache starts afresh once it holds this many words. Longer words are not worth keeping.
-_CACHE_WORDS, _CACHED_LENGTH = 1 << 19, 40
+_CACHE_WORDS, _CACHED_LENGTH = 1 << 21, 40
+_CACHE = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
 _PORTION_BYTES = 1 << 22
-_WORDS_AT_ONCE = 2048
 # The last byte but one of every white-space character beyond ASCII is among these.
 _BEFORE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+# Latin-1 letters after an optional space, which the pre-tokenizer would leave in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# A byte-level vocabulary spells the unprintable bytes with the characters from 256 on.
+_SPELLING = dict(zip([*range(33), *range(127, 161), 173], count(256)))
 
 
 class Encoder:
     """Gives exactly the ids of a `tokenizers` definition, without adding special tokens.
 
-    A byte-level pre-tokenizer never joins white space to what precedes it, so texts can be cut
-    there into words that recur. Any other kind of tokenizer is given whole texts.
+    A byte-level pre-tokenizer never joins white space to what precedes it, or punctuation to a
+    letter. So texts can be cut there into words that recur. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.cache: dict[bytes, bytes] = {}
+        self.cache = _CACHE.empty_table()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """Built on first use, so that only the definition is sent to the executors."""
-        # A task has one core, and a pool of threads in each would only compete for them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def cuts_at_spaces(self) -> bool:
+    def goes_by_words(self) -> bool:
         """Whether a text's ids are those of its words, end to end."""
         splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
         return (
@@ -51,44 +54,49 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(t.content.split() == [t.content] and not t.rstrip for t in added.values())
+            and all(re.fullmatch(r"<[^\s.,]+>", t.content) and not t.rstrip for t in added.values())
         )
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text."""
         for part in portions(byte_lengths(texts), _PORTION_BYTES):
             data, bounds = flat_bytes(texts[part])
-            cuts = self._cuts(data, bounds)
+            cuts = self._cuts(data, bounds).astype(np.int32)
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-            words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-            words = words.dictionary_encode()
-            packed = self._look_up(words.dictionary.to_pylist())
-            n_ids = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-            known = np.frombuffer(b"".join(packed), ID_TYPE)
-            lists = pa.LargeListArray.from_arrays(bounds_of(n_ids), known).take(words.indices)
+            words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+            lists = self._look_up(words.dictionary).take(words.indices)
             ids, id_bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
             for start, stop in pairwise(id_bounds[np.searchsorted(cuts, bounds)].tolist()):
                 yield ids[start:stop]
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
+        if self.goes_by_words:
+            is_letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+            is_cut[1:-1] = is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
             space = is_space(data)
             after_word = np.flatnonzero(space[2:] & ~space[1:-1])
             is_cut[after_word + 2] = ~_BEFORE_WIDE_SPACE[data[after_word]]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The cache is in columns, a fifth of a dictionary's size."""
         if len(self.cache) > _CACHE_WORDS:
-            self.cache.clear()
-        packed = list(map(self.cache.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for indexes in batched(missing, _WORDS_AT_ONCE):
-            texts = [words[index].decode(errors="replace") for index in indexes]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(indexes, encodings):
-                packed[index] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[index]) <= _CACHED_LENGTH:
-                    self.cache[words[index]] = packed[index]
-        return packed
+            self.cache = _CACHE.empty_table()
+        places = pc.index_in(self.cache["word"], words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        new_words = words.take(missing)
+        new_ids = map(self._tokenize, new_words.to_numpy(zero_copy_only=False))
+        new = pa.table([new_words, list(new_ids)], schema=_CACHE)
+        found = pa.concat_tables([self.cache.filter(places.is_valid()), new])
+        worth_keeping = new.filter(byte_lengths(new_words) <= _CACHED_LENGTH)
+        self.cache = pa.concat_tables([self.cache, worth_keeping])
+        return found["ids"].combine_chunks().take(np.argsort(np.append(known, missing)))
+
+    def _tokenize(self, word: bytes) -> list[int]:
+        if self.goes_by_words and _PLAIN_WORD.fullmatch(word):
+            spelled = word.decode("latin-1").translate(_SPELLING)
+            return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
