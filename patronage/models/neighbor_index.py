@@ -3,7 +3,9 @@
 Each function returns the points and the ranges that `page_ranges` takes.
 """
 
-from pyspark.sql import DataFrame, Window
+from math import pi
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import array_sum, dot
@@ -15,6 +17,8 @@ from patronage.workspace import pin
 
 # Widens every range by more than rounding can move a position.
 _SLACK = 1e-5
+# A score must exceed the floor by more than this to be rounded to a higher one.
+_LEAST_GAIN = 4.9e-10
 # With this many common items a similarity is 1 or -1, and with fewer it is undefined.
 _FEWEST_COMMON = "if(measure = 'pearson', 2, 1)"
 _CANDIDATE = "candidate", "measure", "weight"
@@ -30,11 +34,9 @@ def by_overlap(targets: DataFrame, candidates: DataFrame) -> tuple[DataFrame, Da
     key = "xxhash64(measure, item) AS key"
     cells = candidates.selectExpr("*", "explode(items) AS item")
     wanted = targets.selectExpr("*", "size(items) AS n_items").drop("centred")
+    least = f"(floor + {_LEAST_GAIN})"
     ranges = _rarest_first(wanted, "target", cells).selectExpr(
-        "target",
-        key,
-        f"floor * n_items - {_SLACK} AS low",
-        f"coalesce(try_divide(n_left, floor), double('inf')) + n_left - n_items + {_SLACK} AS high",
+        "target", key, f"{least} * n_items AS low", f"n_left / {least} + n_left - n_items AS high"
     )
     points = cells.selectExpr(*_CANDIDATE, key, "double(size(items)) AS position")
     return points, ranges.where("low <= high")
@@ -46,8 +48,9 @@ def by_direction(
     """For cosine and Pearson: profiles by a set of common items, and by their direction on it.
 
     Unit vectors with a cosine above f are less than sqrt(2 - 2f) apart, and so are their positions
-    along any axis. On the fewest common items there are two directions only, and of the candidates
-    that agree in direction and items none but the first `limit` can be listed.
+    along any axis. One axis cuts them into strips as wide as an average range, and a second orders
+    each strip. On the fewest common items there are two directions only, and of the candidates that
+    agree in direction and items none but the first `limit` can be listed.
     """
     item_set = F.unhex(F.md5(F.to_json(F.struct("measure", "items"))))
     targets = targets.withColumn("own", item_set)
@@ -58,9 +61,13 @@ def by_direction(
         lambda: _positions(targets, views, "own"),
         lambda: _positions(candidates, views, "their"),
     )
-    radius = f"(sqrt(2 - 2 * floor) + {_SLACK})"
-    ends = f"position - {radius} AS low", f"position + {radius} AS high"
-    ranges = asking.selectExpr("target", "key", *ends)
+    radius = F.sqrt(2 - 2 * F.col("floor")) + _SLACK
+    width, across = 2 * targets.agg(F.avg(radius)).first()[0], F.col("across")
+    strips = F.sequence(F.floor((across - radius) / width), F.floor((across + radius) / width))
+    key = F.xxhash64("measure", "common", "strip").alias("key")
+    ends = (F.col("position") - radius).alias("low"), (F.col("position") + radius).alias("high")
+    ranges = asking.withColumn("strip", F.explode(strips)).select("target", key, *ends)
+    filed = filed.withColumn("strip", F.floor(across / width)).select("*", key)
 
     is_sign = F.expr(f"size(common) = {_FEWEST_COMMON}")
     signs = filed.where(is_sign).withColumn("sign", F.signum("position"))
@@ -98,8 +105,12 @@ def _positions(profiles: DataFrame, views: DataFrame, item_set: str) -> DataFram
     """Each profile once per set of common items on which it has a direction."""
     values, length = F.col("values"), F.sqrt(dot(F.col("values"), F.col("values")))
     mean = F.when(F.col("measure") == "pearson", array_sum(values) / F.size(values)).otherwise(0)
-    # Any axis will do; an irregular one keeps different directions from sharing a position.
-    axis = F.transform(values, lambda _, index: F.cos(1 + 2 * index))
+
+    def along(phase: float) -> Column:
+        """Any axis will do; an irregular one keeps different directions from sharing a position."""
+        axis = F.transform(values, lambda _, index: F.cos(phase + 2 * index))
+        return dot(values, axis) / length / F.sqrt(dot(axis, axis))
+
     return (
         Lookup(views.select(item_set, "common").distinct(), item_set)
         .join(profiles)
@@ -107,6 +118,5 @@ def _positions(profiles: DataFrame, views: DataFrame, item_set: str) -> DataFram
         .withColumn("mean", mean)
         .withColumn("values", F.transform(values, lambda value: value - F.col("mean")))
         .where(length >= MIN_SPREAD / 2)
-        .withColumn("position", dot(values, axis) / length / F.sqrt(dot(axis, axis)))
-        .withColumn("key", F.xxhash64("measure", "common"))
+        .withColumns({"position": along(1), "across": along(1 + pi / 2)})
     )

@@ -42,7 +42,7 @@ def publish_once(spark: SparkSession, folder: str, write: Write, inputs: str) ->
 
 def follow(spark: SparkSession, path: str) -> str:
     """The current version if `path` holds a published result, and otherwise `path` itself."""
-    return _newest_finished(spark, path) or path
+    return current_version(spark, path) if exists(spark, f"{path}/{POINTER}") else path
 
 
 def current_version(spark: SparkSession, folder: str) -> str:

@@ -2,6 +2,7 @@ import random
 from math import hypot
 from statistics import correlation, fmean, pstdev
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -208,15 +209,20 @@ def sparse(n_users):
 
 
 @pytest.mark.parametrize(("measure", "users"), [("jaccard", sparse), ("cosine", overlapping)])
-def test_four_times_the_users_take_far_below_sixteen_times_the_work(spark, work, measure, users):
-    def totals(n_users):
+def test_work_grows_far_more_slowly_than_the_pairs(spark, monkeypatch, work, measure, users):
+    """Four times the users have sixteen times the pairs, and take one more whole wave."""
+    monkeypatch.setattr(top_matches, "WAVE_GROWTH", 4)
+    monkeypatch.setattr(neighbor_search, "PAGES_PER_BLOCK", 20)
+
+    def last_and_total(n_users):
         work.clear()
-        profiles = Profiles.of(cells_frame(spark, users(n_users)))
-        nearest_neighbors(profiles, profiles, [measure], limit=3, block_cells=2_600)
-        return [sum(column) for column in zip(*work)]
+        ratings = users(n_users)
+        profiles = Profiles.of(cells_frame(spark, ratings))
+        nearest_neighbors(profiles, profiles, [measure], 3, block_cells=150 * len(ratings[0]))
+        return np.array([work[-1], np.sum(work, axis=0)])
 
-    for small, large in zip(totals(1_000), totals(4_000)):
-        assert large < 8 * small
+    last_wave, all_waves = last_and_total(2_400) / last_and_total(600)
+    assert max(last_wave) < 7 and max(all_waves) < 10, (last_wave, all_waves)
 
 
 @pytest.mark.parametrize(("bucket_lists", "is_widened"), [(16, False), (1, True)])
