@@ -103,8 +103,10 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, repeats counted."""
-    docs = _documents(spark, data_dir, "source")
-    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    measures = {"size": mixing.word_count(), "key": mixing.document_key()}
+    rows = pin_compact(_documents(spark, data_dir, "source").withColumns(measures).drop("text"))
+    weights = mixing.cyclic_weights(rows, SOURCE_WEIGHTS)
+    planned = mixing.plan_mix(rows, weights, rows.size, rows.key)
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )

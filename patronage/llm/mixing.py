@@ -24,6 +24,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def document_key() -> Column:
+    """A number that tells documents apart, also those that share an id."""
+    return F.xxhash64("doc_id", "text")
+
+
 def cyclic_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Deal `weights` out again and again to the sources in code-point order, null last."""
     turn = F.pmod(F.col("number") - 1, len(weights)).cast("int")
@@ -35,6 +40,7 @@ def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
     size: Column | None = None,
+    key: Column | None = None,
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
@@ -46,12 +52,13 @@ def plan_mix(
     is shared out again. A source without a positive weight gets nothing. Each source misses its
     target by at most half of one document.
 
-    Null is a source like any other, and a null size is 0. Rows with the same `doc_id` and `text`
-    draw one lot, so they count as one document of their joint size. The result does not depend on
-    partitioning. Other columns are kept, unless they have one of the four names.
+    Null is a source like any other, and a null size is 0. Rows with the same `key`, by default
+    their id and text, draw one lot and count as one document of their joint size. The result does
+    not depend on partitioning. Other columns are kept, unless they have one of the four names.
     """
     size = F.coalesce((word_count() if size is None else size).cast("long"), F.lit(0))
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - LOT_BITS)
+    hashed = F.xxhash64(F.lit(seed), document_key() if key is None else key)
+    lot = F.shiftrightunsigned(hashed, 64 - LOT_BITS)
     rows = frames.wrap(docs, source=F.col("source"), size=size, lot=lot)
     lots = pin_compact(rows.drop("row"))
     sizes = lots.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -73,9 +80,9 @@ def plan_mix(
 
 def mix(docs: DataFrame, weights: DataFrame, size: Column | None = None, **options) -> DataFrame:
     """The unchanged documents, each as often as `plan_mix` takes it."""
-    inputs = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    rows = frames.wrap(docs, **inputs, size=word_count() if size is None else size)
-    planned = plan_mix(rows, weights, F.col("size"), **options)
+    size = word_count() if size is None else size
+    rows = frames.wrap(docs, source=F.col("source"), size=size, key=document_key())
+    planned = plan_mix(rows, weights, F.col("size"), F.col("key"), **options)
     return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

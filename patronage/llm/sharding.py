@@ -45,7 +45,7 @@ def assign_shards(
     # The serial number keeps even identical rows from crowding into one range partition.
     wrapped = pin_compact(wrapped.withColumn("serial", F.monotonically_increasing_id()))
     load = _round_up(F.greatest(F.sum("size"), F.lit(1))).alias("load")
-    groups = number_rows(wrapped.groupBy("key").agg(load), [F.desc("load"), "key"], "place", 0)
+    groups = pin_compact(wrapped.groupBy("key").agg(load))
 
     histogram = [tuple(row) for row in groups.groupBy("load").count().collect()]
     capacity = capacity or bin_packing.smallest_capacity(histogram, n_shards)
@@ -56,8 +56,10 @@ def assign_shards(
         lambda places: pa.array(bins[np.searchsorted(ends, places, "right")]), "int", "place"
     )
 
+    groups = number_rows(groups, [F.desc("load"), "key"], "place", start=0)
     shards = Lookup(groups.select("key", "place", shard.alias("shard")), "key", null_safe=True)
-    lined_up = number_rows(shards.join(wrapped), ["shard", "place", "rank", "serial"], "position")
+    assigned = pin_compact(shards.join(wrapped))
+    lined_up = number_rows(assigned, ["shard", "place", "rank", "serial"], "position")
     firsts = Lookup(lined_up.groupBy("shard").agg(F.min("position").alias("first")), "shard")
     slot = F.col("position") - F.col("first")
     return frames.unwrap(firsts.join(lined_up), "shard", slot.alias("slot"))

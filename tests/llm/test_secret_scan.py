@@ -24,7 +24,7 @@ STRUCTURED = [
     "AbstractSingletonProxyFactoryBean2",
     "abcdefghijklmnopqrstuvwxyz0123",
     "x1x1x1x1x1x1x1x1x1x1x1x1x1",
-    "report_2024q3_final_version_for_review",
+    "report_2024q3_final_version_for_print",
     "usr/local/lib/python3/site/packages",
 ]
 
