@@ -14,8 +14,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     smallest neighbour as parent. The edge to the parent is moved on to the grandparent, and any
     other edge to the parents of its ends, until only stars are left. Chains halve in every pass.
     """
-    edges, n_moved = _downward(edges.withColumn("moved", F.lit(True)))
-    while n_moved:
+    edges, _ = _downward(edges.withColumn("moved", F.lit(True)))
+    while True:
         lowest = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
         parents = Lookup(lowest, "child")
         upper = parents.join(edges.withColumn("child", F.col("node")))
@@ -28,12 +28,13 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
                 "root != own OR parent IS NOT NULL AS moved",
             )
         )
-    return edges
+        if not n_moved:
+            return parents.table.toDF("node", "root")
 
 
 def _downward(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    distinct = edges.where("node != root").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
     progress = Observation()
-    pinned = pin_compact(distinct.observe(progress, F.count_if("moved").alias("n")).drop("moved"))
+    proper = edges.where("node != root").observe(progress, F.count_if("moved").alias("n"))
+    pinned = pin_compact(proper.select(*ends))
     return pinned, progress.get["n"]

@@ -15,6 +15,7 @@ sets differ in at most `d` shingles, which follows from their sizes and the thre
 Shingles are compared by 64-bit hashes. No candidate is ever capped or sampled.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import cached_property, partial
 
@@ -79,10 +80,10 @@ class JaccardJoin:
 
         Near copies make quadratically many pairs, which `components` never lists.
         """
-        everyone = self._gatherings.withColumn("root", F.col("node"))
-        tiles = self._tiles(everyone, is_open=F.lit(True))
+        tiles = self._tiles(self._gatherings, is_open=F.lit(True))
         pairs = self._in_tiles(tiles, parity.list_links, "low bigint, high bigint").distinct()
-        ids = Lookup(self._nodes.join(self._texts, "text_id").select("node", "first_id"), "node")
+        ids = self._sketches.join(self._texts, "text_id").select("node", "first_id")
+        ids = Lookup(ids, "node")
         pairs = ids.join(pin_compact(pairs).selectExpr("low AS node", "high"))
         pairs = ids.join(pairs.selectExpr("first_id AS one", "high AS node"))
         ordered = F.array_sort(F.array("one", "first_id"))
@@ -110,7 +111,8 @@ class JaccardJoin:
             parity.count_shared,
             "owner bigint, needed int, shared bigint",
         )
-        bands = counts.groupBy("owner", "needed").agg(F.sum("shared").alias("shared"))
+        by_band = counts.repartition("owner").groupBy("owner", "needed")
+        bands = by_band.agg(F.sum("shared").alias("shared"))
         rarity = F.min(F.floor(255.0 * F.col("needed") / F.col("shared"))).alias("rarity")
         return bands.where("shared >= needed").groupBy("owner").agg(rarity)
 
@@ -127,26 +129,21 @@ class JaccardJoin:
             frames.fingerprint(F.col("text")).alias("text_id"),
             sketch.alias("sketch"),
         )
-        weight = F.length("sketch.shingles") / 8 + _SET_OVERHEAD
-        return pin_compact(nodes.select("node", "text_id", "sketch.*", weight.alias("weight")))
-
-    @cached_property
-    def _nodes(self) -> DataFrame:
-        return pin_compact(self._sketches.select("node", "text_id", "weight"))
+        return pin_compact(nodes.select("node", "text_id", "sketch.*"))
 
     @cached_property
     def _gatherings(self) -> DataFrame:
-        """Each node with the leaders of its rarest keys. Linked nodes have a leader in common."""
+        """Each set with the leaders of its rarest keys. Linked sets have a leader in common."""
         bands = self._sketches.select("node", F.posexplode("bands").alias("band", "own"))
         keys = bands.select("node", "band", "own.needed", F.explode("own.keys").alias("key"))
         holders = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
         shared = Lookup(holders.where("n > 1"), "key").join(keys)
         # Leaving out the `needed - 1` most common keys leaves the `d + 1` rarest.
         common_first = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
-        ranked = shared.withColumn("place", F.row_number().over(common_first))
-        followers = ranked.where("place >= needed AND node != leader")
-        both = followers.select("leader", F.explode(F.array("node", "leader")).alias("node"))
-        return pin_compact(both.distinct().join(self._nodes.select("node", "weight"), "node"))
+        ranked = shared.repartition("node").withColumn("place", F.row_number().over(common_first))
+        members = ranked.where("place >= needed OR node = leader").select("node", "leader")
+        sets = self._sketches.select("node", "shingles").hint("merge")
+        return pin_compact(members.distinct().join(sets, "node").withColumn("root", F.col("node")))
 
     @cached_property
     def _roots(self) -> DataFrame:
@@ -160,19 +157,19 @@ class JaccardJoin:
         split = Lookup(sizes.where("n_blocks > 1"), "leader")
         blocks = "if(node = leader, sequence(0, n_blocks - 1), array(pmod(hash(node), n_blocks)))"
         placed = split.join(self._gatherings, "left").fillna({"n_blocks": 1})
-        placed = placed.selectExpr("leader", "node", "node AS root", f"explode({blocks}) AS tile")
-        schema = "leader bigint, node bigint, root bigint"
-        edges = pin_compact(self._in_tiles(placed, parity.connect, schema))
+        placed = placed.selectExpr("*", f"explode({blocks}) AS tile")
+        edges = pin_compact(self._connect(placed, "n_blocks > 1 AND (node != leader OR tile = 0)"))
         if split.n_rows:
-            members = split.keep(edges).distinct().join(self._nodes.drop("text_id"), "node")
-            tiles = self._tiles(pin_compact(members), is_open=F.col("root") != F.col("leader"))
-            edges = edges.union(self._in_tiles(tiles, parity.connect, schema))
-        return smallest_reachable(edges.drop("leader"))
+            members = edges.where("shingles IS NOT NULL")
+            tiles = self._tiles(members, is_open=F.col("root") != F.col("leader"))
+            edges = edges.union(self._connect(tiles, goes_on="false"))
+        return smallest_reachable(edges.select("node", "root"))
 
     @cached_property
     def _classes(self) -> DataFrame:
         """For the texts in components of several rows, the smallest id and whether it is theirs."""
-        labels = self._nodes.join(self._roots, "node", "left")
+        nodes = self._sketches.select("node", "text_id")
+        labels = Lookup(self._roots, "node").join_even(nodes, "left")
         labels = labels.select("text_id", F.coalesce("root", "node").alias("root"))
         texts = self._texts.join(labels, "text_id", "left")
         texts = pin_compact(texts.where("n_rows > 1 OR root IS NOT NULL"))
@@ -187,7 +184,7 @@ class JaccardJoin:
         )
 
     def _n_blocks(self, counts: Column) -> Column:
-        weight = F.sum(F.when(counts, F.col("weight")).otherwise(0))
+        weight = F.sum(F.when(counts, F.length("shingles") / 8 + _SET_OVERHEAD).otherwise(0))
         return F.least(F.ceil(weight / self.block_shingles), F.count_if(counts))
 
     def _tiles(self, members: DataFrame, is_open: Column) -> DataFrame:
@@ -200,7 +197,10 @@ class JaccardJoin:
         met = sizes.join(members).withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         return met.withColumn("tile", F.sort_array(F.array(own, "other")))
 
-    def _in_tiles(self, placed: DataFrame, kernel, schema: str) -> DataFrame:
-        rows = placed.select("leader", "node", "root", F.xxhash64("leader", "tile").alias("tile"))
-        rows = rows.join(self._sketches.select("node", "shingles").hint("merge"), "node")
+    def _connect(self, placed: DataFrame, goes_on: str) -> DataFrame:
+        schema = "leader bigint, node bigint, root bigint, shingles binary"
+        return self._in_tiles(placed.withColumn("goes_on", F.expr(goes_on)), parity.connect, schema)
+
+    def _in_tiles(self, placed: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        rows = placed.withColumn("tile", F.xxhash64("leader", "tile"))
         return frames.map_groups(rows, "tile", partial(kernel, self.scheme), schema)

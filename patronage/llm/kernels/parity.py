@@ -141,7 +141,7 @@ class Tile:
 def connect(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the sets that are connected within a tile the smallest of their roots.
 
-    Sets that already have the same root are not compared.
+    Sets that already have the same root are not compared. Only a set that `goes_on` is returned.
     """
     for table, bounds in whole_groups(batches, "tile"):
         all_roots = table["root"].to_numpy().copy()
@@ -152,7 +152,9 @@ def connect(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
                     if roots[one] != roots[other] and tile.linked(one, other):
                         low, high = sorted(roots[[one, other]])
                         roots[roots == high] = low
-        yield from table.select(["leader", "node"]).append_column("root", [all_roots]).to_batches()
+        chosen = pa.array(np.arange(len(table)), mask=~table["goes_on"].to_numpy())
+        connected = table.select(["leader", "node"]).append_column("root", [all_roots])
+        yield from connected.append_column("shingles", table["shingles"].take(chosen)).to_batches()
 
 
 def list_links(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
