@@ -15,6 +15,17 @@ Batches = Iterator[pa.RecordBatch]
 
 # The bitmap of a `Sieve` has at most this many 64-bit words, so it can always be broadcast.
 SIEVE_WORDS = 1 << 20
+_BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
+
+def limit_batches(rows: DataFrame) -> None:
+    """Have the session hand texts to Python in small batches, unless it has a limit of its own.
+
+    A batch exists several times over outside the JVM's heap, where an executor has little room.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def utf8(text: str = "text") -> Column:

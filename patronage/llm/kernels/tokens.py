@@ -68,6 +68,7 @@ class Encoder:
             ids, id_bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
             for start, stop in pairwise(id_bounds[np.searchsorted(cuts, bounds)].tolist()):
                 yield ids[start:stop]
+            pa.default_memory_pool().release_unused()
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
