@@ -28,6 +28,22 @@ def limit_batches(rows: DataFrame) -> None:
         settings.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def releasing_memory(kernel: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The kernel, handing freed memory back when it ends, since its worker outlives the task."""
+
+    def run(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    # The system pool is the C allocator, which NumPy and the tokenizer use as well.
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column; null has none."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
@@ -83,7 +99,7 @@ def map_groups(
 ) -> DataFrame:
     """Stream very many small groups through a kernel, without the cost of one call for each."""
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), key)
-    return dealt.sortWithinPartitions(key).mapInArrow(kernel, schema)
+    return dealt.sortWithinPartitions(key).mapInArrow(releasing_memory(kernel), schema)
 
 
 def shared_keys(
@@ -100,11 +116,14 @@ def shared_keys(
     """
     n_buckets = shuffle_partitions(rows.sparkSession) + int(n_entries / key_blocks.ENTRIES_AT_ONCE)
 
+    @releasing_memory
     def pack(batches: Batches) -> Batches:
         return key_blocks.pack(entries_of(batches), n_buckets)
 
     def match(blocks: pa.Table) -> pa.Table:
-        return report(*key_blocks.shared_entries(blocks))
+        shared = report(*key_blocks.shared_entries(blocks))
+        _release_memory()
+        return shared
 
     blocks = rows.sortWithinPartitions("owner").mapInArrow(pack, key_blocks.BLOCK_SCHEMA)
     return blocks.groupBy("bucket").applyInArrow(match, schema)

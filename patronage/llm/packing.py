@@ -54,9 +54,11 @@ def pack_documents(
     packer = open_windows.Packer(length, n_open, max_padding)
     schema = from_arrow_schema(open_windows.SEQUENCE_SCHEMA)
 
+    @frames.releasing_memory
     def pack(batches: frames.Batches) -> frames.Batches:
         return packer.sequences(open_windows.document_pieces(encoder.value, end_id, batches))
 
+    @frames.releasing_memory
     def merge(batches: frames.Batches) -> frames.Batches:
         return packer.sequences(open_windows.sequence_pieces(batches))
 
