@@ -1,5 +1,7 @@
 """Each corpus operator applied to a folder of Parquet tables, with a compact report per row."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,15 @@ from patronage.llm import frames, mixing, warc
 from patronage.llm.jaccard_join import JaccardJoin
 from patronage.llm.language import LanguageModel
 from patronage.llm.packing import pack_documents
+from patronage.llm.pieces import PieceTokenizer
 from patronage.llm.quality import judge_quality
 from patronage.llm.repeats import remove_repeats
 from patronage.llm.secret_scan import find_secrets
 from patronage.llm.sharding import assign_shards
 from patronage.llm.top_k import search_top_k
+from patronage.llm.vector_codes import VectorCodes
+from patronage.llm.vectors import floored
+from patronage.llm.whitening import Whitening
 from patronage.operators.lookup import Lookup
 from patronage.workspace import output_folder, pin_compact
 
@@ -137,3 +143,56 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest inner products with other embeddings, for every hundredth id."""
     rows = read_table(spark, data_dir, "embeddings")
     return search_top_k(rows.where("vec_id % 100 = 0"), rows, k=10)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened components, after a move to integers far from zero.
+
+    `deviation` is the squared distance from the mean of the `n` distinct vectors, times `n`
+    squared. It is exact, or null if it exceeds 64 bits.
+    """
+    vector = floored("embedding", 64, shift=1_000_000).alias("vector")
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    model = Whitening.fit(rows, "vector", n_components=16)
+    n, origin = model.n_vectors, model.origin
+    sums = F.lit([n * int(base) + int(rest) for base, rest in zip(origin, model.offset_sums)])
+    gaps = F.zip_with("vector", sums.cast("array<long>"), lambda x, s: F.zeroifnull(x) * n - s)
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda a, x: F.try_add(a, F.try_multiply(x, x)))
+    whitened = model.transform(rows, "vector").withColumn("deviation", deviation)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of the ids and of their text."""
+    tokenizer = PieceTokenizer(spark)
+    return tokenizer.decode(tokenizer.encode(_documents(spark, data_dir))).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code and squared error, with the total error of its label."""
+    vector = floored("embedding", 256).alias("vector")
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "label", vector)
+    model = VectorCodes.fit(rows, n_parts=16, n_entries=64, n_rounds=2)
+    coded = pin_compact(model.encode(rows).drop("vector"))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    entries = ",".join(map(str, model.codebooks.ravel()))
+    return Lookup(totals, "label", null_safe=True).join(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+EMBEDDINGS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+)
 # Names that the operators use for their own columns.
 CLASHING = (
     "row", "owner", "node", "root", "text_id", "doc", "variant", "start", "content", "marks", "cut",
     "size", "key", "lot", "weight", "target", "copies", "shard", "slot", "kept", "ratio", "words",
     "secrets", "score", "lang_pred", "label", "ids", "number", "vector", "_word", "_salt", "a.b",
+    "whitened", "code", "error", "decoded", "packed",
 )
 
 
@@ -55,5 +59,12 @@ def documents(spark, rows, n_partitions=3):
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def embeddings(spark, rows, n_partitions=3):
+    """Rows of `vec_id`, `embedding` and optionally `label`."""
+    table = pa.Table.from_pylist([dict(zip(EMBEDDINGS.names, row)) for row in rows], EMBEDDINGS)
+    return spark.createDataFrame(table).repartition(n_partitions)
+
+
 def with_clashes(frame):
-    return frame.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
+    added = (name for name in CLASHING if name not in frame.columns)
+    return frame.select("*", *(F.lit("theirs").alias(name) for name in added))
