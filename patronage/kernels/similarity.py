@@ -1,21 +1,19 @@
-"""The most similar users within one tile of targets and candidates."""
+"""The similarities between some targets and one page of candidates, over their common items."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronage.kernels.arrays import first_per_row, flatten, lengths, match_lists, owners, spans
+from patronage.kernels.arrays import flatten, lengths, owners, spans
+from patronage.kernels.projection import Projector
 
 # A side whose length or standard deviation is below this has no direction to compare.
 MIN_SPREAD = 1e-9
 ROUNDING = 1e9
 
-# Candidates are taken in growing pages, and targets in chunks whose arrays stay in the CPU cache.
-FIRST_PAGE = 256
-LARGEST_PAGE = 4_096
+# Targets are taken in chunks whose arrays stay in the CPU cache.
 CHUNK_VALUES = 120_000
 # Most overlaps are on this many of a page's items, and a matrix product counts those fastest.
 POPULAR_ITEMS = 48
@@ -63,47 +61,22 @@ class _ItemIndex:
             yield rows, (self.rows[own] - rows.start) * self.width + self.raters[other], own, other
 
 
-def nearest_in_tile(targets: pa.Table, candidates: pa.Table, limit: int) -> Iterator[pa.Table]:
-    """Each target's `limit` best candidates among those that score above its `floor`."""
-    for measure in pc.unique(targets["measure"]).to_pylist():
-        own = targets.filter(pc.equal(targets["measure"], measure))
-        others = candidates.filter(pc.equal(candidates["measure"], measure)).sort_by("candidate")
-        rows, columns, scores, n_common = _nearest(measure, own, others, limit)
-        ids = others["candidate"].to_numpy()[columns]
-        yield match_lists(own, rows, candidate=ids, score=scores, n_common=n_common)
-
-
-def _nearest(measure: str, targets: pa.Table, candidates: pa.Table, limit: int) -> Hits:
-    """Ties go to the lower id, so a later page matters only where it beats a full list's last."""
-    floor = targets["floor"].fill_null(0.0).to_numpy().copy()
-    best = np.empty(0, int), np.empty(0, int), np.empty(0, float), np.empty(0, int)
-    score, start, page = _scorer(measure, candidates), 0, FIRST_PAGE
-    while start < len(candidates) and (unsettled := np.flatnonzero(floor < 1)).size:
-        scored = score(targets.take(unsettled), candidates.slice(start, page), floor[unsettled])
-        hits = [best]
-        for rows, columns, scores, n_common in scored:
-            rows, scores = unsettled[rows], np.floor(scores * ROUNDING + 0.5) / ROUNDING
-            better = np.flatnonzero(scores > floor[rows])
-            hits.append((rows[better], columns[better] + start, scores[better], n_common[better]))
-
-        rows, columns, scores, n_common = map(np.concatenate, zip(*hits))
-        order = np.argsort((rows << 32) - np.rint(scores * ROUNDING).astype(int), kind="stable")
-        kept, ranks = first_per_row(rows, order, limit)
-        best = rows[kept], columns[kept], scores[kept], n_common[kept]
-        last = kept[ranks == limit - 1]
-        floor[rows[last]] = scores[last]
-        start, page = start + page, min(2 * page, LARGEST_PAGE)
-    return best
-
-
-def _scorer(measure: str, candidates: pa.Table) -> Callable[..., Iterator[Hits]]:
-    """What scores targets against a page, possibly leaving out the pairs below their floor."""
+def rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores as they are compared and reported."""
+    return np.floor(scores * ROUNDING + 0.5) / ROUNDING
+
+
+def score_page(
+    measure: str, targets: pa.Table, candidates: pa.Table, floor: np.ndarray
+) -> Iterator[Hits]:
+    """The scores of all overlapping pairs, possibly without those below the target's floor."""
     if measure == "jaccard":
-        return _jaccard
-    catalogue = pc.unique(pc.list_flatten(candidates["items"])).sort()
-    if len(catalogue) <= DENSE_ITEMS[measure]:
-        return partial(_dense_cosine, catalogue=catalogue, recentre=measure == "pearson")
-    return lambda targets, page, floor: _sparse_cosine(targets, page, measure == "pearson")
+        return _jaccard(targets, candidates, floor)
+    catalogue = pc.unique(pc.list_flatten(candidates["items"])).sort().to_numpy()
+    if len(catalogue) > DENSE_ITEMS[measure]:
+        return _sparse_cosine(targets, candidates, measure == "pearson")
+    sides = (Projector(side).matrix_on(catalogue) for side in (targets, candidates))
+    return _dense_cosine(measure, *sides, floor)
 
 
 def _jaccard(targets: pa.Table, candidates: pa.Table, floor: np.ndarray) -> Iterator[Hits]:
@@ -125,20 +98,18 @@ def _jaccard(targets: pa.Table, candidates: pa.Table, floor: np.ndarray) -> Iter
 
 
 def _dense_cosine(
-    targets: pa.Table, candidates: pa.Table, floor: np.ndarray, catalogue: pa.Array, recentre: bool
+    measure: str, targets: np.ndarray, candidates: np.ndarray, floor: np.ndarray
 ) -> Iterator[Hits]:
     """The cosine over common items as matrix products, for a catalogue where everyone overlaps.
 
     Pearson's correlation is that same cosine, taken of the differences between each two ratings.
     """
 
-    def as_matrices(profiles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        column = pc.index_in(pc.list_flatten(profiles["items"]), catalogue).fill_null(-1)
-        ratings = np.full((len(profiles), len(catalogue) + 1), np.nan)
-        ratings[owners(profiles["items"]), column.to_numpy()] = flatten(profiles["centred"])
-        ratings, (first, second) = ratings[:, :-1], np.triu_indices(len(catalogue), 1)
-        values = ratings[:, first] - ratings[:, second] if recentre else ratings
-        return np.nan_to_num(values), 1.0 - np.isnan(values), ~np.isnan(ratings)
+    def as_matrices(ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        first, second = np.triu_indices(ratings.shape[1], 1)
+        values = ratings[:, first] - ratings[:, second] if measure == "pearson" else ratings
+        is_missing = np.isnan(values)
+        return np.where(is_missing, 0, values), 1.0 - is_missing, np.float32(~np.isnan(ratings))
 
     (x, has_x, own_rated), (y, has_y, other_rated) = as_matrices(targets), as_matrices(candidates)
     step, y_squared = max(CHUNK_VALUES // len(y), 1), y * y
@@ -146,10 +117,11 @@ def _dense_cosine(
         chunk = slice(top, top + step)
         xy, xx, yy = x[chunk] @ y.T, x[chunk] ** 2 @ has_y.T, has_x[chunk] @ y_squared.T
         pairs = np.flatnonzero(xy * np.abs(xy) > xx * yy * floor[chunk, None] ** 2)
-        rows, columns = pairs // len(y) + top, pairs % len(y)
-        n_common = np.count_nonzero(own_rated[rows] & other_rated[columns], axis=1)
-        sums = (products.ravel()[pairs] for products in (xy, xx, yy))
-        yield rows, columns, _normalized(*sums, n_common**2 if recentre else 1), n_common
+        rows, columns = np.divmod(pairs, len(y))
+        n_common = (own_rated[chunk] @ other_rated.T).take(pairs).astype(int)
+        sums = (products.take(pairs) for products in (xy, xx, yy))
+        scale = n_common**2 if measure == "pearson" else 1
+        yield rows + top, columns, _normalized(*sums, scale), n_common
 
 
 def _sparse_cosine(targets: pa.Table, candidates: pa.Table, recentre: bool) -> Iterator[Hits]:

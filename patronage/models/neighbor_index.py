@@ -1,122 +1,156 @@
-"""Where a candidate must be filed if it can beat a target's `floor`. No bound loses a match.
+"""Candidate neighbours in blocks, each with a summary that bounds the similarities inside it.
 
-Each function returns the points and the ranges that `page_ranges` takes.
+Ties go to the lower id, so the waves are ranges of ids, each about eight times all those before it.
+Within a wave, candidates are sorted by size, item set and direction, so that a block's members are
+alike and its bounds are tight. The index takes one sort to build and is as large as the ratings;
+no pair of users or of item sets is ever listed.
 """
 
-from math import pi
+from dataclasses import dataclass
+from functools import partial
+from math import ceil
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from patronage.functions.numeric import array_sum, dot
-from patronage.kernels.similarity import MIN_SPREAD
-from patronage.operators.lookup import Lookup
-from patronage.operators.selection import top_per_group
+from patronage.functions.numeric import dot, total
+from patronage.kernels.index_blocks import cut_blocks, route_tile
+from patronage.operators.top_matches import WAVE_GROWTH, Tiles, weighed
 from patronage.parallel import together
-from patronage.workspace import pin
+from patronage.sources.folders import read_json, write_json
+from patronage.workspace import pin_measured
 
-# Widens every range by more than rounding can move a position.
-_SLACK = 1e-5
-# A score must exceed the floor by more than this to be rounded to a higher one.
-_LEAST_GAIN = 4.9e-10
-# With this many common items a similarity is 1 or -1, and with fewer it is undefined.
-_FEWEST_COMMON = "if(measure = 'pearson', 2, 1)"
-_CANDIDATE = "candidate", "measure", "weight"
+# One task sorts and cuts this many blocks, and one task probes this many cells of summaries.
+BLOCKS_PER_TASK = 4
+SHELF_CELLS = 2_000_000
+# A summary counts as at least this many cells, which bounds a target's list of blocks per shelf.
+MIN_SUMMARY_CELLS = 8_000
 
+_MEMBER = "block int, measure string, candidate bigint, items array<bigint>, centred array<double>"
+_SUMMARY = (
+    "min_size int, max_size int, low array<double>, high array<double>, is_common array<boolean>"
+)
+_ENTRY = f"{_MEMBER}, {_SUMMARY}, wave int"
+_PROFILE = "block", "measure", "candidate", "items", "centred"
+_CURVE_BITS = 32
 
-def by_overlap(targets: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For Jaccard: an inverted index, with each item's raters in order of size.
 
-    A target looks for each candidate under the rarest item that they share, so the overlap is at
-    most the `n_left` items from there on. That rules out its most popular items altogether, and
-    bounds the sizes worth meeting under the others.
-    """
-    key = "xxhash64(measure, item) AS key"
-    cells = candidates.selectExpr("*", "explode(items) AS item")
-    wanted = targets.selectExpr("*", "size(items) AS n_items").drop("centred")
-    least = f"(floor + {_LEAST_GAIN})"
-    ranges = _rarest_first(wanted, "target", cells).selectExpr(
-        "target", key, f"{least} * n_items AS low", f"n_left / {least} + n_left - n_items AS high"
-    )
-    points = cells.selectExpr(*_CANDIDATE, key, "double(size(items)) AS position")
-    return points, ranges.where("low <= high")
-
-
-def by_direction(
-    targets: DataFrame, candidates: DataFrame, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """For cosine and Pearson: profiles by a set of common items, and by their direction on it.
-
-    Unit vectors with a cosine above f are less than sqrt(2 - 2f) apart, and so are their positions
-    along any axis. One axis cuts them into strips as wide as an average range, and a second orders
-    each strip. On the fewest common items there are two directions only, and of the candidates that
-    agree in direction and items none but the first `limit` can be listed.
+@dataclass(frozen=True)
+class NeighborIndex:
+    """The `members` and the `summaries` of all blocks, for lists of up to `limit` entries.
+
+    Wave 0 is block 0, which every target visits. `n_shelves` has one entry for each later wave.
     """
-    item_set = F.unhex(F.md5(F.to_json(F.struct("measure", "items"))))
-    targets = targets.withColumn("own", item_set)
-    candidates = candidates.withColumn("their", item_set)
-    views = pin(_common_items(targets, candidates))
-    asking, filed = together(
-        targets.sparkSession,
-        lambda: _positions(targets, views, "own"),
-        lambda: _positions(candidates, views, "their"),
-    )
-    radius = F.sqrt(2 - 2 * F.col("floor")) + _SLACK
-    width, across = 2 * targets.agg(F.avg(radius)).first()[0], F.col("across")
-    strips = F.sequence(F.floor((across - radius) / width), F.floor((across + radius) / width))
-    key = F.xxhash64("measure", "common", "strip").alias("key")
-    ends = (F.col("position") - radius).alias("low"), (F.col("position") + radius).alias("high")
-    ranges = asking.withColumn("strip", F.explode(strips)).select("target", key, *ends)
-    filed = filed.withColumn("strip", F.floor(across / width)).select("*", key)
-
-    is_sign = F.expr(f"size(common) = {_FEWEST_COMMON}")
-    signs = filed.where(is_sign).withColumn("sign", F.signum("position"))
-    firsts = top_per_group(signs, ["their", "key", "sign"], ["candidate"], limit, "copy")
-    point = *_CANDIDATE, "key", "position"
-    return filed.where(~is_sign).select(*point).union(firsts.select(*point)), ranges
-
-
-def _rarest_first(profiles: DataFrame, owner: str, cells: DataFrame) -> DataFrame:
-    """Each profile's items that occur in `cells`, with `n_left` from 1 for the most popular."""
-    counts = cells.groupBy("measure", "item").agg(F.count("*").alias("n"))
-    items = profiles.withColumn("item", F.explode("items")).drop("items")
-    items = Lookup(counts, "measure", "item").join(items)
-    popular_first = Window.partitionBy(owner).orderBy(F.desc("n"), "item")
-    return items.withColumn("n_left", F.row_number().over(popular_first))
-
-
-def _common_items(targets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """What the distinct item sets have in `common`. Nine brands make only 511 sets."""
-    others = candidates.selectExpr("their", "measure AS kind", "items AS other")
-    own, their = together(
-        targets.sparkSession,
-        lambda: Lookup(targets.select("own", "measure", "items").distinct(), "own"),
-        lambda: Lookup(others.distinct(), "their"),
-    )
-    cells = their.table.selectExpr("their", "kind AS measure", "explode(other) AS item")
-    wanted = _rarest_first(own.table, "own", cells).where(f"n_left >= {_FEWEST_COMMON}")
-    meetings = Lookup(wanted, "measure", "item").join(cells).select("own", "their").distinct()
-    both = their.join_even(own.join(meetings))
-    views = both.selectExpr("own", "their", "measure", "array_intersect(items, other) AS common")
-    return views.where(f"size(common) >= {_FEWEST_COMMON}")
-
-
-def _positions(profiles: DataFrame, views: DataFrame, item_set: str) -> DataFrame:
-    """Each profile once per set of common items on which it has a direction."""
-    values, length = F.col("values"), F.sqrt(dot(F.col("values"), F.col("values")))
-    mean = F.when(F.col("measure") == "pearson", array_sum(values) / F.size(values)).otherwise(0)
-
-    def along(phase: float) -> Column:
-        """Any axis will do; an irregular one keeps different directions from sharing a position."""
-        axis = F.transform(values, lambda _, index: F.cos(phase + 2 * index))
-        return dot(values, axis) / length / F.sqrt(dot(axis, axis))
-
-    return (
-        Lookup(views.select(item_set, "common").distinct(), item_set)
-        .join(profiles)
-        .withColumn("values", F.expr("filter(centred, (x, i) -> array_contains(common, items[i]))"))
-        .withColumn("mean", mean)
-        .withColumn("values", F.transform(values, lambda value: value - F.col("mean")))
-        .where(length >= MIN_SPREAD / 2)
-        .withColumns({"position": along(1), "across": along(1 + pi / 2)})
-    )
+
+    members: DataFrame
+    summaries: DataFrame | None
+    limit: int
+    n_blocks: int = 1
+    n_shelves: tuple[int, ...] = ()
+
+    @classmethod
+    def build(cls, candidates: DataFrame, limit: int, block_cells: int) -> Self:
+        """Index rows of `measure`, `candidate`, sorted `items` and their `centred` ratings."""
+        candidates, starts, n_cells = _wave_starts(candidates, block_cells)
+        wave = sum(((F.col("candidate") >= start).cast("int") for start in starts), F.lit(0))
+        candidates = candidates.withColumn("wave", wave)
+        first = candidates.where("wave = 0").withColumn("block", F.lit(0)).select(*_PROFILE, "wave")
+        if not starts:
+            return cls(first, None, limit)
+
+        def shelves(number: int) -> Column:
+            is_counted = F.isnull("candidate") & (F.col("wave") == number)
+            cells = F.when(is_counted, F.greatest(F.size("items"), F.lit(MIN_SUMMARY_CELLS)))
+            return F.ceil(total(cells) / SHELF_CELLS)
+
+        entries, measured = pin_measured(
+            _in_blocks(candidates.where("wave > 0"), n_cells, block_cells),
+            last_block=F.max("block"),
+            n_shelves=F.array(*map(shelves, range(1, len(starts) + 1))),
+        )
+        members = first.union(entries.where("candidate IS NOT NULL").select(first.columns))
+        shape = measured["last_block"] + 1, tuple(measured["n_shelves"])
+        return cls(members, entries.where("candidate IS NULL"), limit, *shape)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that `write` left in `folder`."""
+        shape, reader = read_json(spark, f"{folder}/shape.json"), spark.read.schema(_ENTRY)
+        members = reader.parquet(f"{folder}/members").select(*_PROFILE, "wave")
+        summaries = reader.parquet(f"{folder}/summaries") if shape["n_shelves"] else None
+        return cls(members, summaries, shape["limit"], shape["n_blocks"], tuple(shape["n_shelves"]))
+
+    def write(self, folder: str) -> None:
+        """Store the index wave by wave, so that a search reads only the waves that it reaches."""
+        spark, tables = self.members.sparkSession, {"members": self.members}
+        if self.summaries is not None:
+            tables["summaries"] = self.summaries
+        writers = {name: table.write.partitionBy("wave") for name, table in tables.items()}
+        together(spark, *(partial(w.parquet, f"{folder}/{name}") for name, w in writers.items()))
+        shape = {"limit": self.limit, "n_blocks": self.n_blocks, "n_shelves": self.n_shelves}
+        write_json(spark, f"{folder}/shape.json", shape)
+
+    @property
+    def n_waves(self) -> int:
+        """The number of waves, the first included."""
+        return 1 + len(self.n_shelves)
+
+    def tiles(self, targets: DataFrame, weight: int, wave: int) -> Tiles:
+        """The targets with those of a wave's blocks whose bounds exceed their `floor`."""
+        members = self.members.where(F.col("wave") == wave).select(*_PROFILE)
+        if wave == 0:
+            return Tiles.even(targets.withColumn("block", F.lit(0)), weight, members, range(1))
+        routes, load = weighed(self._routes(targets, weight, wave), "bigint(weight) * size(blocks)")
+        routed = routes.withColumn("block", F.explode("blocks")).drop("blocks")
+        return Tiles.by_load(routed, weight, load, members)
+
+    def _routes(self, targets: DataFrame, weight: int, wave: int) -> DataFrame:
+        """Each target probes the wave's summaries, which lie on shelves of bounded size."""
+        n_shelves = self.n_shelves[wave - 1]
+        summaries = self.summaries.where(F.col("wave") == wave).withColumnRenamed("block", "number")
+        shelves = summaries.withColumn("block", F.pmod(F.hash("number"), F.lit(n_shelves)))
+        probes = targets.selectExpr("*", f"explode(sequence(0, {n_shelves - 1})) AS block")
+        columns = ", ".join(f"`{name}` {type_name}" for name, type_name in targets.dtypes)
+        tiles = Tiles.even(probes, weight, shelves, range(n_shelves))
+        return tiles.apply(route_tile, f"{columns}, blocks array<int>")
+
+
+def _wave_starts(candidates: DataFrame, block_cells: int) -> tuple[DataFrame, list[int], int]:
+    """The pinned candidates, the first id of every wave but the first, and the number of cells."""
+    steps = [step / WAVE_GROWTH for step in range(1, WAVE_GROWTH)]
+    measures = {"n_cells": total(F.size("items")), "ids": F.percentile_approx("candidate", steps)}
+    candidates, lowest = pin_measured(candidates, **measures)
+    starts, n_cells = [], lowest["n_cells"]
+    while lowest["n_cells"] > block_cells:
+        starts.append(lowest["ids"][max(WAVE_GROWTH * block_cells // lowest["n_cells"] - 1, 0)])
+        below = candidates.where(F.col("candidate") < starts[-1])
+        lowest = dict(zip(measures, below.agg(*measures.values()).first()))
+    return candidates, starts, n_cells
+
+
+def _in_blocks(candidates: DataFrame, n_cells: int, block_cells: int) -> DataFrame:
+    n_partitions = ceil(n_cells / block_cells / BLOCKS_PER_TASK)
+    order = "wave", "measure", F.size("items"), "items", "curve", "candidate"
+    placed = candidates.withColumn("curve", _place_on_curve(F.col("centred")))
+    ordered = placed.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
+    columns = StructType.fromDDL(_ENTRY)
+    sizes = {"block_cells": block_cells, "n_partitions": n_partitions}
+    cut = partial(cut_blocks, **sizes, schema=to_arrow_schema(columns))
+    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(cut, columns)
+
+
+def _place_on_curve(ratings: Column) -> Column:
+    """The Z-order of a direction: the leading bits of its coordinates, taken from each in turn."""
+
+    def interleaved(length: Column) -> Column:
+        def with_bit(place: Column, bit: Column) -> Column:
+            coordinate = ratings[bit % F.size(ratings)] / length + 1
+            return 2 * place + F.floor(coordinate * F.pow(2, F.floor(bit / F.size(ratings)))) % 2
+
+        return F.aggregate(F.lit(list(range(_CURVE_BITS))), F.lit(0).cast("long"), with_bit)
+
+    # As a lambda's argument the length is computed once; as a column it might be inlined.
+    return F.transform(F.array(F.sqrt(dot(ratings, ratings))), interleaved)[0]

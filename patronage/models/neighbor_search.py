@@ -12,18 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import total
-from patronage.kernels.similarity import nearest_in_tile
-from patronage.models import neighbor_index
-from patronage.operators.ordering import Order, number_rows
-from patronage.operators.range_join import page_ranges
-from patronage.operators.selection import union_all
+from patronage.kernels.nearest import nearest_in_tile
+from patronage.models.neighbor_index import NeighborIndex
+from patronage.operators.ordering import number_rows
 from patronage.operators.tiles import Kernel
-from patronage.operators.top_matches import MatchSearch
+from patronage.operators.top_matches import MatchSearch, Record, Tiles, unrecorded, weighed
 from patronage.parallel import shuffle_partitions, together
 from patronage.workspace import pin, pin_measured
 
-# A page of the index is this many times smaller than a block.
-PAGES_PER_BLOCK = 100
 # The buckets of the approximate search hold this many lists' worth of profiles at first.
 BUCKET_LISTS = 16
 BUCKET_GROWTH = 4
@@ -38,48 +34,25 @@ AUDIT_MARGIN = 3
 class ExactSearch(MatchSearch):
     """Gives every target a first list from one block, and then only looks for what beats it.
 
-    Candidates are offered in id order, so a list that is full of 1s is settled for good. Every
-    later wave is indexed, and a target visits only the pages on which `neighbor_index` allows a
-    better candidate. Floors rise from wave to wave, so those ranges narrow as the population grows.
+    Later waves have higher ids, so a list that is full of 1s is settled for good. The other targets
+    visit only the blocks whose bounds exceed their floor, which rises from wave to wave.
     """
 
     match_fields = "candidate bigint, score double, n_common bigint"
 
+    def __init__(self, index: NeighborIndex):
+        super().__init__(index.limit, index.n_waves, index.n_blocks)
+        self.index = index
+
     def kernel(self) -> Kernel:
         return partial(nearest_in_tile, limit=self.limit)
 
-    def candidate_order(self) -> Order:
-        return ["candidate", "measure"]
+    def tiles(self, targets: DataFrame, weight: int, wave: int) -> Tiles:
+        return self.index.tiles(targets, weight, wave)
 
-    def can_improve(self, remaining: DataFrame) -> Column:
+    def can_improve(self, wave: int) -> Column:
         return F.col("floor") < 1
 
-    def search_wave(
-        self, targets: DataFrame, weight: int, candidates: DataFrame, wave: range
-    ) -> DataFrame:
-        if wave.start == 0:
-            return super().search_wave(targets, weight, candidates, wave)
-        spark, targets = targets.sparkSession, targets.fillna({"floor": 0.0})
-        is_jaccard = F.col("measure") == "jaccard"
-
-        def index(on_sets: bool) -> tuple[DataFrame, DataFrame]:
-            sides = (side.where(is_jaccard == on_sets) for side in (targets, candidates))
-            if on_sets:
-                return neighbor_index.by_overlap(*sides)
-            return neighbor_index.by_direction(*sides, self.limit)
-
-        kinds = targets.select(is_jaccard).distinct().collect()
-        points, ranges = zip(*together(spark, *(partial(index, *kind) for kind in kinds)))
-        page_weight = max(1, self.block_weight // PAGES_PER_BLOCK)
-        visits, filed = page_ranges(union_all(*points), union_all(*ranges), page_weight)
-        page = F.col("page")
-        places = {"tile": page.cast("int"), "block": (page % wave.stop).cast("int")}
-        return self.score_tiles(
-            visits.join(targets, "target").withColumns(places),
-            filed.join(candidates, ["candidate", "measure"]).withColumns(places),
-            shuffle_partitions(spark),
-        )
-
 
 class ApproximateSearch(ExactSearch):
     """Finds lists in which `min_recall` of all entries are as good as the exact ones.
@@ -90,22 +63,21 @@ class ApproximateSearch(ExactSearch):
     is linear in the number of ratings. The buckets are widened until an audit confirms the recall.
     """
 
-    def __init__(self, limit: int, block_weight: int, min_recall: float):
-        super().__init__(limit, block_weight)
+    def __init__(self, index: NeighborIndex, min_recall: float):
+        super().__init__(index)
         self.min_recall = min_recall
 
-    def run(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
-        (targets, size), candidates = together(
-            targets.sparkSession,
-            partial(pin_measured, targets, n_users=total("count")),
-            partial(pin, candidates),
-        )
+    def run(self, targets: DataFrame, weight: int, record: Record = unrecorded) -> DataFrame:
+        return record("buckets", partial(self._widened_until_audited, targets))
+
+    def _widened_until_audited(self, targets: DataFrame) -> DataFrame:
+        candidates = self.index.members.drop("block", "wave")
         profiles = _in_each_plane(targets.unionByName(candidates, allowMissingColumns=True))
         order = ["measure", "plane", "angle", F.xxhash64("target", "candidate", "plane")]
         filed, audited = together(
             targets.sparkSession,
             partial(number_rows, profiles, order, "place"),
-            partial(self._audited, targets, size["n_users"], candidates),
+            partial(self._audited, targets),
         )
         bucket_profiles = BUCKET_LISTS * self.limit
         while True:
@@ -121,14 +93,16 @@ class ApproximateSearch(ExactSearch):
         rows = filed.withColumns(places).drop("place", "plane", "angle").distinct()
         sides = rows.where("target IS NOT NULL"), rows.where("target IS NULL")
         sides = (side.withColumn("floor", F.lit(0.0)) for side in sides)
-        return self.merge(self.score_tiles(*sides, shuffle_partitions(filed.sparkSession)), 1)
+        tiles = Tiles(*sides, shuffle_partitions(filed.sparkSession))
+        return self.merge(self.score_tiles(tiles), 1)
 
-    def _audited(self, targets: DataFrame, n_users: int, candidates: DataFrame) -> DataFrame:
+    def _audited(self, targets: DataFrame) -> DataFrame:
         """The `exact` lists of profiles that are drawn with a `chance` by their number of users."""
+        n_users = targets.agg(total("count")).first()[0]
         chance = F.least(F.col("count") * AUDITED_USERS / max(n_users, 1), F.lit(1.0))
         is_drawn = F.expr(f"pmod(xxhash64(target), {2**32}) < chance * {2**32}")
         drawn = targets.withColumn("chance", chance).where(is_drawn)
-        exact = super().run(drawn, candidates).withColumnRenamed("matches", "exact")
+        exact = super().run(*weighed(drawn)).withColumnRenamed("matches", "exact")
         return pin(drawn.select("target", "count", "chance").join(exact, "target"))
 
 

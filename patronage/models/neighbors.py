@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import COMPARED_DECIMALS
 from patronage.kernels.similarity import MIN_SPREAD
+from patronage.models.neighbor_index import NeighborIndex
 from patronage.models.neighbor_search import ApproximateSearch, ExactSearch
 from patronage.models.profiles import Profiles
 from patronage.operators.lookup import Lookup
 from patronage.operators.selection import top_per_group, union_all
-from patronage.workspace import pin
+from patronage.operators.top_matches import Record, unrecorded, weighed
+from patronage.parallel import together
 
 MEASURES = ("cosine", "jaccard", "pearson")
 N_NEIGHBORS = 50
@@ -41,6 +43,22 @@ _AS_OWN = ["user_id", "item_id", "centred AS x", "n_rated AS n_own"]
 _AS_THEIRS = ["user_id AS neighbor_id", "item_id", "centred AS y", "n_rated AS n_theirs"]
 
 
+def index_profiles(
+    candidates: Profiles,
+    measures: Sequence[str] = MEASURES,
+    limit: int = N_NEIGHBORS,
+    block_cells: int = BLOCK_CELLS,
+) -> NeighborIndex:
+    """The index in which any number of later searches find up to `limit` of the candidates."""
+    if unknown := set(measures) - set(MEASURES):
+        raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
+    # One spare entry, because a shared list may contain the user who asks for it.
+    pool, n_entries = _comparable(candidates.packed, measures), limit + 1
+    first_copies = top_per_group(pool, ["target"], ["user_id"], n_entries, "copy")
+    rows = first_copies.selectExpr("measure", "user_id AS candidate", "items", "centred")
+    return NeighborIndex.build(rows, n_entries, block_cells)
+
+
 def nearest_neighbors(
     targets: Profiles,
     candidates: Profiles,
@@ -48,19 +66,26 @@ def nearest_neighbors(
     limit: int = N_NEIGHBORS,
     min_recall: float = 1.0,
     block_cells: int = BLOCK_CELLS,
+    index: NeighborIndex | None = None,
+    record: Record = unrecorded,
 ) -> DataFrame:
     """Up to `limit` ranked neighbours per measure and target; nobody is their own neighbour.
 
     With `min_recall` below 1, only that share of the entries has to be as good as the exact ones.
+    Given the candidates' `index`, they are not indexed again. A search with a `record` of its waves
+    can be resumed, provided that it gets the same index.
     """
-    if unknown := set(measures) - set(MEASURES):
-        raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
-    # One spare entry, because a shared list may contain the user who asks for it.
-    if min_recall < 1:
-        search = ApproximateSearch(limit + 1, block_cells, min_recall)
-    else:
-        search = ExactSearch(limit + 1, block_cells)
-    found = _search_packed(search, targets.packed, candidates.packed, measures)
+    if index and index.limit <= limit:
+        raise ValueError(f"the index serves lists of up to {index.limit - 1} neighbours")
+    seekers = _comparable(targets.packed, measures)
+    distinct = seekers.groupBy("target", "measure", "items", "centred").count()
+    index, asking = together(
+        seekers.sparkSession,
+        lambda: index or index_profiles(candidates, measures, limit, block_cells),
+        lambda: weighed(distinct.withColumn("weight", F.size("items") + limit + 1)),
+    )
+    search = ApproximateSearch(index, min_recall) if min_recall < 1 else ExactSearch(index)
+    found = _ranked(search.run(*asking, record), seekers, limit)
     if targets.unpacked is None and candidates.unpacked is None:
         return found
 
@@ -80,21 +105,8 @@ def similarities_of(pairs: DataFrame, profiles: Profiles, measures: Sequence[str
     return scores.fillna(0, ["n_common", *({"jaccard"} & set(measures))])
 
 
-def _search_packed(
-    search: ExactSearch, targets: DataFrame, candidates: DataFrame, measures: Sequence[str]
-) -> DataFrame:
-    seekers = pin(_comparable(targets, measures))
-    pool = seekers if candidates is targets else _comparable(candidates, measures)
-    distinct = seekers.groupBy("target", "measure", "items", "centred").count()
-    first_copies = top_per_group(pool, ["target"], ["user_id"], search.limit, "copy")
-    lists = search.run(
-        distinct.withColumn("weight", F.size("items") + search.limit),
-        first_copies.selectExpr(
-            "measure", "user_id AS candidate", "items", "centred", "size(items) AS weight"
-        ),
-    )
-
-    others = f"slice(filter(matches, entry -> entry.candidate <> user_id), 1, {search.limit - 1})"
+def _ranked(lists: DataFrame, seekers: DataFrame, limit: int) -> DataFrame:
+    others = f"slice(filter(matches, entry -> entry.candidate <> user_id), 1, {limit})"
     return (
         Lookup(lists, "target")
         .join(seekers.select("measure", "user_id", "target"))
@@ -111,15 +123,16 @@ def _search_packed(
 
 
 def _comparable(packed: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """What each measure sees of each user, with its digest as `target`.
+    """What each measure sees of each user, with a 128-bit digest of that as `target`.
 
     A user who rates everything alike has no cosine or correlation with anyone.
     """
+    halves = (F.xxhash64(F.lit(half), "measure", "items", "centred") for half in range(2))
     return (
         packed.withColumn("measure", F.explode(F.lit(list(measures))))
         .where("measure = 'jaccard' OR array_max(centred) > array_min(centred)")
         .selectExpr("measure", "user_id", "items", "if(measure = 'jaccard', NULL, centred) centred")
-        .withColumn("target", F.unhex(F.md5(F.to_json(F.struct("measure", "items", "centred")))))
+        .withColumn("target", F.unhex(F.concat(*(F.lpad(F.hex(h), 16, "0") for h in halves))))
     )
 
 

@@ -1,24 +1,25 @@
 """Each target's best few candidates, exactly, without ever forming the table of pairs.
 
-Candidates are sorted so that the most promising come first, and cut into blocks of bounded size.
-The blocks are searched in waves that grow geometrically. After each wave a target knows the `floor`
-that a newcomer has to reach: it goes on only while a later candidate could reach it, and only to
-the blocks where one could be. One task sees one tile, a block with a bounded share of the targets
-sent to it, and returns one short list for each of them.
+Candidates lie in blocks of bounded size, which are searched in waves that grow geometrically. After
+each wave a target knows the `floor` that a newcomer has to reach: it goes on only while a later
+candidate could reach it, and only to the blocks where one could be. One task sees one tile, a block
+with a bounded share of the targets sent to it, and returns one short list for each of them.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 from math import ceil, log
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.ordering import Order, running_totals
+from patronage.operators.lookup import Lookup
 from patronage.operators.selection import union_all
 from patronage.operators.tiles import Kernel, apply_to_tiles, deal_out
-from patronage.parallel import spread, together
-from patronage.workspace import pin, pin_measured
+from patronage.parallel import shuffle_partitions, spread
+from patronage.workspace import pin_measured
 
 WAVE_GROWTH = 8
 TASKS_PER_CORE = 8
@@ -30,67 +31,111 @@ MAX_COPIES = 32
 # The most lists of one target that are merged in one step.
 MERGE_WIDTH = 512
 
+# Gives the named result of a step, either by building it or from where an earlier run stored it.
+Record = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
+
+def unrecorded(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The `Record` of a search that is not meant to be resumed."""
+    return build()
+
+
+class Tiles(NamedTuple):
+    """Two tables whose rows meet where they have the same `tile`, and the tasks that they need."""
+
+    targets: DataFrame
+    candidates: DataFrame
+    n_tasks: int
+
+    @classmethod
+    def even(cls, routed: DataFrame, weight: int, candidates: DataFrame, blocks: range) -> "Tiles":
+        """For `blocks` that may each be visited by all the targets, whose total is `weight`.
+
+        Every block is a hot key: its targets are salted, and it is copied to each salt.
+        """
+        salts = ceil(max(weight, 1) / _tile_weight(routed, weight * len(blocks)))
+        if salts > MAX_COPIES:
+            candidates = spread(candidates, "block", "candidate")
+        first_tile = (F.col("block") - blocks.start) * salts
+        return cls._salted(routed, candidates, first_tile, F.lit(salts), len(blocks) * salts)
+
+    @classmethod
+    def by_load(cls, routed: DataFrame, weight: int, load: int, candidates: DataFrame) -> "Tiles":
+        """For `routed` targets of a total `load`; each block gets the copies that it needs."""
+        tile_weight = _tile_weight(routed, load)
+        needed = F.ceil(F.sum("weight") / tile_weight).cast("int").alias("salts")
+        visited = Lookup(routed.groupBy("block").agg(needed), "block")
+        candidates, most_salts = visited.join_even(candidates), ceil(weight / tile_weight)
+        if most_salts > MAX_COPIES:
+            candidates = spread(candidates, "candidate")
+        # Should the numbers ever wrap around, a few tiles are merely searched together.
+        first_tile = (F.col("block").cast("long") * most_salts % 2**30).cast("int")
+        n_tiles = max(min(visited.n_rows * most_salts, visited.n_rows + load // tile_weight), 1)
+        return cls._salted(visited.join(routed), candidates, first_tile, F.col("salts"), n_tiles)
+
+    @classmethod
+    def _salted(
+        cls, routed: DataFrame, candidates: DataFrame, first: Column, salts: Column, n_tiles: int
+    ) -> "Tiles":
+        cores = routed.sparkSession.sparkContext.defaultParallelism
+        most = max(cores * TASKS_PER_CORE, shuffle_partitions(routed.sparkSession))
+        return cls(
+            routed.withColumn("tile", first + F.pmod(F.hash("target"), salts)),
+            candidates.withColumn("tile", F.explode(F.sequence(first, first + salts - 1))),
+            min(n_tiles, most),
+        )
+
+    def apply(self, kernel: Kernel, schema: str) -> DataFrame:
+        """What `kernel` returns for all the tiles."""
+        sides = (deal_out(side, "tile", self.n_tasks) for side in (self.targets, self.candidates))
+        return apply_to_tiles(*sides, "tile", kernel, schema)
+
 
 class MatchSearch(ABC):
-    """The search itself; a subclass says how pairs are scored and which can be ruled out.
+    """The search itself; a subclass holds the candidates, scores pairs and rules them out.
 
-    Targets have a unique `target` and candidates a `candidate` id. Both have a `weight`, the number
-    of values that a task holds for the row. Higher scores win, and ties go to the lower id.
+    Targets have a unique `target`, and a `weight`: the number of values that a task holds for the
+    row. The first wave is a single block. Higher scores win, and ties go to the lower `candidate`.
     """
 
     match_fields = "candidate bigint, score double"
 
-    def __init__(self, limit: int, block_weight: int):
-        self.limit = limit
-        self.block_weight = block_weight
+    def __init__(self, limit: int, n_waves: int, n_blocks: int):
+        self.limit, self.n_waves, self.n_blocks = limit, n_waves, n_blocks
 
     @abstractmethod
     def kernel(self) -> Kernel:
         """What finds, within one tile, each `target`'s list of `matches` in the tile's `block`."""
 
     @abstractmethod
-    def candidate_order(self) -> Order:
-        """The order in which candidates are offered to the targets."""
+    def tiles(self, targets: DataFrame, weight: int, wave: int) -> Tiles:
+        """The targets together with each `block` of the wave that might hold a match for them."""
 
     @abstractmethod
-    def can_improve(self, remaining: DataFrame) -> Column:
-        """Whether one of the `remaining` candidates might get past a full list's `floor`."""
-
-    def route(self, targets: DataFrame, candidates: DataFrame, wave: range) -> DataFrame:
-        """The targets, once for each `block` of the wave that might hold a match for them."""
-        return targets.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS block")
-
-    def run(self, targets: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Each `target` that has any, with its `matches` from best to worst."""
-        (candidates, n_blocks), (targets, weight) = together(
-            targets.sparkSession,
-            partial(self._cut_into_blocks, candidates),
-            partial(_weighed, targets),
-        )
-        wave, settled, described = range(1), [], targets.columns
-        newcomers = targets.selectExpr("*", "double(NULL) AS floor")
-        lists = lists_of(self.search_wave(newcomers, weight, _of_wave(candidates, wave), wave))
-        while wave.stop < n_blocks:
-            standings = targets.select(*described).join(lists, "target", "left")
-            standings, weight = self._assess(standings, candidates.where(f"block >= {wave.stop}"))
+    def can_improve(self, wave: int) -> Column:
+        """Whether a candidate of this wave or a later one might get past a full list's `floor`."""
+
+    def run(self, targets: DataFrame, weight: int, record: Record = unrecorded) -> DataFrame:
+        """Each `weighed` target that has any, with its `matches` from best to worst.
+
+        Every wave's lists pass through `record`, so a search that stopped can go on from its last.
+        """
+        targets, settled = targets.selectExpr("*", "double(NULL) AS floor"), []
+        for wave in range(self.n_waves - 1):
+            standings = record(f"wave_{wave}", partial(self._standings, targets, weight, wave))
+            standings, weight = weighed(standings, "if(is_open, weight, 0)")
             if weight == 0:
                 return lists_of(*settled, standings)
             settled.append(standings.where("NOT is_open"))
             targets = standings.where("is_open")
+        last = partial(self._lists, targets, weight, self.n_waves - 1)
+        return lists_of(*settled, record(f"wave_{self.n_waves - 1}", last))
 
-            wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, n_blocks))
-            offered = _of_wave(candidates, wave)
-            found = self.search_wave(targets.drop("matches"), weight, offered, wave)
-            so_far = lists_of(targets).withColumn("block", F.lit(0))
-            lists = self.merge(found.unionByName(so_far), wave.stop)
-        return lists_of(*settled, lists)
-
-    def score_tiles(self, targets: DataFrame, candidates: DataFrame, n_tasks: int) -> DataFrame:
-        """Each target's best matches among the candidates that have the same `tile`."""
-        target_type = targets.schema["target"].dataType.simpleString()
+    def score_tiles(self, tiles: Tiles) -> DataFrame:
+        """Each target's best matches in each of its tiles."""
+        target_type = tiles.targets.schema["target"].dataType.simpleString()
         schema = f"target {target_type}, block int, matches array<struct<{self.match_fields}>>"
-        sides = (deal_out(side, "tile", n_tasks) for side in (targets, candidates))
-        return apply_to_tiles(*sides, "tile", self.kernel(), schema)
+        return tiles.apply(self.kernel(), schema)
 
     def merge(self, lists: DataFrame, n_blocks: int) -> DataFrame:
         """One list per target, from those found in up to `n_blocks`."""
@@ -104,43 +149,19 @@ class MatchSearch(ABC):
             )
         return lists.select("target", "matches")
 
-    def _cut_into_blocks(self, candidates: DataFrame) -> tuple[DataFrame, int]:
-        candidates, weight = _weighed(candidates)
-        if weight <= self.block_weight:
-            return candidates.withColumn("block", F.lit(0)), 1
-        lined_up = running_totals(candidates, self.candidate_order(), _reached=F.col("weight"))
-        block = F.expr(f"CAST((_reached - weight) DIV {self.block_weight} AS int)")
-        blocks = pin(lined_up.withColumn("block", block).drop("_reached"))
-        return blocks, ceil(weight / self.block_weight)
-
-    def search_wave(
-        self, targets: DataFrame, weight: int, candidates: DataFrame, wave: range
-    ) -> DataFrame:
-        """The targets' lists in the blocks of one wave.
-
-        Every block is a hot key: its targets are salted, and it is copied to each salt.
-        """
-        routed = self.route(targets, candidates, wave)
-        cores = routed.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores / len(wave), weight / MIN_TILE_WEIGHT)
-        salts = ceil(max(weight / MAX_TILE_WEIGHT, worthwhile, 1))
-        if salts > MAX_COPIES:
-            candidates = spread(candidates, "candidate")
-
-        first_tile = (F.col("block") - wave.start) * salts
-        own_tile = first_tile + F.pmod(F.hash("target"), F.lit(salts))
-        all_tiles = F.explode(F.sequence(first_tile, first_tile + salts - 1))
-        return self.score_tiles(
-            routed.withColumn("tile", own_tile),
-            candidates.withColumn("tile", all_tiles),
-            min(len(wave) * salts, cores * TASKS_PER_CORE),
-        )
-
-    def _assess(self, standings: DataFrame, remaining: DataFrame) -> tuple[DataFrame, int]:
-        """Add each `floor`, null until the list is full, and weigh the targets still open."""
+    def _lists(self, targets: DataFrame, weight: int, wave: int) -> DataFrame:
+        found = self.score_tiles(self.tiles(targets.drop("matches", "is_open"), weight, wave))
+        if wave == 0:
+            return lists_of(found)
+        so_far = lists_of(targets).withColumn("block", F.lit(0))
+        return self.merge(found.unionByName(so_far), self.n_blocks)
+
+    def _standings(self, targets: DataFrame, weight: int, wave: int) -> DataFrame:
+        """The targets after a wave. A `floor` is null until the list is full."""
+        lists = self._lists(targets, weight, wave)
+        standings = targets.drop("matches").join(lists, "target", "left")
         floored = standings.withColumn("floor", F.get("matches", self.limit - 1)["score"])
-        is_open = F.coalesce(self.can_improve(remaining), F.lit(True))
-        return _weighed(floored.withColumn("is_open", is_open), "if(is_open, weight, 0)")
+        return floored.withColumn("is_open", F.coalesce(self.can_improve(wave + 1), F.lit(True)))
 
 
 def lists_of(*targets: DataFrame) -> DataFrame:
@@ -148,10 +169,12 @@ def lists_of(*targets: DataFrame) -> DataFrame:
     return union_all(*(some.select("target", "matches") for some in targets)).dropna()
 
 
-def _of_wave(candidates: DataFrame, wave: range) -> DataFrame:
-    return candidates.where(F.col("block").between(wave.start, wave.stop - 1))
-
-
-def _weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
+def weighed(rows: DataFrame, weight: str = "weight") -> tuple[DataFrame, int]:
+    """The pinned rows, and their total weight."""
     pinned, measured = pin_measured(rows, weight=F.sum(F.expr(weight)))
     return pinned, measured["weight"] or 0
+
+
+def _tile_weight(routed: DataFrame, load: int) -> int:
+    per_core = ceil(load / routed.sparkSession.sparkContext.defaultParallelism)
+    return min(max(per_core, MIN_TILE_WEIGHT), MAX_TILE_WEIGHT)

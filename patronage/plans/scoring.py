@@ -15,7 +15,7 @@ from patronage.operators.lookup import Lookup
 from patronage.plans import files
 from patronage.plans.stages import Stages
 from patronage.programme.ratings import rate_brands
-from patronage.sources.tables import read_given, read_stored, store_parquet
+from patronage.sources.tables import read_annex, read_given, read_stored, store_parquet
 from patronage.workspace import output_folder, pin
 
 _PAIR = {"member_id": "bigint", "brand_code": "string"}
@@ -80,9 +80,9 @@ def brand_mf_scoring(
     pairs = pin(read_given(spark, pairs_path, _PAIR).distinct())
     numbered = pairs.join(ratings.select(*_PAIR, "rating"), list(_PAIR), "left")
     for key, id_map in zip(_PAIR, ("user_ids", "item_ids")):
-        ids = Lookup(FactorModel.annex(spark, model_dir, id_map), key)
+        ids = Lookup(read_annex(spark, model_dir, id_map), key)
         numbered = ids.join(numbered, "left", skewed_like=pairs)
-    setting_no = FactorModel.annex(spark, model_dir, "setting").first().setting_no
+    setting_no = read_annex(spark, model_dir, "setting").first().setting_no
     scored = FactorModel.load(spark, model_dir).score(numbered)
     scored = scored.withColumn("setting_no", F.lit(setting_no)).select(
         *_PAIR, "rating", "is_scored", "setting_no", "user_factors", "item_factors", "prediction"

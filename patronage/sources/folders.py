@@ -1,6 +1,8 @@
 """Looking at folders on whichever file system Spark reads: local, HDFS or an object store."""
 
+import json
 from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a few settings in one small file."""
+    write_text(spark, path, json.dumps(value))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """What `write_json` stored."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that were just written to `folder` the ending of their real format."""
     file_system, location = _resolve(spark, folder)

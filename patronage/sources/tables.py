@@ -45,6 +45,17 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, folder))
 
 
+def write_annexes(path: str, **tables: DataFrame) -> None:
+    """Put tables that belong with a result, such as id maps, into its unfinished version."""
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/_annexes/{name}")
+
+
+def read_annex(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that was stored with the result in `folder`."""
+    return spark.read.parquet(f"{current_version(spark, folder)}/_annexes/{name}")
+
+
 def read_given(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Some columns of a caller's table: headed CSV if `path` ends in `.csv`, else Parquet."""
     files = follow(spark, path)

@@ -6,13 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patronage.kernels import similarity as tiles
-from patronage.models import neighbor_search, popularity
-from patronage.models.neighbors import MEASURES, nearest_neighbors
+from patronage.kernels import bounds, cone_tree, nearest
+from patronage.kernels import similarity as scorers
+from patronage.kernels.projection import Projector
+from patronage.models import neighbor_index, neighbor_search, popularity
+from patronage.models.neighbor_index import NeighborIndex
+from patronage.models.neighbors import MEASURES, index_profiles, nearest_neighbors
 from patronage.models.popularity import PopularityModel
 from patronage.models.profiles import Profiles
 from patronage.models.user_based import NeighborModel
 from patronage.operators import top_matches
+from patronage.operators.top_matches import MatchSearch
 from patronage.plans import brands_sql, popular_sql
 from patronage.plans.neighbors import approx_neighbors
 from patronage.plans.popular import popular_top_n
@@ -69,13 +73,13 @@ def population(n_users, n_items, sizes):
 @pytest.fixture
 def waves(monkeypatch):
     """The number of searches that each wave runs."""
-    searched, apply_to_tiles = [], top_matches.apply_to_tiles
+    searched, score_tiles = [], MatchSearch.score_tiles
 
-    def counting(routed, *rest):
-        searched.append(routed.select("target").distinct().count())
-        return apply_to_tiles(routed, *rest)
+    def counting(search, tiles):
+        searched.append(tiles.targets.select("target").distinct().count())
+        return score_tiles(search, tiles)
 
-    monkeypatch.setattr(top_matches, "apply_to_tiles", counting)
+    monkeypatch.setattr(MatchSearch, "score_tiles", counting)
     return searched
 
 
@@ -95,21 +99,97 @@ def as_tile(ratings, measure):
     return pa.Table.from_pylist(rows)
 
 
+def lists_in_tile(ratings, measure, limit):
+    tile, found = as_tile(ratings, measure), []
+    for row in next(nearest.nearest_in_tile(tile, tile, limit + 1)).to_pylist():
+        others = [match for match in row["matches"] if match["candidate"] != row["target"]][:limit]
+        found += [(measure, row["target"], rank, *m.values()) for rank, m in enumerate(others, 1)]
+    return found
+
+
 @pytest.mark.parametrize("dense_items", [0, 1_000], ids=["sparse", "dense"])
 @pytest.mark.parametrize("measure", MEASURES)
 def test_tiles_are_exact_in_pages_and_chunks_of_any_size(monkeypatch, measure, dense_items):
-    sizes = {"FIRST_PAGE": 1, "LARGEST_PAGE": 8, "CHUNK_VALUES": 40, "POPULAR_ITEMS": 2}
-    for name, value in (sizes | {"DENSE_ITEMS": {measure: dense_items}}).items():
-        monkeypatch.setattr(tiles, name, value)
+    for name, value in {"FIRST_PAGE": 1, "LARGEST_PAGE": 8, "WARM_UP": 7}.items():
+        monkeypatch.setattr(nearest, name, value)
+    sizes = {"CHUNK_VALUES": 40, "POPULAR_ITEMS": 2, "DENSE_ITEMS": {measure: dense_items}}
+    for name, value in sizes.items():
+        monkeypatch.setattr(scorers, name, value)
     ratings = population(60, 12, [1, 2, 6]) | {-99: {50: 1.0}, 999: {60: 1.0, 61: 2.0}}
-    tile = as_tile(ratings, measure)
+    assert_same_rows(lists_in_tile(ratings, measure, 3), brute_force(ratings, [measure], 3))
+    unrelated = as_tile(ratings, measure), as_tile(ratings, "another")
+    assert not next(nearest.nearest_in_tile(*unrelated, limit=4))
 
-    found = []
-    for row in next(tiles.nearest_in_tile(tile, tile, limit=4)).to_pylist():
-        others = [match for match in row["matches"] if match["candidate"] != row["target"]][:3]
-        found += [(measure, row["target"], rank, *m.values()) for rank, m in enumerate(others, 1)]
-    assert_same_rows(found, brute_force(ratings, [measure], 3))
-    assert not next(tiles.nearest_in_tile(tile, as_tile(ratings, "another"), limit=4))
+
+def few_item_sets(values):
+    """Users of four items, whose ratings tie all the time or hardly ever."""
+    rng = random.Random(0)
+    item_sets = (rng.sample(range(4), rng.randint(1, 4)) for _ in range(110))
+    return dict(enumerate({item: rng.choice(values) for item in own} for own in item_sets))
+
+
+tied_or_not = pytest.mark.parametrize("values", [[0, 3.33, 5], range(999)], ids=["tied", "untied"])
+
+
+@tied_or_not
+@pytest.mark.parametrize("warm_up", [1, 30])
+@pytest.mark.parametrize("measure", ["cosine", "pearson"])
+def test_cone_trees_are_exact_down_to_single_leaves(monkeypatch, measure, warm_up, values):
+    for name, value in {"WARM_UP": warm_up, "TREE_PROFILES": 2, "TREE_PAIRS": 0}.items():
+        monkeypatch.setattr(nearest, name, value)
+    for name, value in {"CHUNK_VALUES": 40, "LEAF_PROFILES": 1, "LEAF_PAIRS": 1}.items():
+        monkeypatch.setattr(cone_tree, name, value)
+    ratings = few_item_sets(values)
+    assert_same_rows(lists_in_tile(ratings, measure, 9), brute_force(ratings, [measure], 9))
+
+
+@tied_or_not
+@pytest.mark.parametrize("measure", MEASURES)
+def test_a_summary_rules_out_many_targets_but_none_with_a_match(measure, values):
+    ratings = few_item_sets(values)
+    tile, users = as_tile(ratings, measure), sorted(ratings, key=lambda user: sorted(ratings[user]))
+    targets, shares_let_in = Projector(tile), []
+    for group in [*np.array_split(users, 50), users]:
+        scores = [[similarity(measure, own, ratings[u]) for u in group] for own in ratings.values()]
+        best, summary = np.max(scores, axis=1).round(9), bounds.Summary.of(tile.take(group))
+        reached = summary.within_reach(measure, targets, np.maximum(best - 1e-9, 0))
+        assert set(np.flatnonzero(best > 0)) <= set(reached)
+        hopeless = np.where(best < 0.5, 0.99, 1)
+        shares_let_in.append(len(summary.within_reach(measure, targets, hopeless)) / len(best))
+    assert np.mean(shares_let_in) < 0.2
+
+
+def nine_brand_tile(n_users, measure):
+    """Members who spread 5 to 60 visits over nine brands of unequal appeal, each in their way."""
+    rng = np.random.default_rng(0)
+    tastes = rng.dirichlet(2 / np.arange(1, 10), n_users)
+    visits = rng.multinomial(rng.integers(5, 61, n_users), tastes)
+    visits = visits[np.count_nonzero(visits, axis=1) >= 3]
+    shares = (10 * visits / visits.sum(axis=1, keepdims=True)).round(2).tolist()
+    ratings = ({brand: share for brand, share in enumerate(own) if share} for own in shares)
+    return as_tile(dict(enumerate(ratings)), measure)
+
+
+@pytest.mark.parametrize("measure", ["cosine", "pearson"])
+def test_four_times_the_users_of_a_block_cost_under_six_times_the_pairs(monkeypatch, measure):
+    pairs, score_page, leaves = [], nearest.score_page, cone_tree.leaves
+
+    def counted_page(measure, targets, page, floor):
+        pairs[-1] += len(targets) * len(page)
+        return score_page(measure, targets, page, floor)
+
+    def counted_leaves(*arguments):
+        for rows, members in leaves(*arguments):
+            pairs[-1] += len(rows) * len(members)
+            yield rows, members
+
+    monkeypatch.setattr(nearest, "score_page", counted_page)
+    monkeypatch.setattr(cone_tree, "leaves", counted_leaves)
+    for n_users in 5_000, 20_000:
+        for tile in nine_brand_tile(n_users, measure), as_tile(overlapping(n_users), measure):
+            pairs.append(0)
+            next(nearest.nearest_in_tile(tile, tile, limit=51))
+    assert max(np.divide(pairs[2:], pairs[:2])) < 6, pairs
 
 
 def test_worked_example(spark):
@@ -128,6 +208,8 @@ def test_search_is_exact_however_it_is_blocked(spark, monkeypatch, n_items, size
     monkeypatch.setattr(top_matches, "MERGE_WIDTH", 16)
     monkeypatch.setattr(top_matches, "MIN_TILE_WEIGHT", 100)
     monkeypatch.setattr(top_matches, "MAX_COPIES", 1)
+    monkeypatch.setattr(top_matches, "TASKS_PER_CORE", 1)
+    monkeypatch.setattr(neighbor_index, "SHELF_CELLS", 10 * neighbor_index.MIN_SUMMARY_CELLS)
     ratings = population(450 if block_cells > 30 else 150, n_items, sizes)
     profiles = Profiles.of(cells_frame(spark, ratings))
     found = nearest_neighbors(profiles, profiles, limit=4, block_cells=block_cells)
@@ -181,15 +263,14 @@ def assert_recall(found, ratings, limit, min_recall):
 @pytest.fixture
 def work(monkeypatch):
     """For each search step, the rows that it routes to tiles and the pairs that meet there."""
-    steps, apply_to_tiles = [], top_matches.apply_to_tiles
+    steps, score_tiles = [], MatchSearch.score_tiles
 
-    def counting(targets, candidates, *rest):
-        sides = targets, candidates
-        own, other = (dict(side.groupBy("tile").count().collect()) for side in sides)
+    def counting(search, tiles):
+        own, other = (dict(side.groupBy("tile").count().collect()) for side in tiles[:2])
         steps.append((sum(own.values()), sum(n * other.get(tile, 0) for tile, n in own.items())))
-        return apply_to_tiles(targets, candidates, *rest)
+        return score_tiles(search, tiles)
 
-    monkeypatch.setattr(top_matches, "apply_to_tiles", counting)
+    monkeypatch.setattr(MatchSearch, "score_tiles", counting)
     return steps
 
 
@@ -204,27 +285,49 @@ def overlapping(n_users):
 def sparse(n_users):
     """A catalogue that grows with its users, all of whom also rate one popular item."""
     rng = random.Random(0)
-    catalogue = range(1, n_users // 4)
-    return {user: dict.fromkeys([0, *rng.sample(catalogue, 4)], 1) for user in range(n_users)}
+    item_sets = ([0, *rng.sample(range(1, n_users // 4), 4)] for _ in range(n_users))
+    return dict(enumerate({item: rng.random() for item in own} for own in item_sets))
 
 
-@pytest.mark.parametrize(("measure", "users"), [("jaccard", sparse), ("cosine", overlapping)])
+@pytest.mark.parametrize(
+    ("measure", "users"), [("jaccard", sparse), ("pearson", sparse), ("cosine", overlapping)]
+)
 def test_work_grows_far_more_slowly_than_the_pairs(spark, monkeypatch, work, measure, users):
-    """Four times the users have sixteen times the pairs, and take one more whole wave."""
-    monkeypatch.setattr(top_matches, "WAVE_GROWTH", 4)
-    monkeypatch.setattr(neighbor_search, "PAGES_PER_BLOCK", 20)
+    """Four times the users have sixteen times the pairs. The index only grows with the ratings."""
+    monkeypatch.setattr(neighbor_index, "BLOCKS_PER_TASK", 100)
+    monkeypatch.setattr(top_matches, "TASKS_PER_CORE", 1)
 
     def last_and_total(n_users):
         work.clear()
-        ratings = users(n_users)
-        profiles = Profiles.of(cells_frame(spark, ratings))
-        nearest_neighbors(profiles, profiles, [measure], 3, block_cells=150 * len(ratings[0]))
+        cells = cells_frame(spark, users(n_users))
+        profiles = Profiles.of(cells)
+        index = index_profiles(profiles, [measure], 3, block_cells=50)
+        nearest_neighbors(profiles, profiles, [measure], 3, index=index)
+        assert index.members.count() <= n_users
+        assert index.summaries.selectExpr("sum(size(items))").first()[0] <= cells.count()
         return np.array([work[-1], np.sum(work, axis=0)])
 
     last_wave, all_waves = last_and_total(2_400) / last_and_total(600)
     assert max(last_wave) < 7 and max(all_waves) < 10, (last_wave, all_waves)
 
 
+def test_a_stored_model_scores_without_indexing_again(spark, monkeypatch, tmp_path):
+    """With several blocks, and with a user who is too heavy for one row."""
+    cells = cells_frame(spark, population(90, 9, [2, 3, 5]) | {1: {n: n % 4 for n in range(9)}})
+    profiles = Profiles.of(cells, max_cells=8)
+    index = index_profiles(profiles, MEASURES, 5, block_cells=150)
+    NeighborModel(profiles, MEASURES, [2, 5], index).store(str(tmp_path))
+    chosen = cells_frame(spark, {1: {0: 2, 3: 8}, 5_000: {1: 1, 2: 7, 4: 2, 77: 3}})
+    expected = rows_of(NeighborModel.fit(cells, MEASURES, [2, 5]).predict_unrated(chosen))
+
+    monkeypatch.delattr(NeighborIndex, "build")
+    loaded = NeighborModel.load(spark, str(tmp_path))
+    assert expected and loaded.index.n_waves > 1
+    assert_same_rows(loaded.predict_unrated(chosen), expected)
+    with pytest.raises(ValueError, match="up to 5 neighbours"):
+        nearest_neighbors(profiles, profiles, limit=6, index=loaded.index)
+
+
 @pytest.mark.parametrize(("bucket_lists", "is_widened"), [(16, False), (1, True)])
 def test_buckets_are_widened_until_the_audit_passes(
     spark, monkeypatch, work, bucket_lists, is_widened
