@@ -48,16 +48,18 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{base}/{name}"
 
 
-def pin(frame: DataFrame) -> DataFrame:
+def pin(frame: DataFrame, keep_shuffles: bool = False) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint, for reuse and to cut its lineage.
 
     The shuffles that led to it are given back at once, not whenever they are garbage collected.
+    With `keep_shuffles` they are left to whoever still needs them.
     """
     if frame in _PINNED:
         return frame
     shared_folder(frame.sparkSession)
     pinned = frame.checkpoint()
-    frame.rdd.cleanShuffleDependencies()
+    if not keep_shuffles:
+        frame.rdd.cleanShuffleDependencies()
     _PINNED[pinned] = None
     return pinned
 

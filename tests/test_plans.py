@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import RDD
 from pyspark.sql.classic.dataframe import DataFrame
 
 from patronage.models.alternation import Alternation, Setting
@@ -48,13 +49,20 @@ def test_visits_read_only_the_rows_and_columns_they_need(spark, awkward_dir):
     assert "description" not in read and "load_date" not in read
 
 
-def test_a_training_pass_moves_the_vectors_and_not_the_ratings(spark, awkward_dir, plans):
+def test_a_training_pass_moves_the_vectors_and_not_the_ratings(spark, awkward_dir, monkeypatch):
+    shuffled, partition_by = [], RDD.partitionBy
+
+    def recording(rows, *arguments):
+        shuffled.append(rows.values().collect())
+        return partition_by(rows, *arguments)
+
     cells = Stages(spark, awkward_dir).rating_matrix
     with Alternation(cells, [Setting()], shared_moments=0) as training:
+        monkeypatch.setattr(RDD, "partitionBy", recording)
         training.run_pass()
-        training.run_pass()
-    ways_to_ratings = re.findall("CoGroupsInArrow.*?InMemoryTableScan", plans[-1], re.DOTALL)
-    assert len(ways_to_ratings) == 2 and "Exchange" not in "".join(ways_to_ratings)
+    for parcels, fixed in zip(shuffled, ("item_id", "user_id"), strict=True):
+        assert {n for ids, _ in parcels for n in ids} == {row[fixed] for row in cells.collect()}
+        assert all(shape == (len(ids), Setting().n_factors) for ids, (shape, *_) in parcels)
 
 
 def test_with_few_items_the_users_vectors_are_stored_once(spark, awkward_dir, plans):
