@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from types import UnionType
 from typing import get_args, get_origin
@@ -88,6 +88,13 @@ def _fields(parameter: inspect.Parameter) -> list[inspect.Parameter]:
     return [field.replace(default=getattr(parameter.default, field.name)) for field in fields]
 
 
+class _StorePairs(argparse.Action):
+    """Keeps `NAME=VALUE` arguments as a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, dict(value.partition("=")[::2] for value in values))
+
+
 def _how_to_parse(annotation: type) -> dict:
     parts = get_args(annotation)
     if isinstance(annotation, UnionType):
@@ -96,6 +103,8 @@ def _how_to_parse(annotation: type) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is tuple:
         return {"type": parts[0], "nargs": "+" if ... in parts else len(parts)}
+    if get_origin(annotation) is Mapping:
+        return {"action": _StorePairs, "nargs": "+", "metavar": "NAME=VALUE"}
     return {"type": annotation}
 
 

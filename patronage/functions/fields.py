@@ -19,20 +19,30 @@ _SHAPES = {
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-# RFC 4180 within one line. The quantifiers never backtrack, so long fields match in linear time.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
+def csv_fields(line: Column, delimiter: str = ",") -> Column:
+    """The unquoted fields of a delimited line; null if its quoting is broken."""
+    fields = raw_csv_fields(line, delimiter)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(fields)
 
-def csv_fields(line: Column) -> Column:
-    """The unquoted fields of a comma-separated line; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, _unquote)
-    )
 
+def raw_csv_fields(record: Column, delimiter: str, strict: bool = True) -> Column:
+    """The fields of an RFC 4180 record as they are written; null if its quoting is broken.
 
-def _unquote(field: Column) -> Column:
+    Unless `strict`, a field that does not begin with a quote may contain some.
+    """
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"a delimiter is one character, and no quote or line end: {delimiter!r}")
+    gap = delimiter if delimiter.isalnum() else f"\\{delimiter}"
+    # The quantifiers never backtrack, so long fields match in linear time.
+    field = '"(?:[^"]++|"")*+"|' + (f'[^"{gap}]*+' if strict else f'(?!")[^{gap}]*+')
+    quoted = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(f"{gap}({field})"))
+    is_sound = record.rlike(rf"\A(?:{field})(?:{gap}(?:{field}))*+\z")
+    return F.when(~record.contains('"'), F.split(record, gap)).when(is_sound, quoted)
+
+
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for."""
     inside = F.substring(field, 2, F.length(field) - 2)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).otherwise(field)

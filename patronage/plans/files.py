@@ -44,12 +44,16 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Read postings files into typed rows, and store their bad lines in a quarantine."""
     folder = output_folder(spark, output_dir, "csv_scan")
     files_dir = files_dir or _restored(Extracts(spark, data_dir).archived_lines("points"), folder)
-    checked = deliveries.check_postings(lines.scan_text(spark.read, files_dir))
+    checked = deliveries.check_postings(lines.scan_text(spark.read, files_dir), delimiter)
     store_parquet(checked.rejected, f"{folder}/quarantine")
     return checked.accepted
 

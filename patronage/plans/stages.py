@@ -1,5 +1,6 @@
 """The intermediate results that jobs share, wired from the extracts."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,10 @@ class Stages:
         ratings_dir: str | None = None,
         programme: Programme = USUAL,
         text_na: bool = False,
+        delimiters: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.extracts = Extracts(spark, data_dir, text_na)
+        self.extracts = Extracts(spark, data_dir, text_na, delimiters)
         self.programme = programme
         self.top_merchants = top_merchants
         self.activity_band = activity_band

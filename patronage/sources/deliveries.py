@@ -38,9 +38,9 @@ class CheckedLines:
         )
 
 
-def check_postings(scanned: DataFrame) -> CheckedLines:
-    """Check the lines of headed, comma-separated postings files, as `scan_text` gives them."""
-    return CheckedLines.of(number_lines(parse_postings(scanned)).where("line_no > 1"))
+def check_postings(scanned: DataFrame, delimiter: str = ",") -> CheckedLines:
+    """Check the lines of headed postings files, as `scan_text` gives them."""
+    return CheckedLines.of(number_lines(parse_postings(scanned, delimiter)).where("line_no > 1"))
 
 
 def check_triplets(scanned: DataFrame) -> CheckedLines:
@@ -49,9 +49,9 @@ def check_triplets(scanned: DataFrame) -> CheckedLines:
     return CheckedLines.of(number_lines(parsed))
 
 
-def parse_postings(lines: DataFrame) -> DataFrame:
+def parse_postings(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     """Add the typed fields of postings lines, or the `reason` why they have none."""
-    return _parse(lines, csv_fields(F.col("line_text")), DELIVERED_POSTINGS, NULL_TEXTS)
+    return _parse(lines, csv_fields(F.col("line_text"), delimiter), DELIVERED_POSTINGS, NULL_TEXTS)
 
 
 def _values(parsed: DataFrame) -> list[str]:

@@ -1,5 +1,7 @@
 """The programme's extracts, as Parquet or headed CSV under one base folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,21 @@ MAX_RULES_SETTING, MAX_RULES = "spark.patronage.maxRules", 2_000
 class Extracts:
     """Reads `<folder>/<name>.parquet` or else `<folder>/<name>.csv`, each a file or a folder.
 
-    In CSV, `NA` is a missing value in all but text columns, and with `text_na` in those too.
+    Headed text may also end in `.tsv` or `.txt`. There, `NA` is a missing value in all but text
+    columns, and with `text_na` in those too. `delimiters` names the extracts whose fields are
+    separated by something other than a comma.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, text_na: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        text_na: bool = False,
+        delimiters: Mapping[str, str] | None = None,
+    ):
+        self.delimiters = dict(delimiters or {})
+        if unknown := self.delimiters.keys() - EXTRACTS.keys():
+            raise ValueError(f"there are delimiters for unknown extracts: {sorted(unknown)}")
         self.spark = spark
         self.folder = folder
         self.text_na = text_na
@@ -69,12 +82,12 @@ class Extracts:
         return [Rule(**row.rule.asDict()) for row in rows]
 
     def _choices(self, name: str) -> list[str]:
-        return [f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv")]
+        return [f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv", "tsv", "txt")]
 
     def _read(self, name: str) -> DataFrame:
         place = self.path(name)
         path = follow(self.spark, place)
-        if place.endswith(".csv"):
+        if not place.endswith(".parquet"):
             return self._read_csv(name, path)
         # Spark moves the columns that a folder is partitioned by to the end.
         return self.spark.read.schema(ddl(EXTRACTS[name])).parquet(path).select(*EXTRACTS[name])
@@ -82,7 +95,13 @@ class Extracts:
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Columns are matched by their headers, and `row_order` is the order of the lines."""
         columns = EXTRACTS[name]
-        texts = read_csv(self.spark, path, with_position="row_order" in columns)
+        texts = read_csv(
+            self.spark,
+            path,
+            with_position="row_order" in columns,
+            delimiter=self.delimiters.get(name, ","),
+            one_line_columns=[column for column, kind in columns.items() if kind != "string"],
+        )
         if "row_order" in columns and "row_order" not in texts.columns:
             placed = number_within_files(texts, "line_no")
             texts = number_rows(placed, ["file_path", "line_no"], "row_order")

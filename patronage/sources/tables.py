@@ -1,20 +1,15 @@
 """Storing results as Parquet or headed CSV. A rerun replaces the last run's version."""
 
-import re
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from itertools import starmap
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Collection, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.operators.selection import union_all
 from patronage.sources.file_order import with_file_position
-from patronage.sources.folders import is_folder
+from patronage.sources.quoted_csv import SPLIT, has_open_quote, parse_quoted
 from patronage.sources.schemas import Columns, ddl
 from patronage.sources.versions import current_version, follow, publish, publish_once
 
@@ -89,8 +84,12 @@ def store_csv(frame: DataFrame, folder: str) -> DataFrame:
     Null is written as nothing and the empty string as `""`, so no value changes on the way.
     """
     options = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    path = publish(frame.sparkSession, folder, frame.write.options(**_RFC_4180, **options).csv)
-    return read_csv(frame.sparkSession, path, frame.schema, **options)
+    spark, seen = frame.sparkSession, Observation()
+    texts = (F.col(f"`{name}`") for name, type_name in frame.dtypes if type_name == "string")
+    watched = frame.observe(seen, F.bool_or(F.concat_ws("", *texts).contains("\n")).alias("breaks"))
+    path = publish(spark, folder, watched.write.options(**_RFC_4180, **options).csv)
+    one_line = () if seen.get["breaks"] else frame.columns
+    return read_csv(spark, path, frame.schema, one_line_columns=one_line, **options)
 
 
 def read_csv(
@@ -98,27 +97,22 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     with_position: bool = False,
+    delimiter: str = ",",
+    one_line_columns: Collection[str] = (),
     **options: str,
 ) -> DataFrame:
     """Read headed CSV, as text if there is no schema. A malformed record fails the job.
 
-    A file is read in parallel splits, unless one of its own quoted fields spans lines.
+    Every file is read in parallel splits, even if quoted fields span lines. The files are searched
+    for the first such field, unless they have only `one_line_columns`, which cannot hold one.
     `with_position` adds the columns of `with_file_position`.
     """
-    lines = spark.read.text(path)
-    has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    spanning = lines.where(has_open_quote).select("_metadata.file_path").distinct().collect()
-    whole = {urlsplit(row.file_path).path for row in spanning}
-    files = defaultdict(list)
-    for uri in lines.inputFiles():
-        files[urlsplit(uri).path in whole].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
-
-    def scan(spans_lines: bool, paths: list[str]) -> DataFrame:
-        # Spark tells `""` from a missing value only if null has a spelling that no field contains.
-        reader = spark.read.options(**_RFC_4180, **options, nullValue=uuid4().hex, mode="FAILFAST")
-        if is_folder(spark, path):
-            reader = reader.option("basePath", path)
-        rows = reader.csv(paths, schema, multiLine=spans_lines, enforceSchema=False)
+    # Spark tells `""` from a missing value only if null has a spelling that no field contains.
+    reader = spark.read.options(**_RFC_4180, **options, nullValue=uuid4().hex, mode="FAILFAST")
+    rows = reader.csv(path, schema, delimiter.replace("\\", r"\\"), enforceSchema=False)
+    lines = spark.read.text(path, lineSep="\n")
+    is_plain = set(rows.columns) <= {*one_line_columns, *lines.columns[1:]}
+    if is_plain or lines.where(has_open_quote(lines.value)).isEmpty():
         return with_file_position(rows) if with_position else rows
-
-    return union_all(*starmap(scan, (files or {False: [path]}).items()))
+    typed = (F.col(f"`{field.name}`").cast(field.dataType) for field in rows.schema)
+    return parse_quoted(lines, delimiter).select(*typed, *(SPLIT if with_position else ()))

@@ -17,8 +17,9 @@ from patronage.plans import (
     merchants_sql,
     postings,
 )
-from patronage.sources import extracts, lines
+from patronage.sources import extracts, lines, quoted_csv, tables
 from patronage.sources.extracts import Extracts
+from patronage.sources.file_order import number_within_files
 from patronage.sources.tables import read_csv, read_stored, store_csv, store_parquet
 from patronage.sources.versions import current_version
 from tests.awkward import awkward_rows
@@ -91,13 +92,58 @@ def test_too_many_rules_are_refused_and_not_cut_off(spark, awkward_dir):
         spark.conf.unset(extracts.MAX_RULES_SETTING)
 
 
-def test_one_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path):
+def test_files_with_line_breaks_are_split_like_the_others(spark, tmp_path):
     (tmp_path / "plain [1].csv").write_text("a,b\n" + "1,2\n" * 200)
     (tmp_path / "100% broken.csv").write_text("a,b\n" + '1,"x\ny"\n' * 200)
     with session_settings(spark, TINY_SPLITS):
         rows = read_csv(spark, str(tmp_path), with_position=True)
-        sizes = rows.groupBy("b").agg(F.count("*"), F.count_distinct("split_start") > 1)
-        assert_same_rows(sizes, [("2", 200, True), ("x\ny", 200, False)])
+        rows = rows.withColumn("task", F.spark_partition_id())
+        sizes = rows.groupBy("b").agg(F.count("*"), F.count_distinct("task") > 3)
+        assert_same_rows(sizes, [("2", 200, True), ("x\ny", 200, True)])
+
+
+def test_records_keep_their_text_and_order_wherever_splits_cut_them(spark, tmp_path):
+    """Some fields look like records themselves, and one is longer than several splits."""
+    rng, pieces = random.Random(0), ["\n", "\r\n", '"', "|", "7|x\n", "é"]
+    texts = ["\n" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(80)]
+    texts[40] = "1|2\n" * 150
+    (tmp_path / "day=3").mkdir()
+    with (tmp_path / "day=3" / "notes.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, delimiter="|").writerows([("no", "note"), *enumerate(texts, 1), ()])
+    with session_settings(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        rows = read_csv(spark, str(tmp_path), with_position=True, delimiter="|")
+        numbered = number_within_files(rows, "place").drop("file_path")
+    assert_same_rows(numbered, [(str(no), text, 3, no) for no, text in enumerate(texts, 1)])
+
+
+@pytest.mark.parametrize(
+    ("other", "message"),
+    [
+        ('a,b\n1,"open\n' + "1,2\n" * 200, "not closed"),
+        ('a,b\n1,"x\ny",3\n', "malformed record"),
+        ("b,a\n1,2\n", "does not have the header"),
+    ],
+)
+def test_broken_files_with_line_breaks_fail_clearly(spark, tmp_path, monkeypatch, other, message):
+    monkeypatch.setattr(quoted_csv, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "sound.csv").write_text('a,b\n1,"x\ny"\n')
+    (tmp_path / "other.csv").write_text(other)
+    with pytest.raises(Exception, match=message):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_each_extract_can_have_its_own_delimiter(spark, tmp_path, monkeypatch):
+    (tmp_path / "account_balance.tsv").write_text("member_id\tpoints_balance\n1\t20\n")
+    header = "member_id;member_name;segment;city;service_note\n"
+    (tmp_path / "customer_detail.csv").write_text(header + '1;Lee, "Jo";"";;"a;\nb"\n')
+    delimiters = {"account_balance": "\t", "customer_detail": ";"}
+    given = Extracts(spark, str(tmp_path), delimiters=delimiters)
+    assert_same_rows(given["customer_detail"], [(1, 'Lee, "Jo"', "", None, "a;\nb")])
+    # An extract without text columns is never searched for quotes.
+    monkeypatch.delattr(tables, "has_open_quote")
+    assert_same_rows(given["account_balance"], [(1, 20)])
+    with pytest.raises(ValueError, match="balances"):
+        Extracts(spark, str(tmp_path), delimiters={"balances": ";"})
 
 
 def test_csv_export_changes_no_text(spark, tmp_path):
