@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import highest_first, snap_to_zero
+from patronage.models.alternation import MAX_PASSES
 from patronage.models.factorization import FactorModel
 from patronage.models.matrix import CELL
 from patronage.models.neighbors import MEASURES
@@ -14,6 +15,7 @@ from patronage.models.settings import Setting
 from patronage.models.splits import Split
 from patronage.models.tuning import fit_best
 from patronage.models.user_based import NeighborModel
+from patronage.operators.top_matches import Record, unrecorded
 from patronage.parallel import together
 
 POPULAR = "popular"
@@ -38,20 +40,40 @@ def predict_popular(split: Split) -> DataFrame:
     return predictions.select(F.lit(POPULAR).alias("model"), *CELL, "prediction")
 
 
-def predict_user_based(split: Split) -> DataFrame:
-    """The same for the three neighbourhood models. Test users are nobody's neighbours."""
-    model = NeighborModel.fit(split.role("train"))
-    predictions = model.predict(split.role("unknown"), split.role("known"))
+def predict_user_based(
+    split: Split, model: NeighborModel | None = None, record: Record = unrecorded
+) -> DataFrame:
+    """The same for the three neighbourhood models. Test users are nobody's neighbours.
+
+    With a stored `model` of the training cells and a `record`, the search can be resumed.
+    """
+    model = model or NeighborModel.fit(split.role("train"))
+    predictions = model.predict(split.role("unknown"), split.role("known"), record)
     return predictions.selectExpr(_USER_BASED_NAME, *CELL, "prediction")
 
 
-def predict_factorized(split: Split, setting: Setting | None = None) -> DataFrame:
-    """The same for a factorization, tuned unless a setting is given.
+def fit_factorized(
+    split: Split, setting: Setting | None = None, max_passes: int = MAX_PASSES
+) -> FactorModel:
+    """A factorization, tuned unless a setting is given.
 
     It cannot score users that it has not seen, so it also learns from the known cells.
     """
     visible = split.role("train", "known")
-    model = FactorModel.fit(visible, setting) if setting else fit_best(visible)[1]
+    if setting:
+        return FactorModel.fit(visible, setting, max_passes=max_passes)
+    return fit_best(visible, max_passes=max_passes)[1]
+
+
+def predict_factorized(
+    split: Split, setting: Setting | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """The predictions of the model that `fit_factorized` gives."""
+    return predict_with(fit_factorized(split, setting, max_passes), split)
+
+
+def predict_with(model: FactorModel, split: Split) -> DataFrame:
+    """A fitted factorization's predictions of the unknown cells."""
     predictions = model.predict(split.role("unknown"))
     return predictions.select(F.lit(FACTORIZATION).alias("model"), *CELL, "prediction")
 

@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.models import tuning
+from patronage.models.alternation import MAX_PASSES
 from patronage.models.factorization import FactorModel
 from patronage.models.popularity import PopularityModel
+from patronage.models.user_based import NeighborModel
 from patronage.operators.lookup import Lookup
+from patronage.operators.selection import union_all
+from patronage.parallel import together
 from patronage.plans import files
 from patronage.plans.stages import Stages
+from patronage.programme import visits
 from patronage.programme.ratings import rate_brands
+from patronage.sources.schemas import DELIVERED_POSTINGS
 from patronage.sources.tables import read_annex, read_given, read_stored, store_parquet
 from patronage.workspace import output_folder, pin
 
@@ -60,6 +66,7 @@ def brand_mf_scoring(
     ratings_dir: str | None = None,
     pairs_path: str | None = None,
     model_dir: str | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Tune, train and keep a factorization of all brand ratings, and score pairs with it.
 
@@ -70,7 +77,7 @@ def brand_mf_scoring(
     ratings, folder = stages.brand_ratings, output_folder(spark, output_dir, "brand_mf_scoring")
     if model_dir is None:
         model_dir = f"{folder}/model"
-        _train_and_store(ratings, model_dir)
+        _train_and_store(ratings, model_dir, max_passes)
     if pairs_path is None:
         pairs_path = f"{folder}/pairs"
         brands = ratings.select(F.collect_set("brand_code")).scalar()
@@ -90,13 +97,71 @@ def brand_mf_scoring(
     return store_parquet(scored, f"{folder}/predictions")
 
 
-def _train_and_store(ratings: DataFrame, folder: str) -> None:
-    setting_no, model = tuning.fit_best(ratings)
+def ubcf_delivery_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+    delimiter: str = ",",
+    members_path: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score the members whose visits have just been delivered, with a kept user-based model.
+
+    `files_dir` holds headed postings files, by default the archived ones, and their bad lines go to
+    a quarantine. `members_path` is a table with a `member_id` to score instead. A member's own
+    ratings count their stored and delivered visits, however few. Deliveries never change the model,
+    and nobody is advised by their own older ratings in it.
+    """
+    stages = Stages(spark, data_dir)
+    folder = output_folder(spark, output_dir, "ubcf_delivery_scoring")
+    cohort, outlets = stages.cohort_and_outlets()
+    model_dir, delivered = together(
+        spark,
+        lambda: model_dir or _keep_neighbor_model(stages.brand_ratings, f"{folder}/model"),
+        lambda: files.csv_scan(spark, data_dir, folder, files_dir, delimiter),
+    )
+    if members_path:
+        chosen = read_given(spark, members_path, {"member_id": "bigint"})
+    else:
+        chosen = visits.distinct_visits(delivered, outlets).select("member_id")
+    targets = Lookup(cohort.join_even(chosen.distinct(), "semi"), "member_id")
+
+    postings = union_all(*(own.select(*DELIVERED_POSTINGS) for own in (stages.postings, delivered)))
+    theirs = visits.distinct_visits(targets.keep(visits.visit_postings(postings)), outlets)
+    ratings = pin(rate_brands(visits.brand_visit_counts(theirs), min_visits=1, min_brands=1))
+    users, items = (
+        _with_newcomers(read_annex(spark, model_dir, id_map), ratings)
+        for id_map in ("user_ids", "item_ids")
+    )
+    known = pin(Lookup(items, "brand_code").join(ratings).join(users, "member_id"))
+    predictions = NeighborModel.load(spark, model_dir).predict_unrated(known)
+    named = Lookup(items, "item_id").join(predictions, skewed_like=known).join(users, "user_id")
+    columns = "measure", *_PAIR, "user_id > 0 AS is_rated", "n_neighbors", "prediction"
+    return store_parquet(named.selectExpr(*columns), f"{folder}/predictions")
+
+
+def _keep_neighbor_model(ratings: DataFrame, folder: str) -> str:
+    NeighborModel.fit(ratings).store(folder, **_id_maps(ratings))
+    return folder
+
+
+def _id_maps(ratings: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "user_ids": ratings.select("member_id", "user_id").distinct(),
+        "item_ids": ratings.select("brand_code", "item_id").distinct(),
+    }
+
+
+def _with_newcomers(id_map: DataFrame, rows: DataFrame) -> DataFrame:
+    """A model's keys and ids, and negative ids for the keys of `rows` that it does not know."""
+    key = id_map.columns[0]
+    unknown = rows.select(key).distinct().join(id_map, key, "anti")
+    return id_map.union(pin(unknown.select(key, -1 - F.monotonically_increasing_id())))
+
+
+def _train_and_store(ratings: DataFrame, folder: str, max_passes: int) -> None:
+    setting_no, model = tuning.fit_best(ratings, max_passes=max_passes)
     chosen = {"setting_no": setting_no, **asdict(tuning.DEFAULT_GRID[setting_no - 1])}
     setting = ratings.sparkSession.range(1).select(*(F.lit(v).alias(k) for k, v in chosen.items()))
-    model.store(
-        folder,
-        setting=setting,
-        user_ids=ratings.select("member_id", "user_id").distinct(),
-        item_ids=ratings.select("brand_code", "item_id").distinct(),
-    )
+    model.store(folder, setting=setting, **_id_maps(ratings))

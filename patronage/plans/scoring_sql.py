@@ -1,9 +1,10 @@
 """The scoring jobs that have exact results, in plain DuckDB SQL."""
 
-from patronage.plans.brands_sql import BRAND_RATINGS, VISIT_SHARES
+from patronage.plans.brands_sql import BRAND_RATINGS, PARTNER_VISITS, VISIT_SHARES
 from patronage.plans.compose_sql import using
-from patronage.plans.files_sql import CARD_HOLDERS_FROM_TEXT
+from patronage.plans.files_sql import CARD_HOLDERS_FROM_TEXT, CSV_SCAN
 from patronage.plans.matrices_sql import CENTRED
+from patronage.plans.neighbors_sql import VOTES
 
 POPULAR_MEMBER_SCORING = using(
     """
@@ -19,3 +20,20 @@ POPULAR_MEMBER_SCORING = using(
         GROUP BY ALL
     """,
 )
+
+_AS_CELLS = "SELECT member_id AS user_id, brand_code AS item_id, rating FROM"
+
+UBCF_DELIVERY_SCORING = using(
+    """
+    SELECT measure, user_id AS member_id, item_id AS brand_code,
+           user_id IN (SELECT user_id FROM candidates) AS is_rated, n_neighbors, prediction
+    FROM votes
+    """,
+    delivered=f"SELECT *, NULL::DATE AS load_date FROM ({CSV_SCAN})",
+    all_postings="FROM point_postings UNION ALL BY NAME FROM delivered",
+    new_visits=using(PARTNER_VISITS, point_postings="FROM delivered"),
+    shares=using(VISIT_SHARES, point_postings="FROM all_postings"),
+    targets=CENTRED.format(cells=f"{_AS_CELLS} shares SEMI JOIN new_visits USING (member_id)"),
+    candidates=CENTRED.format(cells=f"{_AS_CELLS} ({BRAND_RATINGS})"),
+    votes=VOTES.format(lengths=[50]),
+)

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Spares a large table its sort wherever the other side's partitions turn out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch for Python exists several times over outside the heap, where there is little room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams remember every visit they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

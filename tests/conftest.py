@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -9,16 +10,23 @@ from tests.support import AS_IF_LARGE, session_settings, write_extracts
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session whose workers, like a cluster's executors, cannot import the package."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=600m",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    search_path = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    elsewhere = [folder for folder in search_path if not Path(folder, "patronage").exists()]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("PYTHONPATH", os.pathsep.join(elsewhere))
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,6 +8,9 @@ from tests.support import assert_matches_sql, session_settings
 def test_options_follow_the_job_signature():
     options = cli.build_parser().parse_args(["merchant_ratings", "in", "--band", "20", "40"])
     assert (options.band, options.limit, options.output_dir) == ([20, 40], 150, None)
+    given = ["model_significance", "in", "--seeds", "3", "--delimiters", "enrollment==", "a=\t"]
+    options = cli.build_parser().parse_args(given)
+    assert (options.seeds, options.delimiters) == ([3], {"enrollment": "=", "a": "\t"})
 
 
 def test_programme_settings_are_options(spark, awkward_dir, tmp_path):

@@ -1,11 +1,16 @@
+from datetime import date, datetime
+
 import numpy as np
 import pytest
 
 from patronage.models import tuning
 from patronage.models.factorization import FactorModel
+from patronage.models.neighbor_index import NeighborIndex
+from patronage.models.neighbors import MEASURES
 from patronage.plans import brands_sql, delivered, delivered_sql, members_sql, popular, scoring
 from patronage.plans.popular_sql import POPULAR_PREDICT
 from patronage.programme.settings import Programme
+from patronage.sources.tables import read_stored
 from tests.awkward import awkward_rows
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_extracts
 from tests.test_factorization import assert_well_fitted
@@ -48,6 +53,33 @@ def test_chosen_members_get_the_predictions_of_the_whole_model(spark, awkward_di
     assert_same_rows(scored, chosen.selectExpr("member_id", "brand_code", "true", "prediction"))
 
 
+def test_a_kept_neighbour_model_scores_a_new_delivery(spark, tmp_path, monkeypatch):
+    """Member 3 is new to the model, and so is the brand Z."""
+    day, members = date(2025, 1, 1), (1, 2, 3)
+    stored = [(m, n, outlet) for m in (1, 2) for n, outlet in enumerate([1, 1, 2, 2 + m], 1)]
+    folder = write_extracts(
+        tmp_path / "extracts",
+        point_postings=[(*visit, 1282, datetime(2025, 1, 1), "", day) for visit in stored],
+        partner_locations=[(n, n, brand, "", "") for n, brand in enumerate("ABCDZ", 1)],
+        account_balance=[(m, 0) for m in members],
+        enrollment=[(m, 0, True, True, True) for m in members],
+        member_attributes=[(m, True, True, 0, 0) for m in members],
+        quality_activity=[(m, 202501, True, True, True, True) for m in members],
+    )
+    assert scoring.ubcf_delivery_scoring(spark, folder, str(tmp_path)).isEmpty()
+
+    monkeypatch.delattr(NeighborIndex, "build")
+    visits = [f"3;{n};{outlet};1282;a,b;2025-02-01 12:00:00" for n, outlet in enumerate("1125", 1)]
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new" / "points.txt").write_text("\n".join(["header", *visits, visits[0], "junk"]))
+    own = f"{tmp_path}/ubcf_delivery_scoring"
+    options = {"files_dir": f"{tmp_path}/new", "delimiter": ";", "model_dir": f"{own}/model"}
+    scoring.ubcf_delivery_scoring(spark, folder, str(tmp_path), **options)
+    expected = [(measure, 3, brand, False, 1, 2.5) for measure in MEASURES for brand in "CD"]
+    assert_same_rows(read_stored(spark, f"{own}/predictions"), expected)
+    assert read_stored(spark, f"{own}/csv_scan/quarantine").first().line_text == "junk"
+
+
 def test_a_programme_with_other_codes_gets_the_same_ratings(spark, tmp_path):
     rows = awkward_rows() | {"extract_lines": []}
 

@@ -1,12 +1,17 @@
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.models import chance, evaluation, slope_one, splits
+from patronage.models import chance, evaluation, slope_one, splits, user_based
 from patronage.models.factorization import FactorModel
+from patronage.models.matrix import CELL
+from patronage.models.neighbor_index import NeighborIndex
+from patronage.models.neighbors import index_profiles
 from patronage.models.settings import RIDGE
+from patronage.models.significance import paired_differences
 from patronage.operators.selection import union_all
 from patronage.parallel import together
 from patronage.plans import brands, brands_sql, matrices_sql, neighbors_sql, studies, studies_sql
@@ -77,6 +82,63 @@ def test_the_study_goes_on_from_its_finished_stages(spark, data_dir, tmp_path, m
     assert {row.n_truth for row in rebuilt.collect()} == {0}
 
 
+def test_the_neighbour_search_goes_on_from_its_last_wave(spark, tmp_path, monkeypatch):
+    split = splits.hold_out_users(cells_frame(spark, population(200, 30, [2, 3, 5])))
+    expected = rows_of(evaluation.predict_user_based(split))
+    searched, tiles = [], NeighborIndex.tiles
+
+    def stopping_once(index, targets, weight, wave):
+        searched.append(wave)
+        if searched == [0, 1, 2]:
+            raise InterruptedError
+        return tiles(index, targets, weight, wave)
+
+    monkeypatch.setattr(NeighborIndex, "tiles", stopping_once)
+    monkeypatch.setattr(user_based, "index_profiles", partial(index_profiles, block_cells=150))
+    with pytest.raises(InterruptedError):
+        studies._predict_wave_by_wave(split, str(tmp_path), "inputs")
+    assert_same_rows(studies._predict_wave_by_wave(split, str(tmp_path), "inputs"), expected)
+    assert searched == [0, 1, 2, 2]
+
+
+def test_significance_follows_from_the_stored_predictions(spark, data_dir, tmp_path):
+    rows = studies.model_significance(spark, data_dir, str(tmp_path), (5, 9), 2).collect()
+    assert sorted(row[:3] for row in rows) == [
+        (seed, *pair) for seed in (5, 9) for pair in combinations(sorted(evaluation.ALL_MODELS), 2)
+    ]
+    roles, errors = {}, {}
+    for seed in 5, 9:
+        folder = f"{tmp_path}/model_significance/seed_{seed}"
+        roles[seed] = read_stored(spark, f"{folder}/split")
+        scored = read_stored(spark, f"{folder}/predictions").join(roles[seed], CELL).toPandas()
+        scored["error"] = (scored.prediction - scored.rating) ** 2
+        errors[seed] = scored.pivot(index=CELL, columns="model", values="error")
+    assert_matches_sql(roles[5], neighbors_sql.BRAND_SPLIT, data_dir)
+    assert rows_of(roles[5]) != rows_of(roles[9])
+
+    for row in rows:
+        a, b = errors[row.seed][[row.model_a, row.model_b]].dropna().to_numpy().T
+        mean, error = np.mean(a - b), np.std(a - b, ddof=1) / len(a) ** 0.5
+        assert row[3:8] == pytest.approx((len(a), a.mean() ** 0.5, b.mean() ** 0.5, mean, error))
+        assert row.winner == (row[1 if mean < 0 else 2] if abs(mean) > 1.96 * error else None)
+        assert row[9:] == ((2, False) if row.model_a == "factorization" else (None, None))
+
+
+def test_pairs_with_too_few_shared_cells_have_no_winner(spark):
+    truth = cells_frame(spark, {1: {1: 5, 2: 5}})
+    predicted = [("a", 1, 1, 7.0), ("a", 1, 2, 3.0), ("b", 1, 1, 6.0), ("b", 1, 2, 6.0)]
+    columns = "model string, user_id bigint, item_id bigint, prediction double"
+    predictions = spark.createDataFrame([*predicted, ("c", 1, 2, 5.0)], columns)
+    assert_same_rows(
+        paired_differences(truth, predictions, "dcba").where("model_a = 'a'").drop("model_a"),
+        [
+            ("b", 2, 2.0, 1.0, 3.0, 0.0, "b"),
+            ("c", 1, 2.0, 0.0, 4.0, None, None),
+            ("d", 0, None, None, None, None, None),
+        ],
+    )
+
+
 def test_model_jobs_can_start_from_the_stored_ratings(spark, awkward_dir, tmp_path):
     brands.brand_ratings(spark, awkward_dir, str(tmp_path))
     stored = f"{tmp_path}/brand_ratings"
