@@ -1,47 +1,43 @@
 """Column expressions and DataFrame steps that several operators need."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.kernels import key_blocks
+from patronage.llm.kernels.memory import Batches, release_memory, releasing_memory
 from patronage.operators.lookup import KeySample, Lookup
 from patronage.parallel import shuffle_partitions
-
-Batches = Iterator[pa.RecordBatch]
+from patronage.session import DEFAULT_SETTINGS
 
 # The bitmap of a `Sieve` has at most this many 64-bit words, so it can always be broadcast.
 SIEVE_WORDS = 1 << 20
-_BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def limit_batches(rows: DataFrame) -> None:
-    """Have the session hand texts to Python in small batches, unless it has a limit of its own.
+def limit_batches(spark: SparkSession) -> bool:
+    """Have a session without a limit of its own hand texts to Python in small batches.
 
-    A batch exists several times over outside the JVM's heap, where an executor has little room.
+    This is for the start of a job; no operator changes its session. Returns whether it was needed.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
-
-
-def releasing_memory(kernel: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """The kernel, handing freed memory back when it ends, since its worker outlives the task."""
-
-    def run(batches: Batches) -> Batches:
-        yield from kernel(batches)
-        _release_memory()
-
-    return run
+    if is_unset := spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, DEFAULT_SETTINGS[_BATCH_SETTING])
+    return is_unset
 
 
-def _release_memory() -> None:
-    # The system pool is the C allocator, which NumPy and the tokenizer use as well.
-    for pool in pa.default_memory_pool(), pa.system_memory_pool():
-        pool.release_unused()
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """`limit_batches` for just the work inside a `with` block."""
+    was_unset = limit_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
 
 
 def utf8(text: str = "text") -> Column:
@@ -122,7 +118,7 @@ def shared_keys(
 
     def match(blocks: pa.Table) -> pa.Table:
         shared = report(*key_blocks.shared_entries(blocks))
-        _release_memory()
+        release_memory()
         return shared
 
     blocks = rows.sortWithinPartitions("owner").mapInArrow(pack, key_blocks.BLOCK_SCHEMA)

@@ -51,7 +51,6 @@ class JaccardJoin:
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
-        frames.limit_batches(docs)
         self.docs = docs
         self.scheme = parity.Scheme(shingle_words, Fraction(str(threshold)))
         self.block_shingles = block_shingles

@@ -36,7 +36,8 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.9 between three-word shingles."""
-    return JaccardJoin(_documents(spark, data_dir), shingle_words=3, threshold=0.9).components()
+    with frames.small_batches(spark):
+        return JaccardJoin(_documents(spark, data_dir), shingle_words=3, threshold=0.9).components()
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +85,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document loses when repeats of 100 bytes are cut, and a digest of the rest."""
-    return remove_repeats(_documents(spark, data_dir), min_length=100).selectExpr(
-        "doc_id",
-        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed",
-        "bigint(size(removed_spans)) AS n_spans",
-        "sha2(kept_bytes, 256) AS kept_sha256",
-    )
+    with frames.small_batches(spark):
+        report = remove_repeats(_documents(spark, data_dir), min_length=100).selectExpr(
+            "doc_id",
+            "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+            "aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed",
+            "bigint(size(removed_spans)) AS n_spans",
+            "sha2(kept_bytes, 256) AS kept_sha256",
+        )
+        return pin_compact(report)
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
@@ -133,7 +136,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         ids = F.substring("ids", 4 * piece.offset + 1, 4 * piece.length)
         return piece.withField("ids_crc32", F.crc32(ids))
 
-    sequences = pack_documents(_documents(spark, data_dir))
+    with frames.small_batches(spark):
+        sequences = pack_documents(_documents(spark, data_dir))
     return sequences.select("sequence_id", F.inline(F.transform("pieces", reported))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

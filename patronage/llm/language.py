@@ -80,7 +80,6 @@ class LanguageModel:
         Only `text` is read, and all of it. A text that is null or has no letter is `und` with score
         0, and so is any text if no language was learned. A tie goes to the first language by name.
         """
-        frames.limit_batches(docs)
         weights, spectrum = docs.sparkSession.sparkContext.broadcast(self.weights), self.spectrum
         best = frames.in_batches(
             lambda texts: string_kernel.classify(spectrum, weights.value, texts),

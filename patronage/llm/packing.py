@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronage.llm import frames
 from patronage.llm.kernels import open_windows
+from patronage.llm.kernels.memory import Batches, releasing_memory
 from patronage.llm.kernels.tokens import Encoder
 from patronage.workspace import pin_measured
 
@@ -48,18 +49,17 @@ def pack_documents(
     """
     if min(length, n_open) < 1 or max_padding < 0:
         raise ValueError("length and n_open must be positive, and max_padding not negative")
-    frames.limit_batches(docs)
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
     packer = open_windows.Packer(length, n_open, max_padding)
     schema = from_arrow_schema(open_windows.SEQUENCE_SCHEMA)
 
-    @frames.releasing_memory
-    def pack(batches: frames.Batches) -> frames.Batches:
+    @releasing_memory
+    def pack(batches: Batches) -> Batches:
         return packer.sequences(open_windows.document_pieces(encoder.value, end_id, batches))
 
-    @frames.releasing_memory
-    def merge(batches: frames.Batches) -> frames.Batches:
+    @releasing_memory
+    def merge(batches: Batches) -> Batches:
         return packer.sequences(open_windows.sequence_pieces(batches))
 
     packed = docs.select("doc_id", frames.utf8().alias("content")).mapInArrow(pack, schema)

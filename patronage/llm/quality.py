@@ -61,7 +61,6 @@ def judge_quality(
     are measured whole, and a ratio that ties with a limit is accepted. Each row is judged by its
     text alone, so repeated rows agree. Columns with the added names are replaced.
     """
-    frames.limit_batches(docs)
     bands, text = sorted(bands), frames.utf8()
     compression = partial(text_measures.compression, level, chunk_bytes)
     measured = frames.wrap(

@@ -48,7 +48,6 @@ def remove_repeats(
         raise ValueError("min_length must be positive")
     # One home has only so many distinct windows, and a shard must hold them twice to make progress.
     shard_bytes = max(shard_bytes, 2 * min_length * kernel.HOME_WINDOWS)
-    frames.limit_batches(docs)
     pieces = _pieces(docs, min_length)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     marks = [pieces.select("doc", "variant", "start", F.col("start").alias("end")).limit(0)]
