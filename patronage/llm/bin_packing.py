@@ -4,12 +4,11 @@ The tightest bin that fits an item is still the tightest for the next item of th
 as it fits. So items are placed run by run, and the work grows with the sizes and bins only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-Histogram = Sequence[tuple[int, int]]
-# The search for the smallest capacity ends this close to it.
-_TOLERANCE = 1e-4
+# Each size with its number of items, from the largest size to the smallest.
+Histogram = Iterable[tuple[int, int]]
 
 
 class Run(NamedTuple):
@@ -41,6 +40,13 @@ class OpenBins:
         self.root, found = _take_ceiling(self.root, (size, 0))
         return found
 
+    def take_roomiest(self) -> tuple[int, int]:
+        """Remove a bin with the most room, which may be negative."""
+        node = self.root
+        while node.right:
+            node = node.right
+        return self.take_tightest(node.key[0])
+
 
 def _height(node: _Node | None) -> int:
     return node.height if node else 0
@@ -83,39 +89,37 @@ def _take_ceiling(node: _Node | None, key: tuple) -> tuple[_Node | None, tuple |
     return (_balanced(successor, left, right) if successor else left), node.key
 
 
-def best_fit_decreasing(histogram: Histogram, capacity: int) -> list[Run]:
-    """Place `(size, count)` items in bins numbered from 0. An oversized item gets its own bin."""
-    bins, runs, n_bins = OpenBins(), [], 0
-    for size, count in sorted(histogram, reverse=True):
+def best_fit_decreasing(histogram: Histogram, capacity: int) -> Iterator[Run]:
+    """Place the items in few bins, numbered from 0. An oversized item gets its own bin."""
+    bins, n_bins = OpenBins(), 0
+    for size, count in histogram:
         while count:
             room, number = bins.take_tightest(size) or (max(capacity, size), n_bins)
             n_bins = max(n_bins, number + 1)
             n_items = min(count, room // size)
-            runs.append(Run(n_items, number))
+            yield Run(n_items, number)
             bins.add(room - n_items * size, number)
             count -= n_items
-    return runs
 
 
-def smallest_capacity(histogram: Histogram, n_bins: int) -> int:
-    """About the least capacity at which `best_fit_decreasing` needs no more than `n_bins`.
+def even_fit_decreasing(histogram: Histogram, total: int, n_bins: int) -> Iterator[Run]:
+    """Place items of a `total` size in `n_bins` by best fit, so that the bins end up nearly equal.
 
-    Items above an even share fill a bin alone, so the search starts at the others' even share.
+    An item above an even share of what is left fills a bin alone. The other bins' capacities add up
+    to exactly the rest, and an item that fits none of them goes to the one with the most room. No
+    two of those bins then differ by more than 1 plus their largest item.
     """
-
-    def suffices(capacity: int) -> bool:
-        return all(run.bin < n_bins for run in best_fit_decreasing(histogram, capacity))
-
-    total, n_left = sum(size * count for size, count in histogram), n_bins
-    for size, count in sorted(histogram, reverse=True):
-        if size * n_left <= total:
-            break
-        total, n_left = total - size * count, n_left - count
-    low = high = max(1, -(-total // n_left))
-    step = precision = max(1, int(low * _TOLERANCE))
-    while not suffices(high):
-        low, high, step = high, high + step, 2 * step
-    while high - low > precision:
-        middle = (low + high) // 2
-        low, high = (low, middle) if suffices(middle) else (middle, high)
-    return high
+    bins, n_alone = OpenBins(), 0
+    for size, count in histogram:
+        while count and bins.root is None and size * (n_bins - n_alone) > total:
+            yield Run(1, n_alone)
+            count, total, n_alone = count - 1, total - size, n_alone + 1
+        if count and bins.root is None:
+            for number in range(n_alone, n_bins):
+                bins.add((total + number - n_alone) // (n_bins - n_alone), number)
+        while count:
+            room, number = bins.take_tightest(size) or bins.take_roomiest()
+            n_items = min(count, max(room // size, 1))
+            yield Run(n_items, number)
+            bins.add(room - n_items * size, number)
+            count -= n_items

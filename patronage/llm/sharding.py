@@ -1,10 +1,12 @@
 """Putting indivisible groups of rows into few, evenly filled shards, by best fit decreasing.
 
-Spark sums the groups and sorts them by size. Only a histogram of the sizes is collected, and the
-packing comes back as ranges of the sorted groups.
+Spark sums the groups and sorts them by size. Only the exact histogram of the sizes is read, page by
+page; a total of n allows fewer than sqrt(2n) different sizes. The packing comes back as ranges of
+the sorted groups.
 """
 
-from itertools import accumulate
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,6 @@ from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import number_rows
 from patronage.workspace import pin_compact
 
-# Group sizes are rounded up to this many leading bits. That adds at most 0.1%, and bounds the
-# histogram at 55,000 rows whatever the data.
-SIZE_BITS = 11
-
 
 def assign_shards(
     rows: DataFrame,
@@ -37,21 +35,18 @@ def assign_shards(
 
     Null is a group like any other, a null size is 0, and every group counts as 1 at least. Groups
     of equal size are placed in the order of their keys. Repeated rows each get a slot. All columns
-    are kept, except that `shard` and `slot` are replaced. No task ever holds a whole group.
+    are kept, except that `shard` and `slot` are replaced. No task ever holds a whole group, however
+    long its texts are, and an empty table stays empty.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
     wrapped = frames.wrap(rows, size=size.cast("long"), key=group, rank=order)
     # The serial number keeps even identical rows from crowding into one range partition.
     wrapped = pin_compact(wrapped.withColumn("serial", F.monotonically_increasing_id()))
-    load = _round_up(F.greatest(F.sum("size"), F.lit(1))).alias("load")
+    load = F.greatest(F.sum("size"), F.lit(1)).alias("load")
     groups = pin_compact(wrapped.groupBy("key").agg(load))
 
-    histogram = [tuple(row) for row in groups.groupBy("load").count().collect()]
-    capacity = capacity or bin_packing.smallest_capacity(histogram, n_shards)
-    runs = bin_packing.best_fit_decreasing(histogram, capacity)
-    ends = np.fromiter(accumulate(run.n_items for run in runs), np.int64)
-    bins = np.array([run.bin for run in runs], np.int32)
+    ends, bins = _ranges(groups, capacity, n_shards)
     shard = frames.in_batches(
         lambda places: pa.array(bins[np.searchsorted(ends, places, "right")]), "int", "place"
     )
@@ -65,7 +60,16 @@ def assign_shards(
     return frames.unwrap(firsts.join(lined_up), "shard", slot.alias("slot"))
 
 
-def _round_up(size: Column) -> Column:
-    spare_bits = F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))
-    steps = F.call_function("shiftright", size - 1, spare_bits) + 1
-    return F.call_function("shiftleft", steps, spare_bits)
+def _ranges(
+    groups: DataFrame, capacity: int | None, n_shards: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each range of the groups ends in descending order of load, and its shard."""
+    histogram = groups.groupBy("load").count().orderBy(F.desc("load")).toLocalIterator()
+    if capacity:
+        runs = bin_packing.best_fit_decreasing(histogram, capacity)
+    else:
+        total = groups.agg(F.sum("load")).first()[0]
+        runs = bin_packing.even_fit_decreasing(histogram, total, n_shards)
+    merged = ((sum(run.n_items for run in own), n) for n, own in groupby(runs, attrgetter("bin")))
+    counts, bins = np.fromiter(merged, (np.int64, 2)).T
+    return np.cumsum(counts), bins.astype(np.int32)

@@ -1,11 +1,11 @@
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from patronage.llm.bin_packing import OpenBins, best_fit_decreasing, smallest_capacity
+from patronage.llm.bin_packing import OpenBins, best_fit_decreasing, even_fit_decreasing
 from patronage.llm.sharding import assign_shards
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
@@ -36,14 +36,26 @@ def shards_of(spark, rows, **target):
 
 @given(SIZES, st.integers(1, 100))
 def test_packing_by_runs_equals_packing_item_by_item(sizes, capacity):
-    runs = best_fit_decreasing(list(Counter(sizes).items()), capacity)
+    runs = best_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), capacity)
     assert [run.bin for run in runs for _ in range(run.n_items)] == item_by_item(sizes, capacity)
 
 
 @given(SIZES, st.integers(1, 9))
-def test_the_chosen_capacity_suffices(sizes, n_bins):
-    capacity = smallest_capacity(list(Counter(sizes).items()), n_bins)
-    assert max(item_by_item(sizes, capacity), default=0) < n_bins
+@example([100] * 49, 8)
+@example([1] * 17, 8)
+def test_even_bins_differ_by_about_one_item_and_none_is_left_empty(sizes, n_bins):
+    runs = even_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), sum(sizes), n_bins)
+    bins, loads = [run.bin for run in runs for _ in range(run.n_items)], [0] * n_bins
+    for number, size in zip(bins, sorted(sizes, reverse=True), strict=True):
+        loads[number] += size
+    assert max(loads) - min(loads) <= max(sizes, default=0) + 1
+    assert loads.count(0) == max(n_bins - len(sizes), 0)
+
+
+def test_equal_sizes_fill_every_shard_and_fit_by_their_true_size(spark):
+    rows = [(n, f"{n:2049}") for n in range(17)]
+    assert sorted(shards_of(spark, rows, n_shards=8)) == [2 * 2049] * 7 + [3 * 2049]
+    assert shards_of(spark, rows, capacity=4098) == [4098] * 8 + [2049]
 
 
 def test_the_tree_stays_balanced():
