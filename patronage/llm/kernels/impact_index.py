@@ -6,7 +6,9 @@ import pyarrow as pa
 from patronage.kernels.arrays import flatten, lengths, owners, spans
 from patronage.llm.kernels.batches import bounds_of, run_bounds
 
-HITS_SCHEMA = "query bigint, query_id bigint, vec_id bigint, score bigint"
+# `overflow` is the sign of a score that does not fit into 64 bits, and otherwise 0.
+HITS = "query", "query_id", "vec_id", "score", "overflow"
+HITS_SCHEMA = ", ".join(f"{name} bigint" for name in HITS)
 # The proof is tried this many times on the way through a query's postings.
 _N_WAVES = 12
 # Traversal ends once all but this share of the shard are proved to be out.
@@ -23,7 +25,7 @@ class ImpactIndex:
         dimensions, rows = np.nonzero(vectors.T)
         values = vectors[rows, dimensions]
         steps = np.abs(vectors).max(0, initial=0) // n_levels + 1
-        keys = dimensions * (2 * n_levels + 1) + values // steps[dimensions]
+        keys = dimensions * (2 * n_levels + 3) + values // steps[dimensions]
         order = np.argsort(keys, kind="stable")
         bounds = run_bounds(keys[order])
         self.sizes, self.dimensions = np.diff(bounds), dimensions[order[bounds[:-1]]]
@@ -34,8 +36,9 @@ class ImpactIndex:
     def search(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best `k` rows whose id is not the query's."""
         possible = self.possible_members(query, self.ids != query_id, k)
-        ids, scores = self.ids[possible], self.vectors[possible] @ query
-        best = np.lexsort((ids, -scores))[:k]
+        ids, scores = self.ids[possible], _exact_products(self.vectors[possible], query)
+        by_id = np.argsort(ids)
+        best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
         return ids[best], scores[best]
 
     def possible_members(self, query: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
@@ -74,21 +77,31 @@ class ImpactIndex:
 
 def search_tile(k: int, n_levels: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     """The best `k` rows of one shard for each query of one block."""
-    hits = [np.zeros((4, 0), np.int64)]
+    hits = [np.zeros((len(HITS), 0), np.int64)]
     if len(queries) and len(shard):
         width = int(lengths(shard["vector"]).max())
         index = ImpactIndex(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), n_levels)
         names = zip(queries["number"].to_pylist(), queries["vec_id"].to_pylist())
         for (number, query_id), query in zip(names, _matrix(queries["vector"], width)):
-            found = index.search(query, query_id, k)
-            hits.append(np.stack(np.broadcast_arrays(number, query_id, *found)))
-    return pa.table(list(np.hstack(hits)), ["query", "query_id", "vec_id", "score"])
+            ids, scores = index.search(query, query_id, k)
+            overflow = (scores >= 2**63).astype(int) - (scores < -(2**63))
+            scores = np.where(overflow, 0, scores).astype(np.int64)
+            hits.append(np.stack(np.broadcast_arrays(number, query_id, ids, scores, overflow)))
+    return pa.table(list(np.hstack(hits)), HITS)
+
+
+def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Doubles hold whole numbers exactly up to 2^53; beyond that, Python's integers take over."""
+    if (np.abs(vectors) @ np.abs(query)).max(initial=0) < 2**53:
+        return (vectors @ query).astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return unbounded(vectors) @ unbounded(query)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     sizes = lengths(vectors)
     columns = spans(np.zeros_like(sizes), sizes)
     inside = columns < width
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[owners(vectors)[inside], columns[inside]] = flatten(vectors)[inside]
+    matrix = np.zeros((len(vectors), width))
+    matrix[owners(vectors)[inside], columns[inside]] = np.floor(flatten(vectors)[inside])
     return matrix

@@ -9,8 +9,8 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.array_functions import total
 from patronage.llm.kernels import impact_index
+from patronage.llm.vectors import is_usable
 from patronage.parallel import shuffle_partitions
 from patronage.workspace import pin_measured
 
@@ -33,7 +33,8 @@ def search_top_k(
     with the query's own id are no candidates, but otherwise repeated rows count one by one.
 
     Vectors of different lengths are padded with zeros. A row takes no part if its id or vector is
-    null, if a component is null or not finite, or if its score with itself would overflow 64 bits.
+    null, or if a component is null or not finite. Huge vectors are ranked like any other, and only
+    a listed score that exceeds 64 bits fails the job. Empty inputs give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -52,19 +53,20 @@ def search_top_k(
         lambda block, shard: impact_index.search_tile(k, n_levels, block, shard),
         impact_index.HITS_SCHEMA,
     )
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    order = Window.partitionBy("query").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    failure = F.format_string("the score of %d and %d exceeds 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(failure))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _in_blocks(rows: DataFrame, scale: int, block_cells: int) -> tuple[DataFrame, int]:
-    """The usable rows as integer vectors, each with a unique `number` and a `block`."""
+    """The usable rows as scaled vectors, each with a unique `number` and a `block`."""
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Null, infinite and undefined components all fail this comparison.
-    fits = total(scaled, lambda x: F.pow(F.abs(x) + 1, 2)) < 2.0**63
-    usable = rows.where(F.col("vec_id").isNotNull() & fits).select(
+    usable = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding")).select(
         F.monotonically_increasing_id().alias("number"),
         F.col("vec_id").cast("long"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        scaled.alias("vector"),
     )
     usable, size = pin_measured(usable, n_rows=F.count("*"), width=F.max(F.size("vector")))
     n_cells = size["n_rows"] * (size["width"] or 1)

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows
 SCHEMA = "vec_id bigint, embedding array<double>"
 SHAPES = array_shapes(min_dims=2, max_dims=2, max_side=40)
 MATRICES = arrays(np.int64, SHAPES, elements=st.integers(-99, 99))
-UNUSABLE = [*enumerate([None, [None, 1.0], [nan], [-inf], [1e30]], 800), (None, [1.0])]
+UNUSABLE = [*enumerate([None, [None, 1.0], [nan], [-inf]], 800), (None, [1.0])]
 
 
 def brute_force(queries, rows, k):
@@ -50,6 +50,14 @@ def test_search_equals_brute_force_across_shards(spark):
     assert_same_rows(found, brute_force([row for row in rows if row[0] % 10 == 0], rows, 10))
 
 
+def test_huge_vectors_are_ranked_and_fail_only_if_a_listed_score_overflows(spark):
+    rows = [*enumerate([[1.0, 0.0], [3e6, 0.0], [2.0, 1e30], [-1e30, 0.0], [8e12, 0.0]])]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert_same_rows(search_top_k(frame.limit(1), frame, k=3), brute_force(rows[:1], rows, 3))
+    with pytest.raises(Exception, match="score of 0 and 3 exceeds 64 bits"):
+        search_top_k(frame.limit(1), frame, k=4).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])], [(1, []), (2, [])], [(1, [1.0]), (2, [-1.0])]])
 def test_fewer_rows_than_places(spark, rows):
     frame = spark.createDataFrame(rows, SCHEMA)
