@@ -43,8 +43,9 @@ class LanguageModel:
         """Learn from `text` and `lang`, and from nothing else.
 
         Of each language's distinct texts, at most `examples_per_language` are drawn by hash and
-        used whole. Rows without a language or without a letter are ignored, so a model may know no
-        language at all. There must be no more languages than landmarks.
+        used whole, so repeated rows count once. A landmark is one window from anywhere in such a
+        text. Rows without a language or without a letter are ignored, so an empty table gives a
+        model that knows no language. There must be no more languages than landmarks.
         """
         usable = docs.where(F.col("lang").isNotNull() & _has_letter())
         texts = usable.select("lang", frames.utf8().alias("content"))
@@ -57,7 +58,9 @@ class LanguageModel:
             return cls([], np.zeros((1 << spectrum.bits, 1), np.float32), spectrum)
 
         examples, size = pin_sized(_examples(texts, n_texts, examples_per_language))
-        window = F.substring("content", 1, spectrum.window_bytes)
+        n_starts = F.greatest(F.length("content") - spectrum.window_bytes, F.lit(0)) + 1
+        start = F.pmod(F.hash("content"), n_starts) + 1
+        window = F.substring("content", start, spectrum.window_bytes)
         chosen = examples.orderBy("draw", "lang").limit(n_landmarks).select(window)
         landmarks = sorted(bytes(row[0]) for row in chosen.collect())
         label = F.array_position(F.lit(languages), F.col("lang")) - 1

@@ -27,8 +27,12 @@ class Band(NamedTuple):
 
 
 # For zstandard level 3. The lower limits are about half of what prose reaches, and the upper ones
-# lie just below random base64 from the length at which that differs clearly from prose.
+# lie just below random base64 from the length at which that differs clearly from prose. The
+# shortest texts only grow, by the nine bytes of a frame.
 PROSE_BANDS = (
+    Band(1, 1.00, 10.0),
+    Band(16, 1.00, 1.70),
+    Band(32, 0.75, 1.40),
     Band(64, 0.50, 1.25),
     Band(128, 0.40, 1.10),
     Band(256, 0.32, 0.95),
@@ -55,11 +59,12 @@ def judge_quality(
     five-word windows that occur twice). A text with too few words, or too many repeated ones, has
     `base_failed`. `ratio` is the compressed share of the whole text. `compression_fault` is
     `repetitive` or `incompressible` if that is outside its band, `odd_chunks` if too many of its
-    chunks are, and otherwise null. Texts shorter than the first band are not judged by compression.
+    chunks are, and otherwise null. Texts beyond the first or the last band take its limits.
 
     A null text is empty: it has zero counts and a null ratio, and is not kept. Texts of any length
     are measured whole, and a ratio that ties with a limit is accepted. Each row is judged by its
-    text alone, so repeated rows agree. Columns with the added names are replaced.
+    text alone, so repeated rows agree and an empty table stays empty. Columns with the added names
+    are replaced.
     """
     bands, text = sorted(bands), frames.utf8()
     compression = partial(text_measures.compression, level, chunk_bytes)
@@ -90,7 +95,7 @@ def judge_quality(
 
 
 def _limits(bands: Sequence[Band], n_bytes: Column) -> tuple[Column, Column]:
-    """The band at a length, interpolated on its logarithm; null below the first."""
+    """The band at a length, interpolated on its logarithm."""
 
     def limit(side: str) -> Column:
         value = F.when(n_bytes >= bands[-1].n_bytes, getattr(bands[-1], side))
@@ -98,6 +103,6 @@ def _limits(bands: Sequence[Band], n_bytes: Column) -> tuple[Column, Column]:
             way = F.log(n_bytes / lower.n_bytes) / log(upper.n_bytes / lower.n_bytes)
             between = getattr(lower, side) * (1 - way) + getattr(upper, side) * way
             value = value.when(n_bytes >= lower.n_bytes, between)
-        return value
+        return value.otherwise(getattr(bands[0], side))
 
     return limit("low"), limit("high")

@@ -43,6 +43,15 @@ def test_unseen_texts_are_identified_from_their_whole_length(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in predicted)
 
 
+def test_landmarks_come_from_any_part_of_a_text(spark):
+    """All texts open with the same long notice, so landmarks from there could tell none apart."""
+    notice = prose("notice", 400)
+    rows = [(n, notice + prose(n, 4000, LETTERS[lang]), lang) for n, _, lang in samples(range(4))]
+    model = LanguageModel.fit(documents(spark, rows))
+    predicted = model.predict(documents(spark, samples(range(130, 140)))).collect()
+    assert all(row.lang_pred == row.lang for row in predicted)
+
+
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     clear = samples([300]) * 2
     docs = with_clashes(documents(spark, [*odd_rows(), (1, "12 345 !?"), *clear]))

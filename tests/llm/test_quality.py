@@ -39,6 +39,8 @@ def test_counts_equal_brute_force(spark):
 def test_compression_rejects_what_the_word_rules_let_through(spark):
     noise = prose(1, 1500, printable[:94])
     verdicts = {
+        "I am at a bar, so do go on in.": None,
+        " ".join("a" * n for n in (1, 2, 3, 4, 5, 6, 7, 8, 8, 8)): "repetitive",
         natural(1, 12): None,
         natural(2, 300): None,
         natural(3, 20_000): None,
