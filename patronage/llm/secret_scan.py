@@ -24,6 +24,7 @@ KINDS = ("assign", "access", "hex", "random")
 _STEPS, _DECADES = 20, 12
 # Numbers, and words or paths without a digit or an inner capital, are never taken for keys.
 _LOOKS_ENCODED = "[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 
 def find_secrets(docs: DataFrame, min_length: int = 20, miss_rate: float = 0.01) -> DataFrame:
@@ -31,10 +32,12 @@ def find_secrets(docs: DataFrame, min_length: int = 20, miss_rate: float = 0.01)
 
     Spans are ordered by start and then by kind, and those of different kinds may overlap. Tokens of
     `min_length` characters or more are of kind `random`, unless the battery dismisses them. At most
-    `miss_rate` of the dismissed tokens are expected to be random after all.
+    `miss_rate` of the dismissed tokens are expected to be random after all. Within a dismissed
+    token, UUIDs and equally long runs of letters and digits are tested on their own.
 
     A null or empty text has no spans, and texts of any length are scanned whole. Repeated rows get
     the same spans, and a repeated token is one test. Other columns stay, but `secrets` is replaced.
+    An empty table stays empty.
     """
     limits = dismissal_limits(docs, min_length, miss_rate)
     limit_of = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))
@@ -46,6 +49,15 @@ def find_secrets(docs: DataFrame, min_length: int = 20, miss_rate: float = 0.01)
 
         return let(_test(match.value), passes)
 
+    def keys_in(token: Column) -> Column:
+        def placed(piece: Column) -> Column:
+            moved = piece.withField("start", token.start + piece.start)
+            return moved.withField("end", token.start + piece.end)
+
+        pieces = F.transform(matches(token.value, _piece_pattern(min_length)), placed)
+        keys = F.filter(F.array_distinct(F.concat(F.array(token), pieces)), is_random)
+        return let(keys, lambda own: F.when(F.get(own, 0) == token, F.array(token)).otherwise(own))
+
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
 
@@ -54,7 +66,7 @@ def find_secrets(docs: DataFrame, min_length: int = 20, miss_rate: float = 0.01)
             F.filter(matches(text, ASSIGNMENT), is_long_enough),
             matches(text, ACCESS_KEY),
             matches(text, HEX_STRING),
-            F.filter(matches(text, _token_pattern(min_length)), is_random),
+            F.flatten(F.transform(matches(text, _token_pattern(min_length)), keys_in)),
         )
 
     return frames.with_fields(docs, F.struct(let(_text(), scan).alias("secrets")))
@@ -81,7 +93,9 @@ def dismissal_limits(docs: DataFrame, min_length: int, miss_rate: float) -> dict
     loosen the limit for short keys. One row per family is collected, a few hundred at most.
     """
     found = F.regexp_extract_all(_text(), F.lit(_token_pattern(min_length)), 0)
-    tokens = docs.select(F.explode(found).alias("token")).distinct()
+    pieces = F.regexp_extract_all("whole", F.lit(_piece_pattern(min_length)), 0)
+    tested = F.explode(F.array_append(pieces, F.col("whole"))).alias("token")
+    tokens = docs.select(F.explode(found).alias("whole")).select(tested).distinct()
     tests = tokens.select(F.inline(F.array(_test(F.col("token")))))
     histogram = tests.groupBy("stratum", "surprise").count()
     family = Window.partitionBy("stratum")
@@ -99,9 +113,18 @@ def _token_pattern(min_length: int) -> str:
     return rf"(?<![\w+/-])[\w+/-]{{{min_length},}}"
 
 
+def _piece_pattern(min_length: int) -> str:
+    """What may be a key behind a prefix or in a path: a UUID, or a run of letters and digits."""
+    return rf"{_UUID}|(?<![A-Za-z0-9])[A-Za-z0-9]{{{min_length},}}"
+
+
 def _test(token: Column) -> Column:
     """A token's family and its p-value in whole steps below 1; null if it cannot be a key."""
+    digits = F.when(token.rlike(rf"\A{_UUID}\z"), F.replace(token, F.lit("-"))).otherwise(token)
+    return let(digits, _test_characters)
+
 
+def _test_characters(token: Column) -> Column:
     def tested(encoding: Column) -> Column:
         p_value = F.greatest(randomness.p_value(token, encoding), F.lit(10.0**-_DECADES))
         result = F.struct(

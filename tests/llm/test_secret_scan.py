@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from itertools import accumulate
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,24 @@ def test_random_keys_are_found_and_structured_tokens_are_not(spark):
     assert all(row.text[row.secrets[0].start : row.secrets[0].end] in keys for row in found)
 
 
+def test_keys_are_found_behind_prefixes_and_in_paths_but_plain_paths_are_left(spark):
+    chooser = random.Random(0)
+    shapes = {
+        "demo_live_": random_keys("base62", 32, 100),
+        "example/v2/hooks/": random_keys("base62", 24, 100),
+        "key-": random_keys("upper_hex", 32, 100),
+        "session_": [str(UUID(int=chooser.getrandbits(128), version=4)) for _ in range(100)],
+    }
+    rows = [(len(key), f"é {prefix}{key}", prefix) for prefix in shapes for key in shapes[prefix]]
+    rows += [(0, f"docs/v2/{token}/index", "plain") for token in STRUCTURED]
+    rows.append((0, "ab1/" * 50_000, "plain"))
+    n_found = Counter()
+    for row in find_secrets(documents(spark, rows)).where("size(secrets) > 0").collect():
+        [span] = row.secrets
+        n_found[row.lang] += span.start <= len(row.text) - row.doc_id and span.end == len(row.text)
+    assert n_found.keys() == shapes.keys() and min(n_found.values()) >= 90, n_found
+
+
 def test_limits_follow_the_share_of_structured_tokens_in_their_family(spark):
     noise = [f"x1x1x1x1x1x1x1x1x1x1x{n}" for n in range(300)]
     tokens = [*noise, *random_keys("base36", 24, 10), "x1" * 20, *random_keys("base36", 40, 300)]
