@@ -2,10 +2,12 @@
 
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 
-Each stage is written as Parquet, and the next one reads it from there.
+Each stage is written as Parquet, and the next one reads it from there. An empty table stays empty.
+All stages but the last keep the documents' other columns, whatever their names and values.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,35 +17,59 @@ from patronage.llm import frames, mixing
 from patronage.llm.jaccard_join import JaccardJoin
 from patronage.llm.jobs import SOURCE_WEIGHTS, read_table
 from patronage.llm.language import LanguageModel
-from patronage.llm.packing import pack_documents
+from patronage.llm.packing import default_tokenizer, pack_documents
 from patronage.llm.secret_scan import redact_secrets
+from patronage.sources import provenance
+from patronage.sources.tables import store_once
 from patronage.workspace import output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that are not clearly in one of the corpus's labelled languages.
+
+    Null texts and texts without a letter go, while a null `lang` only keeps a text from teaching.
+    Long texts are judged whole, a tie goes to the first language, and repeated rows share a fate.
+    As the first stage, it also sets the session up for all of them; `run` undoes that at its end.
+    """
+    frames.limit_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies.
+
+    The smallest id stays, and repeated rows stay once. Long texts are compared whole, and null or
+    wordless texts are like no other.
+    """
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).deduplicated()
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random keys by a mask, and recount the texts that change."""
+    """Replace credentials and random keys by a mask, and recount the texts that change.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, and long ones are
+    scanned whole. Spans that overlap or tie get one mask.
+    """
     masked = redact_secrets(frames.wrap(docs, text=F.col("text")))
     n_chars = F.expr("if(text != row.text, length(text), row.n_chars)")
     return frames.replace_fields(masked, text=F.col("text"), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample or repeat each source to its weight."""
+    """Sample or repeat each source to its weight, with a document's copies far apart.
+
+    Null is a source of its own, and a null text has no words. A text of any length is taken whole,
+    and repeated rows are taken equally often.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 2,048 ids, each with the documents that it holds."""
+    """Tokenize and pack into sequences of 2,048 ids, each with the documents that it holds.
+
+    A null or empty text is the end id alone, and a long one spans several sequences. Every row is
+    packed, also if it repeats or its id is null.
+    """
     return pack_documents(docs).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
@@ -59,19 +85,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training sequences for the documents in `sf_dir`.
 
-    Every stage gets a new folder under `output_dir`, by default under `spark.checkpoint.dir`.
+    Each stage is published under `output_dir`, by default under `spark.checkpoint.dir`.
+    A rerun there goes on after the finished stages, unless the documents or the settings changed.
     """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    files = provenance.of_files(spark, [f"{sf_dir}/documents.parquet"])
+    inputs = provenance.fingerprint(files, SOURCE_WEIGHTS, default_tokenizer())
+    with frames.small_batches(spark):
+        for name, stage in STAGES:
+            inputs = provenance.fingerprint(inputs, name)
+            build = partial(stage, spark, docs, sf_dir)
+            docs = store_once(spark, f"{folder}/{name}", build, inputs)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("sf_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="a new folder for the stages' results")
+    parser.add_argument("output_dir", help="the folder for the stages' results")
     run(build_session(), **vars(parser.parse_args()))

@@ -55,6 +55,7 @@ def plan_mix(
     Null is a source like any other, and a null size is 0. Rows with the same `key`, by default
     their id and text, draw one lot and count as one document of their joint size. The result does
     not depend on partitioning. Other columns are kept, unless they have one of the four names.
+    A text of any length is taken whole or not at all, and an empty table stays empty.
     """
     size = F.coalesce((word_count() if size is None else size).cast("long"), F.lit(0))
     hashed = F.xxhash64(F.lit(seed), document_key() if key is None else key)
@@ -79,11 +80,16 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, weights: DataFrame, size: Column | None = None, **options) -> DataFrame:
-    """The unchanged documents, each as often as `plan_mix` takes it."""
+    """The unchanged documents, each as often as `plan_mix` takes it.
+
+    Each partition is put in an order by hash, so that a document's copies lie far apart.
+    """
     size = word_count() if size is None else size
     rows = frames.wrap(docs, source=F.col("source"), size=size, key=document_key())
     planned = plan_mix(rows, weights, F.col("size"), F.col("key"), **options)
-    return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    turns = F.posexplode(F.array_repeat("key", F.col("copies").cast("int"))).alias("copy", "key")
+    copies = planned.select("row", turns)
+    return copies.sortWithinPartitions(F.xxhash64("key", "copy")).select("row.*")
 
 
 def _by_source(table: DataFrame) -> Lookup:

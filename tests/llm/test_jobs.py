@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from patronage.llm import jobs, jobs_sql, packing
+from patronage.sources.tables import read_stored
 from tests.llm import test_quality, test_repeats, test_secret_scan
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
@@ -96,14 +97,28 @@ def test_packed_pieces(spark, data_dir, texts):
     assert len({piece.sequence_id for piece in pieces}) * 2048 < 1.02 * n_tokens
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def run_without(spark, folder, *broken):
+    """The pipeline, stopped if it comes to run one of the named stages."""
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    stages = [(name, stop if name in broken else stage) for name, stage in corpus_pipeline.STAGES]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(folder), str(folder))
+
+
+def test_every_stage_of_the_pipeline_takes_effect_and_runs_once(spark, tmp_path):
     rows = [(n, prose(n, 100), "en", f"source{n % 3}") for n in range(60)]
     # The password is made up for the test.
     rows += [(60, edited(prose(0, 100), 0, 1)), (61, "1 2 3"), (62, "my password=swordfish ok")]
     docs = with_clashes(documents(spark, rows + odd_rows()))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    sequences = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)).collect()
-    stages = [spark.read.parquet(f"{tmp_path}/corpus/{name}") for name, _ in corpus_pipeline.STAGES]
+    with pytest.raises(InterruptedError):
+        run_without(spark, tmp_path, "mixing")
+    sequences = run_without(spark, tmp_path, "language_id", "near_duplicates", "secrets").collect()
+    stages = [read_stored(spark, f"{tmp_path}/corpus/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
     read, identified, distinct, masked, mixed = (
         Counter(row.doc_id for row in stage.collect()) for stage in (docs, *stages[:-1])
@@ -114,6 +129,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert max(mixed.values()) > 1
     assert Counter(p.doc_id for s in sequences for p in s.pieces if p.start == 0) == mixed
 
+    docs.limit(1).write.parquet(f"{tmp_path}/documents.parquet", "append")
+    with pytest.raises(InterruptedError):
+        run_without(spark, tmp_path, "language_id")
+
 
 def test_the_pipeline_without_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")

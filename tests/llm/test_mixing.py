@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import mixing
 from tests.llm.corpus import documents, odd_rows, with_clashes
@@ -26,6 +27,27 @@ def test_targets_are_limited_reshared_and_met(spark):
     assert all(abs(taken[source] - target) <= 11 for source, target in targets.items())
 
 
+def test_thresholds_choose_what_sorting_and_adding_up_would(spark):
+    rows = [(n, text, None, None if source == "mid" else source) for n, text, _, source in corpus()]
+    docs = documents(spark, rows)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(0), mixing.document_key()), 64 - mixing.LOT_BITS)
+    weights = mixing.cyclic_weights(docs, (1, 4, 2, 3))
+    assert dict(weights.collect()) == {"Zed": 1, "big": 4, "é": 2, None: 3}
+    planned = mixing.plan_mix(docs.withColumn("lot", lot), weights).where("size > 0").collect()
+    reached = Counter()
+    for row in sorted(planned, key=lambda row: row.lot):
+        epochs, rest = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (reached[row.source] + row.size / 2 <= rest)
+        reached[row.source] += row.size
+
+
+def test_a_documents_copies_lie_far_apart(spark):
+    docs = documents(spark, [(n, "a b c") for n in range(3000)], n_partitions=1)
+    mixed = mixing.mix(docs, mixing.cyclic_weights(docs, [1]), budget=2)
+    order = [row.doc_id for row in mixed.collect()]
+    assert len(order) == 6000 and sum(n in order[i + 1 : i + 11] for i, n in enumerate(order)) < 30
+
+
 def test_larger_budgets_contain_smaller_ones_under_any_partitioning(spark):
     weights = spark.createDataFrame([("big", 3.0), ("mid", 1.0)], "source string, weight double")
 
