@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,19 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_BATCH_SETTING)
 
 
+def broadcast_by_value(spark: SparkSession, kernel: object) -> Broadcast:
+    """Send each worker one kernel object. A plain broadcast would need this package there."""
+    return spark.sparkContext.broadcast(_ByValue(kernel))
+
+
+class _ByValue:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column; null has none."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))

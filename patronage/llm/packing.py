@@ -50,7 +50,7 @@ def pack_documents(
     if min(length, n_open) < 1 or max_padding < 0:
         raise ValueError("length and n_open must be positive, and max_padding not negative")
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
+    encoder = frames.broadcast_by_value(docs.sparkSession, Encoder(definition))
     packer = open_windows.Packer(length, n_open, max_padding)
     schema = from_arrow_schema(open_windows.SEQUENCE_SCHEMA)
 

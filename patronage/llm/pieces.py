@@ -32,7 +32,7 @@ class PieceTokenizer:
             raise ValueError("check_every must be positive")
         model = Path(model_path or default_model()).read_bytes()
         self.vocabulary = Vocabulary.parse(model)
-        self._codec = spark.sparkContext.broadcast(Codec(model, check_every))
+        self._codec = frames.broadcast_by_value(spark, Codec(model, check_every))
 
     def encode(self, docs: DataFrame, column: str = "text") -> DataFrame:
         """Add each text's `ids`, without begin or end ids, in place of any column of that name.

@@ -3,6 +3,8 @@ import re
 from collections import Counter
 from string import printable
 
+import zstandard
+
 from patronage.llm.kernels.text_measures import WORD_COUNTS
 from patronage.llm.quality import Band, judge_quality
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -40,7 +42,6 @@ def test_compression_rejects_what_the_word_rules_let_through(spark):
     noise = prose(1, 1500, printable[:94])
     verdicts = {
         "I am at a bar, so do go on in.": None,
-        " ".join("a" * n for n in (1, 2, 3, 4, 5, 6, 7, 8, 8, 8)): "repetitive",
         natural(1, 12): None,
         natural(2, 300): None,
         natural(3, 20_000): None,
@@ -53,6 +54,14 @@ def test_compression_rejects_what_the_word_rules_let_through(spark):
         assert (row.base_failed, row.compression_fault) == (False, verdicts[row.text])
 
 
+def test_the_shortest_texts_are_judged_by_their_true_ratio(spark):
+    verdicts = {natural(0, 30)[:n]: None for n in range(1, 64)} | {"z" * 50: "repetitive"}
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    for row in judge_quality(documents(spark, list(enumerate(verdicts)))).collect():
+        assert row.ratio == len(compress(row.text.encode())) / len(row.text)
+        assert row.compression_fault == verdicts[row.text]
+
+
 def test_limits_depend_on_the_length_and_include_their_ends(spark):
     docs = documents(spark, [(1, natural(0, 200)[:1000])])
     ratio = judge_quality(docs).first().ratio
