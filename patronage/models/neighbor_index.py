@@ -6,17 +6,18 @@ alike and its bounds are tight. The index takes one sort to build and is as larg
 no pair of users or of item sets is ever listed.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 from math import ceil
-from typing import Self
+from threading import Lock
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronage.functions.numeric import dot, total
+from patronage.functions.numeric import total
 from patronage.kernels.index_blocks import cut_blocks, route_tile
 from patronage.operators.top_matches import WAVE_GROWTH, Tiles, weighed
 from patronage.parallel import together
@@ -35,83 +36,97 @@ _SUMMARY = (
 )
 _ENTRY = f"{_MEMBER}, {_SUMMARY}, wave int"
 _PROFILE = "block", "measure", "candidate", "items", "centred"
-_CURVE_BITS = 32
+# The Z-order of a direction: the leading bits of its coordinates, taken from each in turn. As a
+# lambda's argument the length is computed once; as a column it might be inlined for every bit.
+_CURVE = """
+    aggregate(centred, 0D, (squares, x) -> squares + x * x, squares ->
+        aggregate(sequence(0, 31), 0L, (place, bit) -> 2 * place + floor(
+            (centred[bit % size(centred)] / sqrt(squares) + 1) * pow(2, bit DIV size(centred))
+        ) % 2))"""
+
+
+class LaterWaves(NamedTuple):
+    """The blocks after the first, and the shelves that each of their waves' summaries fill."""
+
+    members: DataFrame
+    summaries: DataFrame
+    n_blocks: int
+    n_shelves: list[int]
 
 
-@dataclass(frozen=True)
 class NeighborIndex:
-    """The `members` and the `summaries` of all blocks, for lists of up to `limit` entries.
+    """The candidates for lists of up to `limit` entries.
 
-    Wave 0 is block 0, which every target visits. `n_shelves` has one entry for each later wave.
+    Wave 0 is the `first` block, which every target visits. It needs no sorting, so it can be
+    searched while the later waves are still being arranged.
     """
 
-    members: DataFrame
-    summaries: DataFrame | None
-    limit: int
-    n_blocks: int = 1
-    n_shelves: tuple[int, ...] = ()
+    def __init__(
+        self, first: DataFrame, limit: int, n_waves: int, arrange: Callable[[], LaterWaves]
+    ):
+        self.first, self.limit, self.n_waves = first, limit, n_waves
+        self._arrange, self._arranging = cache(arrange), Lock()
 
     @classmethod
     def build(cls, candidates: DataFrame, limit: int, block_cells: int) -> Self:
         """Index rows of `measure`, `candidate`, sorted `items` and their `centred` ratings."""
         candidates, starts, n_cells = _wave_starts(candidates, block_cells)
-        wave = sum(((F.col("candidate") >= start).cast("int") for start in starts), F.lit(0))
-        candidates = candidates.withColumn("wave", wave)
-        first = candidates.where("wave = 0").withColumn("block", F.lit(0)).select(*_PROFILE, "wave")
-        if not starts:
-            return cls(first, None, limit)
-
-        def shelves(number: int) -> Column:
-            is_counted = F.isnull("candidate") & (F.col("wave") == number)
-            cells = F.when(is_counted, F.greatest(F.size("items"), F.lit(MIN_SUMMARY_CELLS)))
-            return F.ceil(total(cells) / SHELF_CELLS)
-
-        entries, measured = pin_measured(
-            _in_blocks(candidates.where("wave > 0"), n_cells, block_cells),
-            last_block=F.max("block"),
-            n_shelves=F.array(*map(shelves, range(1, len(starts) + 1))),
-        )
-        members = first.union(entries.where("candidate IS NOT NULL").select(first.columns))
-        shape = measured["last_block"] + 1, tuple(measured["n_shelves"])
-        return cls(members, entries.where("candidate IS NULL"), limit, *shape)
+        wave = " + ".join(["0", *(f"int(candidate >= {start})" for start in starts)])
+        candidates, n_waves = candidates.selectExpr("*", f"{wave} AS wave"), len(starts) + 1
+        first = candidates.where("wave = 0").selectExpr("0 AS block", *_PROFILE[1:])
+        arrange = partial(_arranged, candidates.where("wave > 0"), n_waves, n_cells, block_cells)
+        return cls(first, limit, n_waves, arrange)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """The index that `write` left in `folder`."""
-        shape, reader = read_json(spark, f"{folder}/shape.json"), spark.read.schema(_ENTRY)
-        members = reader.parquet(f"{folder}/members").select(*_PROFILE, "wave")
-        summaries = reader.parquet(f"{folder}/summaries") if shape["n_shelves"] else None
-        return cls(members, summaries, shape["limit"], shape["n_blocks"], tuple(shape["n_shelves"]))
+
+        def table(name: str) -> DataFrame:
+            return spark.read.schema(_ENTRY).parquet(f"{folder}/{name}")
+
+        def later() -> LaterWaves:
+            sizes = read_json(spark, f"{folder}/later.json")
+            return LaterWaves(table("members"), table("summaries"), **sizes)
+
+        shape = read_json(spark, f"{folder}/shape.json")
+        return cls(table("first").select(*_PROFILE), **shape, arrange=later)
 
     def write(self, folder: str) -> None:
         """Store the index wave by wave, so that a search reads only the waves that it reaches."""
-        spark, tables = self.members.sparkSession, {"members": self.members}
-        if self.summaries is not None:
-            tables["summaries"] = self.summaries
-        writers = {name: table.write.partitionBy("wave") for name, table in tables.items()}
-        together(spark, *(partial(w.parquet, f"{folder}/{name}") for name, w in writers.items()))
-        shape = {"limit": self.limit, "n_blocks": self.n_blocks, "n_shelves": self.n_shelves}
-        write_json(spark, f"{folder}/shape.json", shape)
+        spark = self.first.sparkSession
+        self.first.write.parquet(f"{folder}/first")
+        if later := self.later():
+            later.members.write.parquet(f"{folder}/members", partitionBy="wave")
+            later.summaries.write.parquet(f"{folder}/summaries", partitionBy="wave")
+            sizes = {"n_blocks": later.n_blocks, "n_shelves": later.n_shelves}
+            write_json(spark, f"{folder}/later.json", sizes)
+        write_json(spark, f"{folder}/shape.json", {"limit": self.limit, "n_waves": self.n_waves})
+
+    def later(self) -> LaterWaves | None:
+        """The later waves, if there are any. They are arranged once, by whoever asks first."""
+        with self._arranging:
+            return self._arrange() if self.n_waves > 1 else None
 
     @property
-    def n_waves(self) -> int:
-        """The number of waves, the first included."""
-        return 1 + len(self.n_shelves)
+    def members(self) -> DataFrame:
+        """All candidates."""
+        later = self.later()
+        return self.first.union(later.members.drop("wave")) if later else self.first
 
     def tiles(self, targets: DataFrame, weight: int, wave: int) -> Tiles:
         """The targets with those of a wave's blocks whose bounds exceed their `floor`."""
-        members = self.members.where(F.col("wave") == wave).select(*_PROFILE)
         if wave == 0:
-            return Tiles.even(targets.withColumn("block", F.lit(0)), weight, members, range(1))
+            return Tiles.even(targets.selectExpr("*", "0 AS block"), weight, self.first, range(1))
         routes, load = weighed(self._routes(targets, weight, wave), "bigint(weight) * size(blocks)")
-        routed = routes.withColumn("block", F.explode("blocks")).drop("blocks")
-        return Tiles.by_load(routed, weight, load, members)
+        routed = routes.selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
+        return Tiles.by_load(routed, weight, load, self.later().members.where(f"wave = {wave}"))
 
     def _routes(self, targets: DataFrame, weight: int, wave: int) -> DataFrame:
         """Each target probes the wave's summaries, which lie on shelves of bounded size."""
-        n_shelves = self.n_shelves[wave - 1]
-        summaries = self.summaries.where(F.col("wave") == wave).withColumnRenamed("block", "number")
-        shelves = summaries.withColumn("block", F.pmod(F.hash("number"), F.lit(n_shelves)))
+        later = self.later()
+        n_shelves = later.n_shelves[wave - 1]
+        summaries = later.summaries.where(f"wave = {wave}").withColumnRenamed("block", "number")
+        shelves = summaries.selectExpr("*", f"pmod(hash(number), {n_shelves}) AS block")
         probes = targets.selectExpr("*", f"explode(sequence(0, {n_shelves - 1})) AS block")
         columns = ", ".join(f"`{name}` {type_name}" for name, type_name in targets.dtypes)
         tiles = Tiles.even(probes, weight, shelves, range(n_shelves))
@@ -131,26 +146,20 @@ def _wave_starts(candidates: DataFrame, block_cells: int) -> tuple[DataFrame, li
     return candidates, starts, n_cells
 
 
-def _in_blocks(candidates: DataFrame, n_cells: int, block_cells: int) -> DataFrame:
+def _arranged(candidates: DataFrame, n_waves: int, n_cells: int, block_cells: int) -> LaterWaves:
     n_partitions = ceil(n_cells / block_cells / BLOCKS_PER_TASK)
     order = "wave", "measure", F.size("items"), "items", "curve", "candidate"
-    placed = candidates.withColumn("curve", _place_on_curve(F.col("centred")))
+    placed = candidates.withColumn("curve", F.expr(_CURVE))
     ordered = placed.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
     columns = StructType.fromDDL(_ENTRY)
     sizes = {"block_cells": block_cells, "n_partitions": n_partitions}
     cut = partial(cut_blocks, **sizes, schema=to_arrow_schema(columns))
-    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(cut, columns)
-
-
-def _place_on_curve(ratings: Column) -> Column:
-    """The Z-order of a direction: the leading bits of its coordinates, taken from each in turn."""
-
-    def interleaved(length: Column) -> Column:
-        def with_bit(place: Column, bit: Column) -> Column:
-            coordinate = ratings[bit % F.size(ratings)] / length + 1
-            return 2 * place + F.floor(coordinate * F.pow(2, F.floor(bit / F.size(ratings)))) % 2
-
-        return F.aggregate(F.lit(list(range(_CURVE_BITS))), F.lit(0).cast("long"), with_bit)
-
-    # As a lambda's argument the length is computed once; as a column it might be inlined.
-    return F.transform(F.array(F.sqrt(dot(ratings, ratings))), interleaved)[0]
+    cells = f"if(candidate IS NULL, greatest(size(items), {MIN_SUMMARY_CELLS}), 0)"
+    shelves = f"ceil(sum(if(wave = {{}}, {cells}, 0)) / {SHELF_CELLS})".format
+    entries, measured = pin_measured(
+        ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(cut, columns),
+        n_blocks=F.max("block") + 1,
+        n_shelves=F.array(*(F.expr(shelves(wave)) for wave in range(1, n_waves))),
+    )
+    members = entries.where("candidate IS NOT NULL").select(*_PROFILE, "wave")
+    return LaterWaves(members, entries.where("candidate IS NULL"), **measured)

@@ -41,9 +41,13 @@ class ExactSearch(MatchSearch):
     match_fields = "candidate bigint, score double, n_common bigint"
 
     def __init__(self, index: NeighborIndex):
-        super().__init__(index.limit, index.n_waves, index.n_blocks)
+        super().__init__(index.limit, index.n_waves)
         self.index = index
 
+    @property
+    def n_blocks(self) -> int:
+        return self.index.later().n_blocks
+
     def kernel(self) -> Kernel:
         return partial(nearest_in_tile, limit=self.limit)
 

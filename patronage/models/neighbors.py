@@ -85,7 +85,8 @@ def nearest_neighbors(
         lambda: weighed(distinct.withColumn("weight", F.size("items") + limit + 1)),
     )
     search = ApproximateSearch(index, min_recall) if min_recall < 1 else ExactSearch(index)
-    found = _ranked(search.run(*asking, record), seekers, limit)
+    lists, _ = together(seekers.sparkSession, lambda: search.run(*asking, record), index.later)
+    found = _ranked(lists, seekers, limit)
     if targets.unpacked is None and candidates.unpacked is None:
         return found
 
@@ -127,12 +128,12 @@ def _comparable(packed: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     A user who rates everything alike has no cosine or correlation with anyone.
     """
-    halves = (F.xxhash64(F.lit(half), "measure", "items", "centred") for half in range(2))
+    halves = (f"lpad(hex(xxhash64({half}, measure, items, centred)), 16, '0')" for half in range(2))
     return (
         packed.withColumn("measure", F.explode(F.lit(list(measures))))
         .where("measure = 'jaccard' OR array_max(centred) > array_min(centred)")
         .selectExpr("measure", "user_id", "items", "if(measure = 'jaccard', NULL, centred) centred")
-        .withColumn("target", F.unhex(F.concat(*(F.lpad(F.hex(h), 16, "0") for h in halves))))
+        .withColumn("target", F.expr(f"unhex({' || '.join(halves)})"))
     )
 
 

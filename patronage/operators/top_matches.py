@@ -56,32 +56,33 @@ class Tiles(NamedTuple):
         salts = ceil(max(weight, 1) / _tile_weight(routed, weight * len(blocks)))
         if salts > MAX_COPIES:
             candidates = spread(candidates, "block", "candidate")
-        first_tile = (F.col("block") - blocks.start) * salts
-        return cls._salted(routed, candidates, first_tile, F.lit(salts), len(blocks) * salts)
+        first_tile = f"(block - {blocks.start}) * {salts}"
+        return cls._salted(routed, candidates, first_tile, str(salts), len(blocks) * salts)
 
     @classmethod
     def by_load(cls, routed: DataFrame, weight: int, load: int, candidates: DataFrame) -> "Tiles":
         """For `routed` targets of a total `load`; each block gets the copies that it needs."""
-        tile_weight = _tile_weight(routed, load)
-        needed = F.ceil(F.sum("weight") / tile_weight).cast("int").alias("salts")
+        # Blocks of small and of large profiles differ in cost, so each core gets two tiles.
+        tile_weight = max(_tile_weight(routed, load // 2), 4 * MIN_TILE_WEIGHT)
+        needed = F.expr(f"int(ceil(sum(weight) / {tile_weight})) AS salts")
         visited = Lookup(routed.groupBy("block").agg(needed), "block")
         candidates, most_salts = visited.join_even(candidates), ceil(weight / tile_weight)
         if most_salts > MAX_COPIES:
             candidates = spread(candidates, "candidate")
         # Should the numbers ever wrap around, a few tiles are merely searched together.
-        first_tile = (F.col("block").cast("long") * most_salts % 2**30).cast("int")
+        first_tile = f"int(block * {most_salts}L % {2**30})"
         n_tiles = max(min(visited.n_rows * most_salts, visited.n_rows + load // tile_weight), 1)
-        return cls._salted(visited.join(routed), candidates, first_tile, F.col("salts"), n_tiles)
+        return cls._salted(visited.join(routed), candidates, first_tile, "salts", n_tiles)
 
     @classmethod
     def _salted(
-        cls, routed: DataFrame, candidates: DataFrame, first: Column, salts: Column, n_tiles: int
+        cls, routed: DataFrame, candidates: DataFrame, first: str, salts: str, n_tiles: int
     ) -> "Tiles":
         cores = routed.sparkSession.sparkContext.defaultParallelism
         most = max(cores * TASKS_PER_CORE, shuffle_partitions(routed.sparkSession))
         return cls(
-            routed.withColumn("tile", first + F.pmod(F.hash("target"), salts)),
-            candidates.withColumn("tile", F.explode(F.sequence(first, first + salts - 1))),
+            routed.selectExpr("*", f"{first} + pmod(hash(target), {salts}) AS tile"),
+            candidates.selectExpr("*", f"explode(sequence({first}, {first} + {salts} - 1)) tile"),
             min(n_tiles, most),
         )
 
@@ -99,9 +100,10 @@ class MatchSearch(ABC):
     """
 
     match_fields = "candidate bigint, score double"
+    n_blocks: int
 
-    def __init__(self, limit: int, n_waves: int, n_blocks: int):
-        self.limit, self.n_waves, self.n_blocks = limit, n_waves, n_blocks
+    def __init__(self, limit: int, n_waves: int):
+        self.limit, self.n_waves = limit, n_waves
 
     @abstractmethod
     def kernel(self) -> Kernel:

@@ -80,8 +80,8 @@ def pin_sized(frame: DataFrame) -> tuple[DataFrame, Size]:
     """
     if size := _PINNED.get(frame):
         return frame, size
-    fields = (_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
-    row_bytes = sum(fields, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    fields = (_bytes_of(_quoted(field.name), field.dataType) for field in frame.schema)
+    row_bytes = F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *fields]))
     pinned, measured = pin_measured(frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
     spark, size = frame.sparkSession, Size(measured["n_rows"], measured["n_bytes"] or 0)
     n_splits = ceil(size.n_bytes / byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
@@ -102,16 +102,22 @@ def byte_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column | int:
+def _bytes_of(value: str, kind: DataType) -> str:
+    """As SQL text, which reaches the JVM in one call instead of one for every operator."""
     match kind:
         case StringType() | BinaryType():
-            payload = F.octet_length(value)
+            payload = f"octet_length({value})"
         case StructType():
-            return sum((_bytes_of(value[f.name], f.dataType) for f in kind), 2 * _WORD_BYTES)
-        case ArrayType(elementType=inner) if isinstance(fixed := _bytes_of(value[0], inner), int):
-            payload = F.array_size(value).cast("long") * fixed
+            fields = (_bytes_of(f"{value}.{_quoted(f.name)}", f.dataType) for f in kind)
+            return " + ".join([f"{2 * _WORD_BYTES}L", *fields])
+        case ArrayType(elementType=inner) if "each" not in (fixed := _bytes_of("each", inner)):
+            payload = f"bigint(array_size({value})) * ({fixed})"
         case ArrayType(elementType=inner):
-            payload = F.aggregate(value, F.expr("0L"), lambda n, x: n + _bytes_of(x, inner))
+            payload = f"aggregate({value}, 0L, (n, each) -> n + {_bytes_of('each', inner)})"
         case _:
-            return _WORD_BYTES
-    return F.coalesce(payload, F.lit(0)) + _WORD_BYTES
+            return str(_WORD_BYTES)
+    return f"coalesce({payload}, 0) + {_WORD_BYTES}"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -304,7 +304,7 @@ def test_work_grows_far_more_slowly_than_the_pairs(spark, monkeypatch, work, mea
         index = index_profiles(profiles, [measure], 3, block_cells=50)
         nearest_neighbors(profiles, profiles, [measure], 3, index=index)
         assert index.members.count() <= n_users
-        assert index.summaries.selectExpr("sum(size(items))").first()[0] <= cells.count()
+        assert index.later().summaries.selectExpr("sum(size(items))").first()[0] <= cells.count()
         return np.array([work[-1], np.sum(work, axis=0)])
 
     last_wave, all_waves = last_and_total(2_400) / last_and_total(600)
