@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from math import ceil, log
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ from patronage.session import DEFAULT_SETTINGS
 
 # The bitmap of a `Sieve` has at most this many 64-bit words, so it can always be broadcast.
 SIEVE_WORDS = 1 << 20
+# The most blocks that the keys held by a task at one time are dealt out to.
+MAX_FAN_OUT = 4096
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -122,13 +126,15 @@ def shared_keys(
     """Bring equal keys of all rows together, and `report` those with more than one holder.
 
     About `n_entries` keys are spread over buckets of bounded size. The rows are sorted by `owner`
-    first, so that a task that is run again packs the same blocks.
+    first, so that a task that is run again packs the same blocks. Very many buckets are reached in
+    several shuffles, lest each block hold only an entry or two.
     """
     n_buckets = shuffle_partitions(rows.sparkSession) + int(n_entries / key_blocks.ENTRIES_AT_ONCE)
+    first_span, *spans = bucket_spans(n_buckets)
 
     @releasing_memory
     def pack(batches: Batches) -> Batches:
-        return key_blocks.pack(entries_of(batches), n_buckets)
+        return key_blocks.pack(entries_of(batches), n_buckets, first_span)
 
     def match(blocks: pa.Table) -> pa.Table:
         shared = report(*key_blocks.shared_entries(blocks))
@@ -136,9 +142,18 @@ def shared_keys(
         return shared
 
     blocks = rows.sortWithinPartitions("owner").mapInArrow(pack, key_blocks.BLOCK_SCHEMA)
+    for span in spans:
+        refine = partial(key_blocks.refine, span=span)
+        blocks = map_groups(blocks, "bucket", refine, key_blocks.BLOCK_SCHEMA)
     return blocks.groupBy("bucket").applyInArrow(match, schema)
 
 
+def bucket_spans(n_buckets: int) -> list[int]:
+    """The buckets that share a block in each shuffle, such that none fans out beyond the limit."""
+    n_shuffles = max(ceil(log(n_buckets, MAX_FAN_OUT)), 1)
+    return [ceil(n_buckets ** (1 / n_shuffles)) ** level for level in reversed(range(n_shuffles))]
+
+
 class Sieve:
     """Joins long documents to a table that matches few of them, and leaves the others in place.
 

@@ -6,7 +6,7 @@ its bucket and only the lower half travels, so a few unique keys pass for shared
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from patronage.llm.kernels.batches import bounds_of, run_bounds
 
-BLOCK_SCHEMA = "bucket bigint, keys binary, owners binary, notes binary"
+BLOCK_SCHEMA = "bucket bigint, keys binary, owners binary, notes binary, buckets binary"
 ENTRIES_AT_ONCE = 1 << 19
 # The note of an entry that has no owner, and only says that its key is frequent somewhere.
 FREQUENT = -1
@@ -29,22 +29,36 @@ class Entries(NamedTuple):
 
 
 _PACKED_TYPES = {"keys": "<u4", "owners": "<i8", "notes": "<i4"}
+_BUCKET_TYPE = {"buckets": "<u4"}
 
 
-def pack(parts: Iterable[Entries], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of the entries by bucket."""
+def pack(parts: Iterable[Entries], n_buckets: int, span: int = 1) -> Iterator[pa.RecordBatch]:
+    """Blocks of the entries, each for a range of `span` buckets."""
     held, n_held = [], 0
     for part in parts:
         held.append(part)
         n_held += len(part.keys)
         if n_held >= ENTRIES_AT_ONCE:
-            yield _deal(Entries(*map(np.concatenate, zip(*held))), n_buckets)
+            yield _deal(Entries(*map(np.concatenate, zip(*held))), n_buckets, span)
             held, n_held = [], 0
     if n_held:
-        yield _deal(Entries(*map(np.concatenate, zip(*held))), n_buckets)
+        yield _deal(Entries(*map(np.concatenate, zip(*held))), n_buckets, span)
 
 
-def _deal(entries: Entries, n_buckets: int) -> pa.RecordBatch:
+def refine(blocks: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """Deal blocks that are sorted by their range of buckets out to narrower ranges."""
+    held, n_held = [], 0
+    for batch in chain(blocks, [None]):
+        if batch is not None:
+            held.append(_unpacked(batch, _PACKED_TYPES | _BUCKET_TYPE))
+            n_held += len(held[-1][0])
+        if n_held and (batch is None or n_held >= ENTRIES_AT_ONCE):
+            *fields, buckets = map(np.concatenate, zip(*held))
+            yield _blocks(Entries(*fields), buckets, span)
+            held, n_held = [], 0
+
+
+def _deal(entries: Entries, n_buckets: int, span: int) -> pa.RecordBatch:
     """A key that would crowd its bucket goes to another, and leaves a marker in both."""
     distinct, counts = np.unique(entries.keys, return_counts=True)
     frequent = distinct[counts > max(1, len(entries.keys) // (4 * n_buckets))]
@@ -53,22 +67,28 @@ def _deal(entries: Entries, n_buckets: int) -> pa.RecordBatch:
     marked = Entries(*map(np.append, entries, (np.tile(frequent, 2), markers, markers)))
 
     salt = distinct.sum() >> np.uint64(32)
-    buckets = ((marked.keys >> 32) + moved * salt) % n_buckets
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    bounds = run_bounds(buckets[order])
-    blocks = {"bucket": buckets[order[bounds[:-1]]].astype(np.int64)}
-    for (name, dtype), values in zip(_PACKED_TYPES.items(), marked):
-        packed = values.astype(dtype)[order]
+    return _blocks(marked, ((marked.keys >> 32) + moved * salt) % n_buckets, span)
+
+
+def _blocks(entries: Entries, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """Only a block for several buckets has to list its entries' own `buckets`."""
+    ranges = buckets // span
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
+    bounds = run_bounds(ranges[order])
+    blocks = {"bucket": ranges[order[bounds[:-1]]].astype(np.int64)}
+    for (name, dtype), values in zip((_PACKED_TYPES | _BUCKET_TYPE).items(), [*entries, buckets]):
+        packed = values.astype(dtype)[order] if span > 1 or name in _PACKED_TYPES else values[:0]
         blocks[name] = [packed[start:stop].tobytes() for start, stop in pairwise(bounds)]
     return pa.record_batch(blocks)
 
 
+def _unpacked(blocks: pa.Table | pa.RecordBatch, types: dict[str, str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(blocks[name].to_pylist()), types[name]) for name in types]
+
+
 def shared_entries(blocks: pa.Table) -> tuple[Entries, np.ndarray]:
     """One bucket's entries whose key has different holders, key by key, and the keys' bounds."""
-    keys, owners, notes = (
-        np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
-        for name, dtype in _PACKED_TYPES.items()
-    )
+    keys, owners, notes = _unpacked(blocks, _PACKED_TYPES)
     order = np.argsort(keys)
     keys, owners, notes = keys[order], owners[order], notes[order]
     bounds = run_bounds(keys)
