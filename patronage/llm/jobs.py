@@ -163,7 +163,9 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = F.zip_with("vector", sums.cast("array<long>"), lambda x, s: F.zeroifnull(x) * n - s)
     deviation = F.aggregate(gaps, F.expr("0L"), lambda a, x: F.try_add(a, F.try_multiply(x, x)))
     whitened = model.transform(rows, "vector").withColumn("deviation", deviation)
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    # An inner explode would add a filter on the array's size, and so compute the array twice.
+    entries = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return entries.where("pos IS NOT NULL").select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(n).cast("long").alias("n"),
