@@ -124,6 +124,12 @@ def test_significance_follows_from_the_stored_predictions(spark, data_dir, tmp_p
         assert row[9:] == ((2, False) if row.model_a == "factorization" else (None, None))
 
 
+def test_every_pair_of_models_has_a_row_even_without_ratings(spark, empty_dir):
+    rows = studies.model_significance(spark, empty_dir, seeds=(1,)).collect()
+    assert [row[3:9] for row in rows] == [(0, *[None] * 5)] * 10
+    assert all(row.is_converged for row in rows if row.model_a == "factorization")
+
+
 def test_pairs_with_too_few_shared_cells_have_no_winner(spark):
     truth = cells_frame(spark, {1: {1: 5, 2: 5}})
     predicted = [("a", 1, 1, 7.0), ("a", 1, 2, 3.0), ("b", 1, 1, 6.0), ("b", 1, 2, 6.0)]
