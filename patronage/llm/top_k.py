@@ -6,7 +6,7 @@ and a block is one task's work, and only `k` rows per query and shard leave it.
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.kernels import impact_index
@@ -61,12 +61,16 @@ def search_top_k(
 
 
 def _in_blocks(rows: DataFrame, scale: int, block_cells: int) -> tuple[DataFrame, int]:
-    """The usable rows as scaled vectors, each with a unique `number` and a `block`."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    """The usable rows as vectors of whole doubles, each with a unique `number` and a `block`."""
+
+    def whole(component: Column) -> Column:
+        value = component.cast("double") * scale
+        return F.when(F.abs(value) < 2.0**53, F.floor(value).cast("double")).otherwise(value)
+
     usable = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding")).select(
         F.monotonically_increasing_id().alias("number"),
         F.col("vec_id").cast("long"),
-        scaled.alias("vector"),
+        F.transform("embedding", whole).alias("vector"),
     )
     usable, size = pin_measured(usable, n_rows=F.count("*"), width=F.max(F.size("vector")))
     n_cells = size["n_rows"] * (size["width"] or 1)
