@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from patronage.functions.numeric import total
 from patronage.kernels.index_blocks import cut_blocks, route_tile
 from patronage.operators.top_matches import WAVE_GROWTH, Tiles, weighed
-from patronage.parallel import together
 from patronage.sources.folders import read_json, write_json
 from patronage.workspace import pin_measured
 
