@@ -9,19 +9,19 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path`, which must exist, is a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible folders in `folder`; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     entries = file_system.listStatus(location)
@@ -31,20 +31,20 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files anywhere under `folder`."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     return file_system.getContentSummary(location).getFileCount()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and any missing parents."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {folder}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make `text` the contents of one small file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
 
@@ -56,22 +56,23 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """What `write_json` stored."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that were just written to `folder` the ending of their real format."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     for entry in file_system.listStatus(location):
         path = entry.getPath().toString()
         if path.endswith(old):
-            _, renamed = _resolve(spark, path.removesuffix(old) + new)
+            _, renamed = resolve(spark, path.removesuffix(old) + new)
             if not file_system.rename(entry.getPath(), renamed):
                 raise OSError(f"could not rename {path}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
