@@ -63,8 +63,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages, and report each page's payload as it is read back from the archives."""
     folder = output_folder(spark, output_dir, "archives")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
-    size = F.length("payload").cast("long")
-    records = pin_compact(warc.read_warc(spark, folder).withColumn("size", size).drop("payload"))
+    size = F.length("payload").cast("long").alias("size")
+    header = "record_id", "record_type", "page_id", "payload_digest", "refers_to"
+    records = pin_compact(warc.read_warc(spark, folder, *header, size, "n_segments", "problem"))
     originals = records.selectExpr("record_id AS refers_to", "struct(page_id, size) AS original")
     originals = originals.join(records.select("refers_to").distinct(), "refers_to", "semi")
     return Lookup(originals, "refers_to").join(records, "left").selectExpr(

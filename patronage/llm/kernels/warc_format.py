@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from gzip import GzipFile
 from hashlib import sha1
 from io import BytesIO
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -29,10 +31,11 @@ NUMBER_FIELDS = {
     "total_length": "WARC-Segment-Total-Length",
     "page_id": "Page-ID",
 }
+# The `content` of a whole record is its payload. A loose segment has its block and no `n_segments`.
 RECORD_SCHEMA = pa.schema(
     dict.fromkeys(TEXT_FIELDS, pa.string())
     | dict.fromkeys(NUMBER_FIELDS, pa.int64())
-    | {"content": pa.binary(), "problem": pa.string()}
+    | {"content": pa.binary(), "n_segments": pa.int32(), "problem": pa.string()}
 )
 PAYLOAD_TYPE = "content binary, problem string"
 
@@ -125,24 +128,44 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def parse_files(segments: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Either the segments in the files with their blocks, or the other records with their payloads.
+def parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records that are whole within their file, and the loose segments of the others.
 
-    A file that cannot be read to its end adds one row to the latter, with only a `problem`.
+    A file that cannot be read to its end adds one record with only a `problem`.
     """
 
     def rows(path: pa.Scalar, content: pa.Scalar) -> Iterator[dict]:
         try:
             for fields, block in _read_records(content.as_py()):
-                if ("warc-segment-number" in fields) == segments:
-                    row = _columns(fields)
-                    yield row | ({"content": block} if segments else _payload(block, row))
+                row = _columns(fields) | {"content": block}
+                yield row if "segment_number" in row else _whole([row])
         except (ValueError, EOFError, OSError, zlib.error) as error:
-            if not segments:
-                yield {"content": None, "problem": f"{path} is damaged: {error}"}
+            yield {"content": None, "n_segments": 1, "problem": f"{path} is damaged: {error}"}
 
     files = (file for batch in batches for file in zip(batch["path"], batch["content"]))
-    return _in_batches((row for file in files for row in rows(*file)), RECORD_SCHEMA)
+    return _in_batches((row for file in files for row in _join_runs(rows(*file))), RECORD_SCHEMA)
+
+
+def _join_runs(rows: Iterable[dict]) -> Iterator[dict]:
+    """Make one record of neighbouring segments of one origin, if they are all of its segments."""
+    for origin, run in groupby(rows, _origin):
+        if origin is None:
+            yield from run
+            continue
+        segments = sorted(run, key=itemgetter("segment_number"))
+        in_sequence = all(row["segment_number"] == n for n, row in enumerate(segments, 1))
+        length = sum(len(row["content"]) for row in segments)
+        is_whole = in_sequence and segments[-1].get("total_length") == length
+        yield from [_whole(segments)] if is_whole else segments
+
+
+def _origin(row: dict) -> str | None:
+    return (row["origin_id"] or row["record_id"]) if "segment_number" in row else None
+
+
+def _whole(segments: list[dict]) -> dict:
+    header, block = segments[0], b"".join(row["content"] for row in segments)
+    return header | _payload(block, header) | {"n_segments": len(segments)}
 
 
 def _read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

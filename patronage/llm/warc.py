@@ -4,8 +4,8 @@ Both go through Spark's own readers and committers, so they work on any file sys
 and a task that is run twice leaves its records once.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronage.llm import frames
 from patronage.llm.kernels import warc_format
-from patronage.sources.folders import change_suffix
+from patronage.sources.folders import resolve
 from patronage.workspace import pin_compact
 
 _HEADER = ("record_id", "record_type", "page_id", "url", "payload_digest", "refers_to")
+_COLUMNS = (*_HEADER, "payload", "n_segments", "problem")
 # Below 16 MiB, the last byte of a gzip member, the top byte of its length, is zero.
 _MAX_SEGMENT_BYTES = 1 << 23
+_RENAMES_AT_ONCE = 16
 
 
 def write_warc(
@@ -29,8 +31,9 @@ def write_warc(
     chunk_bytes: int = 1 << 12,
     file_bytes: int = 1 << 26,
     gzip_level: int = 1,
+    suffix: str | None = ".warc.gz",
 ) -> None:
-    """Archive `page_id`, `url` and `html` as `.warc.gz` files in a new `folder`.
+    """Archive `page_id`, `url` and `html` as gzipped WARC files in a new `folder`.
 
     A page is a chunked HTTP response, continued in further records after `segment_bytes`, so that
     no file has over `file_bytes` of blocks. Of pages with equal payloads of `min_revisit_bytes` or
@@ -38,7 +41,10 @@ def write_warc(
 
     Null html is empty. A null id or URL is left out of the header, and null ids come last. Control
     characters and spaces in a URL are percent-encoded. Every row gets a record, so a repeated row
-    revisits its twin. Other columns are ignored.
+    revisits its twin. Other columns are ignored, and an empty table gives no records.
+
+    Spark calls the files `.txt`, and they get their `suffix` afterwards. Where renaming is copying,
+    as in an object store, pass None: `read_warc` knows an archive by its content.
     """
     if not (0 < segment_bytes <= _MAX_SEGMENT_BYTES and chunk_bytes > 0):
         raise ValueError(f"sizes must be positive, and segments at most {_MAX_SEGMENT_BYTES} bytes")
@@ -51,7 +57,21 @@ def write_warc(
     lines = members.select(rest.otherwise(F.raise_error("a record's header exceeds 8 MiB")))
     records_per_file = max(1, file_bytes // segment_bytes)
     lines.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
-    change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
+    if suffix is not None:
+        _give_suffix(pages.sparkSession, folder, suffix)
+
+
+def _give_suffix(spark: SparkSession, folder: str, suffix: str) -> None:
+    file_system, location = resolve(spark, folder)
+
+    def rename(path: str) -> None:
+        old, new = (resolve(spark, name)[1] for name in (path, path.removesuffix(".txt") + suffix))
+        if not file_system.rename(old, new):
+            raise OSError(f"could not rename {path}")
+
+    paths = (entry.getPath().toString() for entry in file_system.listStatus(location))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (path for path in paths if path.endswith(".txt"))))
 
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -76,7 +96,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return others.select(unique, "*").union(revisited.select("digest", "*"))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, *columns: Column | str) -> DataFrame:
     """One row for each logical record in the plain or gzipped archives under `path`.
 
     The columns are `record_id`, `record_type`, `page_id`, `url`, `payload_digest`, `refers_to`,
@@ -84,17 +104,27 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     segments are missing, or the total length, framing or digest is wrong, then it is null and
     `problem` says why. A damaged file gives the records before the damage, and one such row.
 
-    Segments may lie in any files and order, and one that comes twice counts once. Only segments are
-    shuffled. A task reads a file whole, so each must fit in memory.
+    The archives are parsed once, into a checkpoint. Name the `columns` that you need, or give
+    expressions over them, and nothing else is stored. A task reads a file whole, so each must fit
+    in memory.
+
+    Segments may lie in any files and order. Those that make up a record side by side are joined on
+    the spot, and stray copies of them are ignored. Only the others are shuffled, and one of those
+    that comes twice counts once. A record that was archived whole twice gives two rows.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    schema = from_arrow_schema(warc_format.RECORD_SCHEMA)
-    whole, segments = (
-        files.mapInArrow(partial(warc_format.parse_files, wanted), schema)
-        for wanted in (False, True)
+    parsed = files.mapInArrow(warc_format.parse_files, from_arrow_schema(warc_format.RECORD_SCHEMA))
+    columns, is_whole = columns or _COLUMNS, F.isnotnull("n_segments")
+    rows = pin_compact(
+        parsed.withColumn("payload", F.when(is_whole, F.col("content"))).select(
+            F.when(is_whole, F.struct(*columns)).alias("record"),
+            F.when(~is_whole, F.struct(*parsed.columns)).alias("segment"),
+            F.when(F.col("n_segments") > 1, F.col("record_id")).alias("record_id"),
+        )
     )
-    whole = whole.selectExpr(*_HEADER, "content AS payload", "1 AS n_segments", "problem")
-    return whole.union(_reassemble(segments))
+    scattered = _reassemble(rows.where("segment IS NOT NULL").select("segment.*"))
+    others = scattered.join(rows.select("record_id").dropna(), "record_id", "anti")
+    return others.select(*columns).union(rows.where("record IS NOT NULL").select("record.*"))
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
@@ -110,7 +140,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     decoded = frames.in_batches(warc_format.payloads, warc_format.PAYLOAD_TYPE, complete, "header")
     fields = (F.col("header")[name] for name in _HEADER[1:])
     problem = F.coalesce("gap", decoded.problem)
-    return checked.select("origin", *fields, decoded.content, F.size("parts"), problem)
+    joined = checked.select("origin", *fields, decoded.content, F.size("parts"), problem)
+    return joined.toDF(*_COLUMNS)
 
 
 def _problem(parts: Column) -> Column:

@@ -5,12 +5,13 @@ from hashlib import sha1
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import jobs
-from patronage.llm.kernels.warc_format import Writer, dechunk
+from patronage.llm.kernels.warc_format import Writer, dechunk, parse_files
 from patronage.llm.warc import read_warc, write_warc
 from tests.llm.corpus import odd_rows, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 PAGES = pa.schema({"page_id": pa.int64(), "html": pa.string(), "url": pa.string()})
 
@@ -60,6 +61,30 @@ def test_faults_are_reported_record_by_record(spark, tmp_path):
     ]
 
 
+def test_only_the_segments_of_records_that_span_files_are_left_loose():
+    whole, reversed_order, cut = map(segments, range(3))
+    archive = b"".join(whole + reversed_order[::-1] + cut[:2])
+    [rows] = parse_files([pa.record_batch({"path": ["a.warc"], "content": [archive]})])
+    assert rows["n_segments"].to_pylist() == [len(whole), len(reversed_order), None, None]
+    assert rows["content"].to_pylist()[:2] == [prose(n, 60).encode() for n in range(2)]
+
+
+def test_archives_are_parsed_once_and_stray_copies_of_segments_are_ignored(spark, tmp_path):
+    whole, cut = map(segments, range(2))
+    (tmp_path / "a.warc").write_bytes(b"".join(whole + cut[:2]))
+    (tmp_path / "b.warc").write_bytes(b"".join(cut[2:] + whole[:2]))
+    found = read_warc(spark, str(tmp_path), "page_id", F.length("payload").alias("size"), "problem")
+    assert found.columns == ["page_id", "size", "problem"]
+    assert "binaryFile" not in physical_plan(found)
+    assert_same_rows(found, [(n, len(prose(n, 60).encode()), None) for n in range(2)])
+
+
+def test_archives_can_keep_the_names_that_they_were_written_under(spark, tmp_path):
+    write_warc(spark.createDataFrame(pages([(1, "abc")])), f"{tmp_path}/out", suffix=None)
+    assert not list(tmp_path.glob("out/*.warc.gz"))
+    assert_same_rows(read_warc(spark, f"{tmp_path}/out", "page_id", "payload"), [(1, b"abc")])
+
+
 @pytest.mark.parametrize(
     ("body", "data"),
     [
