@@ -61,17 +61,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
-def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the files that were just written to `folder` the ending of their real format."""
-    file_system, location = resolve(spark, folder)
-    for entry in file_system.listStatus(location):
-        path = entry.getPath().toString()
-        if path.endswith(old):
-            _, renamed = resolve(spark, path.removesuffix(old) + new)
-            if not file_system.rename(entry.getPath(), renamed):
-                raise OSError(f"could not rename {path}")
-
-
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
