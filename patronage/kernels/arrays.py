@@ -26,6 +26,16 @@ def as_lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, rows.ravel())
 
 
+def as_rows(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row of doubles for each list, cut to `width` or padded with zeros."""
+    sizes = lengths(lists)
+    columns = spans(np.zeros_like(sizes), sizes)
+    inside = columns < width
+    matrix = np.zeros((len(lists), width))
+    matrix[owners(lists)[inside], columns[inside]] = flatten(lists)[inside]
+    return matrix
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges `start, ..., start + size - 1`, end to end."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
