@@ -1,13 +1,22 @@
 """An impact-ordered inverted index over one shard of integer vectors, searched score at a time."""
 
+import pickle
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from patronage.kernels.arrays import flatten, lengths, owners, spans
+from patronage.kernels.arrays import as_rows
+from patronage.kernels.directions import CONE_FIELDS, cones_of
 from patronage.llm.kernels.batches import bounds_of, run_bounds
+from patronage.llm.kernels.matrices import narrowed
 
+SHARD_SCHEMA = f"place int, index binary, cones array<struct<{CONE_FIELDS}>>"
 # `overflow` is the sign of a score that does not fit into 64 bits, and otherwise 0.
-HITS = "query", "query_id", "vec_id", "score", "overflow"
+HITS = "target", "query_id", "vec_id", "score", "overflow"
 HITS_SCHEMA = ", ".join(f"{name} bigint" for name in HITS)
 # The proof is tried this many times on the way through a query's postings.
 _N_WAVES = 12
@@ -18,10 +27,13 @@ _ROUNDING = 1e-9
 
 
 class ImpactIndex:
-    """Each dimension's non-zero components, in segments of one quantised value."""
+    """Each dimension's non-zero components, in segments of one quantised value.
+
+    `n_read` counts the postings that the searches so far have read.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_levels: int):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.n_read = ids, vectors, 0
         dimensions, rows = np.nonzero(vectors.T)
         values = vectors[rows, dimensions]
         steps = np.abs(vectors).max(0, initial=0) // n_levels + 1
@@ -31,22 +43,47 @@ class ImpactIndex:
         self.sizes, self.dimensions = np.diff(bounds), dimensions[order[bounds[:-1]]]
         self.lowest = np.minimum.reduceat(values[order], bounds[:-1]).astype(float)
         self.highest = np.maximum.reduceat(values[order], bounds[:-1]).astype(float)
-        self.postings = np.fromiter(np.split(rows[order], bounds[1:-1]), object, len(self.sizes))
-
-    def search(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best `k` rows whose id is not the query's."""
-        possible = self.possible_members(query, self.ids != query_id, k)
+        self.rows = rows[order].astype(np.min_scalar_type(len(ids)))
+
+    @cached_property
+    def postings(self) -> np.ndarray:
+        """The rows of each segment."""
+        segments = np.split(self.rows.astype(np.intp), np.cumsum(self.sizes)[:-1])
+        return np.fromiter(segments, object, len(self.sizes))
+
+    def to_bytes(self) -> bytes:
+        """The index as one compact value, from which it is restored without any sorting."""
+        arrays = {name: value for name, value in vars(self).items() if name != "postings"}
+        return pickle.dumps(arrays | {"vectors": narrowed(self.vectors)})
+
+    @classmethod
+    def from_bytes(cls, packed: bytes | pa.Buffer) -> Self:
+        """The index that gave `packed`."""
+        index, arrays = cls.__new__(cls), pickle.loads(packed)
+        vars(index).update(arrays, vectors=arrays["vectors"].astype(float))
+        return index
+
+    def search(
+        self, query: np.ndarray, query_id: int, k: int, floor: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best `k` rows that reach `floor`, but the query's own."""
+        floor = np.nextafter(floor, -np.inf)
+        possible = self.possible_members(query, self.ids != query_id, k, floor)
         ids, scores = self.ids[possible], _exact_products(self.vectors[possible], query)
+        ids, scores = ids[scores >= floor], scores[scores >= floor]
         by_id = np.argsort(ids)
         best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
         return ids[best], scores[best]
 
-    def possible_members(self, query: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-        """Rows outside of which, provably, none belongs to the best `k`.
+    def possible_members(
+        self, query: np.ndarray, allowed: np.ndarray, k: int, floor: float = -np.inf
+    ) -> np.ndarray:
+        """Rows outside of which, provably, none both belongs to the best `k` and reaches `floor`.
 
-        A segment's impact is the most that it adds to a score. A row's accumulated impacts, plus
-        each dimension's largest unread impact, bound its score from above. It is out once that is
-        below the exact scores of `k` other rows.
+        A segment's impact is the most that it adds to a score, or the least that it takes away.
+        The gains are read by descending impact, and then the losses. A row's accumulated impacts,
+        plus each dimension's largest unread gain, bound its score from above. It is out once that
+        is below the floor, or below the exact scores of `k` other rows.
         """
         possible = np.flatnonzero(allowed)
         if len(possible) <= k:
@@ -54,7 +91,7 @@ class ImpactIndex:
         weights = query[self.dimensions]
         impacts = np.maximum(weights * self.lowest, weights * self.highest)
         order = np.flatnonzero(weights)
-        order = order[np.argsort(-impacts[order])]
+        order = order[np.lexsort((-np.abs(impacts[order]), impacts[order] < 0))]
         impacts, sizes, dimensions = impacts[order], self.sizes[order], self.dimensions[order]
         margin = _ROUNDING * np.abs(impacts).sum()
         read = bounds_of(sizes)
@@ -64,30 +101,62 @@ class ImpactIndex:
         for start, stop in zip(waves, waves[1:]):
             rows = np.concatenate(self.postings[order[start:stop]])
             np.add.at(totals, rows, np.repeat(impacts[start:stop], sizes[start:stop]))
+            self.n_read += len(rows)
             unread = np.zeros(len(query))
             np.maximum.at(unread, dimensions[stop:], impacts[stop:])
-            if stop < len(order) and unread.sum() > totals.max():
+            if stop < len(order) and unread.sum() > max(totals.max(), floor):
                 continue
-            floor = (self.vectors[np.argpartition(totals, -k)[-k:]] @ query).min()
+            floor = max(floor, (self.vectors[np.argpartition(totals, -k)[-k:]] @ query).min())
             possible = np.flatnonzero(totals >= floor - unread.sum() - margin)
             if len(possible) <= max(2 * k, _RESCORED_SHARE * len(totals)):
                 break
         return possible
 
 
-def search_tile(k: int, n_levels: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    """The best `k` rows of one shard for each query of one block."""
-    hits = [np.zeros((len(HITS), 0), np.int64)]
-    if len(queries) and len(shard):
-        width = int(lengths(shard["vector"]).max())
-        index = ImpactIndex(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), n_levels)
-        names = zip(queries["number"].to_pylist(), queries["vec_id"].to_pylist())
-        for (number, query_id), query in zip(names, _matrix(queries["vector"], width)):
-            ids, scores = index.search(query, query_id, k)
+def index_shards(
+    shard_rows: int, width: int, n_levels: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut the rows into shards as they come, and give each one's index and the cones around it."""
+    for place, shard in enumerate(_shards(batches, shard_rows)):
+        index = ImpactIndex(shard["vec_id"].to_numpy(), as_rows(shard["vector"], width), n_levels)
+        cones = cones_of(width, shard).to_struct_array().combine_chunks()
+        yield pa.record_batch(
+            {
+                "place": pa.array([place], pa.int32()),
+                "index": [index.to_bytes()],
+                "cones": pa.ListArray.from_arrays([0, len(cones)], cones),
+            }
+        )
+
+
+def _shards(batches: Iterable[pa.RecordBatch], shard_rows: int) -> Iterator[pa.Table]:
+    """The last shard takes up to half as many rows again, rather than leave them to a tiny one."""
+    held = None
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        while len(held) > 1.5 * shard_rows:
+            yield held[:shard_rows]
+            held = held[shard_rows:]
+    if held is not None:
+        yield held
+
+
+def search_tile(k: int, queries: pa.Table, shards: pa.Table) -> Iterator[pa.Table]:
+    """For each query, the best `k` rows that reach its `floor` in the shard of its `block`."""
+    for block, packed in zip(shards["block"], shards["index"]):
+        index = ImpactIndex.from_bytes(packed.as_buffer())
+        asked = queries.filter(pc.equal(queries["block"], block))
+        names = zip(asked["target"].to_pylist(), asked["vec_id"].to_pylist())
+        vectors = as_rows(asked["vector"], index.vectors.shape[1])
+        floors = asked["floor"].fill_null(-np.inf).to_numpy()
+        hits = [np.zeros((len(HITS), 0), np.int64)]
+        for (target, query_id), query, floor in zip(names, vectors, floors):
+            ids, scores = index.search(query, query_id, k, floor)
             overflow = (scores >= 2**63).astype(int) - (scores < -(2**63))
             scores = np.where(overflow, 0, scores).astype(np.int64)
-            hits.append(np.stack(np.broadcast_arrays(number, query_id, ids, scores, overflow)))
-    return pa.table(list(np.hstack(hits)), HITS)
+            hits.append(np.stack(np.broadcast_arrays(target, query_id, ids, scores, overflow)))
+        yield pa.table(list(np.hstack(hits)), HITS)
 
 
 def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -96,12 +165,3 @@ def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
         return (vectors @ query).astype(np.int64)
     unbounded = np.frompyfunc(int, 1, 1)
     return unbounded(vectors) @ unbounded(query)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    sizes = lengths(vectors)
-    columns = spans(np.zeros_like(sizes), sizes)
-    inside = columns < width
-    matrix = np.zeros((len(vectors), width))
-    matrix[owners(vectors)[inside], columns[inside]] = flatten(vectors)[inside]
-    return matrix

@@ -1,9 +1,11 @@
 """Exact search for the largest inner products, with impact-ordered indexes.
 
-The rows are cut into shards and the queries into blocks, both of bounded size. Each pair of a shard
-and a block is one task's work, and only `k` rows per query and shard leave it.
+The rows are sorted by direction and cut into shards of bounded size, each of which is indexed once.
+A query first searches the shard that promises it most, and its last score there is its floor. It
+then goes only to the shards whose cones reach that floor, and takes it along to stop early in them.
 """
 
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 
 from patronage.llm.kernels import impact_index
 from patronage.llm.vectors import is_usable
+from patronage.operators.directions import ConeDirectory, with_sectors
+from patronage.operators.top_matches import Tiles, weighed
 from patronage.parallel import shuffle_partitions
-from patronage.workspace import pin_measured
+from patronage.workspace import pin_compact, pin_measured
 
-# A shard or a block of queries holds about this many components.
+# A shard holds about this many components.
 BLOCK_CELLS = 1 << 20
 
 
@@ -36,43 +40,107 @@ def search_top_k(
     null, or if a component is null or not finite. Huge vectors are ranked like any other, and only
     a listed score that exceeds 64 bits fails the job. Empty inputs give no rows.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    queries, n_blocks = _in_blocks(queries, scale, block_cells)
-    rows, n_shards = _in_blocks(rows, scale, block_cells)
-    n_tasks = shuffle_partitions(rows.sparkSession)
-
-    def to_tiles(frame: DataFrame, n_others: int, tile: str) -> DataFrame:
-        met = frame.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))))
-        tiles = met.selectExpr(f"{tile} AS tile", "number", "vec_id", "vector")
-        return tiles.repartition(n_tasks, "tile")
-
-    asked = to_tiles(queries, n_shards, f"block * {n_shards} + other").groupBy("tile")
-    indexed = to_tiles(rows, n_blocks, f"other * {n_shards}L + block").groupBy("tile")
-    hits = asked.cogroup(indexed).applyInArrow(
-        lambda block, shard: impact_index.search_tile(k, n_levels, block, shard),
-        impact_index.HITS_SCHEMA,
-    )
-    order = Window.partitionBy("query").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
-    best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    failure = F.format_string("the score of %d and %d exceeds 64 bits", "query_id", "vec_id")
-    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(failure))
-    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+    return ShardedIndex(rows, scale, n_levels, block_cells).search(queries, k)
+
+
+class ShardedIndex:
+    """The checkpointed indexes of all `rows`, for any number of searches like `search_top_k`."""
 
+    def __init__(
+        self, rows: DataFrame, scale: int = 1024, n_levels: int = 32, block_cells: int = BLOCK_CELLS
+    ):
+        shards, found = pin_measured(
+            _indexed(_usable(rows, scale), n_levels, block_cells),
+            n_shards=F.count("*"),
+            n_ranges=F.max("range") + 1,
+            n_places=F.max("place") + 1,
+        )
+        n_ranges, n_places = found["n_ranges"] or 1, found["n_places"] or 1
+        self.scale, self.n_shards = scale, found["n_shards"]
+        self._blocks = range(n_ranges * n_places)
+        self._shards = shards.withColumn("block", F.col("place") * n_ranges + F.col("range"))
+        if self.n_shards > 1:
+            cones = pin_compact(self._shards.select("block", F.inline("cones")))
+            self._directory = ConeDirectory(cones, self._blocks)
 
-def _in_blocks(rows: DataFrame, scale: int, block_cells: int) -> tuple[DataFrame, int]:
-    """The usable rows as vectors of whole doubles, each with a unique `number` and a `block`."""
+    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """Each query's `k` best rows: `query_id`, `rank`, `vec_id` and `score`."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        asked, weight = weighed(
+            _usable(queries, self.scale).selectExpr(
+                "*",
+                "monotonically_increasing_id() AS target",
+                f"size(vector) + {k} AS weight",
+                "double(NULL) AS floor",
+            )
+        )
+        if self.n_shards <= 1:
+            routed = asked.withColumn("block", F.lit(self._blocks[-1]))
+            tiles = Tiles.even(routed, weight, self._indexes(), self._blocks[-1:])
+            return _ranked(_hits(tiles, k), k)
+
+        homed = pin_compact(self._directory.likeliest(asked, weight))
+        first = pin_compact(self._visit(homed, weight, weight, k))
+        floored = homed.drop("floor").join(_floors(first, k), "target", "left")
+        others = F.array_remove("blocks", F.col("block"))
+        planned = self._directory.reachable(floored, weight).withColumn("blocks", others)
+        planned, load = weighed(planned, "bigint(weight) * size(blocks)")
+        routed = planned.withColumn("block", F.explode("blocks")).drop("blocks")
+        return _ranked(first.union(self._visit(routed, weight, load, k)), k)
+
+    def _visit(self, routed: DataFrame, weight: int, load: int, k: int) -> DataFrame:
+        """The hits of queries in their `block`. A shard that many go to is searched in copies."""
+        return _hits(Tiles.by_load(routed, weight, load, self._indexes()), k)
+
+    def _indexes(self) -> DataFrame:
+        return self._shards.selectExpr("block", "block AS candidate", "index")
+
+
+def _usable(rows: DataFrame, scale: int) -> DataFrame:
+    """The ids of the rows that take part, and their vectors as whole doubles."""
 
     def whole(component: Column) -> Column:
         value = component.cast("double") * scale
         return F.when(F.abs(value) < 2.0**53, F.floor(value).cast("double")).otherwise(value)
 
-    usable = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding")).select(
-        F.monotonically_increasing_id().alias("number"),
-        F.col("vec_id").cast("long"),
-        F.transform("embedding", whole).alias("vector"),
-    )
-    usable, size = pin_measured(usable, n_rows=F.count("*"), width=F.max(F.size("vector")))
-    n_cells = size["n_rows"] * (size["width"] or 1)
-    n_blocks = max(1, min(size["n_rows"], ceil(n_cells / block_cells)))
-    return usable.withColumn("block", F.pmod(F.xxhash64("number"), n_blocks)), n_blocks
+    usable = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
+    vector = F.transform("embedding", whole).alias("vector")
+    return usable.select(F.col("vec_id").cast("long"), vector)
+
+
+def _indexed(rows: DataFrame, n_levels: int, block_cells: int) -> DataFrame:
+    """One row for each shard, named by its `range` of the sorted rows and its `place` in that."""
+    n_rows, width = rows.select(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    shard_rows = max(block_cells // width, 1)
+    n_shards = max(ceil(n_rows / shard_rows), 1)
+    keys = {
+        "squares": F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x),
+        # The source partition also separates exact copies, and a retried task gives it again.
+        "source": F.spark_partition_id(),
+    }
+    order = "sector", "squares", "vec_id", "source"
+    placed = with_sectors(rows, n_rows, width, n_shards).withColumns(keys)
+    ranges = placed.repartitionByRange(min(n_shards, shuffle_partitions(rows.sparkSession)), *order)
+    build = partial(impact_index.index_shards, shard_rows, width, n_levels)
+    shards = ranges.sortWithinPartitions(*order).mapInArrow(build, impact_index.SHARD_SCHEMA)
+    return shards.withColumn("range", F.spark_partition_id())
+
+
+def _hits(tiles: Tiles, k: int) -> DataFrame:
+    return tiles.apply(partial(impact_index.search_tile, k), impact_index.HITS_SCHEMA)
+
+
+def _floors(hits: DataFrame, k: int) -> DataFrame:
+    """For each query with `k` hits, a score that they all reach."""
+    least = f"CASE overflow WHEN 0 THEN score WHEN 1 THEN {2**63}D ELSE double('-inf') END"
+    found = hits.groupBy("target").agg(F.count("*").alias("n"), F.min(F.expr(least)).alias("floor"))
+    return found.where(F.col("n") == k).drop("n")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("target").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    failure = F.format_string("the score of %d and %d exceeds 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(failure))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from patronage.llm.kernels.impact_index import ImpactIndex
-from patronage.llm.top_k import search_top_k
+from patronage.llm.top_k import ShardedIndex, search_top_k
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows
 
@@ -41,6 +41,39 @@ def test_the_proof_leaves_few_rows_to_rescore():
     assert len(index.possible_members(vectors[0], index.ids != 0, 10)) < 200
 
 
+@settings(deadline=None, max_examples=200)
+@given(MATRICES, st.integers(1, 5))
+def test_a_restored_index_gives_the_best_rows_that_reach_a_floor(vectors, k):
+    index = ImpactIndex.from_bytes(ImpactIndex(np.arange(len(vectors)), vectors, 4).to_bytes())
+    least = int(vectors[-1] @ vectors[0])
+    ids, scores = index.search(vectors[0], 0, k, least)
+    ranked = sorted((-int(vector @ vectors[0]), row) for row, vector in enumerate(vectors) if row)
+    assert list(zip(-scores, ids)) == [(low, row) for low, row in ranked[:k] if -low >= least]
+
+
+def test_dense_vectors_leave_a_quarter_of_the_postings_unread():
+    vectors = np.random.default_rng(0).normal(0, 100, (5000, 64)).astype(np.int64)
+    index = ImpactIndex(np.arange(5000), vectors, 32)
+    for row in range(20):
+        index.search(vectors[row], row, 10)
+    assert index.n_read < 0.75 * 20 * len(index.rows)
+
+
+def test_queries_skip_the_shards_of_other_clusters(spark, monkeypatch):
+    vectors = np.tile(np.eye(16), (50, 1)) + np.random.default_rng(0).normal(0, 0.05, (800, 16))
+    rows = list(enumerate(vectors.tolist()))
+    frame, n_visits, visit = spark.createDataFrame(rows, SCHEMA), [], ShardedIndex._visit
+
+    def counting(index, routed, *sizes):
+        n_visits.append(routed.count())
+        return visit(index, routed, *sizes)
+
+    monkeypatch.setattr(ShardedIndex, "_visit", counting)
+    index = ShardedIndex(frame, block_cells=400)
+    assert_same_rows(index.search(frame.where("vec_id < 40")), brute_force(rows[:40], rows, 10))
+    assert sum(n_visits) < 0.2 * 40 * index.n_shards
+
+
 def test_search_equals_brute_force_across_shards(spark):
     vectors = np.random.default_rng(0).normal(0, 0.2, (300, 8)).tolist()
     rows = [*enumerate(vectors), *((n, vectors[0]) for n in range(300, 450))]
