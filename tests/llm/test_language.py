@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from patronage.llm.kernels.string_kernel import Spectrum
+from patronage.llm.kernels.string_kernel import Spectrum, classify
 from patronage.llm.language import LanguageModel
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
@@ -27,6 +28,24 @@ def test_the_kernel_counts_shared_grams_of_all_lengths():
     assert features @ features.T == pytest.approx(np.array(expected), abs=1e-6)
 
 
+def test_a_long_text_scores_the_mean_of_its_even_windows():
+    spectrum = Spectrum(bits=10, window_bytes=64)
+    weights = np.random.default_rng(0).normal(0.05, 1, (1 << 10, 3))
+    texts = [prose(n, n_words).encode() for n, n_words in enumerate([3, 40, 900, 11])]
+    for text, found in zip(texts, classify(spectrum, weights, pa.array(texts)).to_pylist()):
+        size, n = len(text), -(-len(text) // 64)
+        windows = [text[i * size // n : (i + 1) * size // n] for i in range(n)]
+        outputs = np.mean([spectrum.landmark_features([w])[0] @ weights for w in windows], axis=0)
+        score = max(outputs.max(), 0) / (outputs.clip(0).sum() or 1)
+        assert found == {"label": outputs.argmax(), "score": pytest.approx(score, abs=1e-4)}
+
+
+def test_a_tie_goes_to_the_first_language():
+    weights = np.tile([0.0, 1.0, 1.0], (1 << 10, 1))
+    [found] = classify(Spectrum(bits=10), weights, pa.array([b"a"])).to_pylist()
+    assert found == {"label": 1, "score": 0.5}
+
+
 def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge(spark):
     rows = samples(range(5))
     model = LanguageModel.fit(documents(spark, rows), ridge=0.5)

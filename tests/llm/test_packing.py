@@ -43,6 +43,22 @@ def test_best_fit_and_the_fullest_window_goes_first():
     assert packed_lengths(packer, [5, 7, 2, 6, 4, 23]) == [[7, 2], [6, 4], [10], [10], [5, 3]]
 
 
+@given(st.lists(st.integers(1, 16)), st.integers(1, 5))
+def test_windows_leave_as_they_would_if_every_open_one_were_tried(lengths, n_open):
+    open_fills, closed = [], []
+    for length in lengths:
+        fitting = [fill for fill in open_fills if fill + length <= 16]
+        if fitting:
+            open_fills.remove(max(fitting))
+        elif len(open_fills) == n_open:
+            closed.append(max(open_fills))
+            open_fills.remove(closed[-1])
+        fill = max(fitting, default=0) + length
+        (closed if fill == 16 else open_fills).append(fill)
+    filled = list(map(sum, packed_lengths(Packer(16, n_open, max_padding=16), lengths)))
+    assert filled == closed + sorted(open_fills, reverse=True)
+
+
 @given(st.lists(st.integers(1, 50)), st.integers(1, 5), st.integers(0, 4))
 def test_only_one_window_is_left_with_much_room(lengths, n_open, max_padding):
     filled = list(map(sum, packed_lengths(Packer(16, n_open, max_padding), lengths)))

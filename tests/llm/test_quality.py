@@ -3,10 +3,11 @@ import re
 from collections import Counter
 from string import printable
 
+import numpy as np
 import zstandard
 
 from patronage.llm.kernels.text_measures import WORD_COUNTS
-from patronage.llm.quality import Band, judge_quality
+from patronage.llm.quality import PROSE_BANDS, Band, judge_quality
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -25,6 +26,29 @@ def brute_force(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def plain_fault(data):
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    lengths, *limits = zip(*PROSE_BANDS)
+
+    def fault(part):
+        low, high = (np.interp(np.log(len(part)), np.log(lengths), side) for side in limits)
+        ratio = len(compress(part)) / len(part)
+        return "repetitive" if ratio < low else "incompressible" if ratio > high else None
+
+    chunks = [data[: start + 2048][-2048:] for start in range(0, len(data), 2048)]
+    n_odd = sum(fault(chunk) is not None for chunk in chunks)
+    return fault(data) or ("odd_chunks" if n_odd > 0.3 * len(chunks) else None)
+
+
+def test_compression_verdicts_equal_plain_python(spark):
+    fillers = prose(1, 3000, printable[:94]), "spam " * 4000
+    sizes = 10, 90, 700, 2048, 5000, 12_000
+    texts = [natural(n, n // 6) + filler[:m] for n in sizes for m in sizes for filler in fillers]
+    judged = judge_quality(documents(spark, list(enumerate(texts)))).collect()
+    assert all(row.compression_fault == plain_fault(row.text.encode()) for row in judged)
+    assert len({row.compression_fault for row in judged}) == 4
+
+
 def test_counts_equal_brute_force(spark):
     chooser = random.Random(0)
     parts = ["a ", "a ", "b ", "é#\n", "\n", " \r\n", "<x> ", "abcdefghijklmnopq\t"]

@@ -3,7 +3,8 @@
 import random
 import re
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import erfc, exp, factorial, floor, log, log10, sqrt
 from uuid import UUID
 
 import pytest
@@ -46,6 +47,59 @@ def random_keys(encoding, length, count):
     return ["".join(chooser.choices(alphabet, k=length)) for _ in range(count)]
 
 
+def plain_p_value(token, encoding):
+    """The battery as a textbook states it, with exact normal tails."""
+    classes, n = randomness.ENCODINGS[encoding], len(token)
+    alphabet = "".join(classes)
+
+    def pearson(cells):
+        counts = [(sum(map(token.count, cell)), n * len(cell) / len(alphabet)) for cell in cells]
+        return sum((seen - expected) ** 2 / expected for seen, expected in counts)
+
+    def upper_tail(statistic, freedom):
+        variance = 2 / (9 * freedom)
+        z = ((max(statistic, 0) / freedom) ** (1 / 3) - 1 + variance) / sqrt(variance)
+        return erfc(z / sqrt(2)) / 2
+
+    def serial(values):
+        return sum(a * b for a, b in pairwise(values)) / sqrt(n - 1)
+
+    middle, spread = (len(alphabet) - 1) / 2, sqrt((len(alphabet) ** 2 - 1) / 12)
+    levels = [(alphabet.index(character) - middle) / spread for character in token]
+    runs = serial([(level > 0) - (level < 0) for level in levels])
+    beyond_runs = (serial(levels) - 0.75 * runs) / sqrt(1 - 0.75**2)
+    p_values = [
+        upper_tail(pearson(classes), len(classes) - 1),
+        upper_tail(pearson(alphabet) - pearson(classes), len(alphabet) - len(classes)),
+        *(erfc(abs(z) / sqrt(2)) for z in (runs, beyond_runs)),
+    ]
+    evidence = -sum(map(log, p_values))
+    return exp(-evidence) * sum(evidence**k / factorial(k) for k in range(4))
+
+
+def p_values_of(spark, tokens, encoding):
+    rows = documents(spark, list(enumerate(tokens)))
+    return dict(rows.select("text", randomness.p_value(F.col("text"), F.lit(encoding))).collect())
+
+
+@pytest.mark.parametrize("encoding", ["hex", "base64"])
+def test_the_battery_equals_plain_python(spark, encoding):
+    keys = random_keys(encoding, 20, 100) + random_keys(encoding, 90, 100)
+    tokens = [*keys, *("".join(sorted(key)) for key in keys), *(key[:8] * 4 for key in keys)]
+    expected = {token: plain_p_value(token, encoding) for token in tokens}
+    assert p_values_of(spark, tokens, encoding) == pytest.approx(expected, rel=0.02, abs=1e-4)
+
+
+def test_the_limit_is_that_of_sorting_all_p_values(spark):
+    keys = random_keys("base62", 24, 400)
+    tokens = {"aZ0" + key[: 6 + n % 19].ljust(24, key[0]) for n, key in enumerate(keys)}
+    p_values = p_values_of(spark, tokens, "base62").values()
+    steps = sorted((floor(-20 * log10(max(p, 1e-12))) for p in p_values), reverse=True)
+    dismissed = [s for rank, s in enumerate(steps, 1) if 10 ** (-s / 20) <= rank / len(steps) / 100]
+    limits = dismissal_limits(documents(spark, list(enumerate([*tokens] * 2))), 20, 0.01)
+    assert 0 < len(dismissed) < len(tokens) and limits == {"base62:4": min(dismissed)}
+
+
 def test_pattern_spans_equal_brute_force(spark):
     parts = ["PassWord", "api_key", "token", "ſecret", " ", "=", ":", "'", "😀", "\n", "AKIA"]
     parts += ["0123456789AB", "0123456789ab", "12345", "x", "token = ", "AKIA01234567"]
