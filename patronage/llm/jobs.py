@@ -10,7 +10,7 @@ from patronage.llm.jaccard_join import JaccardJoin
 from patronage.llm.language import LanguageModel
 from patronage.llm.packing import pack_documents
 from patronage.llm.pieces import PieceTokenizer
-from patronage.llm.quality import judge_quality
+from patronage.llm.quality import fit_bands, judge_quality
 from patronage.llm.repeats import remove_repeats
 from patronage.llm.secret_scan import find_secrets
 from patronage.llm.sharding import assign_shards
@@ -80,8 +80,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts and compression ratio, and whether it is worth keeping."""
-    return judge_quality(_documents(spark, data_dir)).drop("text")
+    """Each document's word counts and compression ratio, and whether it is worth keeping.
+
+    The limits of the ratio are fitted to the whole corpus first.
+    """
+    docs = _documents(spark, data_dir)
+    with frames.small_batches(spark):
+        return pin_compact(judge_quality(docs, fit_bands(docs)).drop("text"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

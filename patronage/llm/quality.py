@@ -1,17 +1,18 @@
 """Quality rules: word counts, and bands for how well a text may compress.
 
 Repetitive text compresses far better than prose, and encoded or random data far worse. Short texts
-compress little whatever they hold, so the limits depend on the length. This is one pass over the
-texts, without a shuffle.
+compress little whatever they hold, so the limits depend on the length. Judging is one pass over the
+texts, without a shuffle. Fitting the limits to a corpus is another, which shuffles one histogram.
 """
 
 from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
-from math import log
+from math import ceil, log, log2
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm import frames
@@ -42,6 +43,12 @@ PROSE_BANDS = (
     Band(65536, 0.12, 0.70),
 )
 
+# How finely each doubling is divided: of the length into fitted bands and into the slices of the
+# histogram, and of the ratio into its steps.
+BANDS_PER_OCTAVE, SLICES_PER_OCTAVE, STEPS_PER_OCTAVE = 2, 64, 256
+# A band with this many occupied cells of the histogram moves halfway from the prior to its fences.
+PRIOR_CELLS = 10
+
 
 def judge_quality(
     docs: DataFrame,
@@ -94,6 +101,59 @@ def judge_quality(
     )
 
 
+def fit_bands(
+    docs: DataFrame,
+    prior: Sequence[Band] = PROSE_BANDS,
+    fence: float = 3.0,
+    tolerance: float = 0.08,
+    **rules: float,
+) -> list[Band]:
+    """The `prior` bands, narrowed to the ratios that are usual in `docs` at each length.
+
+    All texts count that `judge_quality` keeps under the prior and the other `rules`. A band's
+    limits move towards Tukey's fences, `fence` interquartile ranges outside the quartiles, and the
+    more different texts it has, the further. Ratios within a share of `tolerance` of the median
+    stay accepted, and no limit ever widens.
+
+    Each narrow slice of lengths has one vote, however many texts it holds. So repeated rows and
+    near copies, which share a slice or two, cannot pull a band to themselves. Null and empty texts
+    do not count, long ones count whole, and an empty table leaves the limits as they are.
+    """
+    lengths, *sides = zip(*sorted(prior))
+    judged = judge_quality(docs.select("text"), prior, **rules)
+    usual = {row.band: row for row in _ratio_quartiles(judged).collect()}
+
+    def fitted(band: int) -> Band:
+        n_bytes = round(2 ** (band / BANDS_PER_OCTAVE))
+        low, high = (float(np.interp(log(n_bytes), np.log(lengths), side)) for side in sides)
+        if band not in usual:
+            return Band(n_bytes, low, high)
+        (first, median, third), n_cells = usual[band].quartiles, usual[band].n_cells
+        reach, trust = fence * (third - first), n_cells / (n_cells + PRIOR_CELLS)
+        rise = max(min(first - reach, median * (1 - tolerance)) - low, 0)
+        fall = max(high - max(third + reach, median * (1 + tolerance)), 0)
+        return Band(n_bytes, low + trust * rise, high - trust * fall)
+
+    last = max([ceil(BANDS_PER_OCTAVE * log2(lengths[-1])), *usual]) + 1
+    return [fitted(band) for band in range(1, last + 1)]
+
+
+def _ratio_quartiles(judged: DataFrame) -> DataFrame:
+    """One row for each `band` with kept texts. All scales are logarithmic, and so bounded."""
+    cells = judged.groupBy(
+        F.floor(SLICES_PER_OCTAVE * F.log2(F.octet_length("text"))).alias("slice"),
+        F.round(STEPS_PER_OCTAVE * F.log2("ratio")).alias("step"),
+    ).agg(F.count_if("kept").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("slice"))
+    votes = cells.where("n > 0").select(
+        F.round(F.col("slice") * BANDS_PER_OCTAVE / SLICES_PER_OCTAVE).cast("int").alias("band"),
+        F.pow(2, F.col("step") / STEPS_PER_OCTAVE).alias("ratio"),
+        F.ceil(1e6 * share).alias("millionths"),
+    )
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75], F.col("millionths")).alias("quartiles")
+    return votes.groupBy("band").agg(quartiles, F.count("*").alias("n_cells"))
+
+
 def _limits(bands: Sequence[Band], n_bytes: Column) -> tuple[Column, Column]:
     """The band at a length, interpolated on its logarithm."""
 

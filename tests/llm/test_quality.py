@@ -7,7 +7,7 @@ import numpy as np
 import zstandard
 
 from patronage.llm.kernels.text_measures import WORD_COUNTS
-from patronage.llm.quality import PROSE_BANDS, Band, judge_quality
+from patronage.llm.quality import PROSE_BANDS, Band, fit_bands, judge_quality
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,5 +98,41 @@ def test_limits_depend_on_the_length_and_include_their_ends(spark):
     assert not is_kept(Band(100, ratio + 0.1, 2), Band(10_000, ratio - 0.09, 2))
 
 
+def limits_at(bands, n_bytes):
+    lengths, *sides = zip(*bands)
+    return np.array([np.interp(np.log(n_bytes), np.log(lengths), side) for side in sides])
+
+
+def test_a_fitted_band_equals_plain_python(spark):
+    # One text in each slice of the band around 2,048 bytes, so all have the same vote.
+    lengths = [int(2 ** (11 + (n + 0.5) / 64)) for n in range(-16, 16)]
+    texts = [natural(n, 900)[:n] for n in lengths]
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    first, third = np.quantile([len(compress(t.encode())) / len(t) for t in texts], [0.25, 0.75])
+    fences = np.array([first - 2 * (third - first), third + 2 * (third - first)])
+    expected = (32 * fences + 10 * limits_at(PROSE_BANDS, 2048)) / 42
+    bands = fit_bands(documents(spark, list(enumerate(texts))), fence=2, tolerance=0)
+    assert np.allclose(limits_at(bands, 2048), expected, atol=0.003)
+
+
+def test_fitted_bands_reject_padded_text_however_often_it_is_copied(spark):
+    clean = [natural(n, 2000)[: 3000 + 10 * n] for n in range(300)]
+    # Made-up junk: prose with a run of symbols after every word, in near and exact copies.
+    padded = natural(0, 2000).replace(" ", "#### ")[:4000]
+    texts = clean + [f"{padded} {n % 200}" for n in range(600)]
+    docs = with_clashes(documents(spark, [*enumerate(texts), (900, None), (901, "")]))
+    assert judge_quality(docs).where("kept").count() == len(texts)
+    kept = judge_quality(docs, fit_bands(docs)).where("kept").select("text").collect()
+    assert sorted(row.text for row in kept) == sorted(clean)
+
+
+def test_fitting_on_odd_rows_never_widens_a_band(spark):
+    for band in fit_bands(with_clashes(documents(spark, odd_rows()))):
+        low, high = limits_at(PROSE_BANDS, band.n_bytes)
+        assert low - 1e-9 <= band.low < band.high <= high + 1e-9
+
+
 def test_no_documents(spark):
-    assert judge_quality(documents(spark, [])).isEmpty()
+    bands, lengths = fit_bands(documents(spark, [])), np.geomspace(1, 1e6, 100)
+    assert np.allclose(limits_at(bands, lengths), limits_at(PROSE_BANDS, lengths))
+    assert judge_quality(documents(spark, []), bands).isEmpty()
