@@ -234,6 +234,19 @@ def test_slope_one_on_a_worked_example(spark, max_paired_cells):
     assert_same_rows(predicted, [(3, 1, (2 * 2.5 + 8) / 3)])
 
 
+def test_a_seed_is_finished_before_the_next_one_starts(spark, empty_dir, monkeypatch):
+    started = []
+
+    def stopping(cells, seed):
+        started.append(seed)
+        raise InterruptedError
+
+    monkeypatch.setattr(splits, "hold_out_users", stopping)
+    with pytest.raises(InterruptedError):
+        studies.model_significance(spark, empty_dir, seeds=(3, 1, 2))
+    assert started == [1]
+
+
 def test_chance_levels_on_a_worked_example(spark):
     """Users 1 and 2 agree, user 3 opposes both, and user 4 shares nothing with anyone."""
     ratings = {1: {1: 1, 2: 3}, 2: {1: 2, 2: 8}, 3: {1: 5, 2: 1}, 4: {3: 1}}
