@@ -1,5 +1,6 @@
 """Helpers for building extracts and comparing results."""
 
+import tracemalloc
 from contextlib import contextmanager
 from functools import cache, partial
 from inspect import signature
@@ -116,6 +117,17 @@ def physical_plan(frame, mode="simple"):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+def peak_megabytes(results):
+    """The most that Python and NumPy hold at once while the results are made and dropped."""
+    tracemalloc.start()
+    try:
+        for _ in results:
+            pass
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def cells_frame(spark, ratings):
     """Cells from `{user: {item: rating}}`."""
     rows = [(user, item, float(r)) for user, rated in ratings.items() for item, r in rated.items()]

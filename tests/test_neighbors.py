@@ -20,7 +20,14 @@ from patronage.operators.top_matches import MatchSearch
 from patronage.plans import brands_sql, popular_sql
 from patronage.plans.neighbors import approx_neighbors
 from patronage.plans.popular import popular_top_n
-from tests.support import assert_matches_sql, assert_same_rows, cells_frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    cells_frame,
+    peak_megabytes,
+    rows_of,
+    run_sql,
+)
 
 WORKED_EXAMPLE = {
     1: {1: 5, 2: 3, 3: 2},
@@ -192,6 +199,20 @@ def test_four_times_the_users_of_a_block_cost_under_six_times_the_pairs(monkeypa
     assert max(np.divide(pairs[2:], pairs[:2])) < 6, pairs
 
 
+def test_the_lists_of_a_large_tile_take_little_memory():
+    tile = nine_brand_tile(20_000, "jaccard")
+    assert peak_megabytes(nearest.nearest_in_tile(tile, tile[:300], limit=51)) < 70
+
+
+@pytest.mark.parametrize("measure", MEASURES)
+def test_lists_are_the_same_in_slices_and_chunks_of_any_size(monkeypatch, measure):
+    tile = as_tile(population(90, 12, [1, 2, 6]), measure)
+    [whole] = nearest.nearest_in_tile(tile, tile, limit=4)
+    for name, value in {"CHUNK_ENTRIES": 9, "SLICE_CELLS": 50, "FIRST_PAGE": 2}.items():
+        monkeypatch.setattr(nearest, name, value)
+    assert pa.concat_tables(nearest.nearest_in_tile(tile, tile, limit=4)) == whole
+
+
 def test_worked_example(spark):
     cells = cells_frame(spark, WORKED_EXAMPLE)
     votes = NeighborModel.fit(cells).predict_unrated().where("user_id = 1")
