@@ -32,6 +32,19 @@ class Product(NamedTuple):
         return own | {self.result: sums}
 
 
+class Echo:
+    """The `exchange.LinearStep` that takes the users' `scores` back to the items that probed."""
+
+    def outgoing(self, fixed: State) -> np.ndarray:
+        return fixed["scores"]
+
+    def sums_shape(self, own: State) -> tuple[int, int]:
+        return own["probe"].shape
+
+    def from_sums(self, own: State, sums: np.ndarray) -> State:
+        return own | {"echo": sums}
+
+
 def inner_products(items: State) -> np.ndarray:
     """The products of all directions with each other, with their images and with the terms."""
     directions, images = _all_directions(items)

@@ -3,7 +3,8 @@
 Gaps are filled with their item's mean, and each user's mean is subtracted from their whole row. The
 result is dense, but it is the sum of sparse residuals and two outer products, and is never formed.
 Its leading singular vectors come from block Lanczos steps with thick restarts. Both sides stay in
-`CellBlocks`, and a step returns only the inner products of a few hundred directions.
+`CellBlocks`, and a step returns only the inner products of a few hundred directions. Users' vectors
+never travel: a step shuffles one vector each way for every item of every block of users.
 """
 
 from dataclasses import dataclass
@@ -27,8 +28,10 @@ from patronage.sources.tables import small_table
 from patronage.workspace import pin_measured
 
 MAX_RANK = 20
-# The most cells in one block. Each of its items holds twelve numbers for every direction probed.
-BLOCK_CELLS = 200_000
+# The most cells in one block. The fewer the blocks, the fewer copies of an item's vector travel.
+BLOCK_CELLS = 1_000_000
+# The most users or items that one block refers to. An item holds twelve numbers per direction.
+BLOCK_IDS = 200_000
 # Per unit of rank, the directions that a step adds, and the most that are kept.
 PROBES, KEPT = 2, 10
 # A singular vector is done when its residual is this share of its squared value.
@@ -62,8 +65,8 @@ class LowRankModel:
         if rank < 1:
             return cls(FactorModel(*(small_table(spark, [], FACTORS) for _ in OTHER_SIDE)), [])
 
-        folded = FoldedCells(filled.residuals, None, block_cells)
-        blocks = CellBlocks(folded, partial(filled.with_start, PROBES * rank))
+        folded = FoldedCells(filled.residuals, None, min(block_cells, filled.most_block_cells()))
+        blocks = CellBlocks(folded, partial(filled.with_start, PROBES * rank), summed="user")
         try:
             values, terms = _converge(blocks, filled, rank)
             blocks.change("item", partial(subspace.item_factors, rank))
@@ -108,11 +111,19 @@ class _FilledMatrix:
         residual, fill = F.col("rating"), F.col("item_mean") - F.col("user_mean")
         self.residuals, measured = pin_measured(
             joined.selectExpr(*matrix.CELL, "rating - item_mean rating", "item_mean", "user_mean"),
+            n_cells=F.count("*"),
             squares=total(residual * residual),
             cross=total(residual * fill),
         )
         self.magnitude = measured["squares"] + n_items * (n_users * item_variance + squares)
         self.sum_of_squares = self.magnitude + 2 * measured["cross"]
+        self.n_cells = measured["n_cells"]
+
+    def most_block_cells(self) -> int:
+        """The size up to which a block of users stays within `BLOCK_IDS` on both sides."""
+        if self.items.n_rows > BLOCK_IDS:
+            return BLOCK_IDS
+        return BLOCK_IDS * self.n_cells // self.users.n_rows
 
     def with_start(self, n_probes: int, side: str, entities: DataFrame) -> DataFrame:
         """Users get their mean, and items their terms and some random directions."""
@@ -134,7 +145,7 @@ def _converge(blocks: CellBlocks, filled: _FilledMatrix, rank: int) -> tuple[np.
     values = np.zeros(0)
     for _ in range(MAX_STEPS):
         blocks.update("user", Product("probe", "scores"))
-        blocks.update("item", Product("scores", "echo"))
+        blocks.add_up(subspace.Echo())
         products = blocks.total(subspace.inner_products, "item")["item"]
         gram, sparse, terms = np.hsplit(products, [len(products), 2 * len(products)])
         # The directions just probed are the residuals of the estimates before.

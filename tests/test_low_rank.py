@@ -1,7 +1,10 @@
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from patronage.models.cell_blocks import CellBlocks
 from patronage.models.low_rank import LowRankModel
 from patronage.plans import matrices_sql, neighbors_sql, studies
 from tests.support import assert_same_rows, cells_frame, rows_of, run_sql
@@ -46,6 +49,19 @@ def test_a_popular_item_and_a_heavy_user_are_split_over_blocks(spark):
     assert_same_rows(model.score(pairs), expected)
 
 
+def test_what_a_step_shuffles_does_not_grow_with_the_users(spark, monkeypatch):
+    n_users, n_bytes, delivered = 20_000, [], CellBlocks._delivered
+
+    def weighing(blocks, addressed):
+        n_bytes.append(addressed.map(lambda parcel: len(pickle.dumps(parcel))).sum())
+        return delivered(blocks, addressed)
+
+    monkeypatch.setattr(CellBlocks, "_delivered", weighing)
+    cell = "id DIV 3 AS user_id", "id % 4 AS item_id", "double(pmod(hash(id), 10)) AS rating"
+    LowRankModel.fit(spark.range(3 * n_users).selectExpr(*cell), max_rank=2)
+    assert 0 < max(n_bytes) < 8 * n_users
+
+
 def test_a_matrix_of_zeros_keeps_no_share_and_predicts_the_means(spark):
     cells = cells_frame(spark, {1: {1: 3, 2: 3, 3: 3}, 2: {1: 7.1, 2: 7.1, 3: 7.1}})
     model = LowRankModel.fit(cells)
