@@ -2,19 +2,30 @@
 
 See Lemire and Maclachlan, "Slope One Predictors for Online Rating-Based Collaborative Filtering"
 (2005).
+
+Only the pairs of items that a prediction needs are added up. They lie in blocks by their first
+item, and a training user's ratings go once to each block that holds one of their items. So the far
+more numerous pairs of each user's ratings exist only inside tasks, and are never shuffled.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.numeric import total
+from patronage.kernels.gaps import gaps_in_tile
 from patronage.models.matrix import CELL
 from patronage.models.profiles import Profiles
 from patronage.operators.lookup import Lookup
+from patronage.operators.top_matches import Tiles
 from patronage.parallel import together
-from patronage.workspace import pin
+from patronage.workspace import pin, pin_sized
 
 # A user with more ratings is asked for the pairs that are needed, instead of listing all of theirs.
 MAX_PAIRED_CELLS = 1_000
+# About this many of the needed pairs lie in one block.
+BLOCK_PAIRS = 1_000_000
 
 _PAIR = ("item_id", "other_id")
 
@@ -29,20 +40,36 @@ def predict(
         lambda: pin(others.join(pairs.select(*CELL))),
         lambda: Profiles.of(train, max_paired_cells),
     )
-    differences = _differences(profiles, Lookup(asked.select(*_PAIR).distinct(), *_PAIR))
-    sums = differences.groupBy(*_PAIR).agg(F.count("*").alias("n"), F.sum("gap").alias("gaps"))
+    parts = _partial_sums(profiles, asked.select(*_PAIR).dropna().distinct())
+    sums = parts.groupBy(*_PAIR).agg(F.sum("n").alias("n"), F.sum("gaps").alias("gaps"))
     prediction = F.expr("sum(n * rating + gaps) / sum(n) AS prediction")
     return Lookup(sums, *_PAIR).join(asked).groupBy(*CELL).agg(prediction)
 
 
-def _differences(profiles: Profiles, needed: Lookup) -> DataFrame:
-    """The `gap` between the two ratings, for each needed pair of items and user who rated both."""
-    cells = "inline(arrays_zip(items, centred))"
-    paired = profiles.packed.selectExpr("items", "centred", f"{cells} AS (item_id, x)")
-    both = needed.keep(paired.selectExpr("item_id", "x", f"{cells} AS (other_id, y)"))
-    if profiles.unpacked is not None:
-        ones = profiles.unpacked.selectExpr("user_id", "item_id", "centred AS x")
-        others = profiles.unpacked.selectExpr("user_id", "item_id AS other_id", "centred AS y")
-        heavy = Lookup(ones, "item_id").join(needed.table).join(others, ["user_id", "other_id"])
-        both = both.unionByName(heavy.drop("user_id"))
-    return both.selectExpr(*_PAIR, "x - y AS gap")
+def _partial_sums(profiles: Profiles, needed: DataFrame) -> DataFrame:
+    """Per needed pair of items, parts of the `n` users who rated both and of their `gaps`."""
+    needed, size = pin_sized(needed)
+    tiles = _tiles(profiles.packed, needed, max(ceil(size.n_rows / BLOCK_PAIRS), 1))
+    sums = tiles.apply(gaps_in_tile, "item_id bigint, other_id bigint, n bigint, gaps double")
+    if profiles.unpacked is None:
+        return sums
+    ones = profiles.unpacked.selectExpr("user_id", "item_id", "centred AS x")
+    others = profiles.unpacked.selectExpr("user_id", "item_id AS other_id", "centred AS y")
+    heavy = Lookup(ones, "item_id").join(needed).join(others, ["user_id", "other_id"])
+    return sums.unionByName(heavy.selectExpr(*_PAIR, "1L AS n", "x - y AS gaps"))
+
+
+def _tiles(packed: DataFrame, needed: DataFrame, n_blocks: int) -> Tiles:
+    """Each block of needed pairs, with the users who rated one of its first items."""
+    block_of = f"pmod(hash({{}}), {n_blocks})".format
+    wanted = (
+        needed.groupBy(F.expr("bigint(item_id) AS candidate"))
+        .agg(F.expr("collect_list(bigint(other_id)) AS others"))
+        .withColumn("block", F.expr(block_of("candidate")))
+    )
+    users = packed.selectExpr(
+        "user_id AS target", "CAST(items AS array<bigint>) items", "centred", "size(items) weight"
+    ).withColumn("blocks", F.expr(f"array_distinct(transform(items, it -> {block_of('it')}))"))
+    weight, load = users.agg(total("weight"), total(F.expr("weight * size(blocks)"))).first()
+    routed = users.selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
+    return Tiles.by_load(routed, weight, load, wanted)

@@ -10,6 +10,7 @@ from patronage.models.factorization import FactorModel
 from patronage.models.matrix import CELL
 from patronage.models.neighbor_index import NeighborIndex
 from patronage.models.neighbors import index_profiles
+from patronage.models.profiles import Profiles
 from patronage.models.settings import RIDGE
 from patronage.models.significance import paired_differences
 from patronage.operators.selection import union_all
@@ -234,6 +235,21 @@ def test_slope_one_on_a_worked_example(spark, max_paired_cells):
     assert_same_rows(predicted, [(3, 1, (2 * 2.5 + 8) / 3)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_slope_one_adds_up_pairs_of_ratings_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(slope_one, "BLOCK_PAIRS", 20)
+    ratings = population(200, 12, [1, 3, 9])
+    needed = [(item, other) for item in range(-1, 9) for other in range(2, 14) if item + other != 7]
+    expected = [
+        (item, other, len(gaps), float(sum(gaps)))
+        for item, other in needed
+        if (gaps := [r[item] - r[other] for r in ratings.values() if {item, other} <= r.keys()])
+    ]
+    pairs = spark.createDataFrame(needed, "item_id bigint, other_id bigint")
+    parts = slope_one._partial_sums(Profiles.of(cells_frame(spark, ratings)), pairs)
+    assert_same_rows(parts, expected)
+
+
 def test_a_seed_is_finished_before_the_next_one_starts(spark, empty_dir, monkeypatch):
     started = []
 
