@@ -104,21 +104,22 @@ def _dense_cosine(
 
     Pearson's correlation is that same cosine, taken of the differences between each two ratings.
     """
+    first, second = np.triu_indices(targets.shape[1], 1)
 
     def as_matrices(ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        first, second = np.triu_indices(ratings.shape[1], 1)
         values = ratings[:, first] - ratings[:, second] if measure == "pearson" else ratings
         is_missing = np.isnan(values)
         return np.where(is_missing, 0, values), 1.0 - is_missing, np.float32(~np.isnan(ratings))
 
-    (x, has_x, own_rated), (y, has_y, other_rated) = as_matrices(targets), as_matrices(candidates)
-    step, y_squared = max(CHUNK_VALUES // len(y), 1), y * y
-    for top in range(0, len(x), step):
+    y, has_y, other_rated = as_matrices(candidates)
+    step, y_squared = max(CHUNK_VALUES // max(y.shape), 1), y * y
+    for top in range(0, len(targets), step):
         chunk = slice(top, top + step)
-        xy, xx, yy = x[chunk] @ y.T, x[chunk] ** 2 @ has_y.T, has_x[chunk] @ y_squared.T
+        x, has_x, own_rated = as_matrices(targets[chunk])
+        xy, xx, yy = x @ y.T, x**2 @ has_y.T, has_x @ y_squared.T
         pairs = np.flatnonzero(xy * np.abs(xy) > xx * yy * floor[chunk, None] ** 2)
         rows, columns = np.divmod(pairs, len(y))
-        n_common = (own_rated[chunk] @ other_rated.T).take(pairs).astype(int)
+        n_common = (own_rated @ other_rated.T).take(pairs).astype(int)
         sums = (products.take(pairs) for products in (xy, xx, yy))
         scale = n_common**2 if measure == "pearson" else 1
         yield rows + top, columns, _normalized(*sums, scale), n_common

@@ -213,6 +213,12 @@ def test_lists_are_the_same_in_slices_and_chunks_of_any_size(monkeypatch, measur
     assert pa.concat_tables(nearest.nearest_in_tile(tile, tile, limit=4)) == whole
 
 
+def test_differences_of_ratings_are_formed_for_few_targets_at_a_time():
+    ratings = np.random.default_rng(0).random((30_000, 16))
+    scored = scorers._dense_cosine("pearson", ratings, ratings[:20], np.zeros(len(ratings)))
+    assert peak_megabytes(scored) < 15
+
+
 def test_worked_example(spark):
     cells = cells_frame(spark, WORKED_EXAMPLE)
     votes = NeighborModel.fit(cells).predict_unrated().where("user_id = 1")
