@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from patronage.functions.numeric import total
 from patronage.kernels.index_blocks import cut_blocks, route_tile
+from patronage.kernels.memory import releasing
 from patronage.operators.top_matches import WAVE_GROWTH, Tiles, weighed
 from patronage.sources.folders import read_json, write_json
 from patronage.workspace import pin_measured
@@ -35,13 +36,14 @@ _SUMMARY = (
 )
 _ENTRY = f"{_MEMBER}, {_SUMMARY}, wave int"
 _PROFILE = "block", "measure", "candidate", "items", "centred"
-# The Z-order of a direction: the leading bits of its coordinates, taken from each in turn. As a
+# The leading bits of a direction's coordinates, taken from each in turn and read as a Gray code.
+# Consecutive places then differ along one axis only, which keeps a block's bounds tight. As a
 # lambda's argument the length is computed once; as a column it might be inlined for every bit.
 _CURVE = """
     aggregate(centred, 0D, (squares, x) -> squares + x * x, squares ->
-        aggregate(sequence(0, 31), 0L, (place, bit) -> 2 * place + floor(
+        aggregate(sequence(0, 31), 0L, (place, bit) -> 2 * place + (place + floor(
             (centred[bit % size(centred)] / sqrt(squares) + 1) * pow(2, bit DIV size(centred))
-        ) % 2))"""
+        )) % 2))"""
 
 
 class LaterWaves(NamedTuple):
@@ -152,7 +154,7 @@ def _arranged(candidates: DataFrame, n_waves: int, n_cells: int, block_cells: in
     ordered = placed.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
     columns = StructType.fromDDL(_ENTRY)
     sizes = {"block_cells": block_cells, "n_partitions": n_partitions}
-    cut = partial(cut_blocks, **sizes, schema=to_arrow_schema(columns))
+    cut = partial(releasing, partial(cut_blocks, **sizes, schema=to_arrow_schema(columns)))
     cells = f"if(candidate IS NULL, greatest(size(items), {MIN_SUMMARY_CELLS}), 0)"
     shelves = f"ceil(sum(if(wave = {{}}, {cells}, 0)) / {SHELF_CELLS})".format
     entries, measured = pin_measured(
