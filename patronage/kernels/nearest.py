@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from patronage.kernels import bounds, cone_tree
-from patronage.kernels.arrays import first_per_row, flatten, lengths, match_lists
+from patronage.kernels.arrays import first_per_row, flatten, lengths, match_lists, owners
 from patronage.kernels.projection import Projector
 from patronage.kernels.similarity import ROUNDING, Hits, rounded, score_page
 
@@ -27,6 +27,8 @@ TREE_PROFILES, TREE_PAIRS = 24, 200_000
 CHUNK_ENTRIES = 200_000
 # The targets are searched in slices of about this many cells.
 SLICE_CELLS = 200_000
+# The entries that are merged at a time. Their number, squared, has to fit into a key with a score.
+MERGED_ENTRIES = 50_000
 
 _SCORE_BITS = 30
 
@@ -55,8 +57,7 @@ class _Shortlists:
         for own, other, scores, n_common in scored:
             own, other, scores = rows[own], columns[other], rounded(scores)
             better = np.flatnonzero(scores > self.needed(own, other))
-            shortfall = 2**_SCORE_BITS - 1 - np.rint(scores[better] * ROUNDING).astype(int)
-            keys = ((own[better] << _SCORE_BITS) + shortfall) * self.n_columns + other[better]
+            keys = _sort_keys(own[better], scores[better], other[better], self.n_columns)
             self._pending.append((keys, n_common[better].astype(np.int32)))
             self._n_pending += len(better)
             self.settle(beyond=4 * self.limit * len(self.floor))
@@ -116,6 +117,39 @@ def nearest_in_tile(targets: pa.Table, candidates: pa.Table, limit: int) -> Iter
                 yield match_lists(own, rows, **fields)
 
 
+def merge_lists(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per `target`, with the `limit` best distinct entries of its consecutive rows.
+
+    Rows have equally long arrays of `candidate`, rounded `score` and `n_common`.
+    """
+    held, step = [], max(MERGED_ENTRIES // limit, 1)
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            merged = _merged(pa.Table.from_batches([*held, batch.slice(start, step)]), limit)
+            yield from merged[:-1].to_batches()
+            held = merged[-1:].to_batches()
+    yield from held
+
+
+def _merged(lists: pa.Table, limit: int) -> pa.Table:
+    targets = lists["target"].combine_chunks().dictionary_encode()
+    rows = targets.indices.to_numpy().astype(int)[owners(lists["candidate"])]
+    ids, columns = np.unique(flatten(lists["candidate"]), return_inverse=True)
+    keys = _sort_keys(rows, flatten(lists["score"]), columns, len(ids))
+    distinct = np.unique(keys, return_index=True)[1]
+    kept, ranks = first_per_row(rows[distinct], distinct, limit)
+    offsets = np.append(np.flatnonzero(ranks == 0), len(kept))
+    fields = (pa.ListArray.from_arrays(offsets, flatten(own)[kept]) for own in lists.columns[1:])
+    return pa.table([targets.dictionary, *fields], schema=lists.schema)
+
+
+def _sort_keys(
+    rows: np.ndarray, scores: np.ndarray, columns: np.ndarray, n_columns: int
+) -> np.ndarray:
+    shortfall = 2**_SCORE_BITS - 1 - np.rint(scores * ROUNDING).astype(int)
+    return ((rows << _SCORE_BITS) + shortfall) * n_columns + columns
+
+
 def _slices(sizes: np.ndarray, n_columns: int) -> Iterator[tuple[int, int]]:
     """Runs of targets with few cells, in which a row, a score and a column fit into one key."""
     most_rows = 2 ** (63 - _SCORE_BITS) // (n_columns + 1)

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import total
-from patronage.kernels.nearest import nearest_in_tile
+from patronage.kernels.nearest import merge_lists, nearest_in_tile
 from patronage.models.neighbor_index import NeighborIndex
 from patronage.operators.ordering import number_rows
 from patronage.operators.tiles import Kernel
 from patronage.operators.top_matches import MatchSearch, Record, Tiles, unrecorded, weighed
-from patronage.parallel import shuffle_partitions, together
+from patronage.parallel import shuffle_partitions, spread, together
 from patronage.workspace import pin, pin_measured
 
 # The buckets of the approximate search hold this many lists' worth of profiles at first.
@@ -98,7 +98,14 @@ class ApproximateSearch(ExactSearch):
         sides = rows.where("target IS NOT NULL"), rows.where("target IS NULL")
         sides = (side.withColumn("floor", F.lit(0.0)) for side in sides)
         tiles = Tiles(*sides, shuffle_partitions(filed.sparkSession))
-        return self.merge(self.score_tiles(tiles), 1)
+        return self._merge_buckets(self.score_tiles(tiles))
+
+    def _merge_buckets(self, lists: DataFrame) -> DataFrame:
+        """Every bucket gives a full list, so these travel as flat arrays and are merged in bulk."""
+        flat = lists.select("target", "matches.candidate", "matches.score", "matches.n_common")
+        by_target = spread(flat, "target").sortWithinPartitions("target")
+        merged = by_target.mapInArrow(partial(merge_lists, self.limit), flat.schema)
+        return merged.selectExpr("target", "arrays_zip(candidate, score, n_common) AS matches")
 
     def _audited(self, targets: DataFrame) -> DataFrame:
         """The `exact` lists of profiles that are drawn with a `chance` by their number of users."""

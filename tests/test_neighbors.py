@@ -369,6 +369,22 @@ def test_buckets_are_widened_until_the_audit_passes(
     assert (len(work) > 2) == is_widened
 
 
+def test_lists_from_many_buckets_are_merged_across_batches(monkeypatch):
+    monkeypatch.setattr(nearest, "MERGED_ENTRIES", 9)
+    rng, lists, expected = random.Random(0), [], []
+
+    def row(target, ids):
+        scores = [(1 + candidate % 4) / 4 for candidate in ids]
+        return {"target": target, "candidate": ids, "score": scores, "n_common": [*map(abs, ids)]}
+
+    for target, n_buckets in {b"c": 1, b"a": 12, b"d": 2, b"b": 5}.items():
+        found = [rng.sample(range(-4, 9), rng.randint(1, 3)) for _ in range(n_buckets)]
+        lists += [row(target, ids) for ids in found]
+        expected.append(row(target, sorted(set().union(*found), key=lambda n: (-(n % 4), n))[:3]))
+    merged = nearest.merge_lists(3, pa.Table.from_pylist(lists).to_batches(7))
+    assert pa.Table.from_batches(merged).to_pylist() == expected
+
+
 def test_every_item_of_a_long_profile_is_filed(spark):
     ratings = {1: {item: item for item in range(40)}}
     planes = neighbor_search._in_each_plane(Profiles.of(cells_frame(spark, ratings)).packed)
