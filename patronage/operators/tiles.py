@@ -1,18 +1,14 @@
 """Running a NumPy step over matching blocks of two tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronage.kernels.memory import release_memory
-
-Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
-
-# What a tile of fewer bytes has used is kept for the next one.
-SMALL_TILE_BYTES = 500_000
+from patronage.kernels.tiles import SIDES, Kernel, run_tile
 
 
 def deal_out(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
@@ -25,23 +21,21 @@ def deal_out(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
 
 
 def apply_to_tiles(
-    left: DataFrame, right: DataFrame, key: str, kernel: Kernel, schema: str
+    left: DataFrame, right: DataFrame, key: str, n_tasks: int, kernel: Kernel, schema: str
 ) -> DataFrame:
-    """Call `kernel` with both sides' rows for each `key` that both have.
+    """Call `kernel` with both sides' rows for each `key` that both have, dealt out to `n_tasks`.
 
-    Sides that were dealt out alike are not shuffled again. Columns of `schema` that one of the
-    kernel's tables lacks are null there.
+    The sides meet in one group, whose results can leave the worker one by one; a cogroup has to
+    return them all at once. Columns of `schema` that a result lacks are null there.
     """
     columns = StructType.fromDDL(schema)
-    empty = to_arrow_schema(columns).empty_table()
-
-    def apply(lefts: pa.Table, rights: pa.Table) -> pa.Table:
-        results = kernel(lefts, rights) if len(lefts) and len(rights) else ()
-        combined = pa.concat_tables([empty, *results], promote_options="default")
-        if lefts.nbytes + rights.nbytes > SMALL_TILE_BYTES:
-            release_memory()
-        return combined.select(empty.column_names)
-
-    # `toDF` gives each side columns of its own, in case both come from the same table.
-    left_tiles, right_tiles = (side.toDF(*side.columns).groupBy(key) for side in (left, right))
-    return left_tiles.cogroup(right_tiles).applyInArrow(apply, columns)
+    arrow_schema = to_arrow_schema(columns)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return run_tile(kernel, arrow_schema, batches)
+
+    lefts, rights = (
+        rows.select(key, F.struct("*").alias(side)) for side, rows in zip(SIDES, (left, right))
+    )
+    both = deal_out(lefts.unionByName(rights, allowMissingColumns=True), key, n_tasks)
+    return both.groupBy(key).applyInArrow(apply, columns)

@@ -88,8 +88,7 @@ class Tiles(NamedTuple):
 
     def apply(self, kernel: Kernel, schema: str) -> DataFrame:
         """What `kernel` returns for all the tiles."""
-        sides = (deal_out(side, "tile", self.n_tasks) for side in (self.targets, self.candidates))
-        return apply_to_tiles(*sides, "tile", kernel, schema)
+        return apply_to_tiles(self.targets, self.candidates, "tile", self.n_tasks, kernel, schema)
 
 
 class MatchSearch(ABC):

@@ -1,6 +1,7 @@
 from hashlib import md5
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from patronage.operators import draws
 from patronage.operators.lookup import Lookup
 from patronage.operators.ordering import dense_ids, number_rows, running_totals
 from patronage.operators.selection import keep_first, keys_in_all
+from patronage.operators.top_matches import Tiles
 from patronage.workspace import byte_setting
 from tests.support import assert_same_rows, physical_plan, session_settings
 
@@ -95,3 +97,30 @@ def test_a_draw_takes_exactly_the_lowest_tickets(spark, monkeypatch, size):
     is_drawn = draws.drawn_first(population, draws.ticket(3, "id"), lambda n_rows: size)
     expected = sorted(range(20_000), key=lambda key: md5(f"3:{key}".encode()).hexdigest())[:size]
     assert_same_rows(population.where(is_drawn), [(key,) for key in expected])
+
+
+def test_the_results_of_a_tile_leave_the_worker_one_by_one(spark):
+    def kernel(targets, candidates):
+        before = pa.total_allocated_bytes()
+        for _ in range(40):
+            yield pa.table({"held": [pa.total_allocated_bytes() - before], "load": [bytes(10**6)]})
+
+    rows = spark.range(1).selectExpr("0 AS tile", "id")
+    results = Tiles(rows, rows, 1).apply(kernel, "held bigint, load binary")
+    n_results, most_held = results.selectExpr("count(*)", "max(held)").first()
+    assert n_results == 40 and most_held < 5 * 10**6
+
+
+def test_a_kernel_gets_both_sides_of_a_tile_whole(spark):
+    """Also where a tile spans many batches. Tiles 0 and 3 have one side only."""
+
+    def kernel(targets, candidates):
+        n_null = candidates["value"].null_count
+        yield pa.table({"ids": [sorted(targets["id"].to_pylist())], "n_null": [n_null]})
+
+    targets = spark.range(30).selectExpr("int(id % 3) AS tile", "id")
+    candidates = spark.range(21).selectExpr("int(1 + id % 3) AS tile", "double(NULL) AS value")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = Tiles(targets, candidates, 4).apply(kernel, "n_null long, ids array<long>, x int")
+        expected = [(7, list(range(tile, 30, 3)), None) for tile in (1, 2)]
+        assert sorted(map(tuple, found.collect())) == expected
