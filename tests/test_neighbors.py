@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patronage.kernels import bounds, cone_tree, nearest
+from patronage.kernels import bounds, cone_tree, index_blocks, nearest
 from patronage.kernels import similarity as scorers
 from patronage.kernels.projection import Projector
 from patronage.models import neighbor_index, neighbor_search, popularity
@@ -213,6 +213,16 @@ def test_lists_are_the_same_in_slices_and_chunks_of_any_size(monkeypatch, measur
     assert pa.concat_tables(nearest.nearest_in_tile(tile, tile, limit=4)) == whole
 
 
+def test_routing_to_a_full_shelf_of_blocks_takes_little_memory():
+    targets = nine_brand_tile(20_000, "jaccard")
+    summary = bounds.Summary.of(targets)._asdict() | {"measure": "jaccard"}
+    shelf = pa.Table.from_pylist([summary | {"number": number} for number in range(250)])
+    assert peak_megabytes(index_blocks.route_tile(targets, shelf)) < 30
+    routes = pa.concat_tables(index_blocks.route_tile(targets, shelf))
+    visits = np.sort(np.stack(routes["blocks"].to_numpy()))
+    assert routes.drop_columns("blocks") == targets and (visits == np.arange(250)).all()
+
+
 def test_differences_of_ratings_are_formed_for_few_targets_at_a_time():
     ratings = np.random.default_rng(0).random((30_000, 16))
     scored = scorers._dense_cosine("pearson", ratings, ratings[:20], np.zeros(len(ratings)))
